@@ -1,0 +1,222 @@
+"""Parquet tables that change all at once or not at all.
+
+Overwriting a Parquet folder deletes the old rows before the new ones exist, and cannot be done
+while reading from it. Here every write goes to a new folder instead, and a small version file,
+written last, lists the folders that make up the table::
+
+    <table>/_data/_write=<id>/[<column>=<value>/]*.parquet
+    <table>/_versions/<number>.json
+
+A failed write changes nothing, earlier versions stay readable, and no stored file is ever moved or
+removed. A table takes one writer at a time and any number of readers.
+"""
+
+import json
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass
+from itertools import islice
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, IntegralType, StructType
+
+from hirelake.functions.columns import column
+from hirelake.sources.files import Location
+
+Properties = Mapping[str, Any]
+
+# The name that Spark gives the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_name(value: object) -> str:
+    """A partition value as it stands in the name of its folder."""
+    return _NULL_PARTITION if value is None else str(value)
+
+
+def partition_of(folder: str) -> str:
+    """The name of the partition that a data folder belongs to."""
+    return folder.rpartition("=")[2]
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table.
+
+    ``properties`` are notes that change together with the rows. Jobs keep their progress there,
+    which is what makes repeating a step harmless.
+    """
+
+    number: int
+    schema: dict
+    partition_by: str | None
+    folders: list[str]
+    properties: dict[str, Any]
+
+    def folders_of(self, partitions: Iterable[object] | None) -> list[str]:
+        """The folders of the given partitions; all folders for None."""
+        if partitions is None:
+            return self.folders
+        wanted = set(map(partition_name, partitions))
+        return [folder for folder in self.folders if partition_of(folder) in wanted]
+
+
+class Table:
+    """A table addressed by its folder.
+
+    It may be partitioned by one date or integer column. A partition column whose name starts
+    with an underscore only serves the layout, and readers do not see it.
+    """
+
+    def __init__(self, spark: SparkSession, path: object):
+        self.spark = spark
+        self.location = Location(spark, path)
+        self._data = self.location / "_data"
+        self._versions = self.location / "_versions"
+
+    def history(self) -> Iterator[Version]:
+        """All versions, the newest first."""
+        numbers = (int(name.removesuffix(".json")) for name in self._versions.names())
+        return map(self.version, sorted(numbers, reverse=True))
+
+    def version(self, number: int) -> Version:
+        file = self._versions / f"{number}.json"
+        if not file.exists():
+            raise FileNotFoundError(f"{self.location} has no version {number}")
+        return Version(**json.loads(file.read_text()))
+
+    def latest(self) -> Version | None:
+        return next(self.history(), None)
+
+    def exists(self) -> bool:
+        return bool(self._versions.names() or self.location.names())
+
+    def properties(self) -> dict[str, Any]:
+        latest = self.latest()
+        return latest.properties if latest else {}
+
+    def partitions(self) -> set[str]:
+        """Names of the partitions that hold rows."""
+        latest = self.latest()
+        return set(map(partition_of, latest.folders)) if latest and latest.partition_by else set()
+
+    def read(
+        self, version: Version | None = None, partitions: Iterable[object] | None = None
+    ) -> DataFrame:
+        """The rows of a version, by default the latest, optionally of some partitions only.
+
+        A plain Parquet folder written by another tool can be read too, but not written.
+        """
+        version = version or self.latest()
+        if version is None:
+            return self.spark.read.parquet(self.location.path)
+        rows = self.scan(version, partitions)
+        hidden = version.partition_by and version.partition_by.startswith("_")
+        return rows.drop(version.partition_by) if hidden else rows
+
+    def scan(self, version: Version, partitions: Iterable[object] | None = None) -> DataFrame:
+        """As ``read``, but with the partition column even if that is hidden."""
+        paths = [f"{self._data}/{folder}" for folder in version.folders_of(partitions)]
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        if version.partition_by is None:
+            return reader.parquet(*paths)
+        names = [field["name"] for field in version.schema["fields"]]
+        return reader.option("basePath", self._data.path).parquet(*paths).select(*map(column, names))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        properties: Properties | None = None,
+        arranged: bool = False,
+    ) -> None:
+        """Make the rows the whole table, and ``properties`` its only properties.
+
+        With ``arranged``, the caller has already spread the rows over tasks as it wants them in
+        files. Otherwise each partition's rows are brought together first.
+        """
+        rows = rows if arranged else _grouped(rows, partition_by)
+        self._write(rows, partition_by, self.latest(), [], properties or {})
+
+    def append(
+        self, rows: DataFrame, partition_by: str | None = None, properties: Properties | None = None
+    ) -> None:
+        """Add the rows, creating the table if it is missing."""
+        base = self.latest()
+        if base is None:
+            self.replace(rows, partition_by, properties)
+        elif base.partition_by != partition_by:
+            raise ValueError(f"{self.location} is partitioned by {base.partition_by}")
+        else:
+            self.replace_partitions(base, [], rows, properties)
+
+    def replace_partitions(
+        self,
+        base: Version,
+        partitions: Iterable[object] | None,
+        rows: DataFrame,
+        properties: Properties | None = None,
+        arranged: bool = False,
+    ) -> None:
+        """Put the rows in the place of some partitions of ``base``, or of all rows for None.
+
+        Fails if ``base`` is no longer the latest version.
+        """
+        stored, given = _column_types(StructType.fromJson(base.schema)), _column_types(rows.schema)
+        if stored != given:
+            raise ValueError(f"{self.location} has the columns {stored}, not {given}")
+        replaced = set(base.folders_of(partitions))
+        kept = [folder for folder in base.folders if folder not in replaced]
+        if rows.columns != list(stored):
+            rows = rows.select(*map(column, stored))
+        rows = rows if arranged else _grouped(rows, base.partition_by)
+        self._write(rows, base.partition_by, base, kept, {**base.properties, **(properties or {})})
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """Data folders that only older versions need, for a retention job to clear."""
+        if keep_versions < 1:
+            raise ValueError("the latest version must be kept")
+        history = self.history()
+        needed = {name for version in islice(history, keep_versions) for name in version.folders}
+        older = {name for version in history for name in version.folders}
+        return [f"{self._data}/{name}" for name in sorted(older - needed)]
+
+    def _write(
+        self,
+        rows: DataFrame,
+        partition_by: str | None,
+        base: Version | None,
+        kept: list[str],
+        properties: Properties,
+    ) -> None:
+        if base is None and self.location.names():
+            raise FileExistsError(f"{self.location} holds files that another tool has written")
+        name = f"_write=w{uuid4().hex}"
+        rows.write.parquet(str(self._data / name), partitionBy=partition_by)
+        written = [name]
+        if partition_by:
+            written = [f"{name}/{partition}" for partition in (self._data / name).names()]
+        version = Version(
+            number=base.number + 1 if base else 0,
+            schema=rows.schema.jsonValue(),
+            partition_by=partition_by,
+            folders=kept + written,
+            properties=dict(properties),
+        )
+        draft = self._versions / f".{uuid4().hex}"
+        draft.write_text(json.dumps(asdict(version)))
+        draft.move_to(self._versions / f"{version.number}.json")
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
+def _grouped(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Bring each partition's rows together, so it gets few files; Spark splits the large ones."""
+    if partition_by is None:
+        return rows
+    if not isinstance(rows.schema[partition_by].dataType, (DateType, IntegralType)):
+        raise TypeError(f"partition column {partition_by} must be a date or an integer")
+    return rows.hint("rebalance", partition_by)
