@@ -10,6 +10,8 @@ The draw orders a department's jobs in the same way for everybody. A candidate's
 therefore at the head of a few such lists, and are found exactly without scoring every job.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ _LINK = ["candidate_id", "job_id"]
 # All of a candidate's skills together say as much as this many applications.
 _SKILL_WEIGHT = 5.0
 # What a job without any recent application is credited with, so that it can still be suggested.
-_BASE_INTEREST = 0.01
+_BASE_INTEREST = Decimal("0.01")
 
 
 def recommend_jobs(
@@ -43,8 +45,8 @@ def recommend_jobs(
     """
     postings = job_postings(jobs)
     applied = materialize(applied_jobs(applications, postings))
-    affinities = department_affinities(candidates, applied)
-    return best_unapplied_jobs(affinities, job_draws(postings, applied, half_life_days), applied, count)
+    draws = job_draws(postings, applied, half_life_days)
+    return best_unapplied_jobs(department_affinities(candidates, applied), draws, applied, count)
 
 
 def job_postings(jobs: DataFrame) -> DataFrame:
@@ -74,19 +76,20 @@ def job_draws(postings: DataFrame, applied: DataFrame, half_life_days: float) ->
     # Nearly the latest day, so that a few mistyped years do not make everything else old.
     today = applied.agg(F.percentile_approx("day", 0.999)).scalar()
     age = F.greatest(F.datediff(today, "day"), F.lit(0))
+    # Summed as decimals, the weights give the same draws in whatever order the rows come.
+    weight = F.pow(F.lit(0.5), age / half_life_days).cast("decimal(8,7)")
     recent = (
         applied.where(F.col("is_open") & F.col("day").isNotNull())
-        .withColumn("weight", F.pow(F.lit(0.5), age / half_life_days))
+        .withColumn("weight", weight)
         .groupBy("job_id")
-        # Summed as decimals, the result does not depend on the order of the rows.
-        .agg(F.sum(F.col("weight").cast("decimal(8,7)")).cast("double").alias("recent"))
+        .agg(F.sum("weight").alias("recent"))
     )
     interest = (
         postings.where("is_open")
         .join(recent, "job_id", "left")
-        .withColumn("interest", F.coalesce("recent", F.lit(0.0)) + _BASE_INTEREST)
+        .withColumn("interest", F.coalesce("recent", F.lit(0)) + F.lit(_BASE_INTEREST))
     )
-    totals = interest.groupBy("department").agg(F.sum("interest").alias("total"))
+    totals = interest.groupBy("department").agg(F.sum("interest").cast("double").alias("total"))
     return lookup(interest, totals, "department").select(
         "department", "job_id", (F.col("interest") / F.col("total")).alias("draw")
     )
@@ -94,33 +97,30 @@ def job_draws(postings: DataFrame, applied: DataFrame, half_life_days: float) ->
 
 def department_affinities(candidates: DataFrame, applied: DataFrame) -> DataFrame:
     """``candidate_id``, ``department``, ``affinity``, and ``taken``: open jobs applied to there."""
-    people = candidates.select("candidate_id").dropna().distinct()
-    # People without skills hold the empty one, and so learn from each other.
-    skills = materialize(
-        lookup(listed_skills(candidates).distinct(), people, "candidate_id", "semi").unionByName(
-            people.join(listed_skills(candidates).select("candidate_id").distinct(), "candidate_id", "anti").withColumn("skill", F.lit(""))
-        )
-    )
+    people = candidates.select("candidate_id").dropna()
+    # Everybody also holds the empty skill, which stands for the taste of candidates at large.
+    everybody = people.withColumn("skill", F.lit(""))
+    skills = materialize(listed_skills(candidates).unionByName(everybody).distinct())
     own = applied.groupBy("candidate_id", "department").agg(
         F.count("*").alias("applied"), F.count_if("is_open").alias("taken")
     )
-    tastes = (
+    own = materialize(own.join(people.distinct(), "candidate_id", "semi"))
+    tastes = materialize(
         lookup(skills, own, "candidate_id")
         .groupBy("skill", "department")
         .count()
         .select("skill", "department", _share(F.col("count"), "skill").alias("taste"))
     )
-    hints = lookup(skills, tastes, "skill").unionByName(
-        own.join(people, "candidate_id", "semi"), allowMissingColumns=True
-    )
-    zero = F.lit(0)
-    evidence = hints.groupBy("candidate_id", "department").agg(
-        *(F.coalesce(F.sum(name), zero).alias(name) for name in ("taste", "applied", "taken"))
-    )
-    blend = F.col("applied") + F.coalesce(_share(F.col("taste"), "candidate_id"), zero) * _SKILL_WEIGHT
-    return evidence.withColumn("blend", blend).select(
-        "candidate_id", "department", _share(F.col("blend"), "candidate_id").alias("affinity"), "taken"
+    evidence = (
+        lookup(skills, tastes, "skill")
+        .unionByName(own, allowMissingColumns=True)
+        .groupBy("candidate_id", "department")
+        .agg(*(F.sum(name).alias(name) for name in ("taste", "applied", "taken")))
+        .fillna(0)
     )
+    blend = F.col("applied") + _share(F.col("taste"), "candidate_id") * _SKILL_WEIGHT
+    affinity = _share(F.col("blend"), "candidate_id").alias("affinity")
+    return evidence.withColumn("blend", blend).select("candidate_id", "department", affinity, "taken")
 
 
 def _share(value: Column, by: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.skew import lookup
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, temporary_folder
 
 EDGES_PER_CHUNK = 2_000_000
 
@@ -26,11 +26,12 @@ def component_roots(
     edges = edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     )
-    while True:
-        edges = materialize(_merge_within_tasks(edges.distinct(), edges_per_chunk))
-        if _only_stars(edges):
-            return edges
-        edges = _small_star(materialize(_large_star(edges)))
+    with temporary_folder(edges.sparkSession, "components") as work:
+        while True:
+            edges = materialize(_merge_within_tasks(edges.distinct(), edges_per_chunk), work)
+            if _only_stars(edges):
+                return materialize(edges)
+            edges = _small_star(materialize(_large_star(edges), work))
 
 
 def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:

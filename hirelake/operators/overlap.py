@@ -1,6 +1,7 @@
 """The jobs whose applicants overlap most, found exactly but without pairing up all jobs.
 
-Pairing every two jobs of a candidate is quadratic for someone who applies to everything. Two facts
+Two jobs find each other through an applicant they share. For someone with a few jobs that is
+cheap, but for a *busy* applicant, who may have applied to everything, it is quadratic. Two facts
 make nearly all of those pairs needless. Order each job's applicants from the busiest down:
 
 1. Related jobs share at least two applicants, and the less busy of the two is first in neither
@@ -9,8 +10,8 @@ make nearly all of those pairs needless. Order each job's applicants from the bu
    further down. Among them the smallest are the most similar to that job, so only the smallest
    few have to be found through this applicant.
 
-The links that these facts excuse produce no pairs. They are looked up afterwards, to complete the
-counts of the pairs that were found.
+The busy links that these facts excuse produce no pairs. They are looked up afterwards, to complete
+the counts of the pairs that were found.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -23,59 +24,70 @@ from hirelake.sources.scratch import materialize
 
 MIN_SHARED = 2
 _LINK = ["job_id", "candidate_id"]
+_PAIR = ["job_id", "related_job_id"]
+_AS_RELATED = {"job_id": "related_job_id", "size": "related_size"}
 
 
-def related_jobs(applications: DataFrame, count: int = 5, depth: int = 8) -> DataFrame:
+def related_jobs(
+    applications: DataFrame, count: int = 5, busy_from: int = 32, depth: int = 8
+) -> DataFrame:
     """For each job, the ``count`` others with the greatest Jaccard similarity of applicants.
 
-    ``depth`` is how far down each job's order links may be excused. It only affects the cost.
+    An applicant is busy from ``busy_from`` jobs on, and links may be excused down to ``depth`` in
+    a job's order. Both affect the cost only, never the result.
     """
-    links = materialize(applications.select(*_LINK).where(all_present(_LINK)).distinct())
-    sizes = links.groupBy("job_id").agg(F.count("*").alias("size"))
-    activity = links.groupBy("candidate_id").agg(F.count("*").alias("jobs"))
-    shared_links = materialize(lookup(links, activity.where(F.col("jobs") > 1), "candidate_id"))
-    excused = materialize(_excused_links(shared_links, sizes, count, depth))
-
-    pairs = _overlaps(shared_links.select(*_LINK), excused)
-    related_sizes = sizes.toDF("related_job_id", "related_size")
-    sized = lookup(lookup(pairs, sizes, "job_id"), related_sizes, "related_job_id")
+    distinct = materialize(applications.select(*_LINK).where(all_present(_LINK)).distinct())
+    sizes = distinct.groupBy("job_id").agg(F.count("*").alias("size"))
+    activity = distinct.groupBy("candidate_id").agg(F.count("*").alias("jobs"))
+    links = materialize(lookup(distinct, activity.where(F.col("jobs") > 1), "candidate_id"))
+    busy = links.where(F.col("jobs") >= busy_from)
+    busy = materialize(_mark_excused(busy, sizes, count, depth))
+
+    pairs = _complete_counts(_found_pairs(links, busy), busy)
+    pairs = lookup(pairs, sizes, "job_id")
+    pairs = lookup(pairs, sizes.withColumnsRenamed(_AS_RELATED), "related_job_id")
     shared = F.col("shared_candidates")
-    scored = sized.withColumn("similarity", shared / (F.col("size") + F.col("related_size") - shared))
+    either = F.col("size") + F.col("related_size") - shared
+    scored = pairs.withColumn("similarity", shared / either)
     best = top_per_group(scored, ["job_id"], [F.desc("similarity"), "related_job_id"], count)
     return best.select("job_id", "position", "related_job_id", "shared_candidates", "similarity")
 
 
-def _excused_links(links: DataFrame, sizes: DataFrame, count: int, depth: int) -> DataFrame:
-    """The links through which their job need not be found: at most ``depth`` for each job."""
-    busiest = top_per_group(links, ["job_id"], [F.desc("jobs"), "candidate_id"], depth)
-    down_to_here = F.collect_list("candidate_id").over(
-        Window.partitionBy("job_id").orderBy("position")
-    )
-    findable = (
-        busiest.withColumn("order", down_to_here)
+def _mark_excused(busy: DataFrame, sizes: DataFrame, count: int, depth: int) -> DataFrame:
+    """The busy links with ``is_excused``, which at most ``depth`` links of a job are."""
+    busiest = top_per_group(busy, ["job_id"], [F.desc("jobs"), "candidate_id"], depth)
+    down_to_here = Window.partitionBy("job_id").orderBy("position")
+    later = (
+        busiest.withColumn("order", F.collect_list("candidate_id").over(down_to_here))
         .where(F.col("position") >= MIN_SHARED)
         .join(sizes, "job_id")
     )
     # One more than ``count``, since the job that is looking for partners may be among them.
-    smallest = top_per_group(findable, ["order"], ["size", "job_id"], count + 1)
-    return busiest.select(*_LINK).join(smallest.select(*_LINK), _LINK, "anti")
+    smallest = top_per_group(later, ["order"], ["size", "job_id"], count + 1)
+    excused = busiest.join(smallest, _LINK, "anti").select(*_LINK, "position")
+    return busy.join(excused, _LINK, "left").select(
+        *_LINK, F.col("position").isNotNull().alias("is_excused")
+    )
 
 
-def _overlaps(links: DataFrame, excused: DataFrame) -> DataFrame:
-    """Exact ``shared_candidates`` of each job with the jobs that can be found from it."""
-    pair = ["job_id", "related_job_id"]
-    as_related = {"job_id": "related_job_id"}
-    findable = links.join(excused, _LINK, "anti").withColumnsRenamed(as_related)
-    found = (
-        lookup(links, findable, "candidate_id")
+def _found_pairs(links: DataFrame, busy: DataFrame) -> DataFrame:
+    """Each job with the jobs that it finds, and ``counted``, through how many applicants."""
+    findable = links.join(busy.where("is_excused"), _LINK, "anti").select(*_LINK)
+    return (
+        lookup(links, findable.withColumnsRenamed(_AS_RELATED), "candidate_id")
         .where(F.col("job_id") != F.col("related_job_id"))
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("counted"))
     )
-    uncounted = lookup(found, excused.withColumnsRenamed(as_related), "related_job_id", "left")
+
+
+def _complete_counts(found: DataFrame, busy: DataFrame) -> DataFrame:
+    """The pairs that share enough applicants once their excused links are counted too."""
+    excused = busy.where("is_excused").select(*_LINK).withColumnsRenamed(_AS_RELATED)
+    uncounted = lookup(lookup(found, excused, "related_job_id"), busy, _LINK, "semi")
     return (
-        lookup(uncounted, links.withColumn("is_shared", F.lit(True)), _LINK, "left")
-        .groupBy(*pair)
-        .agg((F.max("counted") + F.count("is_shared")).alias("shared_candidates"))
-        .where(F.col("shared_candidates") >= MIN_SHARED)
+        found.where(F.col("counted") >= MIN_SHARED)
+        .unionByName(uncounted, allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg((F.max("counted") + F.count("candidate_id")).alias("shared_candidates"))
     )

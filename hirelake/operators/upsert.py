@@ -10,6 +10,8 @@ from hirelake.operators.skew import lookup
 
 ReplaceIf = Callable[[Column, Column], Column]
 
+MAX_BROADCAST_ROWS = 4_000_000
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by ``order``, plus all rows with a null in their key.
@@ -57,16 +59,30 @@ def upsert(
         .select(F.when(replaces, incoming).otherwise(whole_row).alias("_row"))
         .select("_row.*")
     )
-    added = lookup(source, target.select(*key_columns).distinct(), keys, "anti")
+    matched = lookup(target.select(*key_columns), source.select(*key_columns), keys, "semi")
+    added = lookup(source, matched.distinct(), keys, "anti")
     return kept.unionByName(added.select(*map(column, target.columns)))
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that ``stored`` does not hold, nulls counting as equal.
+def possible_matches(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """The stored rows whose key has the same hash as a key of the batch, nulls counting as equal.
 
-    The stored rows are first narrowed to the matches. While ``rows`` is small enough to be
-    broadcast, the large side is then only scanned and never shuffled.
+    That is every match and hardly anything else. A hash takes eight bytes however wide the key,
+    so even a batch of millions of rows can be broadcast, and the stored rows are then only
+    scanned. A larger batch is joined through a shuffle.
     """
-    known = stored.select(F.struct(*map(column, rows.columns)).alias("_known"))
-    same = F.col("_known") == F.struct(*map(column, rows.columns))
-    return rows.join(known.join(rows, same, "semi"), same, "anti")
+    hashed = F.xxhash64(*map(column, keys))
+    wanted = batch.select(hashed.alias("_hash"))
+    wanted = F.broadcast(wanted) if batch.count() <= max_broadcast_rows else wanted.distinct()
+    return lookup(stored.withColumn("_hash", hashed), wanted, "_hash", "semi").drop("_hash")
+
+
+def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of the batch that are not stored yet, nulls counting as equal."""
+    known = possible_matches(stored, batch, batch.columns)
+    return batch.join(known, [batch[name].eqNullSafe(known[name]) for name in batch.columns], "anti")

@@ -1,4 +1,4 @@
-"""Rewriting the many small files of a partitioned table into few large, sorted ones."""
+"""Rewriting the many small files of a table into few large, sorted ones."""
 
 from math import ceil
 
@@ -12,12 +12,12 @@ TARGET_FILE_BYTES = 384 * 1024**2
 _COMPACTED_VERSION = "compacted_version"
 
 
-def partition_files(rows: DataFrame, partition_by: str) -> DataFrame:
+def file_totals(rows: DataFrame, *by: str) -> DataFrame:
     """``files`` and ``bytes`` of each partition, for rows that come straight from a table."""
     return (
-        rows.select(partition_by, "_metadata.file_path", "_metadata.file_size")
+        rows.select(*by, "_metadata.file_path", "_metadata.file_size")
         .distinct()
-        .groupBy(partition_by)
+        .groupBy(*by)
         .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
     )
 
@@ -26,43 +26,48 @@ def compact(table: Table, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES
     """Rewrite the partitions that have changed since the last compaction.
 
     A partition up to ``target_bytes`` becomes one file. A larger one is cut into files of about
-    that size, each with its own range of ``cluster_by``, so that a lookup can skip the others.
-    The rows stay the same, and readers see the old files until all new ones are written.
+    that size, each with its own range of ``cluster_by``, so that a lookup can skip the others. A
+    table without partitions counts as one. The rows stay the same, and readers see the old files
+    until all new ones are written.
     """
     base = table.latest()
-    if base is None or base.partition_by is None:
-        raise ValueError(f"{table.location} is no partitioned table")
-    changed = _changed_partitions(table, base)
+    if base is None:
+        raise FileNotFoundError(f"there is no table at {table.location}")
+    changed = base.paths_of(_changed_partitions(table, base))
     if not changed:
         return
     rows = table.scan(base, changed)
-    partition = base.partition_by
-    oversized = partition_files(rows, partition).where(F.col("bytes") > target_bytes)
+    if base.partition_by:
+        arranged = _by_partition(rows, base.partition_by, cluster_by, target_bytes)
+    else:
+        size = file_totals(rows).first()["bytes"] or 1
+        arranged = _in_ranges(rows, ceil(size / target_bytes), cluster_by)
+        arranged = arranged.sortWithinPartitions(cluster_by)
+    table.rewrite(base, changed, arranged, {_COMPACTED_VERSION: base.number + 1}, arranged=True)
+
+
+def _changed_partitions(table: Table, latest: Version) -> set[str]:
+    compacted = latest.properties.get(_COMPACTED_VERSION)
+    tidy = set() if compacted is None else set(table.version(compacted).paths)
+    return {partition_of(path) for path in latest.paths if path not in tidy}
+
+
+def _by_partition(rows: DataFrame, partition: str, cluster_by: str, target_bytes: int) -> DataFrame:
+    """Send each small partition to one task, and spread the large ones over ranges."""
+    oversized = file_totals(rows, partition).where(F.col("bytes") > target_bytes)
     large = dict(oversized.select(partition, "bytes").collect())
     is_large = F.when(F.col(partition).isNull(), None in large).otherwise(
         F.col(partition).isin([value for value in large if value is not None])
     )
-    tasks = min(len(changed), table.spark.sparkContext.defaultParallelism)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     arranged = rows.where(~is_large).repartition(tasks, partition)
     if large:
         files = ceil(sum(large.values()) / target_bytes)
         arranged = arranged.union(_in_ranges(rows.where(is_large), files, partition, cluster_by))
-    table.replace_partitions(
-        base,
-        changed,
-        arranged.sortWithinPartitions(partition, cluster_by),
-        {_COMPACTED_VERSION: base.number + 1},
-        arranged=True,
-    )
-
-
-def _changed_partitions(table: Table, latest: Version) -> set[str]:
-    compacted = latest.properties.get(_COMPACTED_VERSION)
-    tidy = set() if compacted is None else set(table.version(compacted).folders)
-    return {partition_of(folder) for folder in latest.folders if folder not in tidy}
+    return arranged.sortWithinPartitions(partition, cluster_by)
 
 
 def _in_ranges(rows: DataFrame, ranges: int, *order: str) -> DataFrame:
     # A row's place in its file breaks ties, so that one hot key can fill several files.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    return rows.withColumn("_place", place).repartitionByRange(ranges, *order, "_place").drop("_place")
+    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    return placed.repartitionByRange(ranges, *order, "_place").drop("_place")

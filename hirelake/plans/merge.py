@@ -1,7 +1,7 @@
-"""Upserts into stored tables that rewrite only the partitions they touch.
+"""Upserts into stored tables.
 
-A table that is created here is partitioned by a hash of its key. A merge then knows from the
-source alone which partitions it needs, and reads no others.
+A merge scans the table's key columns to find the files that hold a key of the source, and rewrites
+only those. New keys go to new files, so inserting costs no rewrite at all.
 """
 
 import logging
@@ -10,56 +10,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.columns import column, hash_bucket
-from hirelake.operators.skew import lookup
-from hirelake.operators.upsert import ReplaceIf, latest_per_key, repeated_keys, upsert
-from hirelake.sources.scratch import materialize
-from hirelake.sources.tables import Properties, Table, Version
+from hirelake.functions.columns import all_present, column
+from hirelake.operators.upsert import (
+    ReplaceIf,
+    latest_per_key,
+    possible_matches,
+    repeated_keys,
+    upsert,
+)
+from hirelake.sources.scratch import materialize, temporary_folder
+from hirelake.sources.tables import Properties, Table, Version, stored_in
 
 log = logging.getLogger(__name__)
 
 UPDATE_ORDER = ("batch_no", "update_id")
-BUCKET = "_bucket"
 
 
 class DuplicateKeyError(ValueError):
     """The source of a merge holds a key twice, so it is unclear which row should win."""
 
-    def __init__(self, examples: Sequence[dict]):
-        super().__init__(f"the source holds repeated keys, among them {examples}")
-
-
-def bucket_layout(table: Table, keys: Sequence[str], buckets: int | None = None) -> dict:
-    """The table properties that describe partitioning by key. By default, one bucket per core."""
-    return {
-        "bucket_keys": list(keys),
-        "buckets": buckets or table.spark.sparkContext.defaultParallelism,
-    }
-
-
-def with_bucket(rows: DataFrame, layout: Properties) -> DataFrame:
-    """Add the partition column of a bucketed table; the rows of other tables have theirs."""
-    if "buckets" not in layout:
-        return rows
-    return rows.withColumn(BUCKET, hash_bucket(map(column, layout["bucket_keys"]), layout["buckets"]))
-
-
-def partition_values(rows: DataFrame, partition_by: str) -> list:
-    """The partitions that the rows fall into."""
-    return [value for (value,) in rows.select(partition_by).distinct().collect()]
-
-
-def load_by_key(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    buckets: int | None = None,
-    properties: Properties | None = None,
-) -> None:
-    """Replace the table with the rows, whatever their keys, laid out for merges on ``keys``."""
-    layout = bucket_layout(table, keys, buckets)
-    table.replace(with_bucket(rows, layout), BUCKET, {**layout, **(properties or {})})
-
 
 def merge(
     table: Table,
@@ -79,40 +48,36 @@ def merge(
         raise ValueError("a merge needs at least one key column")
     base = table.latest()
     if base:
-        source = _conform(source, table.read(base, partitions=[]), order)
-    source = materialize(latest_per_key(source, keys, order) if order else source)
-    if not order and (examples := repeated_keys(source, keys).take(5)):
-        raise DuplicateKeyError([row.asDict() for row in examples])
+        source = _conform(source, table.scan(base, []), order)
+    if order:
+        source = latest_per_key(source, keys, order)
+    elif examples := repeated_keys(source, keys).take(5):
+        raise DuplicateKeyError(f"repeated keys, among them {[row.asDict() for row in examples]}")
 
     if base is None:
-        load_by_key(table, source, keys, properties=properties)
+        table.append(source, properties=properties)
         return
-    touched = _touched_partitions(table, base, source, keys)
-    merged = upsert(table.read(base, touched), source, keys, replace_if)
-    table.replace_partitions(base, touched, with_bucket(merged, base.properties), properties)
+    with temporary_folder(table.spark, "merge") as work:
+        source = materialize(source, work)
+        touched = _files_with_keys(table, base, source, keys)
+        merged = upsert(table.scan(base, touched), source, keys, replace_if)
+        table.rewrite(base, touched, merged, properties)
 
 
 def _conform(source: DataFrame, target: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The source with the target's column types, on which the hash of a key depends."""
+    """The source with the target's columns and types, and what else is needed to order it."""
     return source.select(
         *(column(field.name).cast(field.dataType) for field in target.schema),
         *(column(name) for name in order if name not in target.columns),
     )
 
 
-def _touched_partitions(
+def _files_with_keys(
     table: Table, base: Version, source: DataFrame, keys: Sequence[str]
-) -> list | None:
-    """The partitions that gain, change or lose rows; None for a table without partitions."""
-    if base.partition_by is None:
-        return None
-    placed_by = base.properties.get("bucket_keys", [base.partition_by])
-    affected = source.select(*map(column, placed_by))
-    if not set(placed_by) <= set(keys):
-        # An update can then move a row, which has to leave the partition it is in.
-        matched = lookup(table.read(base), source.select(*map(column, keys)), keys, "semi")
-        affected = affected.unionByName(matched.select(*map(column, placed_by)))
-    return partition_values(with_bucket(affected, base.properties), base.partition_by)
+) -> list[str]:
+    stored = table.scan(base, base.paths).select(*map(column, keys), stored_in().alias("_file"))
+    matches = possible_matches(stored, source.where(all_present(keys)), keys)
+    return [file for (file,) in matches.select("_file").distinct().collect()]
 
 
 def merge_batches(
@@ -127,7 +92,7 @@ def merge_batches(
     if (done := table.properties().get("batch_no")) is not None:
         updates = updates.where(F.col("batch_no") > done)
     refused = []
-    for number in sorted(partition_values(updates, "batch_no")):
+    for (number,) in sorted(updates.select("batch_no").distinct().collect()):
         batch = updates.where(F.col("batch_no") == number).drop("batch_no")
         try:
             merge(table, batch, keys, order, properties={"batch_no": number})

@@ -9,7 +9,7 @@ from hirelake.operators import time_to_hire
 from hirelake.plans.merge import merge
 from hirelake.sources.lake import Lake, TableSource
 from hirelake.sources.literals import small_frame
-from hirelake.sources.tables import Properties, Table, partition_name
+from hirelake.sources.tables import Properties, Table
 
 PER_APPLICATION = "metric_time_to_hire_per_application"
 PER_JOB = "metric_time_to_hire_per_job"
@@ -56,7 +56,7 @@ def merge_hire_dates(table: Table, events: DataFrame, properties: Properties | N
         return stored["hire_date"].isNull() | (incoming["hire_date"] < stored["hire_date"])
 
     hires = time_to_hire.hire_dates(events.where(F.col("application_id").isNotNull()))
-    merge(table, hires, ["application_id"], replace_if=is_earlier, properties=properties)
+    merge(table, hires, ["application_id"], ["hire_date"], is_earlier, properties)
 
 
 def run_daily_refresh(
@@ -70,7 +70,7 @@ def run_daily_refresh(
     lake = Lake(spark, base)
     silver = silver or lake.silver
     hires, snapshots = lake.gold.table(DAILY_HIRE_DATES), lake.gold.table(DAILY_SNAPSHOTS)
-    if partition_name(run_date) in snapshots.partitions():
+    if snapshots.has_partition(run_date):
         return
     _advance_hire_dates(hires, silver.read("workflow_events"), run_date)
     timed = time_to_hire.per_application(silver.read("applications"), hires.read())

@@ -6,33 +6,22 @@ from pyspark.sql import functions as F
 from hirelake.operators import history, star
 from hirelake.operators.upsert import repeated_keys
 from hirelake.plans import clustering, merge
-from hirelake.queries.common import open_lake
+from hirelake.queries.common import merged_sql, open_lake
 from hirelake.sources.lake import Extract
 from hirelake.sources.tables import Table
 
 
-def _seeded(table: Table, rows: DataFrame, key: str) -> Table:
+def _seeded(table: Table, rows: DataFrame) -> Table:
     """The table, started from the rows of the extract if it does not exist yet."""
     if not table.exists():
-        merge.load_by_key(table, rows, [key])
+        table.replace(rows)
     return table
 
 
-def merged_sql(target: str, updates: str, key: str) -> str:
-    """SQL for a table after the updates, with the ``batch_no`` and ``update_id`` of each row."""
-    return f"""
-    WITH winners AS (
-        SELECT * FROM {updates} QUALIFY {key} IS NULL
-            OR row_number() OVER (PARTITION BY {key} ORDER BY batch_no DESC, update_id DESC) = 1)
-    SELECT *, NULL::INTEGER AS batch_no, NULL::BIGINT AS update_id
-    FROM {target} ANTI JOIN winners USING ({key})
-    UNION ALL BY NAME SELECT w.* FROM winners w LEFT JOIN {target} t ON t.{key} = w.{key}"""
-
-
 def applications_upsert(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Merge the latest change of each application into the stored table."""
     data, silver = Extract(spark, data_dir), open_lake(spark, base).silver
-    table = _seeded(silver.table("merged_applications"), data.applications, "application_id")
+    table = _seeded(silver.table("merged_applications"), data.applications)
     merge.merge(table, data.application_updates, ["application_id"], order=merge.UPDATE_ORDER)
     return table.read()
 
@@ -48,7 +37,7 @@ def applications_as_of_version(
 ) -> DataFrame:
     """Merge every batch of changes, then read the table as it stood after batch ``version``."""
     data, silver = Extract(spark, data_dir), open_lake(spark, base).silver
-    table = _seeded(silver.table("versioned_applications"), data.applications, "application_id")
+    table = _seeded(silver.table("versioned_applications"), data.applications)
     merge.merge_batches(table, data.application_updates, ["application_id"], order=["update_id"])
     return merge.read_after_batch(table, version)
 
@@ -67,7 +56,7 @@ def jobs_upsert_strict(spark: SparkSession, data_dir: str, base: str | None = No
     The refused batches and their repeated keys go to the quality table ``refused_job_batches``.
     """
     data, lake = Extract(spark, data_dir), open_lake(spark, base)
-    table = _seeded(lake.silver.table("merged_jobs"), data.jobs, "job_id")
+    table = _seeded(lake.silver.table("merged_jobs"), data.jobs)
     updates = data.job_updates
     refused = merge.merge_batches(table, updates, ["job_id"])
     causes = repeated_keys(updates.where(F.col("batch_no").isin(refused)), ["batch_no", "job_id"])

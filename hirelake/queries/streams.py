@@ -9,8 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators.intake import event_file_counts
-from hirelake.queries.changes import merged_sql
-from hirelake.queries.common import WITH_CLEAN, WITH_RAW, open_lake
+from hirelake.queries.common import WITH_CLEAN, WITH_RAW, merged_sql, open_lake
 from hirelake.sources import feeds
 from hirelake.sources.lake import Extract
 from hirelake.streaming import applications, events, routing

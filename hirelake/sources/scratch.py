@@ -41,20 +41,13 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
         folder.file_system.delete(folder.hadoop_path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, cutting their lineage."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
-
+def materialize(rows: DataFrame, within: Location | None = None) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, cutting their lineage.
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors during the block; lost ones are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    They are written as Parquet, so later steps read only the columns they need, and the planner
+    chooses their joins by their true size. Rows put ``within`` a temporary folder go with it.
+    """
+    spark = rows.sparkSession
+    path = str(within / uuid4().hex) if within else new_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

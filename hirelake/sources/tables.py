@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, and cannot be done
 while reading from it. Here every write goes to a new folder instead, and a small version file,
-written last, lists the folders that make up the table::
+written last, lists the paths that make up the table::
 
     <table>/_data/_write=<id>/[<column>=<value>/]*.parquet
     <table>/_versions/<number>.json
@@ -12,13 +12,15 @@ removed. A table takes one writer at a time and any number of readers.
 """
 
 import json
+import posixpath
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from itertools import islice
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from hirelake.functions.columns import column
@@ -35,31 +37,34 @@ def partition_name(value: object) -> str:
     return _NULL_PARTITION if value is None else str(value)
 
 
-def partition_of(folder: str) -> str:
-    """The name of the partition that a data folder belongs to."""
-    return folder.rpartition("=")[2]
+def partition_of(path: str) -> str:
+    """The name of the partition that a path of a version lies in; empty without partitions."""
+    folder = f"{path}/".split("/")[1]
+    return folder.partition("=")[2]
+
+
+def stored_in() -> Column:
+    """For a row that comes straight from a table, its file as a path of the table's version."""
+    return F.substring_index("_metadata.file_path", "/_data/", -1)
 
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table.
 
-    ``properties`` are notes that change together with the rows. Jobs keep their progress there,
-    which is what makes repeating a step harmless.
+    ``paths`` are its folders and single files. ``properties`` are notes that change together with
+    the rows: jobs keep their progress there, which is what makes repeating a step harmless.
     """
 
     number: int
     schema: dict
     partition_by: str | None
-    folders: list[str]
+    paths: list[str]
     properties: dict[str, Any]
 
-    def folders_of(self, partitions: Iterable[object] | None) -> list[str]:
-        """The folders of the given partitions; all folders for None."""
-        if partitions is None:
-            return self.folders
+    def paths_of(self, partitions: Iterable[object]) -> list[str]:
         wanted = set(map(partition_name, partitions))
-        return [folder for folder in self.folders if partition_of(folder) in wanted]
+        return [path for path in self.paths if partition_of(path) in wanted]
 
 
 class Table:
@@ -96,10 +101,9 @@ class Table:
         latest = self.latest()
         return latest.properties if latest else {}
 
-    def partitions(self) -> set[str]:
-        """Names of the partitions that hold rows."""
+    def has_partition(self, value: object) -> bool:
         latest = self.latest()
-        return set(map(partition_of, latest.folders)) if latest and latest.partition_by else set()
+        return bool(latest and latest.paths_of([value]))
 
     def read(
         self, version: Version | None = None, partitions: Iterable[object] | None = None
@@ -111,18 +115,20 @@ class Table:
         version = version or self.latest()
         if version is None:
             return self.spark.read.parquet(self.location.path)
-        rows = self.scan(version, partitions)
-        hidden = version.partition_by and version.partition_by.startswith("_")
-        return rows.drop(version.partition_by) if hidden else rows
-
-    def scan(self, version: Version, partitions: Iterable[object] | None = None) -> DataFrame:
-        """As ``read``, but with the partition column even if that is hidden."""
-        paths = [f"{self._data}/{folder}" for folder in version.folders_of(partitions)]
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        paths = version.paths if partitions is None else version.paths_of(partitions)
+        rows = self.scan(version, paths)
+        is_hidden = version.partition_by and version.partition_by.startswith("_")
+        return rows.drop(version.partition_by) if is_hidden else rows
+
+    def scan(self, version: Version, paths: Iterable[str]) -> DataFrame:
+        """The rows under some paths of a version, with the partition column even if hidden."""
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(schema)
+        locations = [f"{self._data}/{path}" for path in paths]
         if version.partition_by is None:
-            return reader.parquet(*paths)
-        names = [field["name"] for field in version.schema["fields"]]
-        return reader.option("basePath", self._data.path).parquet(*paths).select(*map(column, names))
+            return reader.parquet(*locations)
+        rows = reader.option("basePath", self._data.path).parquet(*locations)
+        return rows.select(*map(column, schema.names))
 
     def replace(
         self,
@@ -145,42 +151,52 @@ class Table:
         """Add the rows, creating the table if it is missing."""
         base = self.latest()
         if base is None:
-            self.replace(rows, partition_by, properties)
+            self._write(_grouped(rows, partition_by), partition_by, None, [], properties or {})
         elif base.partition_by != partition_by:
             raise ValueError(f"{self.location} is partitioned by {base.partition_by}")
         else:
-            self.replace_partitions(base, [], rows, properties)
+            self.rewrite(base, [], rows, properties)
 
-    def replace_partitions(
+    def rewrite(
         self,
         base: Version,
-        partitions: Iterable[object] | None,
+        replaced: Iterable[str],
         rows: DataFrame,
         properties: Properties | None = None,
         arranged: bool = False,
     ) -> None:
-        """Put the rows in the place of some partitions of ``base``, or of all rows for None.
+        """Put the rows in the place of some paths of ``base``, or of files under its paths.
 
         Fails if ``base`` is no longer the latest version.
         """
         stored, given = _column_types(StructType.fromJson(base.schema)), _column_types(rows.schema)
         if stored != given:
             raise ValueError(f"{self.location} has the columns {stored}, not {given}")
-        replaced = set(base.folders_of(partitions))
-        kept = [folder for folder in base.folders if folder not in replaced]
         if rows.columns != list(stored):
             rows = rows.select(*map(column, stored))
         rows = rows if arranged else _grouped(rows, base.partition_by)
+        kept = self._without(base.paths, set(replaced))
         self._write(rows, base.partition_by, base, kept, {**base.properties, **(properties or {})})
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Data folders that only older versions need, for a retention job to clear."""
+    def unused_paths(self, keep_versions: int = 1) -> list[str]:
+        """The folders and files that only older versions need, for a retention job to clear."""
         if keep_versions < 1:
             raise ValueError("the latest version must be kept")
         history = self.history()
-        needed = {name for version in islice(history, keep_versions) for name in version.folders}
-        older = {name for version in history for name in version.folders}
-        return [f"{self._data}/{name}" for name in sorted(older - needed)]
+        needed = {path for version in islice(history, keep_versions) for path in version.paths}
+        older = {path for version in history for path in version.paths}
+        return [f"{self._data}/{path}" for path in sorted(set(self._without(older, needed)))]
+
+    def _without(self, paths: Iterable[str], excluded: set[str]) -> list[str]:
+        """What remains of the paths. A folder that loses some files gives way to its others."""
+        opened = set(map(posixpath.dirname, excluded))
+        remaining = []
+        for path in paths:
+            if path in opened and path not in excluded:
+                remaining += [f"{path}/{name}" for name in (self._data / path).names()]
+            else:
+                remaining.append(path)
+        return [path for path in remaining if path not in excluded]
 
     def _write(
         self,
@@ -201,7 +217,7 @@ class Table:
             number=base.number + 1 if base else 0,
             schema=rows.schema.jsonValue(),
             partition_by=partition_by,
-            folders=kept + written,
+            paths=kept + written,
             properties=dict(properties),
         )
         draft = self._versions / f".{uuid4().hex}"

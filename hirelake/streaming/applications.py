@@ -5,18 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hirelake.functions.dates import dated
-from hirelake.plans.merge import (
-    BUCKET,
-    UPDATE_ORDER,
-    bucket_layout,
-    load_by_key,
-    merge,
-    partition_values,
-    with_bucket,
-)
+from hirelake.operators.upsert import possible_matches
+from hirelake.plans.merge import UPDATE_ORDER, merge
 from hirelake.schemas import APPLICATION_UPDATES, HIRED
 from hirelake.sources.lake import Lake
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, temporary_folder
 from hirelake.sources.tables import Table
 from hirelake.streaming.runner import Batch, for_each_batch
 
@@ -32,7 +25,7 @@ def seed_applications(lake: Lake, applications: DataFrame) -> None:
     table = lake.silver.table(CURRENT_APPLICATIONS)
     if not table.exists():
         never = {n: F.lit(None).cast(APPLICATION_UPDATES[n].dataType) for n in UPDATE_ORDER}
-        load_by_key(table, applications.withColumns(never), _KEY)
+        table.replace(applications.withColumns(never))
 
 
 def apply_updates(lake: Lake, updates: DataFrame) -> DataStreamWriter:
@@ -70,12 +63,11 @@ def alert_early_hires(lake: Lake, events: DataFrame, applications: DataFrame) ->
     def handle(batch: Batch) -> None:
         if batch.is_in(known):
             return
-        layout = known.properties() or bucket_layout(known, _KEY)
-        relevant = materialize(_with_known_dates(batch.rows, known))
-        # Alerts go first: once the dates are stored, they no longer count as new.
-        batch.append_once(alerts, _new_alerts(relevant))
-        new_dates = relevant.where("is_new").drop("is_new")
-        known.append(with_bucket(new_dates, layout), BUCKET, {**layout, **batch.mark})
+        with temporary_folder(lake.spark, "batch") as work:
+            relevant = materialize(_with_known_dates(batch.rows, known), work)
+            # Alerts go first: once the dates are stored, they no longer count as new.
+            batch.append_once(alerts, _new_alerts(relevant))
+            batch.append_once(known, relevant.where("is_new").drop("is_new"))
 
     return for_each_batch(dates, lake.checkpoint("alert_early_hires"), handle)
 
@@ -88,9 +80,8 @@ def _dates(rows: DataFrame, name: str, is_hire: bool) -> DataFrame:
 def _with_known_dates(arrived: DataFrame, known: Table) -> DataFrame:
     """All distinct dates of the applications that have just been named, with ``is_new``."""
     dates = arrived.withColumn("is_new", F.lit(True))
-    if version := known.latest():
-        buckets = partition_values(with_bucket(arrived, version.properties), BUCKET)
-        stored = known.read(version, buckets).join(arrived.select(*_KEY).distinct(), _KEY, "semi")
+    if known.exists():
+        stored = possible_matches(known.read(), arrived, _KEY)
         dates = dates.unionByName(stored.withColumn("is_new", F.lit(False)))
     return dates.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new"))
 

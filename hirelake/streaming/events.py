@@ -1,5 +1,7 @@
 """The event stream on its way through bronze and silver to gold."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,11 +13,10 @@ from hirelake.operators import time_to_hire
 from hirelake.operators.frames import stack
 from hirelake.operators.upsert import unseen_rows
 from hirelake.plans.event_log import EVENT_DATE, with_event_date
-from hirelake.plans.merge import partition_values
 from hirelake.plans.metrics import merge_hire_dates
 from hirelake.schemas import HIRED
 from hirelake.sources.lake import Lake
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, temporary_folder
 from hirelake.sources.tables import Table
 from hirelake.streaming.runner import Batch, for_each_batch
 
@@ -52,24 +53,30 @@ def to_bronze(lake: Lake, events: DataFrame) -> DataStreamWriter:
 def to_silver(lake: Lake, events: DataFrame) -> DataStreamWriter:
     """Keep the silver log at one row per distinct event, however late a copy comes."""
     table = lake.silver.table(EVENT_LOG)
-    return for_each_batch(
-        with_event_date(events).select(*_EVENT_IDENTITY),
-        lake.checkpoint("to_silver"),
-        lambda batch: _add_unseen(table, _distinct_events(batch)),
-    )
+
+    def handle(batch: Batch) -> None:
+        with _distinct_events(batch) as distinct:
+            _add_unseen(table, distinct)
+
+    cleaned = with_event_date(events).select(*_EVENT_IDENTITY)
+    return for_each_batch(cleaned, lake.checkpoint("to_silver"), handle)
 
 
-def _distinct_events(batch: Batch) -> DataFrame:
-    return materialize(batch.rows.select(*_EVENT_IDENTITY).distinct())
+@contextmanager
+def _distinct_events(batch: Batch) -> Iterator[DataFrame]:
+    with temporary_folder(batch.rows.sparkSession, "batch") as work:
+        yield materialize(batch.rows.select(*_EVENT_IDENTITY).distinct(), work)
 
 
 def _add_unseen(table: Table, events: DataFrame) -> None:
-    """Append what the table lacks. A copy has its original's date, so only those months are read."""
-    month = F.trunc(EVENT_DATE, "month")
+    """Append what the table lacks. A copy has its original's date, so only those are read."""
+    day = F.col(EVENT_DATE)
     if table.exists():
-        months = partition_values(events.select(month.alias(_MONTH)), _MONTH)
-        events = unseen_rows(events, table.read(partitions=months))
-    table.append(events.withColumn(_MONTH, month), _MONTH)
+        days = [value for (value,) in events.select(day).distinct().collect()]
+        stored = table.read(partitions={value and value.replace(day=1) for value in days})
+        on_those_days = day.isNull() | day.isin([value for value in days if value])
+        events = unseen_rows(events, stored.where(on_those_days))
+    table.append(events.withColumn(_MONTH, F.trunc(day, "month")), _MONTH)
 
 
 def to_hire_dates(lake: Lake, events: DataFrame) -> DataStreamWriter:
@@ -92,14 +99,14 @@ def through_all_layers(lake: Lake, events: DataFrame) -> DataStreamWriter:
     bronze, silver = lake.bronze.table(EVENT_LOG), lake.silver.table(EVENT_LOG)
 
     def refine(batch: Batch) -> None:
-        distinct = _distinct_events(batch)
-        _add_unseen(silver, distinct)
-        changes = distinct.withColumnRenamed(EVENT_DATE, "event_timestamp")
-        merge_hire_dates(lake.gold.table(HIRE_DATES), changes)
+        with _distinct_events(batch) as distinct:
+            changes = distinct.withColumnRenamed(EVENT_DATE, "event_timestamp")
+            update_hires = partial(merge_hire_dates, lake.gold.table(HIRE_DATES), changes)
+            run_together(lake.spark, [partial(_add_unseen, silver, distinct), update_hires])
 
     def handle(batch: Batch) -> None:
         land = partial(batch.append_once, bronze, batch.rows, EVENT_DATE)
-        run_together(batch.rows.sparkSession, [land, partial(refine, batch)])
+        run_together(lake.spark, [land, partial(refine, batch)])
 
     return for_each_batch(with_event_date(events), lake.checkpoint("through_all_layers"), handle)
 

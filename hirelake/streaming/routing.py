@@ -10,7 +10,6 @@ from hirelake.concurrency import run_together
 from hirelake.operators.frames import count_by, stack
 from hirelake.plans.event_log import EVENT_DATE, with_event_date
 from hirelake.sources.lake import Lake
-from hirelake.sources.scratch import cached
 from hirelake.streaming.runner import Batch, for_each_batch
 
 ROUTE_TABLES = {"on_time": "events_on_time", "late": "events_late", "undated": "events_undated"}
@@ -30,12 +29,11 @@ def route_events(lake: Lake, events: DataFrame, grace_days: int = 7) -> DataStre
     )
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            appends = [
-                partial(batch.append_once, lake.bronze.table(table), rows.where(route == name))
-                for name, table in ROUTE_TABLES.items()
-            ]
-            run_together(rows.sparkSession, appends)
+        appends = [
+            partial(batch.append_once, lake.bronze.table(table), batch.rows.where(route == name))
+            for name, table in ROUTE_TABLES.items()
+        ]
+        run_together(lake.spark, appends)
 
     return for_each_batch(with_event_date(events), lake.checkpoint("route_events"), handle)
 
