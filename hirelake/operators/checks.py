@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import date_of, dated
 from hirelake.operators.frames import count_by
+from hirelake.operators.skew import lookup
 from hirelake.schemas import HIRED
 
 PASS, FAIL, WARN, INFO, ERROR = "PASS", "FAIL", "WARN", "INFO", "ERROR"
@@ -38,10 +39,20 @@ def duplicate_keys(rows: DataFrame, *keys: str) -> DataFrame:
 def hired_before_applied(
     events: DataFrame, applications: DataFrame, hired_status: str = HIRED
 ) -> DataFrame:
-    """Each hire event with each row of its application that is dated later, all columns kept."""
+    """Each hire event with each row of its application that is dated later.
+
+    All columns of both are kept; where they share a name, the application's gets a prefix. Hires
+    are first compared with the last date of their application alone, so that the rows of an id
+    that is frequent on both sides are paired up only if they are in the result.
+    """
+    key, hired = "application_id", F.col("event_timestamp")
+    applications = dated(applications, "apply_date")
+    last_dates = applications.groupBy(key).agg(F.max("apply_date").alias("_last"))
     hires = dated(events.where(F.col("new_status") == hired_status), "event_timestamp")
-    pairs = hires.join(dated(applications, "apply_date"), "application_id")
-    return pairs.where(F.col("event_timestamp") < F.col("apply_date"))
+    early = lookup(hires, last_dates, key).where(hired < F.col("_last")).drop("_last")
+    shared = set(events.columns) & set(applications.columns) - {key}
+    applications = applications.withColumnsRenamed({name: f"application_{name}" for name in shared})
+    return early.join(applications, key).where(hired < F.col("apply_date"))
 
 
 def volume_status(count: Column, total: Column, runs: Column, tolerance_pct: float) -> Column:

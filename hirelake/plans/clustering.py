@@ -3,66 +3,61 @@
 from collections.abc import Sequence
 from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.zorder import with_z_value
-from hirelake.sources.tables import Table
+from hirelake.sources.lake import Layer
 
 ROWS_PER_FILE = 10_000_000
 MIN_BITS_PER_KEY = 2
 
 
 def store_clustered(
-    table: Table, rows: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE
-) -> None:
-    """Replace the table with the rows in Z-order of the keys.
+    layer: Layer, name: str, rows: DataFrame, keys: Sequence[str], file_rows: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Replace the named table with the rows in Z-order of the keys, and return it as stored.
 
     Each file then covers a narrow range of every key, and Parquet's statistics let a reader skip
     the rest: with n files and k unrelated keys, a lookup reads about n^(1 - 1/k) of them. Even a
     small table gets enough files to cut each key in four.
     """
-    files = max(ceil(rows.count() / rows_per_file), 2 ** (MIN_BITS_PER_KEY * len(keys)))
+    count = rows.count()
+    files = max(ceil(count / file_rows), 2 ** (MIN_BITS_PER_KEY * len(keys)))
     # A grid finer than the files keeps them even in size when the keys are correlated.
     bits = ceil(log2(files) / len(keys)) + 2
-    table.replace(
+    ordered = (
         with_z_value(rows, keys, bits, "_z")
         .repartitionByRange(files, "_z", *keys)
         .sortWithinPartitions("_z", *keys)
-        .drop("_z")
     )
+    return layer.store(name, ordered.drop("_z"))
 
 
-def lookup_costs(rows: DataFrame, keys: Sequence[str], lookups: int = 1000) -> DataFrame:
-    """Per key, how many files a lookup has to read, going by each file's least and greatest value.
+def lookup_costs(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the most files that any lookup has to read, going by each file's range of values.
 
-    ``rows`` must come straight from a table. The keys to look up are those of ``lookups`` rows
-    drawn at random.
+    ``stored`` must come straight from a table. The window runs over two rows for each file.
     """
-    values = rows.select("_metadata.file_path", *keys)
-
-    def by_key(wide: DataFrame, *kept: str) -> DataFrame:
-        return wide.unpivot(list(kept), list(keys), "key_column", "value")
-
-    ranges = (
-        by_key(values, "file_path")
-        .groupBy("key_column", "file_path")
-        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
-    )
-    probes = (
-        by_key(values.orderBy(F.rand(seed=0)).limit(lookups))
-        .groupBy("key_column")
-        .agg(F.collect_list("value").alias("probes"))
+    ends = [
+        F.struct(F.lit(key).alias("key_column"), end(key).alias("value"), F.lit(step).alias("step"))
+        for key in keys
+        for end, step in [(F.min, 1), (F.max, -1)]
+    ]
+    bounds = (
+        stored.groupBy("_metadata.file_path")
+        .agg(F.count("*").alias("rows"), F.array(*ends).alias("ends"))
+        .select("rows", F.inline("ends"))
     )
-    hits = F.size(F.filter("probes", lambda probe: probe.between(F.col("low"), F.col("high"))))
-    files_read = F.sum(F.try_divide(hits, F.size("probes")))
+    ascending = Window.partitionBy("key_column").orderBy("value", F.desc("step"))
+    step = F.when(F.col("value").isNotNull(), F.col("step")).otherwise(0)
     return (
-        ranges.join(F.broadcast(probes), "key_column")
+        bounds.withColumn("open_ranges", F.sum(step).over(ascending))
+        .where(F.col("step") == 1)
         .groupBy("key_column")
         .agg(
             F.sum("rows").alias("row_count"),
             F.count("*").alias("files"),
-            files_read.alias("avg_files_read"),
-            (files_read / F.count("*")).alias("share_of_files_read"),
+            F.max("open_ranges").alias("max_files_read"),
         )
     )

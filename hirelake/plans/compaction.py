@@ -5,24 +5,14 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.sources.tables import Table, Version, partition_of
+from hirelake.sources.versioned import Version, VersionedTable, partition_of
 
 TARGET_FILE_BYTES = 384 * 1024**2
 
 _COMPACTED_VERSION = "compacted_version"
 
 
-def file_totals(rows: DataFrame, *by: str) -> DataFrame:
-    """``files`` and ``bytes`` of each partition, for rows that come straight from a table."""
-    return (
-        rows.select(*by, "_metadata.file_path", "_metadata.file_size")
-        .distinct()
-        .groupBy(*by)
-        .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
-    )
-
-
-def compact(table: Table, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(table: VersionedTable, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the partitions that have changed since the last compaction.
 
     A partition up to ``target_bytes`` becomes one file. A larger one is cut into files of about
@@ -32,38 +22,40 @@ def compact(table: Table, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES
     """
     base = table.latest()
     if base is None:
-        raise FileNotFoundError(f"there is no table at {table.location}")
+        raise FileNotFoundError(f"there is no versioned table at {table.location}")
     changed = base.paths_of(_changed_partitions(table, base))
     if not changed:
         return
-    rows = table.scan(base, changed)
+    rows, files = table.read(base, changed), table.files(base, changed)
     if base.partition_by:
-        arranged = _by_partition(rows, base.partition_by, cluster_by, target_bytes)
+        arranged = _by_partition(rows, files, base.partition_by, cluster_by, target_bytes)
     else:
-        size = file_totals(rows).first()["bytes"] or 1
+        (size,) = files.agg(F.sum("length")).first()
         arranged = _in_ranges(rows, ceil(size / target_bytes), cluster_by)
         arranged = arranged.sortWithinPartitions(cluster_by)
-    table.rewrite(base, changed, arranged, {_COMPACTED_VERSION: base.number + 1}, arranged=True)
+    table.rewrite(base, changed, arranged, {_COMPACTED_VERSION: base.number + 1})
 
 
-def _changed_partitions(table: Table, latest: Version) -> set[str]:
+def _changed_partitions(table: VersionedTable, latest: Version) -> set[str]:
     compacted = latest.properties.get(_COMPACTED_VERSION)
     tidy = set() if compacted is None else set(table.version(compacted).paths)
     return {partition_of(path) for path in latest.paths if path not in tidy}
 
 
-def _by_partition(rows: DataFrame, partition: str, cluster_by: str, target_bytes: int) -> DataFrame:
+def _by_partition(
+    rows: DataFrame, files: DataFrame, partition: str, cluster_by: str, target_bytes: int
+) -> DataFrame:
     """Send each small partition to one task, and spread the large ones over ranges."""
-    oversized = file_totals(rows, partition).where(F.col("bytes") > target_bytes)
-    large = dict(oversized.select(partition, "bytes").collect())
+    sizes = files.groupBy(partition).agg(F.sum("length").alias("bytes"))
+    large = dict(sizes.where(F.col("bytes") > target_bytes).collect())
     is_large = F.when(F.col(partition).isNull(), None in large).otherwise(
         F.col(partition).isin([value for value in large if value is not None])
     )
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     arranged = rows.where(~is_large).repartition(tasks, partition)
     if large:
-        files = ceil(sum(large.values()) / target_bytes)
-        arranged = arranged.union(_in_ranges(rows.where(is_large), files, partition, cluster_by))
+        ranges = ceil(sum(large.values()) / target_bytes)
+        arranged = arranged.union(_in_ranges(rows.where(is_large), ranges, partition, cluster_by))
     return arranged.sortWithinPartitions(partition, cluster_by)
 
 

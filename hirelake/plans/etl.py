@@ -6,25 +6,27 @@ load that stopped anywhere is to run it again.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hirelake.concurrency import run_together
-from hirelake.plans.ingest import run_ingest, run_quarantine
+from hirelake.plans.ingest import land_feeds, run_quarantine
 from hirelake.plans.metrics import run_metrics
 from hirelake.plans.quality import run_quality
 from hirelake.plans.reporting import run_reporting
 from hirelake.plans.transform import run_transform
+from hirelake.sources.feeds import Landing
+from hirelake.sources.lake import Lake
 
 
-def run_etl(spark: SparkSession, raw: object, base: object) -> DataFrame:
+def run_etl(lake: Lake, landing: Landing) -> DataFrame:
     """Take the raw files through bronze and silver to gold; return the time to hire."""
-    run_ingest(spark, raw, base)
-    return run_transform(spark, base)
+    land_feeds(lake, landing)
+    return run_transform(lake)
 
 
-def run_everything(spark: SparkSession, raw: object, base: object) -> DataFrame:
+def run_everything(lake: Lake, landing: Landing) -> DataFrame:
     """Run the load and every job that builds on it; return the quality summary."""
-    run_etl(spark, raw, base)
+    run_etl(lake, landing)
     jobs = (run_quality, run_metrics, run_reporting, run_quarantine)
-    summary, *_ = run_together(spark, [partial(job, spark, base) for job in jobs])
+    summary, *_ = run_together(lake.spark, [partial(job, lake) for job in jobs])
     return summary

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from hirelake.functions.dates import with_date
-from hirelake.sources.tables import Table
+from hirelake.sources.versioned import VersionedTable
 
+EVENT_LOG = "event_log"
 EVENT_DATE = "event_date"
 
 
@@ -13,7 +14,7 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return with_date(events, "event_timestamp", EVENT_DATE)
 
 
-def add_delivery(table: Table, events: DataFrame, name: str) -> bool:
+def add_delivery(table: VersionedTable, events: DataFrame, name: str) -> bool:
     """Add a delivery's events to their dates, unless the table has had a delivery of this name.
 
     Events have no id and may rightly repeat, so a retry is told by the name and not by the rows.

@@ -3,35 +3,33 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.concurrency import run_together
 from hirelake.operators.frames import stack
 from hirelake.operators.intake import key_drift, malformed_records
-from hirelake.sources.feeds import FEEDS, Feed, Landing, Layout, open_landing
+from hirelake.sources.feeds import FEEDS, Feed, Landing, Layout
 from hirelake.sources.lake import Lake
 from hirelake.sources.parsing import json_objects
 
 QUARANTINE = "quarantine"
 
 
-def run_ingest(
-    spark: SparkSession, raw: object, base: object, feeds: Sequence[Feed] = FEEDS
-) -> DataFrame:
-    """Replace each feed's bronze table with the records of its files, malformed ones included.
-
-    Returns the files, stored records and malformed records of each feed.
-    """
-    landing, bronze = open_landing(spark, raw), Lake(spark, base).bronze
+def land_feeds(lake: Lake, landing: Landing, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:
+    """Replace each feed's bronze table with the records of its files, malformed ones included."""
 
     def land(feed: Feed) -> tuple[str, DataFrame]:
-        stored = bronze.store(feed.name, landing.records(feed))
-        return feed.name, stored.agg(
-            F.count("*").alias("row_count"), F.count("malformed_reason").alias("malformed_count")
-        )
+        return feed.name, lake.bronze.store(feed.name, landing.records(feed))
+
+    return dict(run_together(lake.spark, [partial(land, feed) for feed in feeds]))
+
 
-    record_counts = stack(dict(run_together(spark, [partial(land, f) for f in feeds])), "feed")
+def run_ingest(lake: Lake, landing: Landing, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Land the feeds, and return the files, stored records and malformed records of each."""
+    counts = [F.count("*").alias("row_count"), F.count("malformed_reason").alias("malformed_count")]
+    stored = land_feeds(lake, landing, feeds)
+    record_counts = stack({name: rows.agg(*counts) for name, rows in stored.items()}, "feed")
     return record_counts.join(landing.file_counts(feeds), "feed", "left").select(
         "feed",
         F.coalesce("file_count", F.lit(0)).alias("file_count"),
@@ -41,13 +39,12 @@ def run_ingest(
 
 
 def run_quarantine(
-    spark: SparkSession, base: object, landing: Landing | None = None, feeds: Sequence[Feed] = FEEDS
+    lake: Lake, landing: Landing | None = None, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
     """Replace the quarantine table with the malformed records of bronze.
 
     Given a ``landing``, its files are examined instead, which vets them without loading them.
     """
-    lake = Lake(spark, base)
     records = {
         feed.name: landing.records(feed) if landing else lake.bronze.read(feed.name)
         for feed in feeds

@@ -5,10 +5,12 @@ only those. New keys go to new files, so inserting costs no rewrite at all.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirelake.functions.columns import all_present, column
 from hirelake.operators.upsert import (
@@ -18,20 +20,24 @@ from hirelake.operators.upsert import (
     repeated_keys,
     upsert,
 )
-from hirelake.sources.scratch import materialize, temporary_folder
-from hirelake.sources.tables import Properties, Table, Version, stored_in
+from hirelake.sources.scratch import materialized
+from hirelake.sources.versioned import Properties, Version, VersionedTable, stored_in
 
 log = logging.getLogger(__name__)
 
 UPDATE_ORDER = ("batch_no", "update_id")
 
+# A table up to this size is rewritten whole: that costs less than searching it, and keeps it from
+# crumbling into small files.
+REWRITE_WHOLE_BYTES = 64 * 1024**2
+
 
 class DuplicateKeyError(ValueError):
     """The source of a merge holds a key twice, so it is unclear which row should win."""
 
 
 def merge(
-    table: Table,
+    table: VersionedTable,
     source: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] = (),
@@ -46,42 +52,55 @@ def merge(
     """
     if not keys:
         raise ValueError("a merge needs at least one key column")
-    base = table.latest()
-    if base:
-        source = _conform(source, table.scan(base, []), order)
+    if base := table.latest():
+        source = _conform(source, base.columns, order)
     if order:
         source = latest_per_key(source, keys, order)
     elif examples := repeated_keys(source, keys).take(5):
         raise DuplicateKeyError(f"repeated keys, among them {[row.asDict() for row in examples]}")
+    fold_into(table, source, keys, partial(upsert, keys=keys, replace_if=replace_if), properties)
+
 
+def fold_into(
+    table: VersionedTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    properties: Properties | None = None,
+) -> None:
+    """Replace the files that hold a key of the changes by ``combine(their rows, changes)``.
+
+    A missing table is created from the changes.
+    """
+    base = table.latest()
     if base is None:
-        table.append(source, properties=properties)
+        table.append(changes, properties=properties)
         return
-    with temporary_folder(table.spark, "merge") as work:
-        source = materialize(source, work)
-        touched = _files_with_keys(table, base, source, keys)
-        merged = upsert(table.scan(base, touched), source, keys, replace_if)
-        table.rewrite(base, touched, merged, properties)
+    with materialized(changes) as changes:
+        touched = base.paths
+        if table.exceeds(base, REWRITE_WHOLE_BYTES):
+            touched = _files_with_keys(table, base, changes, keys)
+        table.rewrite(base, touched, combine(table.read(base, touched), changes), properties)
 
 
-def _conform(source: DataFrame, target: DataFrame, order: Sequence[str]) -> DataFrame:
+def _conform(source: DataFrame, target: StructType, order: Sequence[str]) -> DataFrame:
     """The source with the target's columns and types, and what else is needed to order it."""
     return source.select(
-        *(column(field.name).cast(field.dataType) for field in target.schema),
-        *(column(name) for name in order if name not in target.columns),
+        *(column(field.name).cast(field.dataType) for field in target),
+        *(column(name) for name in order if name not in target.names),
     )
 
 
 def _files_with_keys(
-    table: Table, base: Version, source: DataFrame, keys: Sequence[str]
+    table: VersionedTable, base: Version, changes: DataFrame, keys: Sequence[str]
 ) -> list[str]:
-    stored = table.scan(base, base.paths).select(*map(column, keys), stored_in().alias("_file"))
-    matches = possible_matches(stored, source.where(all_present(keys)), keys)
+    stored = table.read(base).select(*map(column, keys), stored_in().alias("_file"))
+    matches = possible_matches(stored, changes.where(all_present(keys)), keys)
     return [file for (file,) in matches.select("_file").distinct().collect()]
 
 
 def merge_batches(
-    table: Table, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+    table: VersionedTable, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
 ) -> list[int]:
     """Merge the updates by ascending ``batch_no``, making one version of the table per batch.
 
@@ -102,7 +121,7 @@ def merge_batches(
     return refused
 
 
-def read_after_batch(table: Table, batch_no: int) -> DataFrame:
+def read_after_batch(table: VersionedTable, batch_no: int) -> DataFrame:
     """The table as it stood when ``merge_batches`` had merged the batches up to ``batch_no``."""
     for version in table.history():
         if version.properties.get("batch_no", batch_no) <= batch_no:

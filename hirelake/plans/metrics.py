@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators import time_to_hire
-from hirelake.plans.merge import merge
+from hirelake.plans.merge import fold_into
 from hirelake.sources.lake import Lake, TableSource
 from hirelake.sources.literals import small_frame
-from hirelake.sources.tables import Properties, Table
+from hirelake.sources.versioned import Properties, VersionedTable
 
 PER_APPLICATION = "metric_time_to_hire_per_application"
 PER_JOB = "metric_time_to_hire_per_job"
@@ -29,14 +29,13 @@ def store_per_application(lake: Lake, silver: TableSource, by_hire_date: bool =
 
 
 def run_metrics(
-    spark: SparkSession, base: object, silver: TableSource | None = None, by_hire_date: bool = False
+    lake: Lake, silver: TableSource | None = None, by_hire_date: bool = False
 ) -> DataFrame:
     """Replace the tables per application, job and department, and return the last.
 
     ``silver`` defaults to the lake's own silver layer; its dates may be text. ``by_hire_date``
     partitions the table per application, for readers who ask for a period of hires.
     """
-    lake = Lake(spark, base)
     silver = silver or lake.silver
     timed = store_per_application(lake, silver, by_hire_date)
     means = {
@@ -46,31 +45,31 @@ def run_metrics(
     return lake.gold.store_all(means)[PER_DEPARTMENT]
 
 
-def merge_hire_dates(table: Table, events: DataFrame, properties: Properties | None = None) -> None:
+def merge_hire_dates(
+    table: VersionedTable, events: DataFrame, properties: Properties | None = None
+) -> None:
     """Fold more events into a table of first hire dates.
 
     A date only ever moves back, so neither the order of events nor a repeat of them matters.
     """
 
-    def is_earlier(stored: Column, incoming: Column) -> Column:
-        return stored["hire_date"].isNull() | (incoming["hire_date"] < stored["hire_date"])
+    def earliest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        both = stored.unionByName(incoming)
+        return both.groupBy("application_id").agg(F.min("hire_date").alias("hire_date"))
 
     hires = time_to_hire.hire_dates(events.where(F.col("application_id").isNotNull()))
-    merge(table, hires, ["application_id"], ["hire_date"], is_earlier, properties)
+    fold_into(table, hires, ["application_id"], earliest, properties)
 
 
-def run_daily_refresh(
-    spark: SparkSession, base: object, run_date: date, silver: TableSource | None = None
-) -> None:
+def run_daily_refresh(lake: Lake, run_date: date, silver: TableSource | None = None) -> None:
     """Add the snapshot of department time to hire as it was known on ``run_date``.
 
     Only events received since the previous run are taken in. The hire dates note how far they
     reach, so a run that was stopped or is repeated picks up where it should.
     """
-    lake = Lake(spark, base)
     silver = silver or lake.silver
-    hires, snapshots = lake.gold.table(DAILY_HIRE_DATES), lake.gold.table(DAILY_SNAPSHOTS)
-    if snapshots.has_partition(run_date):
+    hires, snapshots = lake.gold.versioned(DAILY_HIRE_DATES), lake.gold.versioned(DAILY_SNAPSHOTS)
+    if (stored := snapshots.latest()) and stored.paths_of([run_date]):
         return
     _advance_hire_dates(hires, silver.read("workflow_events"), run_date)
     timed = time_to_hire.per_application(silver.read("applications"), hires.read())
@@ -80,11 +79,12 @@ def run_daily_refresh(
 
 def daily_snapshots(lake: Lake) -> DataFrame:
     """The snapshots of all daily runs so far."""
-    snapshots = lake.gold.table(DAILY_SNAPSHOTS)
-    return snapshots.read() if snapshots.exists() else small_frame(lake.spark, [], _SNAPSHOT_COLUMNS)
+    if not lake.gold.has(DAILY_SNAPSHOTS):
+        return small_frame(lake.spark, [], _SNAPSHOT_COLUMNS)
+    return lake.gold.read(DAILY_SNAPSHOTS)
 
 
-def _advance_hire_dates(hires: Table, events: DataFrame, run_date: date) -> None:
+def _advance_hire_dates(hires: VersionedTable, events: DataFrame, run_date: date) -> None:
     received = F.col("received_at").cast("date")
     is_new = received <= run_date
     if noted := hires.properties().get(_RECEIVED_THROUGH):

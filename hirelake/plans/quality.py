@@ -7,14 +7,14 @@ from datetime import datetime, timezone
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake import schemas
 from hirelake.concurrency import run_together
 from hirelake.operators import checks
 from hirelake.sources.lake import Lake, TableSource
 from hirelake.sources.literals import small_frame
-from hirelake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,7 @@ EARLY_HIRES = "issues_hired_before_applied"
 SUITE_FILE = "expectation_suite.json"
 SUITE_NAME = "recruiting_data_quality"
 
+_SUMMARY_COLUMNS = "check_name string, status string, details string"
 _SUITE_SCHEMA = (
     "expectation_suite_name string, meta struct<created: string>, "
     "expectations array<struct<expectation_type: string, success: boolean, notes: string>>"
@@ -50,27 +51,29 @@ def flag_early_hires(lake: Lake, events: DataFrame, applications: DataFrame) ->
 
 
 def record_volume(
-    history: Table, rows: DataFrame, tolerance_pct: float = checks.TOLERANCE_PCT
+    lake: Lake,
+    rows: DataFrame,
+    tolerance_pct: float = checks.TOLERANCE_PCT,
+    history_name: str = VOLUME_HISTORY,
 ) -> DataFrame:
-    """Compare the number of rows with the history's mean, then add it to the history."""
-    measuring = checks.measure_volume(rows, history.read() if history.exists() else None, tolerance_pct)
-    measurement = small_frame(history.spark, measuring.collect(), measuring.schema.toDDL())
-    history.append(measurement.select("row_count"))
+    """Compare the number of rows with the mean of the named history, then add it there."""
+    history = None
+    if lake.quality.has(history_name):
+        history = lake.quality.read(history_name, schemas.VOLUME_HISTORY)
+    measuring = checks.measure_volume(rows, history, tolerance_pct)
+    measurement = small_frame(lake.spark, [measuring.first()], measuring.schema.toDDL())
+    lake.quality.append(history_name, measurement.select("row_count"))
     return measurement
 
 
 def run_quality(
-    spark: SparkSession,
-    base: object,
-    silver: TableSource | None = None,
-    tolerance_pct: float = checks.TOLERANCE_PCT,
+    lake: Lake, silver: TableSource | None = None, tolerance_pct: float = checks.TOLERANCE_PCT
 ) -> DataFrame:
     """Run the four checks side by side, store what they find, and return the summary.
 
     A check that cannot run has the status ERROR and does not stop the others. ``silver`` defaults
     to the lake's own silver layer.
     """
-    lake = Lake(spark, base)
     silver = silver or lake.silver
 
     def uniqueness() -> DataFrame:
@@ -81,16 +84,15 @@ def run_quality(
         return checks.freshness(silver.read("workflow_events"))
 
     def volume() -> DataFrame:
-        history = lake.quality.table(VOLUME_HISTORY)
-        measurement = record_volume(history, silver.read("applications"), tolerance_pct)
+        measurement = record_volume(lake, silver.read("applications"), tolerance_pct)
         return checks.volume(measurement, tolerance_pct)
 
     def ordering() -> DataFrame:
-        flagged = flag_early_hires(lake, silver.read("workflow_events"), silver.read("applications"))
-        return checks.ordering(flagged)
+        events, applications = silver.read("workflow_events"), silver.read("applications")
+        return checks.ordering(flag_early_hires(lake, events, applications))
 
     outcomes = run_together(
-        spark,
+        lake.spark,
         [
             partial(_evaluate, checks.UNIQUENESS.format(key="application_id"), uniqueness),
             partial(_evaluate, checks.FRESHNESS, freshness),
@@ -99,8 +101,7 @@ def run_quality(
         ],
     )
     export_suite(lake, outcomes)
-    summary = small_frame(spark, outcomes, "check_name string, status string, details string")
-    return lake.quality.store(SUMMARY, summary)
+    return lake.quality.store(SUMMARY, small_frame(lake.spark, outcomes, _SUMMARY_COLUMNS))
 
 
 def _evaluate(name: str, check: Callable[[], DataFrame]) -> Outcome:

@@ -1,6 +1,6 @@
 """Flat copies of the five tables for plain SQL tools, and the standing report on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import DateStyle, date_of
@@ -11,13 +11,12 @@ from hirelake.schemas import BUSINESS_TABLES, DATE_COLUMNS
 from hirelake.sources.lake import Lake, Layer, TableSource
 
 
-def run_reporting(spark: SparkSession, base: object, bronze: TableSource | None = None) -> DataFrame:
+def run_reporting(lake: Lake, bronze: TableSource | None = None) -> DataFrame:
     """Reload the reporting tables from scratch and report on them as (section, item, total).
 
     The tables hold no nested values, and their dates are yyyy-MM-dd text, null unless the whole
     source text was a date. ``bronze`` defaults to the lake's own bronze layer.
     """
-    lake = Lake(spark, base)
     bronze = bronze or lake.bronze
     tables = lake.reporting.store_all({name: _flat_table(bronze, name) for name in BUSINESS_TABLES})
     jobs, applications = tables["jobs"], tables["applications"]

@@ -1,6 +1,6 @@
 """From bronze to the silver tables and the gold star schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hirelake.operators import star, time_to_hire
 from hirelake.operators.cleaning import clean_dates
@@ -10,13 +10,12 @@ from hirelake.sources.lake import Lake, TableSource
 TIME_TO_HIRE = "metric_time_to_hire"
 
 
-def run_transform(spark: SparkSession, base: object, bronze: TableSource | None = None) -> DataFrame:
+def run_transform(lake: Lake, bronze: TableSource | None = None) -> DataFrame:
     """Replace the silver and gold tables, and return the stored time to hire per application.
 
     Gold is built from silver as stored, so each date is parsed once. ``bronze`` defaults to the
     lake's own bronze layer.
     """
-    lake = Lake(spark, base)
     bronze = bronze or lake.bronze
     silver = lake.silver.store_all(
         {name: clean_dates(bronze.read(name), date) for name, date in DATE_COLUMNS.items()}

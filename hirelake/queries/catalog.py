@@ -5,7 +5,7 @@ import sys
 from collections.abc import Callable
 from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.queries import (
     candidates,
@@ -51,3 +51,11 @@ def sql_of(query: Query) -> str | None:
 
 
 QUERIES = {name: query for module in _MODULES for name, query in queries_in(module).items()}
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, base: str | None = None) -> DataFrame:
+    """Run a query by name. ``base`` is ignored by those that store nothing."""
+    query = QUERIES[name]
+    if "base" in inspect.signature(query).parameters:
+        return query(spark, data_dir, base=base)
+    return query(spark, data_dir)

@@ -8,10 +8,10 @@ from hirelake.operators.upsert import repeated_keys
 from hirelake.plans import clustering, merge
 from hirelake.queries.common import merged_sql, open_lake
 from hirelake.sources.lake import Extract
-from hirelake.sources.tables import Table
+from hirelake.sources.versioned import VersionedTable
 
 
-def _seeded(table: Table, rows: DataFrame) -> Table:
+def _seeded(table: VersionedTable, rows: DataFrame) -> VersionedTable:
     """The table, started from the rows of the extract if it does not exist yet."""
     if not table.exists():
         table.replace(rows)
@@ -21,7 +21,7 @@ def _seeded(table: Table, rows: DataFrame) -> Table:
 def applications_upsert(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Merge the latest change of each application into the stored table."""
     data, silver = Extract(spark, data_dir), open_lake(spark, base).silver
-    table = _seeded(silver.table("merged_applications"), data.applications)
+    table = _seeded(silver.versioned("merged_applications"), data.applications)
     merge.merge(table, data.application_updates, ["application_id"], order=merge.UPDATE_ORDER)
     return table.read()
 
@@ -37,7 +37,7 @@ def applications_as_of_version(
 ) -> DataFrame:
     """Merge every batch of changes, then read the table as it stood after batch ``version``."""
     data, silver = Extract(spark, data_dir), open_lake(spark, base).silver
-    table = _seeded(silver.table("versioned_applications"), data.applications)
+    table = _seeded(silver.versioned("versioned_applications"), data.applications)
     merge.merge_batches(table, data.application_updates, ["application_id"], order=["update_id"])
     return merge.read_after_batch(table, version)
 
@@ -56,11 +56,10 @@ def jobs_upsert_strict(spark: SparkSession, data_dir: str, base: str | None = No
     The refused batches and their repeated keys go to the quality table ``refused_job_batches``.
     """
     data, lake = Extract(spark, data_dir), open_lake(spark, base)
-    table = _seeded(lake.silver.table("merged_jobs"), data.jobs)
+    table = _seeded(lake.silver.versioned("merged_jobs"), data.jobs)
     updates = data.job_updates
-    refused = merge.merge_batches(table, updates, ["job_id"])
-    causes = repeated_keys(updates.where(F.col("batch_no").isin(refused)), ["batch_no", "job_id"])
-    lake.quality.table("refused_job_batches").replace(causes)
+    merge.merge_batches(table, updates, ["job_id"])
+    lake.quality.store("refused_job_batches", repeated_keys(updates, ["batch_no", "job_id"]))
     return table.read()
 
 
@@ -78,7 +77,7 @@ def status_upsert_composite(
 ) -> DataFrame:
     """Build the table of the last delivered event per application and status, a quarter at a time."""
     events = Extract(spark, data_dir).workflow_events
-    table = open_lake(spark, base).silver.table("last_status_events")
+    table = open_lake(spark, base).silver.versioned("last_status_events")
     quarter = F.year("received_at") * 10 + F.quarter("received_at")
     merge.merge_batches(
         table,
@@ -155,10 +154,10 @@ def applications_multi_key_clustering(
 ) -> DataFrame:
     """Store the application facts in Z-order of their three ids.
 
-    Returns, for each id, how many of the stored files a lookup by it has to read.
+    Returns, for each id, the most of the stored files that a lookup by it has to read.
     """
     keys = ["application_id", "job_id", "candidate_id"]
-    table = open_lake(spark, base).gold.table("fact_applications")
+    gold = open_lake(spark, base).gold
     facts = star.fact_applications(Extract(spark, data_dir).applications)
-    clustering.store_clustered(table, facts, keys)
-    return clustering.lookup_costs(table.read(), keys)
+    stored = clustering.store_clustered(gold, "fact_applications", facts, keys)
+    return clustering.lookup_costs(stored, keys)

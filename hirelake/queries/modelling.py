@@ -124,7 +124,7 @@ LEFT JOIN candidates USING (candidate_id)
 
 def silver_gold_transform(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Build silver and gold with the extract as bronze; return the stored time to hire."""
-    return run_transform(spark, open_lake(spark, base).base, Extract(spark, data_dir))
+    return run_transform(open_lake(spark, base), Extract(spark, data_dir))
 
 
 SILVER_GOLD_TRANSFORM_SQL = f"{WITH_CLEAN} SELECT * EXCLUDE (channel) FROM timed"
@@ -142,7 +142,7 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
 
 def reporting_refresh(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Reload the flat reporting tables, count them and answer the three standing questions."""
-    return run_reporting(spark, open_lake(spark, base).base, Extract(spark, data_dir))
+    return run_reporting(open_lake(spark, base), Extract(spark, data_dir))
 
 
 REPORTING_REFRESH_SQL = f"""

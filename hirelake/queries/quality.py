@@ -9,7 +9,6 @@ from hirelake.plans import quality
 from hirelake.queries.common import WITH_CLEAN, open_lake
 from hirelake.schemas import BUSINESS_TABLES
 from hirelake.sources.lake import Extract, Lake
-from hirelake.sources.tables import Table
 
 # Referring table, its column, and the table in which that column is the key.
 FOREIGN_KEYS = (
@@ -20,12 +19,11 @@ FOREIGN_KEYS = (
 )
 
 
-def _volume_history(lake: Lake, data: Extract) -> Table:
-    """The lake's history of row counts, which starts as that of the extract."""
-    history = lake.quality.table(quality.VOLUME_HISTORY)
-    if not history.exists():
-        history.replace(data.volume_history)
-    return history
+def _with_volume_history(lake: Lake, data: Extract) -> Lake:
+    """The lake with a history of row counts, which starts as that of the extract."""
+    if not lake.quality.has(quality.VOLUME_HISTORY):
+        lake.quality.append(quality.VOLUME_HISTORY, data.volume_history)
+    return lake
 
 
 def duplicate_application_ids(
@@ -56,9 +54,8 @@ WHERE new_status = 'Hired' AND event_date < apply_date
 
 def quality_run(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Check uniqueness, freshness, volume and ordering; store and return the summary."""
-    data, lake = Extract(spark, data_dir), open_lake(spark, base)
-    _volume_history(lake, data)
-    return quality.run_quality(spark, lake.base, data)
+    data = Extract(spark, data_dir)
+    return quality.run_quality(_with_volume_history(open_lake(spark, base), data), data)
 
 
 _NUMBERED_CHECKS = f"""{WITH_CLEAN},
@@ -108,15 +105,14 @@ def volume_check(spark: SparkSession, data_dir: str, base: str | None = None) ->
 
     Every run adds its count to the history that it used.
     """
-    data, lake = Extract(spark, data_dir), open_lake(spark, base)
-    history = _volume_history(lake, data)
-    no_history = open_lake(spark, None).quality.table(quality.VOLUME_HISTORY)
-    runs = [(no_history, 20), (history, 20), (history, 10), (history, 5)]
+    data = Extract(spark, data_dir)
+    new_lake, lake = open_lake(spark, None), _with_volume_history(open_lake(spark, base), data)
+    runs = [(new_lake, 20), (lake, 20), (lake, 10), (lake, 5)]
     return union_all(
-        quality.record_volume(table, data.applications, tolerance).select(
+        quality.record_volume(place, data.applications, tolerance).select(
             F.lit(number).alias("run_no"), F.lit(tolerance).alias("tolerance_pct"), "*"
         )
-        for number, (table, tolerance) in enumerate(runs, start=1)
+        for number, (place, tolerance) in enumerate(runs, start=1)
     )
 
 

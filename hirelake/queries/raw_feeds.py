@@ -64,8 +64,7 @@ FROM event_lines
 
 def bronze_ingest(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Land the five feeds as bronze tables; count each one's files, records and malformed ones."""
-    archive = Extract(spark, data_dir).path("raw_files")
-    return ingest.run_ingest(spark, archive, open_lake(spark, base).base)
+    return ingest.run_ingest(open_lake(spark, base), _archive(spark, data_dir))
 
 
 BRONZE_INGEST_SQL = f"""{WITH_RAW},
@@ -83,7 +82,7 @@ FROM unnest(['jobs', 'candidates', 'education', 'applications', 'workflow_events
 
 def ingest_quarantine(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store every malformed record with its file, line and reason, for the sender to fix."""
-    return ingest.run_quarantine(spark, open_lake(spark, base).base, _archive(spark, data_dir))
+    return ingest.run_quarantine(open_lake(spark, base), _archive(spark, data_dir))
 
 
 INGEST_QUARANTINE_SQL = f"""{WITH_RAW}
@@ -119,8 +118,7 @@ FROM mentions m GROUP BY feed, field_name
 
 def etl_run(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Take the raw files through bronze and silver to gold; return the stored time to hire."""
-    archive = Extract(spark, data_dir).path("raw_files")
-    return etl.run_etl(spark, archive, open_lake(spark, base).base)
+    return etl.run_etl(open_lake(spark, base), _archive(spark, data_dir))
 
 
 ETL_RUN_SQL = f"""{WITH_RAW},

@@ -48,7 +48,7 @@ def stream_silver_events(spark: SparkSession, data_dir: str, base: str | None =
     """Keep a silver table of distinct, date-cleaned events, however late a copy comes."""
     lake = open_lake(spark, base)
     replay(partial(events.to_silver, lake), Extract(spark, data_dir).workflow_events)
-    return lake.silver.read(events.EVENT_LOG)
+    return lake.silver.read(events.EVENT_LOG).drop(events.EVENT_MONTH)
 
 
 STREAM_SILVER_EVENTS_SQL = f"""{WITH_CLEAN}

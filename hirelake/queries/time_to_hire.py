@@ -73,7 +73,7 @@ SALTED_DEPARTMENT_AVG_SQL = TIME_TO_HIRE_BY_DEPARTMENT_SQL
 
 def time_to_hire_metrics(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store time to hire per application, job and department; return the department table."""
-    return metrics.run_metrics(spark, open_lake(spark, base).base, Extract(spark, data_dir))
+    return metrics.run_metrics(open_lake(spark, base), Extract(spark, data_dir))
 
 
 TIME_TO_HIRE_METRICS_SQL = f"SELECT * EXCLUDE (hires) FROM ({TIME_TO_HIRE_BY_DEPARTMENT_SQL})"
@@ -86,7 +86,7 @@ def daily_metrics_refresh(
     data, lake = Extract(spark, data_dir), open_lake(spark, base)
     days = data.workflow_events.select(F.col("received_at").cast("date").alias("day")).distinct()
     for (day,) in reversed(days.dropna().orderBy(F.desc("day")).take(runs)):
-        metrics.run_daily_refresh(spark, lake.base, day, data)
+        metrics.run_daily_refresh(lake, day, data)
     return metrics.daily_snapshots(lake)
 
 

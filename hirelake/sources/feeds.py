@@ -45,6 +45,8 @@ APPLICATIONS = Feed("applications", Layout.CSV, schemas.APPLICATIONS)
 WORKFLOW_EVENTS = Feed("workflow_events", Layout.JSON_LINES, schemas.STATUS_CHANGES)
 FEEDS = (JOBS, CANDIDATES, EDUCATION, APPLICATIONS, WORKFLOW_EVENTS)
 
+_FILE_ORIGIN = ["file_path", "received_at"]
+
 
 class Landing(Protocol):
     """The place where the raw files have arrived."""
@@ -60,15 +62,17 @@ class Landing(Protocol):
 
 
 class FileArchive:
-    """Raw files kept as rows of ``file_id``, ``feed`` and ``content``, in a table or a stream."""
+    """Raw files kept as the rows of a table or a stream, with the columns of ``RAW_FILES``."""
 
     def __init__(self, files: DataFrame):
         self.files = files
 
     def texts(self, feed: Feed) -> DataFrame:
         files = self.files.where(F.col("feed") == feed.name)
-        texts = files.select("file_id", F.col("content").alias("text"))
-        return texts.withColumn("line_no", F.lit(1)) if feed.whole_file else parsing.split_lines(texts)
+        texts = files.select("file_id", "received_at", F.col("content").alias("text"))
+        if feed.whole_file:
+            return texts.withColumn("line_no", F.lit(1))
+        return parsing.split_lines(texts)
 
     def records(self, feed: Feed) -> DataFrame:
         if feed.layout is Layout.CSV:
@@ -84,7 +88,8 @@ class LandingFolder:
     """A folder with, for each feed, files named ``<feed>.*`` or a subfolder named ``<feed>``.
 
     Large CSV and JSON Lines files are split across tasks. CSV columns are taken by the names in
-    the header, which all files of a feed must share; undeclared columns are kept as text.
+    the header, which all files of a feed must share; undeclared columns are kept as text. A record
+    counts as received when its file was written.
     """
 
     def __init__(self, spark: SparkSession, folder: object):
@@ -100,7 +105,8 @@ class LandingFolder:
     def texts(self, feed: Feed) -> DataFrame:
         paths = self._paths(feed)
         texts = self.spark.read.text(paths, wholetext=feed.whole_file, recursiveFileLookup=True)
-        return _with_file_path(texts if feed.whole_file else parsing.non_blank(texts))
+        texts = texts.withColumnRenamed("value", "text")
+        return _with_origin(texts if feed.whole_file else parsing.non_blank(texts))
 
     def records(self, feed: Feed) -> DataFrame:
         if feed.layout is not Layout.CSV:
@@ -113,7 +119,7 @@ class LandingFolder:
             paths, parsing.with_raw_text(found), enforceSchema=False
         )
         parsed = F.struct(*map(column, rows.columns))
-        records = parsing.csv_records(_with_file_path(rows), parsed, found, ["file_path"])
+        records = parsing.csv_records(_with_origin(rows), parsed, found, _FILE_ORIGIN)
         absent = [field for field in feed.schema if field.name not in found.names]
         return records.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})
 
@@ -131,15 +137,13 @@ def open_landing(spark: SparkSession, path: object) -> Landing:
 
 
 def stream_event_files(spark: SparkSession, folder: object, **options: object) -> DataFrame:
-    """The records of the JSON Lines event files that arrive in a folder, as a stream.
-
-    ``received_at`` is the time at which a record's file was written.
-    """
+    """The records of the JSON Lines event files that arrive in a folder, as a stream."""
     lines = spark.readStream.options(recursiveFileLookup=True, **options).text(str(folder))
-    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    lines = _with_file_path(parsing.non_blank(lines)).withColumn("received_at", written)
+    lines = _with_origin(parsing.non_blank(lines.withColumnRenamed("value", "text")))
     return parsing.parse_json(lines, WORKFLOW_EVENTS.schema, whole_file=False)
 
 
-def _with_file_path(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("file_path", F.col("_metadata.file_path"))
+def _with_origin(rows: DataFrame) -> DataFrame:
+    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    in_utc = F.convert_timezone(None, F.lit("UTC"), written)
+    return rows.withColumns({"file_path": F.col("_metadata.file_path"), "received_at": in_utc})

@@ -43,6 +43,10 @@ class Location:
         )
         return sorted(name for name in names if not _is_hidden(name))
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def read_text(self) -> str:
         with closing(self.file_system.open(self.hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()

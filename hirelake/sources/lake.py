@@ -10,7 +10,11 @@ from pyspark.sql.types import StructType
 from hirelake import schemas
 from hirelake.concurrency import run_together
 from hirelake.sources.files import Location
-from hirelake.sources.tables import Table
+from hirelake.sources.versioned import VersionedTable, by_partition
+
+PARQUET = "parquet"
+VERSIONED = "versioned"
+TABLE_FORMATS = (PARQUET, "orc", "delta", VERSIONED)
 
 
 class TableSource(Protocol):
@@ -23,36 +27,71 @@ class TableSource(Protocol):
 class Layer:
     """A folder with one subfolder per table."""
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, table_format: str = PARQUET):
+        self.spark = location.spark
         self.location = location
+        self.table_format = table_format
 
-    def table(self, name: str) -> Table:
-        return Table(self.location.spark, self.location / name)
+    def path(self, name: str) -> str:
+        return str(self.location / name)
 
     def table_names(self) -> list[str]:
         return self.location.names(folders_only=True)
 
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+    def versioned(self, name: str) -> VersionedTable:
+        """The named table for a job that changes it in place, whatever the layer's format."""
+        return VersionedTable(self.spark, self.path(name))
+
+    def has(self, name: str) -> bool:
+        return bool((self.location / name).names()) or self.versioned(name).exists()
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The named table. Given its ``schema``, Spark need not look into the files for it."""
+        if self._is_versioned(name):
+            return self.versioned(name).read()
+        schema = None if self.table_format == "delta" else schema
+        return self.spark.read.load(self.path(name), self.table_format, schema)
 
     def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the named table and return it as stored."""
-        table = self.table(name)
-        table.replace(rows, partition_by)
-        return table.read()
+        rows = by_partition(rows, partition_by)
+        if self._is_versioned(name):
+            self.versioned(name).replace(rows, partition_by)
+        else:
+            writer = rows.write.option("partitionOverwriteMode", "static")
+            writer.save(self.path(name), self.table_format, "overwrite", partition_by)
+        return self.read(name, rows.schema)
 
     def store_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side and return them as stored."""
         writes = [partial(self.store, name, rows) for name, rows in tables.items()]
-        return dict(zip(tables, run_together(self.location.spark, writes), strict=True))
+        return dict(zip(tables, run_together(self.spark, writes), strict=True))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to the named table, creating it if it is missing."""
+        if self._is_versioned(name):
+            self.versioned(name).append(rows)
+        else:
+            rows.write.save(self.path(name), self.table_format, "append")
+
+    def _is_versioned(self, name: str) -> bool:
+        return self.table_format == VERSIONED or self.versioned(name).exists()
 
 
 class Lake:
-    """The layers under one base folder."""
+    """The layers under one base folder.
+
+    Tables that jobs rebuild whole are stored in ``table_format``. As plain Parquet or ORC, any
+    tool can read them; ``delta`` needs that connector; as ``versioned`` tables they are replaced
+    all at once, keep their history and can be merged into.
+    """
 
-    def __init__(self, spark: SparkSession, base: object):
+    def __init__(self, spark: SparkSession, base: object, table_format: str = PARQUET):
+        if table_format not in TABLE_FORMATS:
+            raise ValueError(f"the table format must be one of {TABLE_FORMATS}")
         self.spark = spark
         self.base = Location(spark, base)
+        self.table_format = table_format
         self.bronze = self.layer("bronze")
         self.silver = self.layer("silver")
         self.gold = self.layer("gold")
@@ -60,7 +99,7 @@ class Lake:
         self.reporting = self.layer("reporting")
 
     def layer(self, name: str) -> Layer:
-        return Layer(self.base / name)
+        return Layer(self.base / name, self.table_format)
 
     def checkpoint(self, job: str) -> str:
         """Where a streaming job keeps its progress."""

@@ -51,3 +51,10 @@ def materialize(rows: DataFrame, within: Location | None = None) -> DataFrame:
     path = str(within / uuid4().hex) if within else new_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, for rows that are needed within one block only."""
+    with temporary_folder(rows.sparkSession, "rows") as folder:
+        yield materialize(rows, folder)

@@ -1,4 +1,4 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables that are changed in place: by merges, compaction and streams.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, and cannot be done
 while reading from it. Here every write goes to a new folder instead, and a small version file,
@@ -15,7 +15,7 @@ import json
 import posixpath
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
-from itertools import islice
+from itertools import accumulate, islice
 from typing import Any
 from uuid import uuid4
 
@@ -30,11 +30,14 @@ Properties = Mapping[str, Any]
 
 # The name that Spark gives the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Values of these types stand in folder names without escapes.
+_PARTITION_TYPES = (DateType, IntegralType)
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def partition_name(value: object) -> str:
-    """A partition value as it stands in the name of its folder."""
-    return _NULL_PARTITION if value is None else str(value)
+def by_partition(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Bring each partition's rows together, so it gets few files; Spark splits the large ones."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
 
 
 def partition_of(path: str) -> str:
@@ -62,17 +65,17 @@ class Version:
     paths: list[str]
     properties: dict[str, Any]
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
     def paths_of(self, partitions: Iterable[object]) -> list[str]:
-        wanted = set(map(partition_name, partitions))
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
         return [path for path in self.paths if partition_of(path) in wanted]
 
 
-class Table:
-    """A table addressed by its folder.
-
-    It may be partitioned by one date or integer column. A partition column whose name starts
-    with an underscore only serves the layout, and readers do not see it.
-    """
+class VersionedTable:
+    """A table addressed by its folder. It may be partitioned by one date or integer column."""
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
@@ -80,6 +83,9 @@ class Table:
         self._data = self.location / "_data"
         self._versions = self.location / "_versions"
 
+    def exists(self) -> bool:
+        return bool(self._versions.names())
+
     def history(self) -> Iterator[Version]:
         """All versions, the newest first."""
         numbers = (int(name.removesuffix(".json")) for name in self._versions.names())
@@ -94,64 +100,42 @@ class Table:
     def latest(self) -> Version | None:
         return next(self.history(), None)
 
-    def exists(self) -> bool:
-        return bool(self._versions.names() or self.location.names())
-
     def properties(self) -> dict[str, Any]:
         latest = self.latest()
         return latest.properties if latest else {}
 
-    def has_partition(self, value: object) -> bool:
-        latest = self.latest()
-        return bool(latest and latest.paths_of([value]))
-
-    def read(
-        self, version: Version | None = None, partitions: Iterable[object] | None = None
-    ) -> DataFrame:
-        """The rows of a version, by default the latest, optionally of some partitions only.
-
-        A plain Parquet folder written by another tool can be read too, but not written.
-        """
+    def read(self, version: Version | None = None, paths: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a version, by default the latest, optionally under some of its paths only."""
         version = version or self.latest()
         if version is None:
-            return self.spark.read.parquet(self.location.path)
-        paths = version.paths if partitions is None else version.paths_of(partitions)
-        rows = self.scan(version, paths)
-        is_hidden = version.partition_by and version.partition_by.startswith("_")
-        return rows.drop(version.partition_by) if is_hidden else rows
-
-    def scan(self, version: Version, paths: Iterable[str]) -> DataFrame:
-        """The rows under some paths of a version, with the partition column even if hidden."""
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema)
-        locations = [f"{self._data}/{path}" for path in paths]
-        if version.partition_by is None:
-            return reader.parquet(*locations)
-        rows = reader.option("basePath", self._data.path).parquet(*locations)
-        return rows.select(*map(column, schema.names))
+            raise FileNotFoundError(f"there is no versioned table at {self.location}")
+        return self._load(version, paths, "parquet", version.columns)
+
+    def files(self, version: Version, paths: Iterable[str] | None = None) -> DataFrame:
+        """The ``path``, ``length`` in bytes and partition of each data file. None is opened."""
+        schema = StructType.fromDDL(_FILE_COLUMNS)
+        if version.partition_by:
+            schema.add(version.columns[version.partition_by])
+        return self._load(version, paths, "binaryFile", schema).drop("content")
+
+    def exceeds(self, version: Version, size: int) -> bool:
+        """Whether a version has more than ``size`` bytes. Counting stops once that is clear."""
+        sizes = ((self._data / path).size() for path in version.paths)
+        return any(total > size for total in accumulate(sizes))
 
     def replace(
-        self,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        properties: Properties | None = None,
-        arranged: bool = False,
+        self, rows: DataFrame, partition_by: str | None = None, properties: Properties | None = None
     ) -> None:
-        """Make the rows the whole table, and ``properties`` its only properties.
-
-        With ``arranged``, the caller has already spread the rows over tasks as it wants them in
-        files. Otherwise each partition's rows are brought together first.
-        """
-        rows = rows if arranged else _grouped(rows, partition_by)
+        """Make the rows the whole table. They are written as they are spread over tasks."""
         self._write(rows, partition_by, self.latest(), [], properties or {})
 
     def append(
         self, rows: DataFrame, partition_by: str | None = None, properties: Properties | None = None
     ) -> None:
-        """Add the rows, creating the table if it is missing."""
-        base = self.latest()
+        """Add the rows in few files per partition, creating the table if it is missing."""
+        base, rows = self.latest(), by_partition(rows, partition_by)
         if base is None:
-            self._write(_grouped(rows, partition_by), partition_by, None, [], properties or {})
+            self._write(rows, partition_by, None, [], properties or {})
         elif base.partition_by != partition_by:
             raise ValueError(f"{self.location} is partitioned by {base.partition_by}")
         else:
@@ -163,18 +147,16 @@ class Table:
         replaced: Iterable[str],
         rows: DataFrame,
         properties: Properties | None = None,
-        arranged: bool = False,
     ) -> None:
         """Put the rows in the place of some paths of ``base``, or of files under its paths.
 
         Fails if ``base`` is no longer the latest version.
         """
-        stored, given = _column_types(StructType.fromJson(base.schema)), _column_types(rows.schema)
+        stored, given = _column_types(base.columns), _column_types(rows.schema)
         if stored != given:
             raise ValueError(f"{self.location} has the columns {stored}, not {given}")
         if rows.columns != list(stored):
             rows = rows.select(*map(column, stored))
-        rows = rows if arranged else _grouped(rows, base.partition_by)
         kept = self._without(base.paths, set(replaced))
         self._write(rows, base.partition_by, base, kept, {**base.properties, **(properties or {})})
 
@@ -187,6 +169,15 @@ class Table:
         older = {path for version in history for path in version.paths}
         return [f"{self._data}/{path}" for path in sorted(set(self._without(older, needed)))]
 
+    def _load(
+        self, version: Version, paths: Iterable[str] | None, source: str, schema: StructType
+    ) -> DataFrame:
+        locations = [f"{self._data}/{path}" for path in (version.paths if paths is None else paths)]
+        if version.partition_by is None:
+            return self.spark.read.load(locations, source, schema)
+        rows = self.spark.read.load(locations, source, schema, basePath=self._data.path)
+        return rows.select(*map(column, schema.names))
+
     def _without(self, paths: Iterable[str], excluded: set[str]) -> list[str]:
         """What remains of the paths. A folder that loses some files gives way to its others."""
         opened = set(map(posixpath.dirname, excluded))
@@ -207,7 +198,9 @@ class Table:
         properties: Properties,
     ) -> None:
         if base is None and self.location.names():
-            raise FileExistsError(f"{self.location} holds files that another tool has written")
+            raise FileExistsError(f"{self.location} is a plain table, which cannot change in place")
+        if partition_by and not isinstance(rows.schema[partition_by].dataType, _PARTITION_TYPES):
+            raise TypeError(f"partition column {partition_by} must be a date or an integer")
         name = f"_write=w{uuid4().hex}"
         rows.write.parquet(str(self._data / name), partitionBy=partition_by)
         written = [name]
@@ -227,12 +220,3 @@ class Table:
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
-
-
-def _grouped(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Bring each partition's rows together, so it gets few files; Spark splits the large ones."""
-    if partition_by is None:
-        return rows
-    if not isinstance(rows.schema[partition_by].dataType, (DateType, IntegralType)):
-        raise TypeError(f"partition column {partition_by} must be a date or an integer")
-    return rows.hint("rebalance", partition_by)

@@ -9,8 +9,8 @@ from hirelake.operators.upsert import possible_matches
 from hirelake.plans.merge import UPDATE_ORDER, merge
 from hirelake.schemas import APPLICATION_UPDATES, HIRED
 from hirelake.sources.lake import Lake
-from hirelake.sources.scratch import materialize, temporary_folder
-from hirelake.sources.tables import Table
+from hirelake.sources.scratch import materialized
+from hirelake.sources.versioned import VersionedTable
 from hirelake.streaming.runner import Batch, for_each_batch
 
 CURRENT_APPLICATIONS = "current_applications"
@@ -22,7 +22,7 @@ _KEY = ["application_id"]
 
 def seed_applications(lake: Lake, applications: DataFrame) -> None:
     """Start the table that ``apply_updates`` maintains from an extract, unless it exists."""
-    table = lake.silver.table(CURRENT_APPLICATIONS)
+    table = lake.silver.versioned(CURRENT_APPLICATIONS)
     if not table.exists():
         never = {n: F.lit(None).cast(APPLICATION_UPDATES[n].dataType) for n in UPDATE_ORDER}
         table.replace(applications.withColumns(never))
@@ -33,7 +33,7 @@ def apply_updates(lake: Lake, updates: DataFrame) -> DataStreamWriter:
 
     Each stored row notes the update that it holds, and gives way to a newer one only.
     """
-    table = lake.silver.table(CURRENT_APPLICATIONS)
+    table = lake.silver.versioned(CURRENT_APPLICATIONS)
 
     def age(row: Column) -> Column:
         return F.struct(*(row[name].alias(name) for name in UPDATE_ORDER))
@@ -54,7 +54,8 @@ def alert_early_hires(lake: Lake, events: DataFrame, applications: DataFrame) ->
     Either side may come first, by any delay. The distinct dates of both are therefore kept in a
     table, and each batch is compared with the stored dates of the applications that it names.
     """
-    known, alerts = lake.silver.table(APPLICATION_DATES), lake.quality.table(EARLY_HIRE_ALERTS)
+    known = lake.silver.versioned(APPLICATION_DATES)
+    alerts = lake.quality.versioned(EARLY_HIRE_ALERTS)
     hires = events.where(F.col("new_status") == HIRED)
     dates = _dates(hires, "event_timestamp", is_hire=True).unionByName(
         _dates(applications, "apply_date", is_hire=False)
@@ -63,8 +64,7 @@ def alert_early_hires(lake: Lake, events: DataFrame, applications: DataFrame) ->
     def handle(batch: Batch) -> None:
         if batch.is_in(known):
             return
-        with temporary_folder(lake.spark, "batch") as work:
-            relevant = materialize(_with_known_dates(batch.rows, known), work)
+        with materialized(_with_known_dates(batch.rows, known)) as relevant:
             # Alerts go first: once the dates are stored, they no longer count as new.
             batch.append_once(alerts, _new_alerts(relevant))
             batch.append_once(known, relevant.where("is_new").drop("is_new"))
@@ -77,7 +77,7 @@ def _dates(rows: DataFrame, name: str, is_hire: bool) -> DataFrame:
     return dated(identified, name, "day").select(*_KEY, F.lit(is_hire).alias("is_hire"), "day")
 
 
-def _with_known_dates(arrived: DataFrame, known: Table) -> DataFrame:
+def _with_known_dates(arrived: DataFrame, known: VersionedTable) -> DataFrame:
     """All distinct dates of the applications that have just been named, with ``is_new``."""
     dates = arrived.withColumn("is_new", F.lit(True))
     if known.exists():

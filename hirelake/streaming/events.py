@@ -1,7 +1,5 @@
 """The event stream on its way through bronze and silver to gold."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,16 +10,15 @@ from hirelake.concurrency import run_together
 from hirelake.operators import time_to_hire
 from hirelake.operators.frames import stack
 from hirelake.operators.upsert import unseen_rows
-from hirelake.plans.event_log import EVENT_DATE, with_event_date
+from hirelake.plans.event_log import EVENT_DATE, EVENT_LOG, with_event_date
 from hirelake.plans.metrics import merge_hire_dates
 from hirelake.schemas import HIRED
 from hirelake.sources.lake import Lake
-from hirelake.sources.scratch import materialize, temporary_folder
-from hirelake.sources.tables import Table
+from hirelake.sources.scratch import materialized
+from hirelake.sources.versioned import VersionedTable
 from hirelake.streaming.runner import Batch, for_each_batch
 
 EVENT_RECORDS = "event_records"
-EVENT_LOG = "event_log"
 HIRE_DATES = "hire_dates"
 DAILY_STATUS_COUNTS = "daily_status_counts"
 LIVE_PER_JOB = "live_time_to_hire_per_job"
@@ -29,12 +26,13 @@ LIVE_PER_DEPARTMENT = "live_time_to_hire_per_department"
 
 # Events have no id. Two deliveries are the same event if they agree in these columns.
 _EVENT_IDENTITY = ("application_id", "old_status", "new_status", EVENT_DATE)
-_MONTH = "_month"
+# The partition column of the silver log.
+EVENT_MONTH = "event_month"
 
 
 def land_records(lake: Lake, records: DataFrame) -> DataStreamWriter:
     """Append the records of newly landed event files to bronze, each file exactly once."""
-    table = lake.bronze.table(EVENT_RECORDS)
+    table = lake.bronze.versioned(EVENT_RECORDS)
     return for_each_batch(
         records, lake.checkpoint("land_records"), lambda batch: batch.append_once(table, batch.rows)
     )
@@ -42,7 +40,7 @@ def land_records(lake: Lake, records: DataFrame) -> DataStreamWriter:
 
 def to_bronze(lake: Lake, events: DataFrame) -> DataStreamWriter:
     """Append every event exactly once to the bronze log, partitioned by its date."""
-    table = lake.bronze.table(EVENT_LOG)
+    table = lake.bronze.versioned(EVENT_LOG)
     return for_each_batch(
         with_event_date(events),
         lake.checkpoint("to_bronze"),
@@ -52,36 +50,31 @@ def to_bronze(lake: Lake, events: DataFrame) -> DataStreamWriter:
 
 def to_silver(lake: Lake, events: DataFrame) -> DataStreamWriter:
     """Keep the silver log at one row per distinct event, however late a copy comes."""
-    table = lake.silver.table(EVENT_LOG)
+    table = lake.silver.versioned(EVENT_LOG)
 
     def handle(batch: Batch) -> None:
-        with _distinct_events(batch) as distinct:
+        with materialized(batch.rows.distinct()) as distinct:
             _add_unseen(table, distinct)
 
     cleaned = with_event_date(events).select(*_EVENT_IDENTITY)
     return for_each_batch(cleaned, lake.checkpoint("to_silver"), handle)
 
 
-@contextmanager
-def _distinct_events(batch: Batch) -> Iterator[DataFrame]:
-    with temporary_folder(batch.rows.sparkSession, "batch") as work:
-        yield materialize(batch.rows.select(*_EVENT_IDENTITY).distinct(), work)
-
-
-def _add_unseen(table: Table, events: DataFrame) -> None:
+def _add_unseen(table: VersionedTable, events: DataFrame) -> None:
     """Append what the table lacks. A copy has its original's date, so only those are read."""
     day = F.col(EVENT_DATE)
-    if table.exists():
+    if version := table.latest():
         days = [value for (value,) in events.select(day).distinct().collect()]
-        stored = table.read(partitions={value and value.replace(day=1) for value in days})
+        months = {value and value.replace(day=1) for value in days}
+        stored = table.read(version, version.paths_of(months))
         on_those_days = day.isNull() | day.isin([value for value in days if value])
         events = unseen_rows(events, stored.where(on_those_days))
-    table.append(events.withColumn(_MONTH, F.trunc(day, "month")), _MONTH)
+    table.append(events.withColumn(EVENT_MONTH, F.trunc(day, "month")), EVENT_MONTH)
 
 
 def to_hire_dates(lake: Lake, events: DataFrame) -> DataStreamWriter:
     """Keep each application's first hire date; a late event with an earlier date moves it back."""
-    table = lake.gold.table(HIRE_DATES)
+    table = lake.gold.versioned(HIRE_DATES)
     hires = events.where(F.col("new_status") == HIRED)
     return for_each_batch(
         hires.select("application_id", "new_status", "event_timestamp"),
@@ -96,12 +89,12 @@ def through_all_layers(lake: Lake, events: DataFrame) -> DataStreamWriter:
     Each of the three writes can be repeated safely, so a batch that failed halfway is completed
     when it runs again.
     """
-    bronze, silver = lake.bronze.table(EVENT_LOG), lake.silver.table(EVENT_LOG)
+    bronze, silver = lake.bronze.versioned(EVENT_LOG), lake.silver.versioned(EVENT_LOG)
 
     def refine(batch: Batch) -> None:
-        with _distinct_events(batch) as distinct:
+        with materialized(batch.rows.select(*_EVENT_IDENTITY).distinct()) as distinct:
             changes = distinct.withColumnRenamed(EVENT_DATE, "event_timestamp")
-            update_hires = partial(merge_hire_dates, lake.gold.table(HIRE_DATES), changes)
+            update_hires = partial(merge_hire_dates, lake.gold.versioned(HIRE_DATES), changes)
             run_together(lake.spark, [partial(_add_unseen, silver, distinct), update_hires])
 
     def handle(batch: Batch) -> None:
@@ -135,7 +128,7 @@ def to_daily_status_counts(lake: Lake, events: DataFrame) -> DataStreamWriter:
 
     The state is one number for each date and status, however many events there are.
     """
-    table = lake.gold.table(DAILY_STATUS_COUNTS)
+    table = lake.gold.versioned(DAILY_STATUS_COUNTS)
     counts = (
         with_event_date(events)
         .groupBy(EVENT_DATE, "new_status")

@@ -21,6 +21,7 @@ def route_events(lake: Lake, events: DataFrame, grace_days: int = 7) -> DataStre
     An event is late if it was received more than ``grace_days`` after its date. That depends on
     the row alone, unlike a watermark, which depends on the rows that happened to come before.
     """
+    tables = {name: lake.bronze.versioned(table) for name, table in ROUTE_TABLES.items()}
     lag = F.datediff(F.col("received_at").cast("date"), EVENT_DATE)
     route = (
         F.when(F.col(EVENT_DATE).isNull(), "undated")
@@ -30,8 +31,8 @@ def route_events(lake: Lake, events: DataFrame, grace_days: int = 7) -> DataStre
 
     def handle(batch: Batch) -> None:
         appends = [
-            partial(batch.append_once, lake.bronze.table(table), batch.rows.where(route == name))
-            for name, table in ROUTE_TABLES.items()
+            partial(batch.append_once, table, batch.rows.where(route == name))
+            for name, table in tables.items()
         ]
         run_together(lake.spark, appends)
 

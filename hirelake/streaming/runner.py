@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from hirelake.sources.tables import Properties, Table
+from hirelake.sources.versioned import Properties, VersionedTable
 
 # A backlog is worked off in batches of this size, each of which is stored before the next begins.
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -45,7 +45,7 @@ class Batch:
     def mark(self) -> Properties:
         return {"stream": self.stream, "stream_batch": self.number}
 
-    def is_in(self, table: Table) -> bool:
+    def is_in(self, table: VersionedTable) -> bool:
         noted = table.properties()
         if "stream" not in noted:
             return False
@@ -53,7 +53,9 @@ class Batch:
             raise RuntimeError(f"{table.location} was written from another checkpoint")
         return noted["stream_batch"] >= self.number
 
-    def append_once(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> None:
+    def append_once(
+        self, table: VersionedTable, rows: DataFrame, partition_by: str | None = None
+    ) -> None:
         if not self.is_in(table):
             table.append(rows, partition_by, self.mark)
 
