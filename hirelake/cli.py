@@ -24,12 +24,14 @@ from hirelake.plans import (
     transform,
 )
 from hirelake.queries.catalog import QUERIES, run_query
-from hirelake.session import build_session
+from hirelake.session import build_session, local_session
+from hirelake.sources.arrivals import read_deliveries
 from hirelake.sources.feeds import open_landing, stream_event_files
 from hirelake.sources.lake import PARQUET, TABLE_FORMATS, Lake
+from hirelake.sources.literals import small_frame
 from hirelake.sources.versioned import VersionedTable
 from hirelake.streaming import applications, events, routing
-from hirelake.streaming.runner import catch_up, read_deliveries
+from hirelake.streaming.runner import catch_up
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -141,6 +143,12 @@ def _read(spark: SparkSession, args: Namespace) -> DataFrame:
     return table.read(None if args.version is None else table.version(args.version))
 
 
+def _unused(spark: SparkSession, args: Namespace) -> DataFrame:
+    """list the paths that only old versions of a table need; nothing is removed"""
+    paths = VersionedTable(spark, args.table).unused_paths(args.keep_versions)
+    return small_frame(spark, [(path,) for path in paths], "path string")
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """run a streaming job over the files that arrive in its input folders"""
     job, inputs = _STREAM_JOBS[args.job]
@@ -173,6 +181,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hirelake", description="Jobs of the recruiting lakehouse.")
+    parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     on_lake, on_table, from_raw, gated, shown = (ArgumentParser(add_help=False) for _ in range(5))
@@ -231,6 +240,9 @@ def build_parser() -> ArgumentParser:
     option = add("read", _read, on_table, shown)
     option("--version", type=int)
 
+    option = add("unused", _unused, on_table, shown)
+    option("--keep-versions", type=int, default=1)
+
     option = add("stream", _stream, on_lake)
     option("job", choices=_STREAM_JOBS)
     option("folders", nargs="+", help="one for each input; alerts take events, then applications")
@@ -246,11 +258,15 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _session(cores: int | None) -> SparkSession:
+    return SparkSession.getActiveSession() or (local_session(cores) if cores else build_session())
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print or write its result, and return the exit status."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    result = args.run(_session(args.cores), args)
     if result is None:
         return 0
     if args.output:

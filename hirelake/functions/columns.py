@@ -18,6 +18,15 @@ def all_present(names: Iterable[str]) -> Column:
     return reduce(and_, (column(name).isNotNull() for name in names))
 
 
+def computed_once(value: Column) -> Column:
+    """The same value, in a form that later filters leave where it is.
+
+    Spark copies a column's expression into each filter on it and moves that filter down the plan.
+    It does neither with the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def hash_bucket(values: Iterable[Column], buckets: int) -> Column:
     """A number from 0 to ``buckets - 1`` that depends on the values alone."""
     return F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")

@@ -1,7 +1,8 @@
 """Dates from text that mixes three layouts: 2024-03-05, 03/05/2024 and 05-Mar-2024.
 
-The layout is recognised before the text is converted. A row is therefore converted once, bad text
-gives null instead of an error, and neither ANSI mode nor the session's parser policy matters.
+Text is checked against its layout, rearranged to year-month-day and cast. A row is therefore
+converted once, bad text gives null instead of an error, and neither ANSI mode nor the session's
+parser policy matters.
 """
 
 from enum import Enum
@@ -10,22 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from hirelake.functions.columns import column
+from hirelake.functions.columns import column, computed_once
 
 # English month names; their first three letters are the short names.
 _MONTHS = (
-    "January",
-    "February",
-    "March",
-    "April",
-    "May",
-    "June",
-    "July",
-    "August",
-    "September",
-    "October",
-    "November",
-    "December",
+    "january",
+    "february",
+    "march",
+    "april",
+    "may",
+    "june",
+    "july",
+    "august",
+    "september",
+    "october",
+    "november",
+    "december",
 )
 _SHORT_MONTHS = tuple(month[:3] for month in _MONTHS)
 
@@ -44,36 +45,52 @@ class DateStyle(Enum):
 
 
 def _layouts(style: DateStyle) -> list[str]:
-    """Patterns of the year-first, month-first and month-name layouts, each with three groups."""
+    """Patterns of the year-first, month-first and day-first layouts."""
     lenient = style is DateStyle.LENIENT
-    number = r"(\d\d)" if style is DateStyle.STRICT else r"(\d\d?)"
-    year = r"(?!0000)(\d{4})"
+    number = r"\d\d" if style is DateStyle.STRICT else r"\d\d?"
+    year = r"(?!0000)\d{4}"
     names = "|".join(_SHORT_MONTHS + _MONTHS if lenient else _SHORT_MONTHS)
-    month_name = rf"(?=(?i:{names})-)(\w{{3}})\w*"
-    start, end = (r"^ *", r"(?s:[T ].*|\s*)\z") if lenient else ("^", r"\z")
+    start, end = (r"^ *", r"(?:[T ]|\s*\z)") if lenient else ("^", r"\z")
     return [
         f"{start}{year}-{number}-{number}{end}",
         f"{start}{number}/{number}/{year}{end}",
-        f"{start}{number}-{month_name}-{year}{end}",
+        f"{start}{number}-(?i:{names})-{year}{end}",
     ]
 
 
+def _parts(text: Column, separator: str) -> tuple[Column, Column, Column]:
+    """The two parts before the year, and the year."""
+    both = F.substring_index(text, separator, 2)
+    year = F.substring(text, F.length(both) + 2, 4)
+    first, second = (F.substring_index(both, separator, side) for side in (1, -1))
+    return F.ltrim(first), second, year
+
+
+def _from_month_first(text: Column) -> Column:
+    month, day, year = _parts(text, "/")
+    return F.concat_ws("-", year, month, day)
+
+
+def _from_day_first(text: Column) -> Column:
+    day, name, year = _parts(text, "-")
+    short_names = F.split(F.lit(" ".join(_SHORT_MONTHS)), " ")
+    month = F.array_position(short_names, F.lower(F.substring(name, 1, 3)))
+    return F.concat_ws("-", year, month, day)
+
+
 def parse_date(text: Column, style: DateStyle = DateStyle.LENIENT) -> Column:
     """The date as written, ignoring any time and offset; null unless it is a real day."""
-    year_first, month_first, month_name = _layouts(style)
-    as_is = F.try_to_date(text)
-    reordered = F.try_to_date(F.regexp_replace(text, month_first, "$3-$1-$2"))
-    named = F.try_to_date(F.regexp_replace(text, month_name, "$1-$2-$3"), "d-MMM-yyyy")
-    by_pattern = (
-        F.when(text.rlike(month_name), named)
-        .when(text.rlike(month_first), reordered)
-        .when(text.rlike(year_first), as_is)
+    year_first, month_first, day_first = _layouts(style)
+    rearranged = (
+        F.when(text.rlike(month_first), _from_month_first(text))
+        .when(text.rlike(day_first), _from_day_first(text))
+        .when(text.rlike(year_first), text)
     )
-    if style is not DateStyle.LENIENT:
-        return by_pattern
-    # Most text starts with yyyy-MM-. Its dashes show that several times faster than a pattern.
-    is_plain = (F.instr(text, "-") == 5) & (F.locate("-", text, 6) == 8) & (text >= "0001")
-    return F.when(is_plain, as_is).otherwise(by_pattern)
+    if style is DateStyle.LENIENT:
+        # Most text starts with yyyy-MM-. Its dashes show that several times faster than a pattern.
+        is_plain = (F.instr(text, "-") == 5) & (F.locate("-", text, 6) == 8) & (text >= "0001")
+        rearranged = F.when(is_plain, text).otherwise(rearranged)
+    return rearranged.try_cast("date")
 
 
 def date_of(rows: DataFrame, name: str, style: DateStyle = DateStyle.LENIENT) -> Column:
@@ -84,12 +101,8 @@ def date_of(rows: DataFrame, name: str, style: DateStyle = DateStyle.LENIENT) ->
 
 
 def with_date(rows: DataFrame, name: str, alias: str | None = None) -> DataFrame:
-    """Convert the named column to a date, in place or as ``alias``, ready to be filtered on.
-
-    Spark copies a column's expression into each filter on it, which would convert every row
-    again. It does not do that with the output of a generator.
-    """
-    return rows.withColumn(alias or name, F.explode(F.array(date_of(rows, name))))
+    """Convert the named column to a date, in place or as ``alias``, ready to be filtered on."""
+    return rows.withColumn(alias or name, computed_once(date_of(rows, name)))
 
 
 def dated(rows: DataFrame, name: str, alias: str | None = None) -> DataFrame:

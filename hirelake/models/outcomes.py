@@ -8,10 +8,9 @@ applications before the cut-off.
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,8 @@ from hirelake.sources.scratch import materialize
 # Degrees from the lowest to the highest.
 DEGREES = ("certificate", "associate", "bachelor", "master", "doctorate")
 
-_FEATURES = 2**13
+# The model has a weight for this many of the most widespread traits.
+_VOCABULARY = 1000
 _WORD_CODES = 2**16
 # The ridge penalty, in rows: it holds back rare traits, and fades as the data grows.
 _PENALTY_ROWS = 5.0
@@ -41,8 +41,9 @@ def hire_probabilities(
     cutoff: date,
 ) -> DataFrame:
     """Score the applications from ``cutoff`` on by logistic regression on those decided before."""
-    described = lookup(_with_job(applications, jobs), _skill_words(candidates), "candidate_id", "left")
-    described = lookup(described, _highest_degrees(education), "candidate_id", "left")
+    described = _with_job(applications, jobs)
+    for about_candidates in (_skill_words(candidates), _highest_degrees(education)):
+        described = lookup(described, about_candidates, "candidate_id", "left")
     fits_title = F.arrays_overlap("skill_words", F.transform("title_words", _word_code))
     past, recent = _split(described, cutoff, degree=F.col("degree"), fits_title=fits_title)
 
@@ -51,12 +52,8 @@ def hire_probabilities(
         .groupBy("application_id")
         .agg(F.bool_or(F.col("new_status") == HIRED).cast("double").alias("label"))
     )
-    examples = past.join(outcomes, "application_id").groupBy("traits", "label").count()
-    model = _fit(LogisticRegression(family="binomial"), examples)
-    if model is None:
-        return recent.select("application_id", F.lit(0.5).alias("hire_probability"))
-    probability = vector_to_array(F.col("probability"))[1].alias("hire_probability")
-    return model.transform(_with_features(recent)).select("application_id", probability)
+    scored = _predict("binomial", past.join(outcomes, "application_id"), recent, default=0.5)
+    return scored.select("application_id", F.col("prediction").alias("hire_probability"))
 
 
 def predicted_days_to_hire(
@@ -69,17 +66,10 @@ def predicted_days_to_hire(
     """
     past, recent = _split(_with_job(applications, jobs), cutoff)
     days = F.datediff("hire_date", "apply_date")
-    examples = (
-        past.join(hire_dates(events), "application_id")
-        .where(days >= 0)
-        .groupBy("traits")
-        .agg(F.avg(F.log1p(days)).alias("label"), F.count("*").alias("count"))
-    )
-    model = _fit(LinearRegression(solver="l-bfgs"), examples)
-    if model is None:
-        return recent.select("application_id", F.lit(0.0).alias("predicted_days"))
+    hired = past.join(hire_dates(events), "application_id").where(days >= 0)
+    scored = _predict("gaussian", hired.withColumn("label", F.log1p(days)), recent, default=0.0)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
-    return model.transform(_with_features(recent)).select("application_id", predicted)
+    return scored.select("application_id", predicted)
 
 
 def _with_job(applications: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -104,7 +94,7 @@ def _word_code(word: Column) -> Column:
 def _skill_words(candidates: DataFrame) -> DataFrame:
     """The words in each candidate's skills, as codes, which bounds the size of the set."""
     return (
-        candidates.select("candidate_id", F.explode(words(F.array_join("skills", " "))).alias("word"))
+        candidates.withColumn("word", F.explode(words(F.array_join("skills", " "))))
         .groupBy("candidate_id")
         .agg(F.collect_set(_word_code(F.col("word"))).alias("skill_words"))
     )
@@ -125,18 +115,19 @@ def _split(described: DataFrame, cutoff: date, **more: Column) -> tuple[DataFram
     return rows.where(is_past), rows.where(~is_past)
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="traits", outputCol="features")
-    return hashing.transform(rows)
-
-
-def _fit(estimator: LogisticRegression | LinearRegression, examples: DataFrame):
-    """The model for rows of ``traits``, ``label`` and ``count``; None without any."""
-    examples = materialize(examples)
+def _predict(family: str, labelled: DataFrame, wanted: DataFrame, default: float) -> DataFrame:
+    """Add a ``prediction`` to the wanted rows: ``default`` if there is nothing to learn from."""
+    examples = materialize(
+        labelled.groupBy("traits").agg(F.avg("label").alias("label"), F.count("*").alias("count"))
+    )
     (total,) = examples.agg(F.sum("count")).first()
     if not total:
-        return None
-    estimator.setParams(
-        weightCol="count", regParam=_PENALTY_ROWS / total, standardization=False, tol=1e-4
+        return wanted.withColumn("prediction", F.lit(default))
+    encoder = CountVectorizer(
+        inputCol="traits", outputCol="features", vocabSize=_VOCABULARY, binary=True
+    )
+    # Its solver needs about five passes over the examples, where gradient descent takes fifty.
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="count", regParam=_PENALTY_ROWS / total, tol=1e-3
     )
-    return estimator.fit(_with_features(examples))
+    return Pipeline(stages=[encoder, regression]).fit(examples).transform(wanted)

@@ -1,13 +1,14 @@
 """Open jobs for each candidate, learned from skills and past applications.
 
-A job's score is the chance that it is the candidate's next one, as the product of two parts:
+Open jobs stand in lists: one for each department, and one of all. A job's score in a list is the
+product of two parts, and its better score counts:
 
-* the candidate's *affinity* to its department: where they applied themselves, blended with where
-  the holders of their skills applied;
-* the job's *draw*: its share of the recent applications to that department's open jobs.
+* the candidate's *affinity* to the list: where they applied themselves, where their skills lead
+  other people to apply, and a little for the list of all jobs;
+* the job's *draw*: its share of the recent applications to the jobs of the list.
 
-The draw orders a department's jobs in the same way for everybody. A candidate's best jobs are
-therefore at the head of a few such lists, and are found exactly without scoring every job.
+The draw orders a list in the same way for everybody. A candidate's best jobs are therefore at the
+head of a few lists, and are found exactly without scoring every job.
 """
 
 from decimal import Decimal
@@ -19,14 +20,19 @@ from hirelake.functions.columns import all_present
 from hirelake.functions.dates import date_of
 from hirelake.functions.text import fold
 from hirelake.operators.candidates import listed_skills
+from hirelake.operators.frames import union_all
 from hirelake.operators.ranking import number_in_order, top_per_group
 from hirelake.operators.skew import lookup
 from hirelake.schemas import OPEN
 from hirelake.sources.scratch import materialize
 
 _LINK = ["candidate_id", "job_id"]
-# All of a candidate's skills together say as much as this many applications.
-_SKILL_WEIGHT = 5.0
+# The list of all jobs. Departments are folded to lower case, so none has this name.
+_ALL = "ALL"
+# What speaks for a list, in whole points so that sums do not depend on the order of rows.
+_APPLICATION_POINTS, _SKILL_POINTS, _POINTS_FOR_ALL = 1000, 2000, 200
+# A skill leads to a department if its holders go there this many times as often as others do.
+_MIN_LIFT = 1.5
 # What a job without any recent application is credited with, so that it can still be suggested.
 _BASE_INTEREST = Decimal("0.01")
 
@@ -84,7 +90,7 @@ def job_draws(postings: DataFrame, applied: DataFrame, half_life_days: float) ->
         .groupBy("job_id")
         .agg(F.sum("weight").alias("recent"))
     )
-    interest = (
+    interest = _in_both_lists(
         postings.where("is_open")
         .join(recent, "job_id", "left")
         .withColumn("interest", F.coalesce("recent", F.lit(0)) + F.lit(_BASE_INTEREST))
@@ -95,32 +101,49 @@ def job_draws(postings: DataFrame, applied: DataFrame, half_life_days: float) ->
     )
 
 
+def _in_both_lists(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("department", F.explode(F.array("department", F.lit(_ALL))))
+
+
 def department_affinities(candidates: DataFrame, applied: DataFrame) -> DataFrame:
     """``candidate_id``, ``department``, ``affinity``, and ``taken``: open jobs applied to there."""
-    people = candidates.select("candidate_id").dropna()
-    # Everybody also holds the empty skill, which stands for the taste of candidates at large.
-    everybody = people.withColumn("skill", F.lit(""))
-    skills = materialize(listed_skills(candidates).unionByName(everybody).distinct())
-    own = applied.groupBy("candidate_id", "department").agg(
-        F.count("*").alias("applied"), F.count_if("is_open").alias("taken")
-    )
-    own = materialize(own.join(people.distinct(), "candidate_id", "semi"))
-    tastes = materialize(
-        lookup(skills, own, "candidate_id")
-        .groupBy("skill", "department")
-        .count()
-        .select("skill", "department", _share(F.col("count"), "skill").alias("taste"))
-    )
+    skills = materialize(listed_skills(candidates).distinct())
+    own_points = F.when(F.col("department") != _ALL, _APPLICATION_POINTS)
+    for_all = {"department": F.lit(_ALL), "points": F.lit(_POINTS_FOR_ALL)}
+    reasons = [
+        lookup(skills, _skill_leads(skills, applied), "skill"),
+        _in_both_lists(applied).withColumn("points", own_points),
+        candidates.select("candidate_id").dropna().distinct().withColumns(for_all),
+    ]
     evidence = (
-        lookup(skills, tastes, "skill")
-        .unionByName(own, allowMissingColumns=True)
+        union_all(reasons)
         .groupBy("candidate_id", "department")
-        .agg(*(F.sum(name).alias(name) for name in ("taste", "applied", "taken")))
-        .fillna(0)
+        .agg(F.sum("points").alias("points"), F.count_if("is_open").alias("taken"))
+    )
+    has_points_for_all = (F.col("department") == _ALL) & F.col("points").isNotNull()
+    is_registered = F.bool_or(has_points_for_all).over(Window.partitionBy("candidate_id"))
+    return (
+        evidence.withColumn("affinity", _share(F.col("points"), "candidate_id"))
+        .withColumn("is_registered", is_registered)
+        .where("is_registered")
+        .select("candidate_id", "department", "affinity", "taken")
+    )
+
+
+def _skill_leads(skills: DataFrame, applied: DataFrame) -> DataFrame:
+    """The departments that each skill leads to, with ``points`` by how surely it does."""
+    choices = applied.select("candidate_id", "department").distinct()
+    counts = materialize(
+        lookup(skills, choices, "candidate_id").groupBy("skill", "department").count()
+    )
+    total = counts.agg(F.sum("count")).scalar()
+    usual = counts.groupBy("department").agg(F.sum("count").alias("all_skills"))
+    shares = counts.withColumn("share", _share(F.col("count"), "skill"))
+    return (
+        lookup(shares, usual, "department")
+        .where(F.col("share") >= F.col("all_skills") / total * _MIN_LIFT)
+        .select("skill", "department", F.ceil(F.col("share") * _SKILL_POINTS).alias("points"))
     )
-    blend = F.col("applied") + _share(F.col("taste"), "candidate_id") * _SKILL_WEIGHT
-    affinity = _share(F.col("blend"), "candidate_id").alias("affinity")
-    return evidence.withColumn("blend", blend).select("candidate_id", "department", affinity, "taken")
 
 
 def _share(value: Column, by: str) -> Column:
@@ -158,7 +181,8 @@ def best_unapplied_jobs(
     offers = (
         lookup(wanted, lists.withColumn("stretch", stretch("place")), ["department", "stretch"])
         .where(F.col("place") <= F.col("depth"))
-        .select(*_LINK, (F.col("affinity") * F.col("draw")).alias("score"))
+        .groupBy(*_LINK)
+        .agg(F.max(F.col("affinity") * F.col("draw")).alias("score"))
     )
     new = offers.join(applied.where("is_open"), _LINK, "anti")
     best = top_per_group(new, ["candidate_id"], [F.desc("score"), "job_id"], count)

@@ -10,11 +10,11 @@ from hirelake.operators.skew import lookup
 from hirelake.schemas import HIRED
 
 
-def listed_skills(candidates: DataFrame) -> DataFrame:
-    """``candidate_id`` and folded ``skill`` for each non-empty entry of every registration."""
+def listed_skills(candidates: DataFrame, *kept: str) -> DataFrame:
+    """``candidate_id``, the ``kept`` columns and a folded ``skill`` for each non-empty entry."""
     return (
         candidates.where(F.col("candidate_id").isNotNull())
-        .select("candidate_id", F.explode("skills").alias("skill"))
+        .select("candidate_id", *kept, F.explode("skills").alias("skill"))
         .withColumn("skill", fold("skill"))
         .where(F.col("skill") != "")
     )
@@ -31,7 +31,8 @@ def skill_hire_rates(
         .agg(F.bool_or(F.col("won").isNotNull()).alias("was_hired"))
     )
     return (
-        lookup(listed_skills(candidates).distinct(), applicants, "candidate_id", "left")
+        listed_skills(lookup(candidates, applicants, "candidate_id", "left"), "was_hired")
+        .distinct()
         .groupBy("skill")
         .agg(
             F.count("*").alias("candidates"),

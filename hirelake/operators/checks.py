@@ -5,9 +5,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.dates import date_of, dated
+from hirelake.functions.columns import computed_once
+from hirelake.functions.dates import date_of, with_date
 from hirelake.operators.frames import count_by
 from hirelake.operators.skew import lookup
+from hirelake.operators.time_to_hire import hire_dates
 from hirelake.schemas import HIRED
 
 PASS, FAIL, WARN, INFO, ERROR = "PASS", "FAIL", "WARN", "INFO", "ERROR"
@@ -41,18 +43,22 @@ def hired_before_applied(
 ) -> DataFrame:
     """Each hire event with each row of its application that is dated later.
 
-    All columns of both are kept; where they share a name, the application's gets a prefix. Hires
-    are first compared with the last date of their application alone, so that the rows of an id
-    that is frequent on both sides are paired up only if they are in the result.
+    All columns of both are kept; where they share a name, the application's gets a prefix.
+    Applications are first compared with their earliest hire alone, which leaves only the few that
+    are in the result to be paired with events.
     """
-    key, hired = "application_id", F.col("event_timestamp")
-    applications = dated(applications, "apply_date")
-    last_dates = applications.groupBy(key).agg(F.max("apply_date").alias("_last"))
-    hires = dated(events.where(F.col("new_status") == hired_status), "event_timestamp")
-    early = lookup(hires, last_dates, key).where(hired < F.col("_last")).drop("_last")
+    key, applied = "application_id", F.col("apply_date")
+    first_hires = hire_dates(events, hired_status).withColumnRenamed("hire_date", "_first")
+    hired = with_date(lookup(applications, first_hires, key), "apply_date")
     shared = set(events.columns) & set(applications.columns) - {key}
-    applications = applications.withColumnsRenamed({name: f"application_{name}" for name in shared})
-    return early.join(applications, key).where(hired < F.col("apply_date"))
+    late = (
+        hired.withColumn("_is_late", computed_once(F.col("_first") < applied))
+        .where("_is_late")
+        .drop("_first", "_is_late")
+        .withColumnsRenamed({name: f"application_{name}" for name in shared})
+    )
+    pairs = events.where(F.col("new_status") == hired_status).join(late, key)
+    return with_date(pairs, "event_timestamp").where(F.col("event_timestamp") < applied)
 
 
 def volume_status(count: Column, total: Column, runs: Column, tolerance_pct: float) -> Column:
@@ -83,7 +89,8 @@ def measure_volume(
 
 
 def _outcome(name: Column | str, status: Column | str, details: Column) -> list[Column]:
-    return [F.lit(name).alias("check_name"), F.lit(status).alias("status"), details.alias("details")]
+    values = {"check_name": name, "status": status, "details": details}
+    return [F.lit(value).alias(label) for label, value in values.items()]
 
 
 def uniqueness(duplicates: DataFrame, key: str) -> DataFrame:
@@ -114,8 +121,8 @@ def freshness(events: DataFrame) -> DataFrame:
 
 def volume(measurement: DataFrame, tolerance_pct: float = TOLERANCE_PCT) -> DataFrame:
     """Puts the row of ``measure_volume`` into words."""
-    status = F.col("status")
-    name = F.when(status == INFO, FIRST_VOLUME).otherwise(VOLUME.format(tolerance_pct=tolerance_pct))
+    status, usual_name = F.col("status"), VOLUME.format(tolerance_pct=tolerance_pct)
+    name = F.when(status == INFO, FIRST_VOLUME).otherwise(usual_name)
     baseline = F.replace(F.format_number("baseline", 2), F.lit(","))
     message = (
         F.when(status == INFO, F.format_string(_BASELINE_CREATED, "row_count"))

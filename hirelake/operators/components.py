@@ -2,8 +2,8 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs about log n passes whatever the length of the chains, and never gathers a node's neighbours
-or a component's members. Before each pass, every task merges what it can see on its own, which
-often leaves no pass to do.
+or a component's members. Before each pass, every task merges its edges in chunks of bounded
+size, so a graph that is counted to fit into one chunk needs no pass at all.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hirelake.operators.skew import lookup
 from hirelake.sources.scratch import materialize, temporary_folder
 
-EDGES_PER_CHUNK = 2_000_000
+EDGES_PER_CHUNK = 500_000
 
 
 def component_roots(
@@ -27,6 +27,9 @@ def component_roots(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     )
     with temporary_folder(edges.sparkSession, "components") as work:
+        edges = materialize(edges, work)
+        if edges.count() <= edges_per_chunk:
+            return materialize(_merge_within_tasks(edges.coalesce(1), edges_per_chunk))
         while True:
             edges = materialize(_merge_within_tasks(edges.distinct(), edges_per_chunk), work)
             if _only_stars(edges):

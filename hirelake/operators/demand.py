@@ -71,17 +71,18 @@ def open_jobs_without_applications(jobs: DataFrame, applications: DataFrame) ->
 def repeat_applications(applications: DataFrame) -> DataFrame:
     """A candidate's second and later attempts at a job, with the days since the one before."""
     pair = ["candidate_id", "job_id"]
+    complete = applications.where(all_present([*pair, "application_id"]))
+    # Few pairs occur twice, and only those need dating and ordering. Their hashes find them at a
+    # fraction of the shuffle; a pair that is let through by a collision has no second attempt.
+    hashed = complete.withColumn("_pair", F.xxhash64(*pair))
+    repeated = hashed.groupBy("_pair").count().where(F.col("count") > 1)
     attempts = (
-        applications.where(all_present([*pair, "application_id"]))
+        lookup(hashed, repeated, "_pair", "semi")
         .groupBy(*pair, "application_id")
         .agg(F.min(date_of(applications, "apply_date")).alias("apply_date"))
         .where(F.col("apply_date").isNotNull())
     )
-    # Few pairs occur twice, and only those need ordering.
-    repeated = applications.groupBy(*pair).count().where(F.col("count") > 1)
-    numbered = number_in_order(
-        lookup(attempts, repeated, pair, "semi"), pair, ["apply_date", "application_id"]
-    )
+    numbered = number_in_order(attempts, pair, ["apply_date", "application_id"])
     return numbered.where(F.col("position") > 1).select(
         *pair,
         F.col("position").cast("int").alias("attempt_no"),

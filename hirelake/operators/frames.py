@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, with columns matched by name."""
-    return reduce(lambda rows, more: rows.unionByName(more), frames)
+    """All rows of the frames, with columns matched by name and null where a frame lacks one."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
 def stack(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.operators.skew import lookup
+
 
 def _batch_states(updates: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     return (
@@ -27,9 +29,10 @@ def change_log(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     states = _batch_states(updates, key, tracked).withColumn(
         "before", F.lag("state").over(Window.partitionBy(key).orderBy("batch_no"))
     )
+    updated = lookup(base, updates.select(key).distinct(), key, "semi")
     # A value equals all of a key's base values if it equals the least and the greatest. Wrapped
     # in a struct, null is ordered and compared like any other value.
-    ranges = base.groupBy(key).agg(
+    ranges = updated.groupBy(key).agg(
         F.struct(*(F.min(F.struct(name)).alias(name) for name in tracked)).alias("least"),
         F.struct(*(F.max(F.struct(name)).alias(name) for name in tracked)).alias("greatest"),
     )

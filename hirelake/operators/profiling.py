@@ -8,12 +8,13 @@ from hirelake.functions.columns import column
 from hirelake.functions.dates import dated, with_date
 from hirelake.operators.calendar import fill_missing_days
 from hirelake.operators.checks import TOLERANCE_PCT, volume_status
-from hirelake.operators.frames import count_by
+from hirelake.operators.frames import count_by, stack
 
 
 def daily_volume(applications: DataFrame) -> DataFrame:
     """``row_count`` for every ``apply_date`` from the first to the last, 0 on days without rows."""
-    return fill_missing_days(count_by(dated(applications, "apply_date"), "apply_date"), "apply_date")
+    day = "apply_date"
+    return fill_missing_days(count_by(dated(applications, day), day), day)
 
 
 def daily_volume_anomalies(
@@ -50,9 +51,19 @@ def freshness_by_day(events: DataFrame) -> DataFrame:
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The values of a foreign key that no parent row holds, null included, with their rows."""
-    missing = count_by(children, key).join(parents.select(key).distinct(), key, "anti")
-    return missing.select(F.lit(key).alias("column_name"), F.col(key).alias("key_value"), "row_count")
+    """The values of a foreign key that no parent row holds, null included, with their rows.
+
+    Both tables go into one aggregate. Spark would move an anti join in front of the counting, and
+    so shuffle every row of a hot key to one task.
+    """
+    value, is_parent = F.col("key_value"), F.col("side") == "parent"
+    return (
+        stack({"child": children.select(key), "parent": parents.select(key)}, "side")
+        .groupBy(F.col(key).alias("key_value"))
+        .agg(F.count_if(~is_parent).alias("row_count"), F.bool_or(is_parent).alias("is_held"))
+        .where((F.col("row_count") > 0) & (value.isNull() | ~F.col("is_held")))
+        .select(F.lit(key).alias("column_name"), value, "row_count")
+    )
 
 
 def key_conflicts(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:

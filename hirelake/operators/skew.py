@@ -1,6 +1,8 @@
 """Finding hot keys, and joins that keep one hot key from ending up in one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,10 @@ def lookup(
     Adaptive execution splits a hot partition only if the join has shuffles of its own. It cannot
     where the join inherits the partitioning of an aggregate before it, or hands its own to one
     after it, which is the usual shape of a lookup. Joining on ``least(key, key)``, the same value
-    under another expression, rules out both. Small tables are still broadcast automatically.
+    under another expression, rules out both.
+
+    Spark still broadcasts a small table, but never the rows, which would leave all of a hot key to
+    the one task that holds its partner. An inner lookup is a filtered left join for that reason.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -30,8 +35,10 @@ def lookup(
     partners = {key: f"_partner_{index}" for index, key in enumerate(keys)}
     if how in ("inner", "semi"):
         rows = rows.where(all_present(keys))
-    matches = [_detached(key) == _detached(partner) for key, partner in partners.items()]
+    matches = reduce(and_, (_detached(key) == _detached(partners[key]) for key in keys))
     table = table.where(all_present(keys)).withColumnsRenamed(partners)
+    if how == "inner":
+        return rows.join(table, matches, "left").where(matches).drop(*partners.values())
     return rows.join(table, matches, how).drop(*partners.values())
 
 

@@ -1,0 +1,45 @@
+"""Spreading rows over tasks for work whose cost their bytes do not show.
+
+Spark sizes tasks by bytes. That is right for large inputs, but it leaves a small one to a task or
+two, even where that means parsing ten times as much text or creating hundreds of files.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hirelake.functions.columns import column
+
+# What Spark lets a single scan task read by default. No skew can hurt within that.
+SMALL_INPUT_BYTES = 128 * 1024**2
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that the rows are computed from is known to be small. It takes no job."""
+    if rows.isStreaming:
+        return False
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
+    return sum(sizes) <= SMALL_INPUT_BYTES
+
+
+def spread_if_small(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal a small input out to all cores. A large one has enough tasks and is not shuffled."""
+    return _over_all_cores(rows, *by) if is_small(rows) else rows
+
+
+def by_partition(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Bring the rows of each partition together for writing, so that it gets few files.
+
+    Spark splits large partitions over several tasks. Of a small input only the null partition is
+    split, which often holds most rows, as that of the applications without a hire date does.
+    """
+    if not partition_by:
+        return rows
+    if not is_small(rows):
+        return rows.hint("rebalance", partition_by)
+    value = column(partition_by)
+    return _over_all_cores(rows, value, F.when(value.isNull(), F.spark_partition_id()))
+
+
+def _over_all_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)

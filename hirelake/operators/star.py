@@ -66,8 +66,8 @@ def wide_events(
         (candidates.select("candidate_id", "last_name"), "candidate_id", in_candidates),
     ]:
         wide = salted_join(wide, dimension, key, in_applications[key], sizes[key], "left")
-    key = "application_id"
-    changes = events.select(key, "new_status", date_of(events, "event_timestamp").alias("event_date"))
+    key, day = "application_id", date_of(events, "event_timestamp")
+    changes = events.select(key, "new_status", day.alias("event_date"))
     return salted_join(changes, wide, key, in_events[key], in_applications[key], "left").select(
         "application_id",
         "new_status",

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.columns import all_present, rollup_level
+from hirelake.functions.columns import all_present, computed_once, rollup_level
 from hirelake.functions.dates import date_of, dated
 from hirelake.operators.calendar import as_of_day
 from hirelake.operators.cleaning import clean_dates
@@ -34,9 +34,10 @@ def hire_dates(events: DataFrame, hired_status: str = HIRED) -> DataFrame:
 def per_application(applications: DataFrame, hires: DataFrame) -> DataFrame:
     """Every application row with its hire date and days to hire, which may be negative or null.
 
-    The operators below call this result ``timed``.
+    The operators below call this result ``timed``. Dates are cleaned after the join, so that a
+    reader who wants the days alone pays only for the dates of the hired.
     """
-    joined = lookup(clean_dates(applications, "apply_date"), hires, "application_id", "left")
+    joined = clean_dates(lookup(applications, hires, "application_id", "left"), "apply_date")
     return joined.withColumn(DAYS, F.datediff("hire_date", "apply_date"))
 
 
@@ -83,7 +84,8 @@ def _department_means(rows: DataFrame) -> DataFrame:
 
 
 def _department_hires(timed: DataFrame, jobs: DataFrame) -> DataFrame:
-    return with_department(timed.where(F.col(DAYS).isNotNull()), jobs)
+    hired = timed.withColumn(DAYS, computed_once(F.col(DAYS))).where(F.col(DAYS).isNotNull())
+    return with_department(hired, jobs)
 
 
 def _day_counts(timed: DataFrame, jobs: DataFrame, *by: Column) -> DataFrame:

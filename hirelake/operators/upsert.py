@@ -85,4 +85,5 @@ def possible_matches(
 def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of the batch that are not stored yet, nulls counting as equal."""
     known = possible_matches(stored, batch, batch.columns)
-    return batch.join(known, [batch[name].eqNullSafe(known[name]) for name in batch.columns], "anti")
+    is_same = [batch[name].eqNullSafe(known[name]) for name in batch.columns]
+    return batch.join(known, is_same, "anti")

@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hirelake.functions.columns import all_present, column
 from hirelake.operators.upsert import (
@@ -20,12 +19,13 @@ from hirelake.operators.upsert import (
     repeated_keys,
     upsert,
 )
-from hirelake.sources.scratch import materialized
+from hirelake.sources.scratch import materialize_parts, materialized, temporary_folder
 from hirelake.sources.versioned import Properties, Version, VersionedTable, stored_in
 
 log = logging.getLogger(__name__)
 
-UPDATE_ORDER = ("batch_no", "update_id")
+BATCH = "batch_no"
+UPDATE_ORDER = (BATCH, "update_id")
 
 # A table up to this size is rewritten whole: that costs less than searching it, and keeps it from
 # crumbling into small files.
@@ -50,15 +50,51 @@ def merge(
     raise ``DuplicateKeyError``. A missing table is created from the source. Any error leaves the
     table as it was.
     """
-    if not keys:
-        raise ValueError("a merge needs at least one key column")
-    if base := table.latest():
-        source = _conform(source, base.columns, order)
+    source = _conform(source, table, keys, order)
     if order:
         source = latest_per_key(source, keys, order)
-    elif examples := repeated_keys(source, keys).take(5):
-        raise DuplicateKeyError(f"repeated keys, among them {[row.asDict() for row in examples]}")
-    fold_into(table, source, keys, partial(upsert, keys=keys, replace_if=replace_if), properties)
+    with materialized(source) as source:
+        if not order and (examples := repeated_keys(source, keys).take(5)):
+            shown = [row.asDict() for row in examples]
+            raise DuplicateKeyError(f"repeated keys, among them {shown}")
+        apply = partial(upsert, keys=keys, replace_if=replace_if)
+        fold_into(table, source, keys, apply, properties)
+
+
+def merge_batches(
+    table: VersionedTable, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> None:
+    """Merge the updates by ascending ``batch_no``, making one version of the table per batch.
+
+    Within a batch, a key's greatest row by ``order`` counts. Batches up to the last one that the
+    table holds are skipped, so a stopped run can be repeated.
+    """
+    pending = _conform(_pending(table, updates), table, keys, [BATCH, *order])
+    _apply_batches(table, latest_per_key(pending, [BATCH, *keys], order), keys)
+
+
+def merge_batches_strictly(
+    table: VersionedTable, updates: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """As ``merge_batches``, but a batch that holds a key twice is refused whole.
+
+    Later batches still apply. Returns the refused batches' repeated keys with their ``row_count``.
+    """
+    updates = _conform(updates, table, keys, [BATCH])
+    repeated = repeated_keys(updates, [BATCH, *keys])
+    refused = dict(repeated.groupBy(BATCH).count().collect())
+    for number, count in sorted(refused.items()):
+        log.warning("Refused batch %d for %s: %d keys repeat", number, table.location, count)
+    _apply_batches(table, _pending(table, updates).where(~F.col(BATCH).isin(*refused)), keys)
+    return repeated
+
+
+def read_after_batch(table: VersionedTable, batch_no: int) -> DataFrame:
+    """The table as it stood when the batches up to ``batch_no`` had been merged."""
+    for version in table.history():
+        if version.properties.get(BATCH, batch_no) <= batch_no:
+            return table.read(version)
+    raise LookupError(f"{table.location} was created after batch {batch_no}")
 
 
 def fold_into(
@@ -70,60 +106,48 @@ def fold_into(
 ) -> None:
     """Replace the files that hold a key of the changes by ``combine(their rows, changes)``.
 
-    A missing table is created from the changes.
+    A missing table is created from the changes. They may be read several times, and must be the
+    same rows each time.
     """
     base = table.latest()
     if base is None:
         table.append(changes, properties=properties)
         return
-    with materialized(changes) as changes:
-        touched = base.paths
-        if table.exceeds(base, REWRITE_WHOLE_BYTES):
-            touched = _files_with_keys(table, base, changes, keys)
-        table.rewrite(base, touched, combine(table.read(base, touched), changes), properties)
+    touched = base.paths
+    if table.exceeds(base, REWRITE_WHOLE_BYTES):
+        touched = _files_with_keys(table, base, changes, keys)
+    table.rewrite(base, touched, combine(table.read(base, touched), changes), properties)
 
 
-def _conform(source: DataFrame, target: StructType, order: Sequence[str]) -> DataFrame:
-    """The source with the target's columns and types, and what else is needed to order it."""
+def _conform(
+    source: DataFrame, table: VersionedTable, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The source with the table's columns and types, and what else is needed to order it."""
+    if not keys:
+        raise ValueError("a merge needs at least one key column")
+    base = table.latest()
+    if base is None:
+        return source
     return source.select(
-        *(column(field.name).cast(field.dataType) for field in target),
-        *(column(name) for name in order if name not in target.names),
+        *(column(field.name).cast(field.dataType) for field in base.columns),
+        *(column(name) for name in order if name not in base.columns.names),
     )
 
 
+def _pending(table: VersionedTable, updates: DataFrame) -> DataFrame:
+    done = table.properties().get(BATCH)
+    return updates if done is None else updates.where(F.col(BATCH) > done)
+
+
+def _apply_batches(table: VersionedTable, updates: DataFrame, keys: Sequence[str]) -> None:
+    with temporary_folder(table.spark, "batches") as work:
+        for number, batch in materialize_parts(updates, BATCH, work).items():
+            fold_into(table, batch, keys, partial(upsert, keys=keys), {BATCH: number})
+
+
 def _files_with_keys(
     table: VersionedTable, base: Version, changes: DataFrame, keys: Sequence[str]
 ) -> list[str]:
     stored = table.read(base).select(*map(column, keys), stored_in().alias("_file"))
     matches = possible_matches(stored, changes.where(all_present(keys)), keys)
     return [file for (file,) in matches.select("_file").distinct().collect()]
-
-
-def merge_batches(
-    table: VersionedTable, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
-) -> list[int]:
-    """Merge the updates by ascending ``batch_no``, making one version of the table per batch.
-
-    Batches up to the last one that the table holds are skipped, so a stopped run can be repeated.
-    Without an ``order`` to choose by, a batch that holds a key twice is refused whole, and the
-    later ones still apply. Returns the numbers of the refused batches.
-    """
-    if (done := table.properties().get("batch_no")) is not None:
-        updates = updates.where(F.col("batch_no") > done)
-    refused = []
-    for (number,) in sorted(updates.select("batch_no").distinct().collect()):
-        batch = updates.where(F.col("batch_no") == number).drop("batch_no")
-        try:
-            merge(table, batch, keys, order, properties={"batch_no": number})
-        except DuplicateKeyError as error:
-            log.warning("Refused batch %d for %s: %s", number, table.location, error)
-            refused.append(number)
-    return refused
-
-
-def read_after_batch(table: VersionedTable, batch_no: int) -> DataFrame:
-    """The table as it stood when ``merge_batches`` had merged the batches up to ``batch_no``."""
-    for version in table.history():
-        if version.properties.get("batch_no", batch_no) <= batch_no:
-            return table.read(version)
-    raise LookupError(f"{table.location} was created after batch {batch_no}")

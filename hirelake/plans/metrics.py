@@ -9,6 +9,7 @@ from hirelake.operators import time_to_hire
 from hirelake.plans.merge import fold_into
 from hirelake.sources.lake import Lake, TableSource
 from hirelake.sources.literals import small_frame
+from hirelake.sources.scratch import materialized
 from hirelake.sources.versioned import Properties, VersionedTable
 
 PER_APPLICATION = "metric_time_to_hire_per_application"
@@ -57,8 +58,9 @@ def merge_hire_dates(
         both = stored.unionByName(incoming)
         return both.groupBy("application_id").agg(F.min("hire_date").alias("hire_date"))
 
-    hires = time_to_hire.hire_dates(events.where(F.col("application_id").isNotNull()))
-    fold_into(table, hires, ["application_id"], earliest, properties)
+    identified = events.where(F.col("application_id").isNotNull())
+    with materialized(time_to_hire.hire_dates(identified)) as hires:
+        fold_into(table, hires, ["application_id"], earliest, properties)
 
 
 def run_daily_refresh(lake: Lake, run_date: date, silver: TableSource | None = None) -> None:

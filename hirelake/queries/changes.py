@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators import history, star
-from hirelake.operators.upsert import repeated_keys
 from hirelake.plans import clustering, merge
 from hirelake.queries.common import merged_sql, open_lake
 from hirelake.sources.lake import Extract
@@ -57,15 +56,15 @@ def jobs_upsert_strict(spark: SparkSession, data_dir: str, base: str | None = No
     """
     data, lake = Extract(spark, data_dir), open_lake(spark, base)
     table = _seeded(lake.silver.versioned("merged_jobs"), data.jobs)
-    updates = data.job_updates
-    merge.merge_batches(table, updates, ["job_id"])
-    lake.quality.store("refused_job_batches", repeated_keys(updates, ["batch_no", "job_id"]))
+    refused = merge.merge_batches_strictly(table, data.job_updates, ["job_id"])
+    lake.quality.store("refused_job_batches", refused)
     return table.read()
 
 
 _ACCEPTED_BATCHES = """(
     FROM job_updates WHERE batch_no IN (
-        SELECT batch_no FROM job_updates GROUP BY 1 HAVING count(job_id) = count(DISTINCT job_id)))"""
+        SELECT batch_no FROM job_updates GROUP BY 1
+        HAVING count(job_id) = count(DISTINCT job_id)))"""
 
 JOBS_UPSERT_STRICT_SQL = f"""
 SELECT * EXCLUDE (batch_no, update_id) FROM ({merged_sql("jobs", _ACCEPTED_BATCHES, "job_id")})
@@ -75,7 +74,7 @@ SELECT * EXCLUDE (batch_no, update_id) FROM ({merged_sql("jobs", _ACCEPTED_BATCH
 def status_upsert_composite(
     spark: SparkSession, data_dir: str, base: str | None = None
 ) -> DataFrame:
-    """Build the table of the last delivered event per application and status, a quarter at a time."""
+    """Keep the last delivered event per application and status, merging a quarter at a time."""
     events = Extract(spark, data_dir).workflow_events
     table = open_lake(spark, base).silver.versioned("last_status_events")
     quarter = F.year("received_at") * 10 + F.quarter("received_at")

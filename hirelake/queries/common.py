@@ -18,7 +18,9 @@ def timed_applications(data: Extract) -> DataFrame:
     return time_to_hire.per_application(data.applications, hires)
 
 
-def date_sql(text: str, number: str = r"\d\d?", month: str = "[A-Za-z]+", whole: bool = False) -> str:
+def date_sql(
+    text: str, number: str = r"\d\d?", month: str = "[A-Za-z]+", whole: bool = False
+) -> str:
     """DuckDB SQL for the date in a text column, by default read leniently."""
     layouts = rf"\d{{4}}-{number}-{number}|{number}/{number}/\d{{4}}|{number}-{month}-\d{{4}}"
     pattern = f"^({layouts})$" if whole else f"^ *({layouts})(?:[T ]|$)"

@@ -40,7 +40,8 @@ SELECT file_id, record ->> 'candidate_id' AS candidate_id, record ->> 'first_nam
     record ->> 'last_name' AS last_name, record ->> 'email' AS email, record ->> 'phone' AS phone,
     from_json(record -> 'skills', '["VARCHAR"]') AS skills,
     from_json(record -> 'address',
-        '{{"city": "VARCHAR", "area": {{"province": "VARCHAR", "country": "VARCHAR"}}}}') AS address,
+        '{{"city": "VARCHAR", "area": {{"province": "VARCHAR", "country": "VARCHAR"}}}}'
+    ) AS address,
     record IS NULL AS malformed
 FROM candidate_records
 """

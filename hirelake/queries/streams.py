@@ -1,16 +1,13 @@
 """The streaming jobs, filled from the extract.
 
-Each query replays whole tables through a job in several deliveries, stopping and resuming it in
+Each query replays whole tables through a job in several batches, stopping and resuming it in
 between, and returns what the job has stored.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators.intake import event_file_counts
 from hirelake.queries.common import WITH_CLEAN, WITH_RAW, merged_sql, open_lake
-from hirelake.sources import feeds
 from hirelake.sources.lake import Extract
 from hirelake.streaming import applications, events, routing
 from hirelake.streaming.replay import replay
@@ -18,12 +15,8 @@ from hirelake.streaming.replay import replay
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Add event files to bronze as they land, each once; count the stored records of each file."""
-    lake, feed = open_lake(spark, base), feeds.WORKFLOW_EVENTS
-    files = Extract(spark, data_dir).raw_files
-    replay(
-        lambda arriving: events.land_records(lake, feeds.FileArchive(arriving).records(feed)),
-        files.where(files["feed"] == feed.name),
-    )
+    lake = open_lake(spark, base)
+    replay(events.land_archived_files, lake, Extract(spark, data_dir), "raw_files")
     return event_file_counts(lake.bronze.read(events.EVENT_RECORDS))
 
 
@@ -37,7 +30,7 @@ FROM event_lines GROUP BY file_id
 def stream_bronze_events(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Append the events to a bronze table partitioned by event date, each exactly once."""
     lake = open_lake(spark, base)
-    replay(partial(events.to_bronze, lake), Extract(spark, data_dir).workflow_events)
+    replay(events.to_bronze, lake, Extract(spark, data_dir), "workflow_events")
     return lake.bronze.read(events.EVENT_LOG)
 
 
@@ -47,7 +40,7 @@ STREAM_BRONZE_EVENTS_SQL = f"{WITH_CLEAN} SELECT * FROM clean_events"
 def stream_silver_events(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Keep a silver table of distinct, date-cleaned events, however late a copy comes."""
     lake = open_lake(spark, base)
-    replay(partial(events.to_silver, lake), Extract(spark, data_dir).workflow_events)
+    replay(events.to_silver, lake, Extract(spark, data_dir), "workflow_events")
     return lake.silver.read(events.EVENT_LOG).drop(events.EVENT_MONTH)
 
 
@@ -59,7 +52,7 @@ SELECT DISTINCT application_id, old_status, new_status, event_date FROM clean_ev
 def stream_hire_dates(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Keep each application's first hire date current."""
     lake = open_lake(spark, base)
-    replay(partial(events.to_hire_dates, lake), Extract(spark, data_dir).workflow_events)
+    replay(events.to_hire_dates, lake, Extract(spark, data_dir), "workflow_events")
     return lake.gold.read(events.HIRE_DATES)
 
 
@@ -69,7 +62,7 @@ STREAM_HIRE_DATES_SQL = f"{WITH_CLEAN} SELECT * FROM first_hires WHERE applicati
 def stream_time_to_hire(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Keep time to hire per job and department current, through bronze, silver and hire dates."""
     data, lake = Extract(spark, data_dir), open_lake(spark, base)
-    replay(partial(events.through_all_layers, lake), data.workflow_events)
+    replay(events.through_all_layers, lake, data, "workflow_events")
     return events.publish_time_to_hire(lake, data.applications, data.jobs)
 
 
@@ -89,7 +82,7 @@ def stream_daily_status_counts(
 ) -> DataFrame:
     """Keep daily event counts per status, correcting past days when late events come."""
     lake = open_lake(spark, base)
-    replay(partial(events.to_daily_status_counts, lake), Extract(spark, data_dir).workflow_events)
+    replay(events.to_daily_status_counts, lake, Extract(spark, data_dir), "workflow_events")
     return lake.gold.read(events.DAILY_STATUS_COUNTS)
 
 
@@ -103,7 +96,7 @@ def stream_late_event_routing(
 ) -> DataFrame:
     """Route events to on-time, late and undated tables; count each table by delivery day."""
     lake = open_lake(spark, base)
-    replay(partial(routing.route_events, lake), Extract(spark, data_dir).workflow_events)
+    replay(routing.route_events, lake, Extract(spark, data_dir), "workflow_events")
     return routing.route_counts(lake)
 
 
@@ -121,7 +114,7 @@ def stream_application_upserts(
     """Apply application changes that arrive in any order, so that the newest wins."""
     data, lake = Extract(spark, data_dir), open_lake(spark, base)
     applications.seed_applications(lake, data.applications)
-    replay(partial(applications.apply_updates, lake), data.application_updates)
+    replay(applications.apply_updates, lake, data, "application_updates")
     return lake.silver.read(applications.CURRENT_APPLICATIONS)
 
 
@@ -133,7 +126,7 @@ def stream_hired_before_applied(
 ) -> DataFrame:
     """Alert once on each hire dated before its application, whichever of the two arrives first."""
     data, lake = Extract(spark, data_dir), open_lake(spark, base)
-    replay(partial(applications.alert_early_hires, lake), data.workflow_events, data.applications)
+    replay(applications.alert_early_hires, lake, data, "workflow_events", "applications")
     return lake.quality.read(applications.EARLY_HIRE_ALERTS)
 
 

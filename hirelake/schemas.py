@@ -62,6 +62,18 @@ RAW_FILES = StructType(
 
 VOLUME_HISTORY = StructType([StructField("row_count", LongType())])
 
+TABLES = {
+    "jobs": JOBS,
+    "candidates": CANDIDATES,
+    "education": EDUCATION,
+    "applications": APPLICATIONS,
+    "workflow_events": WORKFLOW_EVENTS,
+    "application_updates": APPLICATION_UPDATES,
+    "job_updates": JOB_UPDATES,
+    "raw_files": RAW_FILES,
+    "volume_history": VOLUME_HISTORY,
+}
+
 BUSINESS_TABLES = ("jobs", "candidates", "education", "applications", "workflow_events")
 
 # The column of each table that holds date text.

@@ -13,12 +13,37 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from
     # adaptive execution. This keeps the true size of every block that stands out.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Merges and streams run the same plans batch after batch. These let them reuse generated
+    # code, which Spark otherwise compiles anew for each start of a stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression takes ten calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Batch jobs want throughput from the JVM, not short pauses.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
 
-def build_session(
-    name: str = "hirelake", master: str | None = None, settings: Mapping[str, str] | None = None
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session on the cluster that spark-submit was given."""
+    builder = SparkSession.builder.appName("hirelake")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without a ``master``, it is the one that spark-submit was given."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session on this machine alone, with no more tasks per stage than it can use."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": f"-Xms{memory} {_LOCAL_JVM_OPTIONS}",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session({**local, **(settings or {})})

@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 
 from hirelake import schemas
 from hirelake.functions.columns import column
+from hirelake.operators.spreading import spread_if_small
 from hirelake.sources import parsing
+from hirelake.sources.arrivals import arriving_files
 from hirelake.sources.files import Location
 from hirelake.sources.literals import small_frame
 
@@ -46,6 +48,8 @@ WORKFLOW_EVENTS = Feed("workflow_events", Layout.JSON_LINES, schemas.STATUS_CHAN
 FEEDS = (JOBS, CANDIDATES, EDUCATION, APPLICATIONS, WORKFLOW_EVENTS)
 
 _FILE_ORIGIN = ["file_path", "received_at"]
+# A long archived file is parsed in stretches, by several tasks.
+_LINES_PER_STRETCH = 1000
 
 
 class Landing(Protocol):
@@ -71,8 +75,9 @@ class FileArchive:
         files = self.files.where(F.col("feed") == feed.name)
         texts = files.select("file_id", "received_at", F.col("content").alias("text"))
         if feed.whole_file:
-            return texts.withColumn("line_no", F.lit(1))
-        return parsing.split_lines(texts)
+            return spread_if_small(texts, "file_id").withColumn("line_no", F.lit(1))
+        stretch = F.floor(F.col("line_no") / _LINES_PER_STRETCH)
+        return spread_if_small(parsing.split_lines(texts), "file_id", stretch)
 
     def records(self, feed: Feed) -> DataFrame:
         if feed.layout is Layout.CSV:
@@ -136,9 +141,9 @@ def open_landing(spark: SparkSession, path: object) -> Landing:
     return LandingFolder(spark, path)
 
 
-def stream_event_files(spark: SparkSession, folder: object, **options: object) -> DataFrame:
+def stream_event_files(spark: SparkSession, folder: object) -> DataFrame:
     """The records of the JSON Lines event files that arrive in a folder, as a stream."""
-    lines = spark.readStream.options(recursiveFileLookup=True, **options).text(str(folder))
+    lines = arriving_files(spark).text(str(folder))
     lines = _with_origin(parsing.non_blank(lines.withColumnRenamed("value", "text")))
     return parsing.parse_json(lines, WORKFLOW_EVENTS.schema, whole_file=False)
 

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from hirelake import schemas
 from hirelake.concurrency import run_together
+from hirelake.operators.spreading import by_partition
 from hirelake.sources.files import Location
-from hirelake.sources.versioned import VersionedTable, by_partition
+from hirelake.sources.versioned import VersionedTable
 
 PARQUET = "parquet"
 VERSIONED = "versioned"
@@ -106,37 +107,41 @@ class Lake:
         return str(self.base / "checkpoints" / job)
 
 
-def _declared(name: str, schema: StructType) -> property:
-    return property(lambda extract: extract.spark.read.schema(schema).parquet(extract.path(name)))
+def _declared(name: str) -> property:
+    return property(lambda extract: extract.declared(name))
 
 
 class Extract:
-    """A folder that holds each table as ``<name>.parquet``.
-
-    The attributes give a table's declared columns without opening a file; ``read`` gives whatever
-    columns the files have.
-    """
-
-    jobs = _declared("jobs", schemas.JOBS)
-    candidates = _declared("candidates", schemas.CANDIDATES)
-    education = _declared("education", schemas.EDUCATION)
-    applications = _declared("applications", schemas.APPLICATIONS)
-    workflow_events = _declared("workflow_events", schemas.WORKFLOW_EVENTS)
-    application_updates = _declared("application_updates", schemas.APPLICATION_UPDATES)
-    job_updates = _declared("job_updates", schemas.JOB_UPDATES)
-    raw_files = _declared("raw_files", schemas.RAW_FILES)
-    volume_history = _declared("volume_history", schemas.VOLUME_HISTORY)
+    """A folder that holds each table as ``<name>.parquet``; attributes are ``declared`` tables."""
+
+    jobs = _declared("jobs")
+    candidates = _declared("candidates")
+    education = _declared("education")
+    applications = _declared("applications")
+    workflow_events = _declared("workflow_events")
+    application_updates = _declared("application_updates")
+    job_updates = _declared("job_updates")
+    raw_files = _declared("raw_files")
+    volume_history = _declared("volume_history")
 
     def __init__(self, spark: SparkSession, folder: object):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return str(self.folder / f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table with whatever columns its files have."""
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(self.path(name))
+        return self._opened[name]
+
+    def declared(self, name: str) -> DataFrame:
+        """The table's declared columns, for which no file has to be opened."""
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """The declared columns of several tables, by table name."""
-        return {name: getattr(self, name) for name in names}
+        return {name: self.declared(name) for name in names}

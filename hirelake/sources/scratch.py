@@ -53,6 +53,18 @@ def materialize(rows: DataFrame, within: Location | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_parts(rows: DataFrame, number: str, within: Location) -> dict[int, DataFrame]:
+    """As ``materialize``, splitting the rows in one pass by a non-null integer column.
+
+    The parts come in ascending order, without that column.
+    """
+    folder = within / uuid4().hex
+    rows.write.parquet(str(folder), partitionBy=number)
+    reader = rows.sparkSession.read.schema(rows.drop(number).schema)
+    values = sorted(int(name.partition("=")[2]) for name in folder.names())
+    return {value: reader.parquet(str(folder / f"{number}={value}")) for value in values}
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """As ``materialize``, for rows that are needed within one block only."""

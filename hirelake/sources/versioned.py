@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from hirelake.functions.columns import column
+from hirelake.operators.spreading import by_partition
 from hirelake.sources.files import Location
 
 Properties = Mapping[str, Any]
@@ -35,11 +36,6 @@ _PARTITION_TYPES = (DateType, IntegralType)
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def by_partition(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Bring each partition's rows together, so it gets few files; Spark splits the large ones."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows
-
-
 def partition_of(path: str) -> str:
     """The name of the partition that a path of a version lies in; empty without partitions."""
     folder = f"{path}/".split("/")[1]

@@ -13,6 +13,7 @@ from hirelake.operators.upsert import unseen_rows
 from hirelake.plans.event_log import EVENT_DATE, EVENT_LOG, with_event_date
 from hirelake.plans.metrics import merge_hire_dates
 from hirelake.schemas import HIRED
+from hirelake.sources.feeds import WORKFLOW_EVENTS, FileArchive
 from hirelake.sources.lake import Lake
 from hirelake.sources.scratch import materialized
 from hirelake.sources.versioned import VersionedTable
@@ -38,6 +39,16 @@ def land_records(lake: Lake, records: DataFrame) -> DataStreamWriter:
     )
 
 
+def land_archived_files(lake: Lake, files: DataFrame) -> DataStreamWriter:
+    """As ``land_records``, for files that arrive as the rows of an archive table."""
+    table = lake.bronze.versioned(EVENT_RECORDS)
+
+    def handle(batch: Batch) -> None:
+        batch.append_once(table, FileArchive(batch.rows).records(WORKFLOW_EVENTS))
+
+    return for_each_batch(files, lake.checkpoint("land_archived_files"), handle)
+
+
 def to_bronze(lake: Lake, events: DataFrame) -> DataStreamWriter:
     """Append every event exactly once to the bronze log, partitioned by its date."""
     table = lake.bronze.versioned(EVENT_LOG)

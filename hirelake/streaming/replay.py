@@ -1,56 +1,72 @@
-"""Feeding stored tables through a streaming job, to fill its tables with the history."""
+"""Feeding the tables of an extract through a streaming job, to fill its tables with the history."""
 
+import re
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
+from math import ceil
+from posixpath import basename
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from hirelake.concurrency import run_together
-from hirelake.functions.columns import column, hash_bucket
+from hirelake.sources.arrivals import MAX_BATCH_FILES, arriving_files
 from hirelake.sources.files import Location
-from hirelake.sources.scratch import temporary_folder
-from hirelake.streaming.runner import catch_up, read_deliveries
+from hirelake.sources.lake import Extract, Lake
+from hirelake.streaming.runner import catch_up
 
-DELIVERIES = 3
+MIN_BATCHES = 3
+# Fewer rows than this are not worth a task of their own.
+_ROWS_PER_TASK = 25_000
 
 
-def replay(
-    job: Callable[..., DataStreamWriter], *tables: DataFrame, deliveries: int = DELIVERIES
-) -> None:
-    """Send all rows of the tables through ``job``, which takes one stream for each table.
+@dataclass(frozen=True)
+class _Backlog:
+    """A folder of Parquet files that a job has to work off."""
 
-    The rows arrive in several deliveries: in the order of ``received_at`` where a table has that
-    column, else mixed. The job is stopped after each and resumed from its checkpoint for the next.
+    folder: Location
+    schema: StructType
+    files: list[str]
+
+    def stream(self, first_file_only: bool) -> DataFrame:
+        per_batch = ceil((len(self.files) - 1) / (MIN_BATCHES - 1))
+        reader = arriving_files(self.folder.spark, min(max(per_batch, 1), MAX_BATCH_FILES))
+        if first_file_only:
+            name = unquote(basename(min(self.files)))
+            reader = reader.option("pathGlobFilter", re.escape(name))
+        return reader.schema(self.schema).parquet(self.folder.path)
+
+
+def replay(job: Callable[..., DataStreamWriter], lake: Lake, data: Extract, *tables: str) -> None:
+    """Send all rows of the named tables through ``job(lake, *streams)``, in several batches.
+
+    The job first runs on one file of each table, so that a mistake shows before much is spent. It
+    is then stopped and resumed from its checkpoint for the rest. Replaying the same tables again
+    adds nothing, and the job can carry on from there with a live stream.
     """
-    spark = tables[0].sparkSession
-    with temporary_folder(spark, "replay") as work:
-        inputs = [(rows, work / f"input-{index}") for index, rows in enumerate(tables)]
-        run_together(spark, [partial(_pack, rows, folder, deliveries) for rows, folder in inputs])
-        for number in range(deliveries):
-            streams = [_deliver(rows, folder, f"_delivery={number}") for rows, folder in inputs]
-            catch_up(job(*streams))
-
-
-def _pack(rows: DataFrame, folder: Location, deliveries: int) -> None:
-    packed = rows.withColumn("_delivery", _delivery_number(rows, deliveries))
-    packed.write.parquet(str(folder / "waiting"), partitionBy="_delivery")
-
-
-def _delivery_number(rows: DataFrame, deliveries: int) -> Column:
-    if "received_at" not in rows.columns:
-        return hash_bucket(map(column, rows.columns), deliveries)
-    day = F.coalesce(F.unix_date(F.col("received_at").cast("date")), F.lit(0))
-    span = rows.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
-    return F.floor((day - span["first"]) * deliveries / (span["last"] - span["first"] + 1))
-
-
-def _deliver(rows: DataFrame, folder: Location, name: str) -> DataFrame:
-    """Let one delivery arrive, if only as an empty file, and return the stream of arrivals."""
-    waiting, arrived = folder / "waiting" / name, folder / "arrived"
-    if waiting.exists():
-        waiting.move_to(arrived / name)
-    else:
-        rows.where(F.lit(False)).write.parquet(str(arrived / name))
-    return read_deliveries(rows.sparkSession, arrived, rows.schema)
+    backlogs = run_together(lake.spark, [partial(_backlog, lake, data, name) for name in tables])
+    for first_file_only in (True, False):
+        catch_up(job(lake, *(backlog.stream(first_file_only) for backlog in backlogs)))
+
+
+def _backlog(lake: Lake, data: Extract, table: str) -> _Backlog:
+    """The table's own files. Only if they are too few to make batches, a copy cut into more."""
+    rows, folder = data.declared(table), Location(lake.spark, data.path(table))
+    if len(rows.inputFiles()) < MIN_BATCHES:
+        origin = sha256(f"{folder} {folder.size()}".encode()).hexdigest()[:16]
+        folder = lake.base / "inbox" / f"{table}-{origin}"
+        if not (folder / "_SUCCESS").exists():
+            writer = rows.write.option("maxRecordsPerFile", _rows_per_file(rows))
+            writer.parquet(folder.path, mode="overwrite")
+        rows = lake.spark.read.schema(rows.schema).parquet(folder.path)
+    return _Backlog(folder, rows.schema, rows.inputFiles())
+
+
+def _rows_per_file(rows: DataFrame) -> int:
+    per_batch = max(rows.count() // MIN_BATCHES, 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return ceil(per_batch / min(ceil(per_batch / _ROWS_PER_TASK), cores))

@@ -42,5 +42,5 @@ def route_events(lake: Lake, events: DataFrame, grace_days: int = 7) -> DataStre
 def route_counts(lake: Lake) -> DataFrame:
     """The stored rows of each route by the day they were received."""
     received = F.col("received_at").cast("date").alias("received_date")
-    routes = {name: lake.bronze.read(table).select(received) for name, table in ROUTE_TABLES.items()}
-    return count_by(stack(routes, "route"), "route", "received_date")
+    routes = {name: lake.bronze.read(table) for name, table in ROUTE_TABLES.items()}
+    return count_by(stack(routes, "route").select("route", received), "route", "received_date")

@@ -1,23 +1,15 @@
-"""Opening, running and resuming streams."""
+"""Running and resuming streams, and storing each of their batches once."""
 
 from collections.abc import Callable
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from hirelake.sources.versioned import Properties, VersionedTable
 
-# A backlog is worked off in batches of this size, each of which is stored before the next begins.
-MAX_BATCH_BYTES = 256 * 1024**3
-
-
-def read_deliveries(
-    spark: SparkSession, folder: object, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
-) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-    return reader.schema(schema).parquet(str(folder))
+# PySpark sets up its link from the JVM back to Python on first use, and not safely across threads.
+_first_callback = Lock()
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -65,4 +57,5 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A writer that passes each micro-batch of the stream to ``handle``."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda rows, number: handle(Batch(rows, number)))
+    with _first_callback:
+        return writer.foreachBatch(lambda rows, number: handle(Batch(rows, number)))

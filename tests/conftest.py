@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from hirelake.session import build_session
+from hirelake.session import local_session
 from hirelake.sources.lake import Lake
 
 pytest.register_assert_rewrite("tests.support")
@@ -11,12 +11,7 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("hirelake-tests", "local[*]", settings)
+    session = local_session(cores=8)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -41,6 +41,11 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after the rows were collected, the one that really ran."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of an extract."""
     connection = duckdb.connect()

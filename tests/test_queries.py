@@ -1,14 +1,61 @@
-"""Every ready-made query gives what its SQL definition says."""
+"""Every ready-made query runs on ordinary, odd and empty tables, and gives what its SQL says."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hirelake.queries.catalog import QUERIES, sql_of
-from tests.support import assert_matches_sql
+from tests.odd_extract import write_odd_extract
+from tests.support import assert_matches_sql, plan_of
+
+# No result may depend on these, so the odd tables are queried with all of them changed.
+UNUSUAL_SETTINGS = {
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.legacy.timeParserPolicy": "EXCEPTION",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def check(query, session, folder):
+    result = query(session, str(folder))
+    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+    if sql := sql_of(query):
+        assert_matches_sql(result, sql, folder)
+    else:
+        result.toArrow()
+
+
+@pytest.fixture(scope="module")
+def extracts(spark, samples, tmp_path_factory):
+    unusual = spark.newSession()
+    for name, value in UNUSUAL_SETTINGS.items():
+        unusual.conf.set(name, value)
+    return {
+        "sample": (spark, samples / "sf0.01"),
+        "odd": (unusual, write_odd_extract(tmp_path_factory.mktemp("odd"))),
+        "empty": (spark, write_odd_extract(tmp_path_factory.mktemp("empty"), scale=0)),
+    }
+
 
-DEFINED = [name for name, query in QUERIES.items() if sql_of(query)]
+@pytest.fixture(scope="module")
+def checks(request, extracts):
+    """The selected cases, running side by side: one alone would leave most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.obj is test_query]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["extract"]): pool.submit(
+            check, QUERIES[case["name"]], *extracts[case["extract"]]
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_extract(spark, samples, name):
-    query, folder = QUERIES[name], samples / "sf0.01"
-    assert_matches_sql(query(spark, str(folder)), sql_of(query), folder)
+@pytest.mark.parametrize("extract", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(checks, name, extract):
+    checks[name, extract].result()
