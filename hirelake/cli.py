@@ -134,7 +134,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """rewrite a versioned table's small files as large, sorted ones"""
     table = VersionedTable(spark, args.table)
-    compaction.compact(table, args.cluster_by, args.target_mb * _MEGABYTE)
+    replaced = compaction.compact(table, args.cluster_by, args.target_mb * _MEGABYTE)
+    print(f"Rewrote {replaced.total()} files of {len(replaced)} partitions")
 
 
 def _read(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -32,7 +32,7 @@ def skill_segments(candidates: DataFrame, segments: int = 12, attempts: int = 2)
     )
     hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="skills", outputCol="features")
     skill_sets = materialize(hashing.transform(holders.groupBy("skills").count()))
-    if skill_sets.isEmpty():
+    if skill_sets.count() < 2:
         return holders.select("candidate_id", F.lit(0).alias("segment"))
 
     settings = {"initMode": "random", "weightCol": "count", "predictionCol": "segment"}

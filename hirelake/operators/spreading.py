@@ -13,13 +13,15 @@ from hirelake.functions.columns import column
 SMALL_INPUT_BYTES = 128 * 1024**2
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that the rows are computed from is known to be small. It takes no job."""
-    if rows.isStreaming:
-        return False
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from; huge if it is unknown. It takes no job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
-    return sum(sizes) <= SMALL_INPUT_BYTES
+    return sum(inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from a small input. The size of a stream is not known."""
+    return not rows.isStreaming and input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
 def spread_if_small(rows: DataFrame, *by: Column | str) -> DataFrame:

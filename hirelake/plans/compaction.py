@@ -1,39 +1,48 @@
 """Rewriting the many small files of a table into few large, sorted ones."""
 
+from collections import Counter
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.sources.versioned import Version, VersionedTable, partition_of
+from hirelake.operators.spreading import input_bytes
+from hirelake.sources.versioned import Version, VersionedTable, files_per_partition, partition_of
 
 TARGET_FILE_BYTES = 384 * 1024**2
 
 _COMPACTED_VERSION = "compacted_version"
 
 
-def compact(table: VersionedTable, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(
+    table: VersionedTable, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES
+) -> Counter[str]:
     """Rewrite the partitions that have changed since the last compaction.
 
     A partition up to ``target_bytes`` becomes one file. A larger one is cut into files of about
     that size, each with its own range of ``cluster_by``, so that a lookup can skip the others. A
     table without partitions counts as one. The rows stay the same, and readers see the old files
-    until all new ones are written.
+    until all new ones are written. Returns how many files were replaced, by partition name.
     """
     base = table.latest()
     if base is None:
         raise FileNotFoundError(f"there is no versioned table at {table.location}")
     changed = base.paths_of(_changed_partitions(table, base))
     if not changed:
-        return
-    rows, files = table.read(base, changed), table.files(base, changed)
+        return Counter()
+    rows = table.read(base, changed)
+    size = input_bytes(rows)
     if base.partition_by:
-        arranged = _by_partition(rows, files, base.partition_by, cluster_by, target_bytes)
+        large = {}
+        if size > target_bytes:
+            sizes = table.partition_sizes(base, changed)
+            large = dict(sizes.where(F.col("bytes") > target_bytes).collect())
+        arranged = _by_partition(rows, base.partition_by, large, cluster_by, target_bytes)
     else:
-        (size,) = files.agg(F.sum("length")).first()
         arranged = _in_ranges(rows, ceil(size / target_bytes), cluster_by)
         arranged = arranged.sortWithinPartitions(cluster_by)
     table.rewrite(base, changed, arranged, {_COMPACTED_VERSION: base.number + 1})
+    return files_per_partition(rows)
 
 
 def _changed_partitions(table: VersionedTable, latest: Version) -> set[str]:
@@ -43,11 +52,9 @@ def _changed_partitions(table: VersionedTable, latest: Version) -> set[str]:
 
 
 def _by_partition(
-    rows: DataFrame, files: DataFrame, partition: str, cluster_by: str, target_bytes: int
+    rows: DataFrame, partition: str, large: dict[object, int], cluster_by: str, target_bytes: int
 ) -> DataFrame:
-    """Send each small partition to one task, and spread the large ones over ranges."""
-    sizes = files.groupBy(partition).agg(F.sum("length").alias("bytes"))
-    large = dict(sizes.where(F.col("bytes") > target_bytes).collect())
+    """Send each small partition to one task, and spread the ``large`` ones by their bytes."""
     is_large = F.when(F.col(partition).isNull(), None in large).otherwise(
         F.col(partition).isin([value for value in large if value is not None])
     )

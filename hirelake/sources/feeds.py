@@ -100,8 +100,8 @@ class LandingFolder:
     def __init__(self, spark: SparkSession, folder: object):
         self.spark = spark
         self.folder = Location(spark, folder)
-        if not self.folder.exists():
-            raise FileNotFoundError(self.folder.path)
+        if not any(map(self._paths, FEEDS)):
+            raise FileNotFoundError(f"{self.folder} holds none of the feeds")
 
     def _paths(self, feed: Feed) -> list[str]:
         names = [name for name in self.folder.names() if name.partition(".")[0] == feed.name]

@@ -13,6 +13,7 @@ removed. A table takes one writer at a time and any number of readers.
 
 import json
 import posixpath
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from itertools import accumulate, islice
@@ -47,6 +48,11 @@ def stored_in() -> Column:
     return F.substring_index("_metadata.file_path", "/_data/", -1)
 
 
+def files_per_partition(stored: DataFrame) -> Counter[str]:
+    """For rows that come straight from a table, the number of files by partition name."""
+    return Counter(partition_of(file.rpartition("/_data/")[2]) for file in stored.inputFiles())
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table.
@@ -107,12 +113,11 @@ class VersionedTable:
             raise FileNotFoundError(f"there is no versioned table at {self.location}")
         return self._load(version, paths, "parquet", version.columns)
 
-    def files(self, version: Version, paths: Iterable[str] | None = None) -> DataFrame:
-        """The ``path``, ``length`` in bytes and partition of each data file. None is opened."""
-        schema = StructType.fromDDL(_FILE_COLUMNS)
-        if version.partition_by:
-            schema.add(version.columns[version.partition_by])
-        return self._load(version, paths, "binaryFile", schema).drop("content")
+    def partition_sizes(self, version: Version, paths: Iterable[str]) -> DataFrame:
+        """The partitions under some paths of a version, with their ``bytes``. No file is opened."""
+        schema = StructType.fromDDL(_FILE_COLUMNS).add(version.columns[version.partition_by])
+        files = self._load(version, paths, "binaryFile", schema)
+        return files.groupBy(version.partition_by).agg(F.sum("length").alias("bytes"))
 
     def exceeds(self, version: Version, size: int) -> bool:
         """Whether a version has more than ``size`` bytes. Counting stops once that is clear."""

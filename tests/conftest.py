@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from hirelake.session import local_session
-from hirelake.sources.lake import Lake
+from hirelake.sources.lake import Extract, Lake
+from hirelake.sources.versioned import VersionedTable
+from tests.odd_extract import write_odd_extract
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -21,6 +23,21 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> Path:
+    return write_odd_extract(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def odd(spark, odd_folder) -> Extract:
+    return Extract(spark, odd_folder)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "lake")
+
+
+@pytest.fixture
+def table(spark, tmp_path) -> VersionedTable:
+    return VersionedTable(spark, tmp_path / "a table")

@@ -7,11 +7,21 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from hirelake.sources.literals import small_frame
 
+# Spark's size limits, scaled down so that it plans a test's rows as it would a large table.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+}
+
 
 def frame(spark: SparkSession, schema: StructType | str, *rows: tuple) -> DataFrame:
     """A DataFrame of the rows; missing trailing values are null."""
@@ -41,6 +51,17 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows of the same columns whose tasks fail."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "made-up failure").isNull())
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after the rows were collected, the one that really ran."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

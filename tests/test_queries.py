@@ -30,13 +30,13 @@ def check(query, session, folder):
 
 
 @pytest.fixture(scope="module")
-def extracts(spark, samples, tmp_path_factory):
+def extracts(spark, samples, odd_folder, tmp_path_factory):
     unusual = spark.newSession()
     for name, value in UNUSUAL_SETTINGS.items():
         unusual.conf.set(name, value)
     return {
         "sample": (spark, samples / "sf0.01"),
-        "odd": (unusual, write_odd_extract(tmp_path_factory.mktemp("odd"))),
+        "odd": (unusual, odd_folder),
         "empty": (spark, write_odd_extract(tmp_path_factory.mktemp("empty"), scale=0)),
     }
 
