@@ -20,6 +20,7 @@ from hirelake.plans import (
     merge,
     metrics,
     quality,
+    reconciliation,
     reporting,
     transform,
 )
@@ -60,6 +61,16 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.run_ingest(_lake(spark, args), open_landing(spark, args.raw))
 
 
+def _vet(spark: SparkSession, args: Namespace) -> DataFrame:
+    """list the malformed records of raw files in the quarantine table, without loading them"""
+    return ingest.run_quarantine(_lake(spark, args), open_landing(spark, args.raw))
+
+
+def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
+    """compare the keys in raw JSON files with the declared schemas"""
+    return ingest.schema_drift(open_landing(spark, args.raw))
+
+
 def _transform(spark: SparkSession, args: Namespace) -> DataFrame:
     """build silver and the gold star schema from bronze"""
     return transform.run_transform(_lake(spark, args))
@@ -92,6 +103,11 @@ def _quality(spark: SparkSession, args: Namespace) -> DataFrame:
     return quality.run_quality(_lake(spark, args), tolerance_pct=args.tolerance_pct)
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """check that silver and gold hold exactly the rows of bronze"""
+    return reconciliation.run_reconciliation(_lake(spark, args))
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """reload the flat reporting tables and answer the standing questions"""
     return reporting.run_reporting(_lake(spark, args))
@@ -200,9 +216,12 @@ def build_parser() -> ArgumentParser:
         return command.add_argument
 
     add("ingest", _ingest, from_raw, on_lake, shown)
+    add("vet", _vet, from_raw, on_lake, shown)
+    add("drift", _drift, from_raw, shown)
     add("transform", _transform, on_lake, shown)
     add("etl", _etl, from_raw, on_lake, shown)
     add("all", _all, from_raw, on_lake, gated, shown)
+    add("reconcile", _reconcile, on_lake, shown)
     add("report", _report, on_lake, shown)
 
     option = add("metrics", _metrics, on_lake, shown)

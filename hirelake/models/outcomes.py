@@ -41,9 +41,8 @@ def hire_probabilities(
     cutoff: date,
 ) -> DataFrame:
     """Score the applications from ``cutoff`` on by logistic regression on those decided before."""
-    described = _with_job(applications, jobs)
-    for about_candidates in (_skill_words(candidates), _highest_degrees(education)):
-        described = lookup(described, about_candidates, "candidate_id", "left")
+    people = _skill_words(candidates).join(_highest_degrees(education), "candidate_id", "full")
+    described = lookup(_with_job(applications, jobs), people, "candidate_id", "left")
     fits_title = F.arrays_overlap("skill_words", F.transform("title_words", _word_code))
     past, recent = _split(described, cutoff, degree=F.col("degree"), fits_title=fits_title)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.dates import date_of, dated
+from hirelake.functions.dates import date_of, dated, with_date
 from hirelake.operators.calendar import as_of_day, fill_missing_days
 from hirelake.operators.jobs import open_jobs, with_department
 from hirelake.operators.skew import lookup
@@ -68,26 +68,32 @@ def stalled_applications(
     )
 
 
-def daily_backlog(applications: DataFrame, jobs: DataFrame, events: DataFrame) -> DataFrame:
-    """Each department's undecided applications at the end of every day.
-
-    An application adds one opening and at most one closing to a running sum; it is not expanded
-    into the days between them.
-    """
+def _lifetimes(applications: DataFrame, jobs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per department and application, when it ``opens`` and was first ``decided`` and ``hired``."""
     openings = (
         with_department(dated(_identified(applications), "apply_date"), jobs)
         .groupBy("department", "application_id")
         .agg(F.min("apply_date").alias("opens"))
     )
+    status, day = F.col("new_status"), F.col("event_timestamp")
     decisions = (
-        events.where(F.col("new_status").isin(*DECIDED))
+        with_date(events.where(status.isin(*DECIDED)), "event_timestamp")
         .groupBy("application_id")
-        .agg(F.min(date_of(events, "event_timestamp")).alias("decided"))
+        .agg(F.min(day).alias("decided"), F.min(F.when(status == HIRED, day)).alias("hired"))
     )
+    return openings.join(decisions, "application_id", "left")
+
+
+def daily_backlog(applications: DataFrame, jobs: DataFrame, events: DataFrame) -> DataFrame:
+    """Each department's undecided applications at the end of every day.
+
+    An application adds one opening and at most one closing to a running sum; it is not expanded
+    into the days between them.
+    """
     closes = F.when(F.col("decided").isNotNull(), F.greatest("opens", "decided"))
     is_opening = F.col("end") == 0
     daily = (
-        openings.join(decisions, "application_id", "left")
+        _lifetimes(applications, jobs, events)
         .select("department", F.posexplode(F.array("opens", closes)).alias("end", "backlog_date"))
         .where(F.col("backlog_date").isNotNull())
         .groupBy("department", "backlog_date")
@@ -97,3 +103,34 @@ def daily_backlog(applications: DataFrame, jobs: DataFrame, events: DataFrame) -
     return fill_missing_days(daily, "backlog_date", ["department"]).withColumn(
         "backlog", F.sum(F.col("opened") - F.col("closed")).over(so_far)
     )
+
+
+def hire_curve(applications: DataFrame, jobs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per department, the chance that an application's first decision is a hire by each week.
+
+    A mean over past hires looks too fast, because the slow ones are still open. Here an undecided
+    application counts for as long as it has been waiting (the Aalen-Johansen estimator). Weeks run
+    from the day of applying and are numbered from 1; those in which no wait ends are left out.
+    """
+    waited = F.datediff(F.coalesce("decided", as_of_day(events)), "opens")
+    weekly = (
+        _lifetimes(applications, jobs, events)
+        .withColumn("week_no", (F.greatest(waited, F.lit(0)) / 7).cast("int") + 1)
+        .groupBy("department", "week_no")
+        .agg(
+            F.count("*").alias("ending"),
+            F.count("decided").alias("decisions"),
+            F.count_if(F.col("hired") == F.col("decided")).alias("hires"),
+        )
+    )
+    weeks = Window.partitionBy("department").orderBy("week_no")
+    from_here = weeks.rowsBetween(0, Window.unboundedFollowing)
+    before = weeks.rowsBetween(Window.unboundedPreceding, -1)
+    waiting = F.col("waiting")
+    still_open = F.coalesce(F.product(1 - F.col("decisions") / waiting).over(before), F.lit(1.0))
+    return (
+        weekly.withColumn("waiting", F.sum("ending").over(from_here))
+        .withColumn("gain", still_open * F.col("hires") / waiting)
+        .withColumn("hire_probability", F.sum("gain").over(weeks))
+        .select("department", "week_no", "waiting", "decisions", "hires", "hire_probability")
+    )

@@ -24,7 +24,8 @@ def lookup(
     Adaptive execution splits a hot partition only if the join has shuffles of its own. It cannot
     where the join inherits the partitioning of an aggregate before it, or hands its own to one
     after it, which is the usual shape of a lookup. Joining on ``least(key, key)``, the same value
-    under another expression, rules out both.
+    under another expression, rules out both. Two lookups in a row on one key would still share
+    their shuffle, so join their tables first.
 
     Spark still broadcasts a small table, but never the rows, which would leave all of a hot key to
     the one task that holds its partner. An inner lookup is a filtered left join for that reason.
@@ -94,14 +95,16 @@ def salted_join(
     """An inner or left join that spreads each hot key of either side over ``salts`` tasks.
 
     The sizes are those that ``hot_key_sizes`` found on each side. A hot key's rows are dealt out
-    on the side where they are more, and repeated for every salt on the other. The result equals
-    that of the plain join.
+    on the side where they are more, and repeated for every salt on the other. A key with fewer rows
+    than salts is left alone, so the repeats never outnumber the result, which equals that of the
+    plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join cannot be a {how} join")
     salts = salts or left.sparkSession.sparkContext.defaultParallelism
-    hot_left = [key for key, size in left_sizes.items() if size >= right_sizes.get(key, 0)]
-    hot_right = [key for key in right_sizes if key not in hot_left]
+    hot = [key for sizes in (left_sizes, right_sizes) for key in sizes if sizes[key] >= salts]
+    hot_left = [key for key in hot if left_sizes.get(key, 0) >= right_sizes.get(key, 0)]
+    hot_right = [key for key in hot if key not in hot_left]
     joined = lookup(
         _salted(left, on, hot_left, hot_right, salts),
         _salted(right, on, hot_right, hot_left, salts).withColumn("_matched", F.lit(True)),

@@ -67,6 +67,9 @@ def wide_events(
     ]:
         wide = salted_join(wide, dimension, key, in_applications[key], sizes[key], "left")
     key, day = "application_id", date_of(events, "event_timestamp")
+    if in_jobs["job_id"] or in_candidates["candidate_id"]:
+        # Many copies of its job or candidate can make an application hot that was not before.
+        in_applications = hot_key_sizes(wide, [key])
     changes = events.select(key, "new_status", day.alias("event_date"))
     return salted_join(changes, wide, key, in_events[key], in_applications[key], "left").select(
         "application_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.columns import all_present, column
 from hirelake.operators.skew import lookup
+from hirelake.operators.spreading import is_small
 
 ReplaceIf = Callable[[Column, Column], Column]
 
@@ -82,8 +83,13 @@ def possible_matches(
     return lookup(stored.withColumn("_hash", hashed), wanted, "_hash", "semi").drop("_hash")
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of the batch that are not stored yet, nulls counting as equal."""
-    known = possible_matches(stored, batch, batch.columns)
-    is_same = [batch[name].eqNullSafe(known[name]) for name in batch.columns]
-    return batch.join(known, is_same, "anti")
+def mark_new(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of the batch, with ``is_new`` unless stored; nulls count as equal.
+
+    The stored rows that share their ``keys`` with the batch come along, and perhaps others.
+    """
+    rows = batch.withColumn("is_new", F.lit(True))
+    if stored is not None:
+        related = stored if is_small(stored) else possible_matches(stored, batch, keys)
+        rows = rows.union(related.select(*map(column, batch.columns), F.lit(False)))
+    return rows.groupBy(*map(column, batch.columns)).agg(F.bool_and("is_new").alias("is_new"))

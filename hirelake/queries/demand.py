@@ -117,3 +117,14 @@ def approx_distinct_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct applicants by department and month, with subtotals, estimated to about 1%."""
     data = Extract(spark, data_dir)
     return demand.estimated_applicants(data.applications, data.jobs)
+
+
+# The counts that are estimated.
+EXACT_DISTINCT_APPLICANTS_SQL = f"""{WITH_CLEAN}
+SELECT CASE grouping(department, apply_month)
+        WHEN 0 THEN 'department_month' WHEN 1 THEN 'department' ELSE 'total' END AS level,
+    department, apply_month, count(DISTINCT candidate_id) AS applicants
+FROM (SELECT *, date_trunc('month', apply_date)::DATE AS apply_month FROM clean_applications)
+JOIN jobs USING (job_id) WHERE candidate_id IS NOT NULL AND apply_date IS NOT NULL
+GROUP BY ROLLUP (department, apply_month) HAVING count(*) > 0
+"""

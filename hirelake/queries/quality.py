@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import profiling, skew
 from hirelake.operators.frames import stack, union_all
-from hirelake.plans import quality
+from hirelake.plans import quality, reconciliation
+from hirelake.plans.transform import run_transform
 from hirelake.queries.common import WITH_CLEAN, open_lake
 from hirelake.schemas import BUSINESS_TABLES
 from hirelake.sources.lake import Extract, Lake
@@ -236,6 +237,22 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Build silver and gold, then check by checksums that they hold exactly the extract's rows."""
+    data, lake = Extract(spark, data_dir), open_lake(spark, base)
+    run_transform(lake, data)
+    return reconciliation.run_reconciliation(lake, data)
+
+
+LAYER_RECONCILIATION_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{copy}' AS table_name, count(*) AS row_count, count(*) AS source_rows, true AS matches
+    FROM {source}"""
+    for source, copies in reconciliation.COPIES.items()
+    for copy in copies
+)
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join keys that hold 1% of their table's rows or more, before they skew a job."""
     data = Extract(spark, data_dir)

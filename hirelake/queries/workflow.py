@@ -167,3 +167,35 @@ SELECT c.department, backlog_date, count(*) FILTER (opens = backlog_date) AS ope
     count(*) FILTER (opens <= backlog_date) - count(*) FILTER (closes <= backlog_date) AS backlog
 FROM calendar c JOIN spans s ON c.department IS NOT DISTINCT FROM s.department GROUP BY 1, 2
 """
+
+
+def hire_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's chance of a hire by week, allowing for applications still open."""
+    data = Extract(spark, data_dir)
+    return funnel.hire_curve(data.applications, data.jobs, data.workflow_events)
+
+
+HIRE_CURVE_SQL = f"""{WITH_CLEAN},
+waits AS (
+    SELECT department, min(event_date) AS decided,
+        min(event_date) FILTER (new_status = 'Hired') = decided AS is_hire,
+        (greatest(coalesce(decided, {AS_OF_DAY}) - min(apply_date), 0)
+            // 7 + 1)::INTEGER AS week_no
+    FROM clean_applications JOIN jobs USING (job_id)
+    LEFT JOIN (FROM clean_events WHERE new_status IN {DECIDED}) USING (application_id)
+    WHERE application_id IS NOT NULL AND apply_date IS NOT NULL
+    GROUP BY department, application_id),
+weeks AS (
+    SELECT department, week_no,
+        (sum(count(*)) OVER (PARTITION BY department ORDER BY week_no DESC))::BIGINT AS waiting,
+        count(decided) AS decisions, count(*) FILTER (is_hire) AS hires
+    FROM waits GROUP BY department, week_no),
+gains AS (
+    SELECT *, hires / waiting * coalesce(product(1 - decisions / waiting) OVER (
+        PARTITION BY department ORDER BY week_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ), 1) AS gain
+    FROM weeks)
+SELECT * EXCLUDE (gain),
+    sum(gain) OVER (PARTITION BY department ORDER BY week_no) AS hire_probability
+FROM gains
+"""

@@ -3,6 +3,7 @@
 The library itself never changes a setting, and gives the same results on any session.
 """
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,8 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from
     # adaptive execution. This keeps the true size of every block that stands out.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A join keeps all partners of one key in memory unless it is told when to spill them.
+    "spark.sql.sortMergeJoinExec.buffer.in.memory.threshold": "1000000",
     # Merges and streams run the same plans batch after batch. These let them reuse generated
     # code, which Spark otherwise compiles anew for each start of a stream.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -22,10 +25,10 @@ SETTINGS = {
 }
 
 # Batch jobs want throughput from the JVM, not short pauses.
-_LOCAL_JVM_OPTIONS = (
-    "-XX:+UseParallelGC -XX:+UseTransparentHugePages "
-    "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
-)
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for each local file that it creates.
+    _LOCAL_JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK -XX:+UseTransparentHugePages"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

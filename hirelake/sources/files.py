@@ -19,7 +19,9 @@ class Location:
         return self.path
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}")
+        child.file_system = self.file_system
+        return child
 
     @cached_property
     def hadoop_path(self):

@@ -13,6 +13,7 @@ removed. A table takes one writer at a time and any number of readers.
 
 import json
 import posixpath
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
@@ -86,15 +87,18 @@ class VersionedTable:
         self._versions = self.location / "_versions"
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._version_file(0).exists()
 
     def history(self) -> Iterator[Version]:
-        """All versions, the newest first."""
-        numbers = (int(name.removesuffix(".json")) for name in self._versions.names())
-        return map(self.version, sorted(numbers, reverse=True))
+        """All versions, the newest first. It is found by bisection, as streams make many."""
+        bound = 1
+        while self._version_file(bound).exists():
+            bound *= 2
+        count = bisect(range(bound), False, key=lambda n: not self._version_file(n).exists())
+        return map(self.version, reversed(range(count)))
 
     def version(self, number: int) -> Version:
-        file = self._versions / f"{number}.json"
+        file = self._version_file(number)
         if not file.exists():
             raise FileNotFoundError(f"{self.location} has no version {number}")
         return Version(**json.loads(file.read_text()))
@@ -170,6 +174,9 @@ class VersionedTable:
         older = {path for version in history for path in version.paths}
         return [f"{self._data}/{path}" for path in sorted(set(self._without(older, needed)))]
 
+    def _version_file(self, number: int) -> Location:
+        return self._versions / f"{number}.json"
+
     def _load(
         self, version: Version, paths: Iterable[str] | None, source: str, schema: StructType
     ) -> DataFrame:
@@ -216,7 +223,7 @@ class VersionedTable:
         )
         draft = self._versions / f".{uuid4().hex}"
         draft.write_text(json.dumps(asdict(version)))
-        draft.move_to(self._versions / f"{version.number}.json")
+        draft.move_to(self._version_file(version.number))
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hirelake.functions.dates import dated
-from hirelake.operators.upsert import possible_matches
+from hirelake.operators.upsert import mark_new
 from hirelake.plans.merge import UPDATE_ORDER, merge
 from hirelake.schemas import APPLICATION_UPDATES, HIRED
 from hirelake.sources.lake import Lake
 from hirelake.sources.scratch import materialized
-from hirelake.sources.versioned import VersionedTable
 from hirelake.streaming.runner import Batch, for_each_batch
 
 CURRENT_APPLICATIONS = "current_applications"
@@ -64,7 +63,8 @@ def alert_early_hires(lake: Lake, events: DataFrame, applications: DataFrame) ->
     def handle(batch: Batch) -> None:
         if batch.is_in(known):
             return
-        with materialized(_with_known_dates(batch.rows, known)) as relevant:
+        stored = known.read() if known.exists() else None
+        with materialized(mark_new(batch.rows, stored, _KEY)) as relevant:
             # Alerts go first: once the dates are stored, they no longer count as new.
             batch.append_once(alerts, _new_alerts(relevant))
             batch.append_once(known, relevant.where("is_new").drop("is_new"))
@@ -77,15 +77,6 @@ def _dates(rows: DataFrame, name: str, is_hire: bool) -> DataFrame:
     return dated(identified, name, "day").select(*_KEY, F.lit(is_hire).alias("is_hire"), "day")
 
 
-def _with_known_dates(arrived: DataFrame, known: VersionedTable) -> DataFrame:
-    """All distinct dates of the applications that have just been named, with ``is_new``."""
-    dates = arrived.withColumn("is_new", F.lit(True))
-    if known.exists():
-        stored = possible_matches(known.read(), arrived, _KEY)
-        dates = dates.unionByName(stored.withColumn("is_new", F.lit(False)))
-    return dates.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new"))
-
-
 def _new_alerts(dates: DataFrame) -> DataFrame:
     def side(is_hire: bool, name: str) -> DataFrame:
         rows = dates.where(F.col("is_hire") == is_hire)

@@ -9,13 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from hirelake.concurrency import run_together
 from hirelake.operators import time_to_hire
 from hirelake.operators.frames import stack
-from hirelake.operators.upsert import unseen_rows
+from hirelake.operators.upsert import mark_new
 from hirelake.plans.event_log import EVENT_DATE, EVENT_LOG, with_event_date
 from hirelake.plans.metrics import merge_hire_dates
-from hirelake.schemas import HIRED
+from hirelake.schemas import HIRED, STATUS_CHANGES
 from hirelake.sources.feeds import WORKFLOW_EVENTS, FileArchive
 from hirelake.sources.lake import Lake
-from hirelake.sources.scratch import materialized
 from hirelake.sources.versioned import VersionedTable
 from hirelake.streaming.runner import Batch, for_each_batch
 
@@ -51,46 +50,22 @@ def land_archived_files(lake: Lake, files: DataFrame) -> DataStreamWriter:
 
 def to_bronze(lake: Lake, events: DataFrame) -> DataStreamWriter:
     """Append every event exactly once to the bronze log, partitioned by its date."""
-    table = lake.bronze.versioned(EVENT_LOG)
-    return for_each_batch(
-        with_event_date(events),
-        lake.checkpoint("to_bronze"),
-        lambda batch: batch.append_once(table, batch.rows, EVENT_DATE),
-    )
+    return for_each_batch(events, lake.checkpoint("to_bronze"), partial(_update_bronze, lake))
 
 
 def to_silver(lake: Lake, events: DataFrame) -> DataStreamWriter:
     """Keep the silver log at one row per distinct event, however late a copy comes."""
-    table = lake.silver.versioned(EVENT_LOG)
-
-    def handle(batch: Batch) -> None:
-        with materialized(batch.rows.distinct()) as distinct:
-            _add_unseen(table, distinct)
-
-    cleaned = with_event_date(events).select(*_EVENT_IDENTITY)
-    return for_each_batch(cleaned, lake.checkpoint("to_silver"), handle)
-
-
-def _add_unseen(table: VersionedTable, events: DataFrame) -> None:
-    """Append what the table lacks. A copy has its original's date, so only those are read."""
-    day = F.col(EVENT_DATE)
-    if version := table.latest():
-        days = [value for (value,) in events.select(day).distinct().collect()]
-        months = {value and value.replace(day=1) for value in days}
-        stored = table.read(version, version.paths_of(months))
-        on_those_days = day.isNull() | day.isin([value for value in days if value])
-        events = unseen_rows(events, stored.where(on_those_days))
-    table.append(events.withColumn(EVENT_MONTH, F.trunc(day, "month")), EVENT_MONTH)
+    changes = events.select(*STATUS_CHANGES.names)
+    return for_each_batch(changes, lake.checkpoint("to_silver"), partial(_update_silver, lake))
 
 
 def to_hire_dates(lake: Lake, events: DataFrame) -> DataStreamWriter:
     """Keep each application's first hire date; a late event with an earlier date moves it back."""
-    table = lake.gold.versioned(HIRE_DATES)
     hires = events.where(F.col("new_status") == HIRED)
     return for_each_batch(
         hires.select("application_id", "new_status", "event_timestamp"),
         lake.checkpoint("to_hire_dates"),
-        lambda batch: merge_hire_dates(table, batch.rows),
+        partial(_update_hire_dates, lake),
     )
 
 
@@ -100,19 +75,37 @@ def through_all_layers(lake: Lake, events: DataFrame) -> DataStreamWriter:
     Each of the three writes can be repeated safely, so a batch that failed halfway is completed
     when it runs again.
     """
-    bronze, silver = lake.bronze.versioned(EVENT_LOG), lake.silver.versioned(EVENT_LOG)
-
-    def refine(batch: Batch) -> None:
-        with materialized(batch.rows.select(*_EVENT_IDENTITY).distinct()) as distinct:
-            changes = distinct.withColumnRenamed(EVENT_DATE, "event_timestamp")
-            update_hires = partial(merge_hire_dates, lake.gold.versioned(HIRE_DATES), changes)
-            run_together(lake.spark, [partial(_add_unseen, silver, distinct), update_hires])
 
     def handle(batch: Batch) -> None:
-        land = partial(batch.append_once, bronze, batch.rows, EVENT_DATE)
-        run_together(lake.spark, [land, partial(refine, batch)])
+        updates = (_update_bronze, _update_silver, _update_hire_dates)
+        run_together(lake.spark, [partial(update, lake, batch) for update in updates])
+
+    return for_each_batch(events, lake.checkpoint("through_all_layers"), handle)
+
+
+def _update_bronze(lake: Lake, batch: Batch) -> None:
+    batch.append_once(lake.bronze.versioned(EVENT_LOG), with_event_date(batch.rows), EVENT_DATE)
+
+
+def _update_silver(lake: Lake, batch: Batch) -> None:
+    table = lake.silver.versioned(EVENT_LOG)
+    month = F.trunc(EVENT_DATE, "month").alias(EVENT_MONTH)
+    events = with_event_date(batch.rows).select(*_EVENT_IDENTITY, month)
+    marked = mark_new(events, _possible_originals(table, events), _EVENT_IDENTITY)
+    table.append(marked.where("is_new").drop("is_new"), EVENT_MONTH)
+
+
+def _possible_originals(table: VersionedTable, events: DataFrame) -> DataFrame | None:
+    """The stored events of the same months, since a copy has the date of its original."""
+    version = table.latest()
+    if version is None:
+        return None
+    months = [month for (month,) in events.select(EVENT_MONTH).distinct().collect()]
+    return table.read(version, version.paths_of(months))
+
 
-    return for_each_batch(with_event_date(events), lake.checkpoint("through_all_layers"), handle)
+def _update_hire_dates(lake: Lake, batch: Batch) -> None:
+    merge_hire_dates(lake.gold.versioned(HIRE_DATES), batch.rows)
 
 
 def publish_time_to_hire(lake: Lake, applications: DataFrame, jobs: DataFrame) -> DataFrame:

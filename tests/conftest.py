@@ -33,6 +33,14 @@ def odd(spark, odd_folder) -> Extract:
     return Extract(spark, odd_folder)
 
 
+@pytest.fixture(params=["small", "large"])
+def any_size(request, monkeypatch):
+    """Runs a test twice, the second time on the code paths of large tables."""
+    if request.param == "large":
+        monkeypatch.setattr("hirelake.plans.merge.REWRITE_WHOLE_BYTES", 0)
+        monkeypatch.setattr("hirelake.operators.spreading.SMALL_INPUT_BYTES", 0)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "lake")

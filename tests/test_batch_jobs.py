@@ -10,7 +10,9 @@ from hirelake import schemas
 from hirelake.plans import metrics
 from hirelake.plans.etl import run_etl
 from hirelake.plans.inventory import run_inventory
+from hirelake.plans.reconciliation import run_reconciliation
 from hirelake.plans.reporting import run_reporting
+from hirelake.plans.transform import run_transform
 from hirelake.sources.feeds import FileArchive
 from tests.support import assert_rows, bag, failing, frame
 
@@ -37,6 +39,20 @@ def test_a_rerun_repairs_a_load_that_stopped(lake, odd):
     assert contents(lake) == complete
 
 
+def test_reconciliation_notices_changed_moved_and_lost_values(lake, odd):
+    run_transform(lake, odd)
+    jobs, events = lake.silver.read("jobs"), lake.silver.read("workflow_events")
+    swapped = {"old_status": F.col("new_status"), "new_status": F.col("old_status")}
+    damaged = {
+        "dim_job": jobs.withColumn("posted_date", F.date_add("posted_date", 1)),
+        "fact_workflow_events": events.withColumns(swapped),
+        "fact_applications": lake.silver.read("applications").dropna(),
+    }
+    lake.gold.store_all(damaged)
+    differing = run_reconciliation(lake, odd).where("NOT matches").select("table_name")
+    assert_rows(differing, [(f"gold.{name}",) for name in damaged])
+
+
 @pytest.fixture
 def small_lake(spark, lake):
     """Two applications to one job. The second is hired twice, and its first hire arrives late."""

@@ -38,6 +38,7 @@ def raw(tmp_path):
 def test_the_whole_load_and_the_jobs_that_read_it(run, raw, lake):
     base = lake.base
     assert "1duplicateapplication_idsfound" in run("all", raw, base, "--strict", status=1)
+    assert run("reconcile", base).count("|true|") == 8
     assert "|Sales|4.0|" in run("metrics", base)
     assert "|2999-01-01|Sales|2|4.0|" in run("refresh", base, "2999-01-01")
     assert "|open_jobs|NULL|1|" in run("report", base)
@@ -45,6 +46,12 @@ def test_the_whole_load_and_the_jobs_that_read_it(run, raw, lake):
     assert "|notjson|" in run("sql", base, "SELECT raw_text FROM quarantine", "--layer", "quality")
 
 
+def test_raw_files_are_examined_without_loading_them(run, raw, lake):
+    assert "|bad_json_line|notjson|" in run("vet", raw, lake.base)
+    assert "|candidates|email|true|0|1|NULL|" in run("drift", raw)
+    assert lake.bronze.table_names() == []
+
+
 def test_merging_into_a_versioned_lake(run, raw, spark, tmp_path):
     base, changes, copy = tmp_path / "lake", tmp_path / "changes", tmp_path / "copy"
     run("ingest", raw, base, "--format", "versioned")

@@ -10,12 +10,6 @@ PAIRS = "id string, value int"
 BATCHES = "batch_no int, id string, value int"
 
 
-@pytest.fixture(params=["rewritten whole", "searched"])
-def any_size(request, monkeypatch):
-    if request.param == "searched":
-        monkeypatch.setattr(merge, "REWRITE_WHOLE_BYTES", 0)
-
-
 def merged_by_hand(target, source):
     """Rows are (key, key, value); of a repeated source key the greatest value counts."""
     winners = {row[:2]: row for row in sorted(row for row in source if None not in row[:2])}
@@ -27,7 +21,8 @@ def merged_by_hand(target, source):
     ]
 
 
-def test_random_merges_on_two_key_columns(spark, table, any_size):
+@pytest.mark.usefixtures("any_size")
+def test_random_merges_on_two_key_columns(spark, table):
     random, schema = Random(3), "a string, `b.c` int, value int"
 
     def rows():

@@ -1,12 +1,12 @@
 """Flattening, the star schema and time to hire, on rows small enough to work out by hand."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from hirelake import schemas
-from hirelake.operators import demand, star, time_to_hire
+from hirelake.operators import demand, funnel, star, time_to_hire
 from hirelake.operators.cleaning import flatten
 from tests.support import assert_rows, frame, plan_of
 
@@ -70,6 +70,19 @@ def test_a_repeated_job_weighs_again_in_its_department(spark, timed):
     assert_rows(time_to_hire.per_department(timed, jobs), [("Sales", 4, -1.5), (None, 0, None)])
 
 
+def test_an_open_application_counts_only_while_it_has_waited(spark):
+    now = datetime(2023, 1, 31)
+    applied = [(name, "j", "c", "2023-01-01") for name in ("refused", "hired", "long open")]
+    decided = [("refused", None, "Rejected", "2023-01-07"), ("hired", None, "Hired", "2023-01-08")]
+    curve = funnel.hire_curve(
+        frame(spark, schemas.APPLICATIONS, *applied, ("just in", "j", "c", "2023-01-30")),
+        frame(spark, schemas.JOBS, ("j",)),
+        frame(spark, schemas.WORKFLOW_EVENTS, *((*event, now) for event in decided)),
+    )
+    expected = [(1, 4, 1, 0, 0.0), (2, 2, 1, 1, 3 / 4 * 1 / 2), (5, 1, 0, 0, 3 / 8)]
+    assert_rows(curve.drop("department"), expected)
+
+
 def test_hire_events_are_picked_out_by_the_scan(odd):
     plan = plan_of(time_to_hire.hire_dates(odd.workflow_events))
     assert "EqualTo(new_status,Hired)" in plan

@@ -25,14 +25,6 @@ FROM clean_applications LEFT JOIN clean_events USING (application_id)
 WHERE application_id IS NOT NULL AND apply_date IS NOT NULL GROUP BY application_id
 """
 
-APPLICANTS_SQL = f"""{WITH_CLEAN}
-SELECT ['department_month', 'department', NULL, 'total'][1 + grouping(department, apply_month)],
-    department, apply_month, count(DISTINCT candidate_id)
-FROM (SELECT *, date_trunc('month', apply_date)::DATE AS apply_month FROM clean_applications)
-JOIN jobs USING (job_id) WHERE candidate_id IS NOT NULL AND apply_date IS NOT NULL
-GROUP BY ROLLUP (department, apply_month)
-"""
-
 SKILLS_SQL = """
 FROM (SELECT DISTINCT candidate_id, lower(trim(unnest(skills), ' ')) AS skill FROM candidates)
 WHERE candidate_id IS NOT NULL AND skill <> ''
@@ -55,6 +47,13 @@ def beside_outcomes(scores, folder):
     return scores.merge(truth), truth[~truth.is_recent]
 
 
+def both_scores(data, applications, events):
+    people = data.candidates, data.education
+    chances = outcomes.hire_probabilities(applications, data.jobs, *people, events, CUTOFF)
+    days = outcomes.predicted_days_to_hire(applications, data.jobs, events, CUTOFF)
+    return dict(chances.collect()), dict(days.collect())
+
+
 def test_hire_scores_rank_later_hires_above_later_refusals(spark, sample):
     recent, _ = beside_outcomes(predictions.predict_hire(spark, sample), sample)
     assert recent.hire_probability.between(0, 1).all()
@@ -72,15 +71,24 @@ def test_predicted_days_beat_the_earlier_mean(spark, sample):
     assert error <= 0.85 * (hired.days_taken - mean).abs().mean()
 
 
+def test_a_planted_effect_is_found_among_odd_rows(spark, odd):
+    applied, changes = [], []
+    for channel, hires, day in [("Campus", 360, "2024-01-06"), ("Internal", 40, "2024-02-20")]:
+        for number in range(400):
+            applied.append((f"{channel}{number}", None, None, "2024-01-01", channel))
+            changes.append((applied[-1][0], None, "Hired" if number < hires else "Rejected", day))
+        applied.append((channel, "unknown job", None, "2024-07-01", channel))
+    applications = odd.applications.union(frame(spark, schemas.APPLICATIONS, *applied))
+    events = odd.workflow_events.union(frame(spark, schemas.WORKFLOW_EVENTS, *changes))
+    chances, days = both_scores(odd, applications, events)
+    assert (chances["Campus"], chances["Internal"]) == pytest.approx((0.9, 0.1), abs=0.05)
+    assert (days["Campus"], days["Internal"]) == pytest.approx((5, 50), rel=0.1)
+
+
 def test_the_events_of_scored_applications_affect_no_score(odd):
-    def scores(events):
-        people = odd.candidates, odd.education
-        chances = outcomes.hire_probabilities(odd.applications, odd.jobs, *people, events, CUTOFF)
-        days = outcomes.predicted_days_to_hire(odd.applications, odd.jobs, events, CUTOFF)
-        return dict(chances.collect()), dict(days.collect())
-
-    chances, days = scores(odd.workflow_events)
-    blind = scores(odd.workflow_events.where(~F.col("application_id").isin(*chances)))
+    chances, days = both_scores(odd, odd.applications, odd.workflow_events)
+    others = odd.workflow_events.where(~F.col("application_id").isin(*chances))
+    blind = both_scores(odd, odd.applications, others)
     assert chances and blind == (pytest.approx(chances), pytest.approx(days))
 
 
@@ -128,7 +136,8 @@ def test_fewer_skill_sets_than_segments(spark):
 @pytest.mark.parametrize("extract", ["sample", "odd_folder"])
 def test_estimated_applicants_are_within_five_percent(spark, request, extract):
     folder = str(request.getfixturevalue(extract))
-    true_counts = {row[:3]: row[3] for row in connect(folder).sql(APPLICANTS_SQL).fetchall()}
+    counted = connect(folder).sql(demand.EXACT_DISTINCT_APPLICANTS_SQL).fetchall()
+    true_counts = {row[:3]: row[3] for row in counted}
     estimates = demand.approx_distinct_applicants(spark, folder).collect()
     assert {row[:3]: row[3] for row in estimates} == pytest.approx(true_counts, rel=0.05, abs=2)
 

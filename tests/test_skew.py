@@ -6,7 +6,8 @@ from random import Random
 
 import pytest
 
-from hirelake.operators import profiling
+from hirelake import schemas
+from hirelake.operators import profiling, star
 from hirelake.operators.ranking import number_in_order, top_per_group
 from hirelake.operators.skew import hot_key_sizes, hot_keys, lookup, salted_join
 from tests.support import AS_IF_LARGE, assert_rows, frame, largest_task_share, plan_of, settings
@@ -46,11 +47,16 @@ def test_a_lookup_never_broadcasts_the_rows(sides, skewed):
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize(
     ("left_sizes", "right_sizes"),
-    [({"both": 3, "left": 1}, {}), ({}, {"both": 2, "right": 1}), ({"both": 1}, {"both": 9})],
+    [
+        ({"both": 30, "left": 10}, {}),
+        ({}, {"both": 20, "right": 10}),
+        ({"both": 10}, {"both": 90}),
+        ({"both": 3}, {"both": 2}),
+    ],
 )
 def test_a_salted_join_equals_the_plain_join(sides, how, left_sizes, right_sizes):
     left, right = sides
-    salted = salted_join(left, right, "key", left_sizes, right_sizes, how)
+    salted = salted_join(left, right, "key", left_sizes, right_sizes, how, salts=8)
     assert_rows(salted, left.join(right, "key", how))
 
 
@@ -61,6 +67,24 @@ def test_salting_spreads_even_exact_copies_without_adaptive_execution(spark, ske
         assert largest_task_share(salted_join(copies, copies.distinct(), "key", hot, {})) < 0.2
 
 
+def test_the_keys_of_a_tiny_table_cause_no_repeats(spark, skewed):
+    tiny = frame(spark, "key string", ("1",), ("2",))
+    hot = hot_key_sizes(tiny, ["key"])["key"]
+    assert hot and "explode" not in plan_of(salted_join(skewed, tiny, "key", {}, hot))
+
+
+def test_an_application_that_its_dimensions_make_hot_is_spread(spark):
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        wide = star.wide_events(
+            frame(spark, schemas.WORKFLOW_EVENTS, ("0",)),
+            frame(spark, schemas.APPLICATIONS, ("0", "0", "0")),
+            frame(spark, schemas.JOBS, *[("0",)] * 200),
+            frame(spark, schemas.CANDIDATES, *(("0", None, str(n)) for n in range(300))),
+        )
+        assert wide.count() == 200 * 300
+        assert largest_task_share(wide) < 0.4
+
+
 def test_hot_keys_are_found_within_their_error(spark):
     rows = spark.range(150_000).selectExpr(
         """CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 1000 < 5 THEN 'rare'

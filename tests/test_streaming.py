@@ -59,6 +59,7 @@ def crash_and_resume(monkeypatch):
     return run
 
 
+@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("crashing", ["bronze/event_log", "silver/event_log", events.HIRE_DATES])
 def test_all_layers_survive_a_crash_and_a_very_late_copy(lake, inbox, crash_and_resume, crashing):
     job = events.through_all_layers(lake, inbox.stream)
@@ -109,6 +110,7 @@ def test_an_older_update_never_replaces_a_newer_one(spark, lake, tmp_path, crash
     )
 
 
+@pytest.mark.usefixtures("any_size")
 def test_an_alert_is_raised_once_whichever_side_comes_first(
     spark, lake, inbox, tmp_path, crash_and_resume
 ):
