@@ -79,9 +79,10 @@ def applied_jobs(applications: DataFrame, postings: DataFrame) -> DataFrame:
 
 def job_draws(postings: DataFrame, applied: DataFrame, half_life_days: float) -> DataFrame:
     """``department``, ``job_id`` and ``draw`` of each open job."""
+    day = F.unix_date("day")
     # Nearly the latest day, so that a few mistyped years do not make everything else old.
-    today = applied.agg(F.percentile_approx("day", 0.999)).scalar()
-    age = F.greatest(F.datediff(today, "day"), F.lit(0))
+    today = applied.groupBy("day").count().agg(F.percentile(day, 0.999, F.col("count"))).scalar()
+    age = F.greatest(today - day, F.lit(0))
     # Summed as decimals, the weights give the same draws in whatever order the rows come.
     weight = F.pow(F.lit(0.5), age / half_life_days).cast("decimal(8,7)")
     recent = (

@@ -14,6 +14,8 @@ HOT_SHARE = 0.01
 # A frequent-items sketch of m counters is off by less than 4 / m of all rows. Sized by this
 # factor over the hot share, its error stays below an eighth of that share.
 _COUNTERS_PER_HOT_KEY = 32
+# The tasks' sketches are first merged into this many, so that no task has to merge them all.
+_MERGERS = 1000
 
 
 def lookup(
@@ -56,15 +58,22 @@ def hot_keys(rows: DataFrame, names: Sequence[str], share: float = HOT_SHARE) ->
     one type. Returns ``column_name``, ``key_value`` and ``estimated_rows``.
     """
     most, counters = F.lit(int(2 / share)), F.lit(int(_COUNTERS_PER_HOT_KEY / share))
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", column(name), most, counters).alias("frequent"),
-        )
-        for name in names
-    ]
+
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", column(name), counters).alias(name)
+
+    def most_frequent(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", column(name), counters)
+        frequent = F.call_function("approx_top_k_estimate", merged, most)
+        return F.struct(F.lit(name).alias("column_name"), frequent.alias("frequent"))
+
+    # Grouped by a constant, an empty table gives no row instead of a merge of no sketches.
     return (
-        rows.agg(F.count("*").alias("total"), F.array(*sketches).alias("sketches"))
+        rows.withColumn("_merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("_merger")
+        .agg(F.count("*").alias("_rows"), *map(sketch, names))
+        .groupBy(F.lit(True).alias("_any"))
+        .agg(F.sum("_rows").alias("total"), F.array(*map(most_frequent, names)).alias("sketches"))
         .select("total", F.inline("sketches"))
         .select("total", "column_name", F.inline("frequent").alias("key_value", "estimated_rows"))
         .where(F.col("estimated_rows") >= F.col("total") * (0.75 * share))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.columns import all_present, column
 from hirelake.operators.skew import lookup
-from hirelake.operators.spreading import is_small
+from hirelake.spreading import is_small
 
 ReplaceIf = Callable[[Column, Column], Column]
 

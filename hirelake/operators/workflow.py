@@ -136,7 +136,8 @@ def chain_breaks(events: DataFrame) -> DataFrame:
     day, enters = F.col("event_date"), F.col("enters")
     entered = F.min(F.when(enters, day)).over(Window.partitionBy("application_id", "status"))
     return (
-        moves.select("*", F.inline(ends))
+        moves.repartition("application_id")
+        .select("*", F.inline(ends))
         .where(F.col("status").isNotNull())
         .withColumn("entered", entered)
         .where(~enters & (F.col("entered").isNull() | (F.col("entered") > day)))

@@ -1,7 +1,6 @@
 """Ordering rows along a Z-curve, which keeps rows together that are close in several keys."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,26 +10,29 @@ from hirelake.functions.columns import column
 _SAMPLE_ROWS_PER_SLICE = 20
 
 
-def sample_keys(rows: DataFrame, keys: Sequence[str], count: int) -> dict[str, list]:
-    """For each key, its sorted non-null values in a random sample of at most ``count`` rows."""
-    sample = rows.select(*map(column, keys)).orderBy(F.rand(seed=0)).take(count)
+def _sample_keys(rows: DataFrame, keys: Sequence[str], fraction: float) -> dict[str, list]:
+    """For each key, its sorted non-null values in a random sample of the rows."""
+    sample = rows.select(*map(column, keys)).sample(fraction, seed=0).collect()
     return {key: sorted(row[key] for row in sample if row[key] is not None) for key in keys}
 
 
-def with_z_value(rows: DataFrame, keys: Sequence[str], bits: int, name: str) -> DataFrame:
-    """Add each row's place on the curve through its text ``keys``.
+def with_z_value(
+    rows: DataFrame, row_count: int, keys: Sequence[str], bits: int, name: str
+) -> DataFrame:
+    """Add each row's place on the curve through its ``keys``.
 
     Each key is first cut into 2^``bits`` slices of about equally many rows, so that all keys
     weigh the same whatever their values look like. The bits of the slice numbers are interleaved.
     """
     slices = 2**bits
-    samples = sample_keys(rows, keys, slices * _SAMPLE_ROWS_PER_SLICE)
+    sample_size = slices * _SAMPLE_ROWS_PER_SLICE
+    samples = _sample_keys(rows, keys, sample_size / max(row_count, sample_size))
     spread = [sum((n >> bit & 1) << bit * len(keys) for bit in range(bits)) for n in range(slices)]
     lanes = []
     for lane, (key, values) in enumerate(samples.items()):
         bounds = [values[len(values) * n // slices] for n in range(slices)] if values else []
         lanes.append(_slice_value(column(key), bounds, [value << lane for value in spread]))
-    return rows.withColumn(name, reduce(lambda total, lane: total + lane, lanes))
+    return rows.withColumn(name, sum(lanes))
 
 
 def _slice_value(key: Column, lower_bounds: list, values: list[int]) -> Column:

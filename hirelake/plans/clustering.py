@@ -26,12 +26,14 @@ def store_clustered(
     files = max(ceil(count / file_rows), 2 ** (MIN_BITS_PER_KEY * len(keys)))
     # A grid finer than the files keeps them even in size when the keys are correlated.
     bits = ceil(log2(files) / len(keys)) + 2
+    # The task that reads a row breaks ties, so that many copies of it can fill several files.
     ordered = (
-        with_z_value(rows, keys, bits, "_z")
-        .repartitionByRange(files, "_z", *keys)
+        with_z_value(rows, count, keys, bits, "_z")
+        .withColumn("_task", F.spark_partition_id())
+        .repartitionByRange(files, "_z", *keys, "_task")
         .sortWithinPartitions("_z", *keys)
     )
-    return layer.store(name, ordered.drop("_z"))
+    return layer.store(name, ordered.drop("_z", "_task"))
 
 
 def lookup_costs(stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,8 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.spreading import input_bytes
 from hirelake.sources.versioned import Version, VersionedTable, files_per_partition, partition_of
+from hirelake.spreading import input_bytes
 
 TARGET_FILE_BYTES = 384 * 1024**2
 

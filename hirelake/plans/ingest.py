@@ -49,7 +49,8 @@ def run_quarantine(
         feed.name: landing.records(feed) if landing else lake.bronze.read(feed.name)
         for feed in feeds
     }
-    return lake.quality.store(QUARANTINE, malformed_records(records))
+    # Each task finds only a few, which would otherwise make a tiny file each.
+    return lake.quality.store(QUARANTINE, malformed_records(records).hint("rebalance"))
 
 
 def schema_drift(landing: Landing, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

@@ -14,6 +14,8 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from
     # adaptive execution. This keeps the true size of every block that stands out.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Where one side's partitions turn out this small, they are hashed and neither side is sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A join keeps all partners of one key in memory unless it is told when to spill them.
     "spark.sql.sortMergeJoinExec.buffer.in.memory.threshold": "1000000",
     # Merges and streams run the same plans batch after batch. These let them reuse generated

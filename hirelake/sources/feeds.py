@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 
 from hirelake import schemas
 from hirelake.functions.columns import column
-from hirelake.operators.spreading import spread_if_small
 from hirelake.sources import parsing
 from hirelake.sources.arrivals import arriving_files
 from hirelake.sources.files import Location
 from hirelake.sources.literals import small_frame
+from hirelake.spreading import spread_if_small
 
 
 class Layout(Enum):

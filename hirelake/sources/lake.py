@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from hirelake import schemas
 from hirelake.concurrency import run_together
-from hirelake.operators.spreading import by_partition
 from hirelake.sources.files import Location
 from hirelake.sources.versioned import VersionedTable
+from hirelake.spreading import by_partition
 
 PARQUET = "parquet"
 VERSIONED = "versioned"

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from hirelake.functions.columns import column
-from hirelake.operators.spreading import by_partition
 from hirelake.sources.files import Location
+from hirelake.spreading import by_partition
 
 Properties = Mapping[str, Any]
 

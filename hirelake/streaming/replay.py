@@ -56,14 +56,15 @@ def replay(job: Callable[..., DataStreamWriter], lake: Lake, data: Extract, *tab
 def _backlog(lake: Lake, data: Extract, table: str) -> _Backlog:
     """The table's own files. Only if they are too few to make batches, a copy cut into more."""
     rows, folder = data.declared(table), Location(lake.spark, data.path(table))
-    if len(rows.inputFiles()) < MIN_BATCHES:
+    files = rows.inputFiles()
+    if len(files) < MIN_BATCHES:
         origin = sha256(f"{folder} {folder.size()}".encode()).hexdigest()[:16]
         folder = lake.base / "inbox" / f"{table}-{origin}"
         if not (folder / "_SUCCESS").exists():
             writer = rows.write.option("maxRecordsPerFile", _rows_per_file(rows))
             writer.parquet(folder.path, mode="overwrite")
-        rows = lake.spark.read.schema(rows.schema).parquet(folder.path)
-    return _Backlog(folder, rows.schema, rows.inputFiles())
+        files = lake.spark.read.schema(rows.schema).parquet(folder.path).inputFiles()
+    return _Backlog(folder, rows.schema, files)
 
 
 def _rows_per_file(rows: DataFrame) -> int:

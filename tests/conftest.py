@@ -38,7 +38,7 @@ def any_size(request, monkeypatch):
     """Runs a test twice, the second time on the code paths of large tables."""
     if request.param == "large":
         monkeypatch.setattr("hirelake.plans.merge.REWRITE_WHOLE_BYTES", 0)
-        monkeypatch.setattr("hirelake.operators.spreading.SMALL_INPUT_BYTES", 0)
+        monkeypatch.setattr("hirelake.spreading.SMALL_INPUT_BYTES", 0)
 
 
 @pytest.fixture

@@ -4,8 +4,7 @@ import gzip
 
 import pytest
 
-from hirelake import schemas
-from hirelake.operators import spreading
+from hirelake import schemas, spreading
 from hirelake.plans.ingest import run_ingest, schema_drift
 from hirelake.sources import feeds
 from hirelake.sources.feeds import FileArchive, LandingFolder

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from hirelake.operators import spreading
+from hirelake import spreading
 from hirelake.sources import scratch
 from hirelake.sources.lake import Lake
 from tests.support import AS_IF_LARGE, assert_rows, failing, frame, largest_task_share, settings
