@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,7 @@ _STREAM_JOBS = {
     "silver": (events.to_silver, [schemas.WORKFLOW_EVENTS]),
     "hire-dates": (events.to_hire_dates, [schemas.WORKFLOW_EVENTS]),
     "all-layers": (events.through_all_layers, [schemas.WORKFLOW_EVENTS]),
+    "live-metrics": (partial(events.through_all_layers, publish=True), [schemas.WORKFLOW_EVENTS]),
     "daily-counts": (events.to_daily_status_counts, [schemas.WORKFLOW_EVENTS]),
     "routes": (routing.route_events, [schemas.WORKFLOW_EVENTS]),
     "updates": (applications.apply_updates, [schemas.APPLICATION_UPDATES]),
@@ -186,9 +188,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """bring time to hire per job and department up to the streamed hire dates"""
-    lake = _lake(spark, args)
-    silver = lake.silver
-    return events.publish_time_to_hire(lake, silver.read("applications"), silver.read("jobs"))
+    return events.publish_time_to_hire(_lake(spark, args))
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -284,9 +284,13 @@ def _session(cores: int | None) -> SparkSession:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print or write its result, and return the exit status."""
-    args = build_parser().parse_args(arguments)
+    parser = build_parser()
+    args = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = args.run(_session(args.cores), args)
+    try:
+        result = args.run(_session(args.cores), args)
+    except (FileNotFoundError, FileExistsError, merge.DuplicateKeyError) as error:
+        parser.error(str(error))
     if result is None:
         return 0
     if args.output:

@@ -1,12 +1,12 @@
-"""A baseline for daily volume: a straight trend, multiplied by a factor for each weekday."""
+"""A baseline for daily volume: a straight trend, multiplied by a level for each weekday."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.profiling import daily_volume
 
-# A day this many median errors from the first trend is a campaign or a holiday.
-_OUTLIER_ERRORS = 5
+# A day this many median deviations from its weekday's usual volume is a campaign or a holiday.
+_OUTLIER_DEVIATIONS = 5
 
 
 def forecast_daily_volume(
@@ -14,31 +14,30 @@ def forecast_daily_volume(
 ) -> DataFrame:
     """The last ``horizon_days`` days with their true volume and their forecast.
 
-    The forecast is learned from the ``history_days`` days before them alone. The trend is fitted
-    twice, the second time without the days that were far from the first fit. Only the count per
-    day depends on the size of the data; the fit is over one row for each day.
+    The forecast is learned from the ``history_days`` days before them alone, leaving out those
+    that are far from their weekday's median. Only the count per day depends on the size of the
+    data; the fit is over one row for each day.
     """
-    all_days = Window.partitionBy()
-    age = F.col("age")
+    all_days, weekday = Window.partitionBy(), Window.partitionBy(F.dayofweek("apply_date"))
+    age, deviation, ordinary = F.col("age"), F.col("deviation"), F.col("ordinary")
     known = F.when(age >= horizon_days, F.col("row_count"))
-    weekday_level = F.avg(known).over(Window.partitionBy(F.dayofweek("apply_date")))
 
     def trend(values: Column) -> Column:
         slope = F.coalesce(F.regr_slope(values, age).over(all_days), F.lit(0.0))
         middle = F.regr_avgx(values, age).over(all_days)
         return F.avg(values).over(all_days) + slope * (age - middle)
 
-    adjusted, error = F.col("adjusted"), F.col("error")
-    is_ordinary = error <= F.median(error).over(all_days) * _OUTLIER_ERRORS
-    forecast = F.greatest(trend(F.col("ordinary")) * F.col("level"), F.lit(0.0))
+    usual_deviation = F.greatest(F.median(deviation).over(weekday), F.lit(1))
+    level = F.coalesce(F.avg(ordinary).over(weekday), F.avg(ordinary).over(all_days))
+    forecast = F.greatest(trend(F.col("adjusted")) * F.col("level"), F.lit(0.0))
     return (
         daily_volume(applications)
         .withColumn("age", F.datediff(F.max("apply_date").over(all_days), "apply_date"))
         .where(age < horizon_days + history_days)
-        .withColumn("level", F.coalesce(weekday_level, F.avg(known).over(all_days)))
-        .withColumn("adjusted", F.try_divide(known, "level"))
-        .withColumn("error", F.abs(adjusted - trend(adjusted)))
-        .withColumn("ordinary", F.when(is_ordinary, adjusted))
+        .withColumn("deviation", F.abs(known - F.median(known).over(weekday)))
+        .withColumn("ordinary", F.when(deviation <= usual_deviation * _OUTLIER_DEVIATIONS, known))
+        .withColumn("level", level)
+        .withColumn("adjusted", F.try_divide(ordinary, "level"))
         .withColumn("forecast_count", forecast)
         .where(age < horizon_days)
         .select("apply_date", "row_count", "forecast_count")

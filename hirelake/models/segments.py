@@ -32,12 +32,13 @@ def skill_segments(candidates: DataFrame, segments: int = 12, attempts: int = 2)
     )
     hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="skills", outputCol="features")
     skill_sets = materialize(hashing.transform(holders.groupBy("skills").count()))
-    if skill_sets.count() < 2:
+    if skill_sets.isEmpty():
         return holders.select("candidate_id", F.lit(0).alias("segment"))
 
     settings = {"initMode": "random", "weightCol": "count", "predictionCol": "segment"}
+    # The default solver fails if there are fewer distinct sets than segments.
     runs = [
-        partial(KMeans(k=segments, seed=seed, maxIter=12, **settings).fit, skill_sets)
+        partial(KMeans(k=segments, seed=seed, maxIter=12, solver="row", **settings).fit, skill_sets)
         for seed in range(attempts)
     ]
     models = run_together(candidates.sparkSession, runs)

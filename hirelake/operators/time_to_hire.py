@@ -52,12 +52,23 @@ def totals(timed: DataFrame, *by: str) -> DataFrame:
 
 def per_job(timed: DataFrame) -> DataFrame:
     """Hires and mean days for each job id that was applied to, known or not."""
-    return timed.groupBy("job_id").agg(F.count(DAYS).alias("hires"), F.avg(DAYS).alias(MEAN_DAYS))
+    return job_means(totals(timed, "job_id"))
 
 
 def per_department(timed: DataFrame, jobs: DataFrame) -> DataFrame:
     """Hires and mean days per department, over applications and not over job means."""
-    return _department_means(totals(timed, "job_id").join(job_departments(jobs), "job_id"))
+    return department_means(totals(timed, "job_id"), jobs)
+
+
+def job_means(job_totals: DataFrame) -> DataFrame:
+    """``per_job`` from the ``totals`` of each job id."""
+    mean = F.try_divide("total_days", "hires").alias(MEAN_DAYS)
+    return job_totals.select("job_id", "hires", mean)
+
+
+def department_means(job_totals: DataFrame, jobs: DataFrame) -> DataFrame:
+    """``per_department`` from the ``totals`` of each job id."""
+    return _weighted_means(job_totals.join(job_departments(jobs), "job_id"))
 
 
 def per_department_salted(timed: DataFrame, jobs: DataFrame, applications: DataFrame) -> DataFrame:
@@ -72,10 +83,10 @@ def per_department_salted(timed: DataFrame, jobs: DataFrame, applications: DataF
         F.col(DAYS).isNotNull().cast("int").alias("hires"),
         F.col(DAYS).alias("total_days"),
     )
-    return _department_means(salted_join(rows, job_departments(jobs), "job_id", hot_jobs, {}))
+    return _weighted_means(salted_join(rows, job_departments(jobs), "job_id", hot_jobs, {}))
 
 
-def _department_means(rows: DataFrame) -> DataFrame:
+def _weighted_means(rows: DataFrame) -> DataFrame:
     hires = F.sum(F.col("hires") * F.col("postings"))
     total_days = F.sum(F.col("total_days") * F.col("postings"))
     return rows.groupBy("department").agg(

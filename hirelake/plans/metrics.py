@@ -51,11 +51,12 @@ def merge_hire_dates(
 ) -> None:
     """Fold more events into a table of first hire dates.
 
-    A date only ever moves back, so neither the order of events nor a repeat of them matters.
+    A date only ever moves back, so neither the order of events nor a repeat of them matters. Each
+    file keeps to a range of ids, so that news of recent applications leaves the old files alone.
     """
 
     def earliest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.unionByName(incoming)
+        both = stored.unionByName(incoming).repartitionByRange("application_id")
         return both.groupBy("application_id").agg(F.min("hire_date").alias("hire_date"))
 
     identified = events.where(F.col("application_id").isNotNull())

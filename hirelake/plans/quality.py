@@ -101,7 +101,8 @@ def run_quality(
         ],
     )
     export_suite(lake, outcomes)
-    return lake.quality.store(SUMMARY, small_frame(lake.spark, outcomes, _SUMMARY_COLUMNS))
+    summary = small_frame(lake.spark, outcomes, _SUMMARY_COLUMNS)
+    return lake.quality.store(SUMMARY, summary.coalesce(1))
 
 
 def _evaluate(name: str, check: Callable[[], DataFrame]) -> Outcome:

@@ -63,7 +63,7 @@ def stream_time_to_hire(spark: SparkSession, data_dir: str, base: str | None = N
     """Keep time to hire per job and department current, through bronze, silver and hire dates."""
     data, lake = Extract(spark, data_dir), open_lake(spark, base)
     replay(events.through_all_layers, lake, data, "workflow_events")
-    return events.publish_time_to_hire(lake, data.applications, data.jobs)
+    return events.publish_time_to_hire(lake, data)
 
 
 STREAM_TIME_TO_HIRE_SQL = f"""{WITH_CLEAN}

@@ -99,10 +99,18 @@ def json_objects(texts: DataFrame, whole_file: bool) -> DataFrame:
 
 
 def parse_json(texts: DataFrame, schema: StructType, whole_file: bool) -> DataFrame:
-    """Fields by key. A value of the wrong type never makes its record or its file malformed."""
+    """Fields by key. A value of the wrong type never makes its record or its file malformed.
+
+    Keys that the schema lacks are kept in ``undeclared``, as a JSON object of their values' text.
+    """
     reason = F.when(F.col("object").isNull(), "bad_json_file" if whole_file else "bad_json_line")
+    others = F.map_filter("object", lambda key, _: ~key.isin(schema.names))
     return json_objects(texts, whole_file).select(
-        *map(_json_field, schema), *_origin(texts), reason.alias("malformed_reason"), "raw_text"
+        *map(_json_field, schema),
+        F.when(F.size(others) > 0, F.to_json(others)).alias("undeclared"),
+        *_origin(texts),
+        reason.alias("malformed_reason"),
+        "raw_text",
     )
 
 

@@ -14,7 +14,8 @@ from hirelake.plans.event_log import EVENT_DATE, EVENT_LOG, with_event_date
 from hirelake.plans.metrics import merge_hire_dates
 from hirelake.schemas import HIRED, STATUS_CHANGES
 from hirelake.sources.feeds import WORKFLOW_EVENTS, FileArchive
-from hirelake.sources.lake import Lake
+from hirelake.sources.lake import Lake, TableSource
+from hirelake.sources.scratch import materialized
 from hirelake.sources.versioned import VersionedTable
 from hirelake.streaming.runner import Batch, for_each_batch
 
@@ -69,16 +70,19 @@ def to_hire_dates(lake: Lake, events: DataFrame) -> DataStreamWriter:
     )
 
 
-def through_all_layers(lake: Lake, events: DataFrame) -> DataStreamWriter:
+def through_all_layers(lake: Lake, events: DataFrame, publish: bool = False) -> DataStreamWriter:
     """The work of ``to_bronze``, ``to_silver`` and ``to_hire_dates`` in one job.
 
-    Each of the three writes can be repeated safely, so a batch that failed halfway is completed
-    when it runs again.
+    With ``publish``, each batch ends with ``publish_time_to_hire`` for the lake's silver
+    applications and jobs; after a backlog it is cheaper to call that once. Every write can be
+    repeated safely, so a batch that failed halfway is completed when it runs again.
     """
 
     def handle(batch: Batch) -> None:
         updates = (_update_bronze, _update_silver, _update_hire_dates)
         run_together(lake.spark, [partial(update, lake, batch) for update in updates])
+        if publish:
+            publish_time_to_hire(lake)
 
     return for_each_batch(events, lake.checkpoint("through_all_layers"), handle)
 
@@ -108,18 +112,21 @@ def _update_hire_dates(lake: Lake, batch: Batch) -> None:
     merge_hire_dates(lake.gold.versioned(HIRE_DATES), batch.rows)
 
 
-def publish_time_to_hire(lake: Lake, applications: DataFrame, jobs: DataFrame) -> DataFrame:
+def publish_time_to_hire(lake: Lake, silver: TableSource | None = None) -> DataFrame:
     """Bring the job and department tables up to the streamed hire dates, reading no events.
 
-    Returns both as stored, told apart by ``level``.
+    Returns both as stored, told apart by ``level``. ``silver`` has the applications and jobs, and
+    defaults to the lake's own silver layer.
     """
-    timed = time_to_hire.per_application(applications, lake.gold.read(HIRE_DATES))
-    stored = lake.gold.store_all(
-        {
-            LIVE_PER_JOB: time_to_hire.per_job(timed),
-            LIVE_PER_DEPARTMENT: time_to_hire.per_department(timed, jobs),
-        }
-    )
+    silver = silver or lake.silver
+    timed = time_to_hire.per_application(silver.read("applications"), lake.gold.read(HIRE_DATES))
+    with materialized(time_to_hire.totals(timed, "job_id")) as totals:
+        stored = lake.gold.store_all(
+            {
+                LIVE_PER_JOB: time_to_hire.job_means(totals),
+                LIVE_PER_DEPARTMENT: time_to_hire.department_means(totals, silver.read("jobs")),
+            }
+        )
     levels = {
         "job": stored[LIVE_PER_JOB].withColumnRenamed("job_id", "group_key"),
         "department": stored[LIVE_PER_DEPARTMENT].withColumnRenamed("department", "group_key"),

@@ -4,6 +4,7 @@ import pytest
 
 from hirelake.cli import main
 from hirelake.sources.lake import Lake
+from hirelake.streaming.events import LIVE_PER_DEPARTMENT
 from tests.support import assert_rows, frame
 
 RAW_FILES = {
@@ -75,6 +76,15 @@ def test_streaming_raw_event_files_to_the_metrics(run, spark, lake, tmp_path):
     lake.silver.store("jobs", frame(spark, "job_id string, department string", ("j1", "Sales")))
     run("stream", lake.base, "all-layers", arrivals, "--json-lines")
     assert "|department|Sales|1|3.0|" in run("publish", lake.base)
+    (arrivals / "2.jsonl").write_text(RAW_FILES["workflow_events.jsonl"].replace("-05", "-03"))
+    run("stream", lake.base, "live-metrics", arrivals, "--json-lines")
+    assert_rows(lake.gold.read(LIVE_PER_DEPARTMENT), [("Sales", 1, 1.0)])
+
+
+def test_a_wrong_path_is_explained(run, lake, capsys):
+    with pytest.raises(SystemExit):
+        run("etl", lake.base / "nowhere", lake.base)
+    assert "holds none of the feeds" in capsys.readouterr().err
 
 
 def test_a_query_stores_its_tables_in_the_given_lake(run, odd_folder, lake):

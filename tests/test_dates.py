@@ -1,4 +1,7 @@
+import re
+from contextlib import suppress
 from datetime import date, datetime, timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +78,25 @@ def test_every_day_of_a_leap_year_survives_a_round_trip(spark):
     assert_rows(cleaned, [(day, day) for _, day in rows])
 
 
+def read_by_python(text):
+    head = re.match(r" *(\w+([-/])\w+\2\d+)([T ]|$)", text)
+    for layout in ("%Y-%m-%d", "%m/%d/%Y", "%d-%b-%Y", "%d-%B-%Y") if head else ():
+        with suppress(ValueError):
+            return datetime.strptime(head[1], layout).date()
+    return None
+
+
+def test_mistyped_dates_are_read_as_python_reads_them(spark):
+    random, texts = Random(7), STRICT + UNPADDED + LENIENT
+    for _ in range(20_000):
+        text = random.choice(texts[: random.choice([18, 200])])
+        place, typed = random.randrange(11), random.choice([*"0123-/ T+x", ""])
+        texts.append(text[:place] + typed + text[place + random.randrange(2) :])
+    rows = frame(spark, "text string", *zip(texts)).repartition(1)
+    parsed = rows.withColumn("day", parse_date(F.col("text")))
+    assert_rows(parsed, [(text, read_by_python(text)) for text in texts])
+
+
 def test_cleaning_keeps_the_column_order_and_can_be_repeated(spark):
     morning = datetime(2023, 8, 5, 9)
     rows = frame(spark, "a string, b int, c timestamp_ntz", ("8/5/2023", 1, morning))

@@ -70,6 +70,12 @@ def test_a_broken_json_line_leaves_its_neighbours_alone(read):
     )
 
 
+def test_undeclared_json_keys_are_not_lost(read):
+    content = '{"new_status": "Hired", "by": "app", "tags": [1]}\n{"new_status": "Hired"}'
+    kept = read(feeds.WORKFLOW_EVENTS, content, "undeclared")
+    assert_rows(kept, [('{"by":"app","tags":"[1]"}',), (None,)])
+
+
 def test_a_json_array_gives_typed_rows(read):
     content = """[
         {"candidate_id": "1", "skills": ["a", null, "a"], "address": {"area": {"country": "X"}}},

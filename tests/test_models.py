@@ -111,11 +111,10 @@ def test_the_forecast_is_close_on_the_last_four_weeks(spark, sample):
 def test_the_forecast_ignores_a_past_spike_and_the_days_it_is_for(spark):
     days = [date(2024, 1, 1) + timedelta(days=number) for number in range(98)]
     usual = {day: 10 if day.weekday() < 5 else 2 for day in days}
-    volumes = {**usual, days[60]: 40, **dict.fromkeys(days[-28:], 99)}
+    volumes = {**usual, days[60]: 4000, **dict.fromkeys(days[-28:], 99)}
     rows = frame(spark, "apply_date date", *((day,) for day in days for _ in range(volumes[day])))
     forecasts = dict(forecast.forecast_daily_volume(rows).drop("row_count").collect())
-    errors = [abs(forecasts[day] - usual[day]) for day in days[-28:]]
-    assert sum(errors) / 28 < 1
+    assert forecasts == pytest.approx({day: usual[day] for day in days[-28:]})
 
 
 def test_segments_are_tight_and_equal_sets_share_one(spark, sample):
@@ -127,10 +126,14 @@ def test_segments_are_tight_and_equal_sets_share_one(spark, sample):
     assert within <= 0.85 * ((held - held.mean()) ** 2).to_numpy().sum()
 
 
-def test_fewer_skill_sets_than_segments(spark):
+@pytest.mark.parametrize("others", ["", "de"])
+def test_fewer_skill_sets_than_segments(spark, others):
     people = [("a", ["SQL", "x"]), ("b", ["x", None]), ("b", [" sql"]), ("c", [""]), (None, ["x"])]
+    people += [(name, [name]) for name in others]
     rows = frame(spark, "candidate_id string, skills array<string>", *people)
-    assert_rows(segments.skill_segments(rows), [("a", 0), ("b", 0)])
+    segment = dict(segments.skill_segments(rows).collect())
+    assert set(segment) == {"a", "b", *others} and segment["a"] == segment["b"]
+    assert len(set(segment.values())) == 1 + len(others)
 
 
 @pytest.mark.parametrize("extract", ["sample", "odd_folder"])
