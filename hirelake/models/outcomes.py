@@ -20,7 +20,7 @@ from hirelake.functions.text import fold, words
 from hirelake.operators.skew import lookup
 from hirelake.operators.time_to_hire import hire_dates
 from hirelake.schemas import DECIDED, HIRED
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, materialized
 
 # Degrees from the lowest to the highest.
 DEGREES = ("certificate", "associate", "bachelor", "master", "doctorate")
@@ -116,17 +116,15 @@ def _split(described: DataFrame, cutoff: date, **more: Column) -> tuple[DataFram
 
 def _predict(family: str, labelled: DataFrame, wanted: DataFrame, default: float) -> DataFrame:
     """Add a ``prediction`` to the wanted rows: ``default`` if there is nothing to learn from."""
-    examples = materialize(
-        labelled.groupBy("traits").agg(F.avg("label").alias("label"), F.count("*").alias("count"))
-    )
-    (total,) = examples.agg(F.sum("count")).first()
-    if not total:
-        return wanted.withColumn("prediction", F.lit(default))
     encoder = CountVectorizer(
         inputCol="traits", outputCol="features", vocabSize=_VOCABULARY, binary=True
     )
     # Its solver needs about five passes over the examples, where gradient descent takes fifty.
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="count", regParam=_PENALTY_ROWS / total, tol=1e-3
-    )
-    return Pipeline(stages=[encoder, regression]).fit(examples).transform(wanted)
+    regression = GeneralizedLinearRegression(family=family, weightCol="count", tol=1e-3)
+    means = [F.avg("label").alias("label"), F.count("*").alias("count")]
+    with materialized(labelled.groupBy("traits").agg(*means)) as examples:
+        (total,) = examples.agg(F.sum("count")).first()
+        if not total:
+            return wanted.withColumn("prediction", F.lit(default))
+        regression.setRegParam(_PENALTY_ROWS / total)
+        return Pipeline(stages=[encoder, regression]).fit(examples).transform(wanted)

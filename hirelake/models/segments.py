@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hirelake.concurrency import run_together
 from hirelake.functions.columns import hash_bucket
 from hirelake.operators.candidates import listed_skills
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, materialized
 
 # Skills are free text. Coding them bounds a candidate's set and the centres, whatever their number.
 _SKILL_CODES = 2**16
@@ -31,16 +31,23 @@ def skill_segments(candidates: DataFrame, segments: int = 12, attempts: int = 2)
         .agg(F.sort_array(F.collect_set(code)).alias("skills"))
     )
     hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="skills", outputCol="features")
-    skill_sets = materialize(hashing.transform(holders.groupBy("skills").count()))
-    if skill_sets.isEmpty():
-        return holders.select("candidate_id", F.lit(0).alias("segment"))
-
-    settings = {"initMode": "random", "weightCol": "count", "predictionCol": "segment"}
-    # The default solver fails if there are fewer distinct sets than segments.
-    runs = [
-        partial(KMeans(k=segments, seed=seed, maxIter=12, solver="row", **settings).fit, skill_sets)
-        for seed in range(attempts)
-    ]
-    models = run_together(candidates.sparkSession, runs)
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    with materialized(hashing.transform(holders.groupBy("skills").count())) as skill_sets:
+        if skill_sets.isEmpty():
+            return holders.select("candidate_id", F.lit(0).alias("segment"))
+        runs = [partial(_k_means(segments, seed).fit, skill_sets) for seed in range(attempts)]
+        models = run_together(candidates.sparkSession, runs)
+        tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(hashing.transform(holders)).select("candidate_id", "segment")
+
+
+def _k_means(segments: int, seed: int) -> KMeans:
+    return KMeans(
+        k=segments,
+        seed=seed,
+        maxIter=12,
+        initMode="random",
+        # The default solver fails if there are fewer distinct sets than segments.
+        solver="row",
+        weightCol="count",
+        predictionCol="segment",
+    )

@@ -10,10 +10,13 @@ from hirelake.functions.columns import all_present
 from hirelake.operators.skew import lookup
 from hirelake.operators.workflow import status_moves
 from hirelake.schemas import DECIDED, HIRED
+from hirelake.sources.files import Location
 from hirelake.sources.literals import small_frame
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, temporary_folder
 
-MAX_MOVES_TO_SOLVE = 2000
+# Equations up to this size take about a hundred megabytes and a second to solve.
+MAX_MOVES_TO_SOLVE = 50_000
+_MAX_STATUSES_TO_SOLVE = 2000
 _PRECISION = 1e-12
 
 
@@ -27,15 +30,17 @@ def hire_probability_by_status(
     as with any real workflow, their equations are solved directly; otherwise Spark iterates.
     """
     complete = events.where(all_present(["old_status", "new_status"]))
-    moves = materialize(status_moves(complete).select("old_status", "new_status", "applications"))
-    few = moves.take(max_moves_to_solve + 1)
-    if len(few) > max_moves_to_solve:
-        return _iterate(moves)
-    return small_frame(events.sparkSession, _solve(few), "status string, hire_probability double")
+    with temporary_folder(events.sparkSession, "moves") as work:
+        moves = materialize(status_moves(complete).drop("event_count"), work)
+        few = moves.take(max_moves_to_solve + 1)
+        statuses = sorted({status for move in few for status in move[:2]})
+        if len(few) > max_moves_to_solve or len(statuses) > _MAX_STATUSES_TO_SOLVE:
+            return materialize(_iterate(moves, work))
+    chances = _solve(few, statuses)
+    return small_frame(events.sparkSession, chances, "status string, hire_probability double")
 
 
-def _solve(moves: Sequence[Row]) -> list[tuple[str, float]]:
-    statuses = sorted({status for move in moves for status in move[:2]})
+def _solve(moves: Sequence[Row], statuses: Sequence[str]) -> list[tuple[str, float]]:
     index = {status: position for position, status in enumerate(statuses)}
     weights = np.zeros((len(statuses), len(statuses)))
     for old, new, applications in moves:
@@ -54,16 +59,15 @@ def _solve(moves: Sequence[Row]) -> list[tuple[str, float]]:
     return list(zip(statuses, chances.clip(0, 1).tolist(), strict=True))
 
 
-def _iterate(moves: DataFrame) -> DataFrame:
+def _iterate(moves: DataFrame, work: Location) -> DataFrame:
     """Add up the chances of reaching Hired in exactly 0, 1, 2, ... moves until they fade out."""
     old, new = F.col("old_status"), F.col("new_status")
     leaving = moves.where(~old.isin(*DECIDED) & (old != new))
     totals = leaving.groupBy(old).agg(F.sum("applications").alias("total"))
-    steps = materialize(
-        lookup(leaving, totals, "old_status").select(
-            old, new.alias("status"), (F.col("applications") / F.col("total")).alias("chance")
-        )
+    steps = lookup(leaving, totals, "old_status").select(
+        old, new.alias("status"), (F.col("applications") / F.col("total")).alias("chance")
     )
+    steps = materialize(steps, work)
     at_start = (F.col("status") == HIRED).cast("double")
     chances = (
         moves.select(F.explode(F.array(old, new)).alias("status"))
@@ -78,5 +82,5 @@ def _iterate(moves: DataFrame) -> DataFrame:
         )
         advanced = chances.drop("gain").join(gains, "status", "left").fillna({"gain": 0.0})
         total = F.col("hire_probability") + F.col("gain")
-        chances = materialize(advanced.withColumn("hire_probability", total))
+        chances = materialize(advanced.withColumn("hire_probability", total), work)
     return chances.drop("gain")

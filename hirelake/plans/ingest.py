@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hirelake.concurrency import run_together
 from hirelake.operators.frames import stack
 from hirelake.operators.intake import key_drift, malformed_records
+from hirelake.schemas import RECEIVED_DATE
 from hirelake.sources.feeds import FEEDS, Feed, Landing, Layout
 from hirelake.sources.lake import Lake
 from hirelake.sources.parsing import json_objects
@@ -20,7 +21,8 @@ def land_feeds(lake: Lake, landing: Landing, feeds: Sequence[Feed] = FEEDS) -> d
     """Replace each feed's bronze table with the records of its files, malformed ones included."""
 
     def land(feed: Feed) -> tuple[str, DataFrame]:
-        return feed.name, lake.bronze.store(feed.name, landing.records(feed))
+        records = landing.records(feed).withColumn(RECEIVED_DATE, F.col("received_at").cast("date"))
+        return feed.name, lake.bronze.store(feed.name, records)
 
     return dict(run_together(lake.spark, [partial(land, feed) for feed in feeds]))
 

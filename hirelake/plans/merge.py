@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from hirelake.functions.columns import all_present, column
 from hirelake.operators.upsert import (
@@ -149,5 +150,9 @@ def _files_with_keys(
     table: VersionedTable, base: Version, changes: DataFrame, keys: Sequence[str]
 ) -> list[str]:
     stored = table.read(base).select(*map(column, keys), stored_in().alias("_file"))
-    matches = possible_matches(stored, changes.where(all_present(keys)), keys)
+    changes, leading = changes.where(all_present(keys)), column(keys[0])
+    if isinstance(base.columns[keys[0]].dataType, (StringType, IntegralType)):
+        # Where the table is clustered on its key, this range lets the scan skip most of it.
+        stored = stored.where(leading.between(*changes.agg(F.min(leading), F.max(leading)).first()))
+    matches = possible_matches(stored, changes, keys)
     return [file for (file,) in matches.select("_file").distinct().collect()]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import time_to_hire
 from hirelake.plans.merge import fold_into
+from hirelake.schemas import RECEIVED_DATE
 from hirelake.sources.lake import Lake, TableSource
 from hirelake.sources.literals import small_frame
 from hirelake.sources.scratch import materialized
@@ -67,8 +68,9 @@ def merge_hire_dates(
 def run_daily_refresh(lake: Lake, run_date: date, silver: TableSource | None = None) -> None:
     """Add the snapshot of department time to hire as it was known on ``run_date``.
 
-    Only events received since the previous run are taken in. The hire dates note how far they
-    reach, so a run that was stopped or is repeated picks up where it should.
+    Only events received since the previous run are taken in; where they have a ``received_date``,
+    as those that ingest has landed do, the scan skips the older ones. The hire dates note how far
+    they reach, so a run that was stopped or is repeated picks up where it should.
     """
     silver = silver or lake.silver
     hires, snapshots = lake.gold.versioned(DAILY_HIRE_DATES), lake.gold.versioned(DAILY_SNAPSHOTS)
@@ -88,7 +90,8 @@ def daily_snapshots(lake: Lake) -> DataFrame:
 
 
 def _advance_hire_dates(hires: VersionedTable, events: DataFrame, run_date: date) -> None:
-    received = F.col("received_at").cast("date")
+    has_day = RECEIVED_DATE in events.columns
+    received = F.col(RECEIVED_DATE if has_day else "received_at").cast("date")
     is_new = received <= run_date
     if noted := hires.properties().get(_RECEIVED_THROUGH):
         previous = date.fromisoformat(noted)

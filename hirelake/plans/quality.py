@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.concurrency import run_together
+from hirelake.errors import one_line
 from hirelake.operators import checks
 from hirelake.sources.lake import Lake, TableSource
 from hirelake.sources.literals import small_frame
@@ -110,7 +111,7 @@ def _evaluate(name: str, check: Callable[[], DataFrame]) -> Outcome:
         (row,) = check().collect()
     except Exception as error:
         log.exception("Check %s could not run", name)
-        return Outcome(name, checks.ERROR, f"{type(error).__name__}: {error}".splitlines()[0])
+        return Outcome(name, checks.ERROR, one_line(error))
     return Outcome(*row)
 
 

@@ -76,6 +76,10 @@ TABLES = {
 
 BUSINESS_TABLES = ("jobs", "candidates", "education", "applications", "workflow_events")
 
+# The day of ``received_at``, added on landing. A scan can skip Parquet data by a date, but not by
+# a timestamp without a zone.
+RECEIVED_DATE = "received_date"
+
 # The column of each table that holds date text.
 DATE_COLUMNS = {
     "jobs": "posted_date",

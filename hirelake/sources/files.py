@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import closing
 from functools import cached_property
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,14 @@ class Location:
         )
         return sorted(name for name in names if not _is_hidden(name))
 
+    def holds_any(self, urls: Iterable[str]) -> bool:
+        """Whether one of the files, named as ``DataFrame.inputFiles`` does, is under the folder."""
+        own = urlsplit(self.file_system.makeQualified(self.hadoop_path).toUri().toString())
+        return any(
+            file[:2] == own[:2] and file.path.startswith(f"{own.path}/")
+            for file in map(urlsplit, urls)
+        )
+
     def size(self) -> int:
         """The bytes of the file, or of all files under the folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()

@@ -58,6 +58,8 @@ class Layer:
         rows = by_partition(rows, partition_by)
         if self._is_versioned(name):
             self.versioned(name).replace(rows, partition_by)
+        elif self.has(name) and (self.location / name).holds_any(rows.inputFiles()):
+            raise ValueError(f"replacing {self.path(name)} from its own rows would lose them")
         else:
             writer = rows.write.option("partitionOverwriteMode", "static")
             writer.save(self.path(name), self.table_format, "overwrite", partition_by)

@@ -166,13 +166,17 @@ class VersionedTable:
         self._write(rows, base.partition_by, base, kept, {**base.properties, **(properties or {})})
 
     def unused_paths(self, keep_versions: int = 1) -> list[str]:
-        """The folders and files that only older versions need, for a retention job to clear."""
+        """What only older versions need and what failed writes left, for a retention job to clear.
+
+        Ask while no job is writing, since a write in progress looks like a failed one.
+        """
         if keep_versions < 1:
             raise ValueError("the latest version must be kept")
         history = self.history()
         needed = {path for version in islice(history, keep_versions) for path in version.paths}
         older = {path for version in history for path in version.paths}
-        return [f"{self._data}/{path}" for path in sorted(set(self._without(older, needed)))]
+        failed = set(self._data.names()) - {path.partition("/")[0] for path in needed | older}
+        return [f"{self._data}/{path}" for path in sorted({*self._without(older, needed), *failed})]
 
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number}.json"

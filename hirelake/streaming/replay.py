@@ -38,7 +38,8 @@ class _Backlog:
         if first_file_only:
             name = unquote(basename(min(self.files)))
             reader = reader.option("pathGlobFilter", re.escape(name))
-        return reader.schema(self.schema).parquet(self.folder.path)
+        # Folders are read as partitions, just as in a batch read of the table.
+        return reader.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=False)
 
 
 def replay(job: Callable[..., DataStreamWriter], lake: Lake, data: Extract, *tables: str) -> None:
@@ -60,9 +61,11 @@ def _backlog(lake: Lake, data: Extract, table: str) -> _Backlog:
     if len(files) < MIN_BATCHES:
         origin = sha256(f"{folder} {folder.size()}".encode()).hexdigest()[:16]
         folder = lake.base / "inbox" / f"{table}-{origin}"
-        if not (folder / "_SUCCESS").exists():
+        marker = folder / "_complete"
+        if not marker.exists():
             writer = rows.write.option("maxRecordsPerFile", _rows_per_file(rows))
             writer.parquet(folder.path, mode="overwrite")
+            marker.write_text("")
         files = lake.spark.read.schema(rows.schema).parquet(folder.path).inputFiles()
     return _Backlog(folder, rows.schema, files)
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from hirelake.plans.reconciliation import run_reconciliation
 from hirelake.plans.reporting import run_reporting
 from hirelake.plans.transform import run_transform
 from hirelake.sources.feeds import FileArchive
+from hirelake.sources.lake import Lake
 from tests.support import assert_rows, bag, failing, frame
 
 
@@ -98,6 +100,18 @@ def test_daily_runs_take_new_events_only_and_can_be_repeated(spark, small_lake):
         metrics.run_daily_refresh(small_lake, date(2024, 1, 31))
 
 
+def test_a_daily_run_does_not_read_earlier_deliveries(small_lake, tmp_path):
+    silver = Lake(small_lake.spark, tmp_path / "by day").silver
+    silver.store_all({name: small_lake.silver.read(name) for name in ("jobs", "applications")})
+    events, day = small_lake.silver.read("workflow_events"), schemas.RECEIVED_DATE
+    silver.store("workflow_events", events.withColumn(day, F.to_date("received_at")), day)
+    metrics.run_daily_refresh(small_lake, date(2024, 2, 1), silver)
+    (old_file,) = Path(silver.path("workflow_events")).glob("*=2024-02-01/*.parquet")
+    old_file.write_text("damaged on purpose")
+    metrics.run_daily_refresh(small_lake, date(2024, 2, 3), silver)
+    assert_rows(metrics.daily_snapshots(small_lake).select("hires"), [(1,), (2,)])
+
+
 def test_a_daily_run_that_stopped_between_its_writes_is_completed(spark, small_lake):
     run_date, silver = date(2024, 2, 3), small_lake.silver
     silver.store("jobs", spark.range(1))
@@ -132,3 +146,4 @@ def test_the_inventory_goes_on_past_damage(spark, lake, caplog):
     )
     assert json.loads(tables["wide"].preview[0]) == {"text": "x" * 999, "n": None}
     assert "no gold layer" in caplog.text and "silver.broken" in caplog.text
+    assert "is not a Parquet file" in caplog.text

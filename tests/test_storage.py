@@ -33,6 +33,16 @@ def test_appending_creates_and_extends(spark, tmp_path, table_format):
     assert_rows(layer.read("t"), [(0,), (0,), (1,)])
 
 
+def test_a_plain_table_is_not_replaced_from_itself(spark, tmp_path):
+    gold = Lake(spark, tmp_path / "a lake").gold
+    other = gold.store("t2", spark.range(3))
+    for _ in range(2):
+        stored = gold.store("t", other)
+    with pytest.raises(ValueError, match="its own rows"):
+        gold.store("t", stored.where("id > 0"))
+    assert gold.read("t").count() == 3
+
+
 def test_a_hot_partition_of_a_large_table_is_written_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(spreading, "SMALL_INPUT_BYTES", 0)
     rows = spark.range(100_000).selectExpr("xxhash64(id) AS n", "if(id % 2 = 0, 0, id % 99) AS day")
@@ -59,6 +69,8 @@ def test_a_failed_write_changes_nothing(spark, table):
     with pytest.raises(Exception, match="made-up failure"):
         table.replace(spark.range(5).union(failing(spark.range(5))))
     assert_rows(table.read(), [(0,), (1,)])
+    (left_over,) = table.unused_paths()
+    assert table.latest().paths[0] not in left_over
 
 
 def test_a_writer_that_was_overtaken_fails(spark, table):

@@ -161,9 +161,10 @@ def test_a_replay_takes_several_batches_and_can_be_repeated_and_continued(lake,
     assert table.read().count() == odd.workflow_events.count() + 1
 
 
-def test_a_table_of_many_files_is_replayed_without_a_copy(spark, lake, odd, tmp_path):
-    data = Extract(spark, tmp_path / "extract")
-    odd.workflow_events.repartition(4).write.parquet(data.path("workflow_events"))
-    replay(events.land_records, lake, data, "workflow_events")
+@pytest.mark.parametrize("partition", [None, "batch_no"])
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, lake, odd, tmp_path, partition):
+    data, rows = Extract(spark, tmp_path / "extract"), odd.job_updates
+    rows.repartition(4).write.parquet(data.path("job_updates"), partitionBy=partition)
+    replay(events.land_records, lake, data, "job_updates")
     assert not Path(lake.base.path, "inbox").exists()
-    assert_rows(lake.bronze.read(events.EVENT_RECORDS), odd.workflow_events)
+    assert_rows(lake.bronze.read(events.EVENT_RECORDS).select(rows.columns), rows)
