@@ -105,11 +105,13 @@ def test_a_daily_run_does_not_read_earlier_deliveries(small_lake, tmp_path):
     silver.store_all({name: small_lake.silver.read(name) for name in ("jobs", "applications")})
     events, day = small_lake.silver.read("workflow_events"), schemas.RECEIVED_DATE
     silver.store("workflow_events", events.withColumn(day, F.to_date("received_at")), day)
-    metrics.run_daily_refresh(small_lake, date(2024, 2, 1), silver)
-    (old_file,) = Path(silver.path("workflow_events")).glob("*=2024-02-01/*.parquet")
+    metrics.run_daily_refresh(small_lake, date(2024, 2, 2), silver)
+    # Not the first file, from which Spark takes the schema.
+    (old_file,) = Path(silver.path("workflow_events")).glob("*=2024-02-02/*.parquet")
     old_file.write_text("damaged on purpose")
     metrics.run_daily_refresh(small_lake, date(2024, 2, 3), silver)
-    assert_rows(metrics.daily_snapshots(small_lake).select("hires"), [(1,), (2,)])
+    means = metrics.daily_snapshots(small_lake).select("hires", "avg_time_to_hire_days")
+    assert_rows(means, [(2, 11.0), (2, 3.0)])
 
 
 def test_a_daily_run_that_stopped_between_its_writes_is_completed(spark, small_lake):
