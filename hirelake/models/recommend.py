@@ -12,10 +12,12 @@ head of a few lists, and are found exactly without scoring every job.
 """
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.concurrency import run_together
 from hirelake.functions.columns import all_present
 from hirelake.functions.dates import date_of
 from hirelake.functions.text import fold
@@ -51,8 +53,14 @@ def recommend_jobs(
     """
     postings = job_postings(jobs)
     applied = materialize(applied_jobs(applications, postings))
-    draws = job_draws(postings, applied, half_life_days)
-    return best_unapplied_jobs(department_affinities(candidates, applied), draws, applied, count)
+    affinities, lists = run_together(
+        jobs.sparkSession,
+        [
+            partial(department_affinities, candidates, applied),
+            partial(_ranked_lists, job_draws(postings, applied, half_life_days)),
+        ],
+    )
+    return _best_unapplied_jobs(affinities, lists, applied, count)
 
 
 def job_postings(jobs: DataFrame) -> DataFrame:
@@ -152,16 +160,18 @@ def _share(value: Column, by: str) -> Column:
     return F.try_divide(value, F.sum(value).over(Window.partitionBy(by)))
 
 
-def best_unapplied_jobs(
-    affinities: DataFrame, draws: DataFrame, applied: DataFrame, count: int
+def _ranked_lists(draws: DataFrame) -> DataFrame:
+    """The draws with each job's ``place`` in its list."""
+    ordered = draws.withColumn("descending", -F.col("draw"))
+    ranked = number_in_order(ordered, ["department"], ["descending", "job_id"])
+    place = F.col("position").alias("place")
+    return materialize(ranked.select("department", place, "job_id", "draw"))
+
+
+def _best_unapplied_jobs(
+    affinities: DataFrame, lists: DataFrame, applied: DataFrame, count: int
 ) -> DataFrame:
     """Each candidate's first jobs by affinity times draw, then by id, without those applied to."""
-    ordered = draws.withColumn("descending", -F.col("draw"))
-    lists = materialize(
-        number_in_order(ordered, ["department"], ["descending", "job_id"]).select(
-            "department", F.col("position").alias("place"), "job_id", "draw"
-        )
-    )
     # Down to ``depth``, a list holds ``count`` jobs that the candidate may be offered. None of
     # them scores under the job at that depth, so a list whose head does cannot contribute.
     heads = lists.where(F.col("place") == 1).select("department", F.col("draw").alias("head"))

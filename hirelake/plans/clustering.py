@@ -11,6 +11,8 @@ from hirelake.sources.lake import Layer
 
 ROWS_PER_FILE = 10_000_000
 MIN_BITS_PER_KEY = 2
+# Enough for the three million distinct values that a Parquet row group may hold.
+_MAX_FILTER_BYTES = 4 * 1024**2
 
 
 def store_clustered(
@@ -19,8 +21,9 @@ def store_clustered(
     """Replace the named table with the rows in Z-order of the keys, and return it as stored.
 
     Each file then covers a narrow range of every key, and Parquet's statistics let a reader skip
-    the rest: with n files and k unrelated keys, a lookup reads about n^(1 - 1/k) of them. Even a
-    small table gets enough files to cut each key in four.
+    the rest: with n files and k unrelated keys, about n^(1 - 1/k) are left to a lookup. Bloom
+    filters then rule out those that do not hold the value. Even a small table gets enough files to
+    cut each key in four.
     """
     count = rows.count()
     files = max(ceil(count / file_rows), 2 ** (MIN_BITS_PER_KEY * len(keys)))
@@ -33,11 +36,13 @@ def store_clustered(
         .repartitionByRange(files, "_z", *keys, "_task")
         .sortWithinPartitions("_z", *keys)
     )
-    return layer.store(name, ordered.drop("_z", "_task"))
+    filters = {f"parquet.bloom.filter.expected.ndv#{key}": count // files + 1 for key in keys}
+    filters["parquet.bloom.filter.max.bytes"] = _MAX_FILTER_BYTES
+    return layer.store(name, ordered.drop("_z", "_task"), **filters)
 
 
 def lookup_costs(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the most files that any lookup has to read, going by each file's range of values.
+    """Per key, the most files that any lookup may have to read, by their ranges of values.
 
     ``stored`` must come straight from a table. The window runs over two rows for each file.
     """

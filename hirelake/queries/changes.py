@@ -153,7 +153,7 @@ def applications_multi_key_clustering(
 ) -> DataFrame:
     """Store the application facts in Z-order of their three ids.
 
-    Returns, for each id, the most of the stored files that a lookup by it has to read.
+    Returns, for each id, the most of the stored files that a lookup by it may have to read.
     """
     keys = ["application_id", "job_id", "candidate_id"]
     gold = open_lake(spark, base).gold

@@ -53,15 +53,17 @@ class Layer:
         schema = None if self.table_format == "delta" else schema
         return self.spark.read.load(self.path(name), self.table_format, schema)
 
-    def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace the named table and return it as stored."""
+    def store(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, **options: object
+    ) -> DataFrame:
+        """Replace the named table and return it as stored. Plain tables take writer ``options``."""
         rows = by_partition(rows, partition_by)
         if self._is_versioned(name):
             self.versioned(name).replace(rows, partition_by)
         elif self.has(name) and (self.location / name).holds_any(rows.inputFiles()):
             raise ValueError(f"replacing {self.path(name)} from its own rows would lose them")
         else:
-            writer = rows.write.option("partitionOverwriteMode", "static")
+            writer = rows.write.options(partitionOverwriteMode="static", **options)
             writer.save(self.path(name), self.table_format, "overwrite", partition_by)
         return self.read(name, rows.schema)
 

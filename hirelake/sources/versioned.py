@@ -73,6 +73,7 @@ class Version:
         return StructType.fromJson(self.schema)
 
     def paths_of(self, partitions: Iterable[object]) -> list[str]:
+        """The paths in some partitions, which may be given by value or by name."""
         wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
         return [path for path in self.paths if partition_of(path) in wanted]
 
@@ -104,9 +105,11 @@ class VersionedTable:
         return Version(**json.loads(file.read_text()))
 
     def latest(self) -> Version | None:
+        """The current version, or None if nothing has been written yet."""
         return next(self.history(), None)
 
     def properties(self) -> dict[str, Any]:
+        """The notes of the current version; a missing table has none."""
         latest = self.latest()
         return latest.properties if latest else {}
 

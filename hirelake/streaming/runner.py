@@ -48,6 +48,7 @@ class Batch:
     def append_once(
         self, table: VersionedTable, rows: DataFrame, partition_by: str | None = None
     ) -> None:
+        """Append rows made from this batch, unless an earlier attempt at it has."""
         if not self.is_in(table):
             table.append(rows, partition_by, self.mark)
 

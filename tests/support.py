@@ -67,6 +67,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(filtered: DataFrame) -> int:
+    """How many rows a filter on a stored table has to read from its files."""
+    filtered.collect()
+    scan = filtered._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of an extract."""
     connection = duckdb.connect()

@@ -39,6 +39,8 @@ def raw(tmp_path):
 def test_the_whole_load_and_the_jobs_that_read_it(run, raw, lake):
     base = lake.base
     assert "1duplicateapplication_idsfound" in run("all", raw, base, "--strict", status=1)
+    assert "|PASS|Rowcountstable|" in run("quality", base, "--tolerance-pct", 5)
+    assert "|job_id|2|" in run("cluster", base, "fact_applications", "--keys", "job_id")
     assert run("reconcile", base).count("|true|") == 8
     assert "|Sales|4.0|" in run("metrics", base)
     assert "|2999-01-01|Sales|2|4.0|" in run("refresh", base, "2999-01-01")
@@ -65,6 +67,15 @@ def test_merging_into_a_versioned_lake(run, raw, spark, tmp_path):
     run("read", jobs, "--version", 0, "--output", copy)
     assert_rows(spark.read.parquet(str(copy)).select("status"), [("Open",)])
     assert run("unused", jobs).count("_write=") == 2
+    assert "|a1|j1|c1|2023-01-01|2023-01-05|4|" in run("transform", base, "--format", "versioned")
+
+
+def test_a_backfill_is_recognised_by_its_source(run, odd, table, tmp_path):
+    delivery = str(tmp_path / "delivery")
+    odd.workflow_events.limit(5).write.parquet(delivery)
+    for _ in range(2):
+        run("backfill", table.location, delivery)
+    assert table.read().count() == 5
 
 
 def test_streaming_raw_event_files_to_the_metrics(run, spark, lake, tmp_path):

@@ -13,7 +13,7 @@ from hirelake.plans.clustering import lookup_costs, store_clustered
 from hirelake.plans.compaction import compact
 from hirelake.plans.event_log import add_delivery
 from hirelake.sources.files import Location
-from tests.support import assert_rows, bag, frame
+from tests.support import assert_rows, bag, frame, rows_scanned
 
 
 def fragments(spark, count, day):
@@ -106,3 +106,11 @@ def test_clustering_lets_a_lookup_by_any_key_skip_most_files(spark, lake):
         reads = [sum(held[0] <= value <= held[-1] for held in values) for value in wanted]
         assert max(reads) == reported[key]
         assert sum(reads) / len(reads) < len(files) / 2
+
+
+def test_a_lookup_by_a_unique_key_reads_about_one_file(spark, lake):
+    rows = spark.range(16_000).selectExpr("md5(string(id)) AS a", "sha1(string(id)) AS b")
+    stored = store_clustered(lake.gold, "t", rows, ["a", "b"])
+    assert len(stored.inputFiles()) == 16
+    for key, value in rows.first().asDict().items():
+        assert 0 < rows_scanned(stored.where(F.col(key) == value)) < 1500
