@@ -130,7 +130,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _cluster(spark: SparkSession, args: Namespace) -> DataFrame:
-    """store a copy of a gold table in Z-order of several keys"""
+    """store a copy of a gold table for quick lookups by any of several keys"""
     gold = _lake(spark, args).gold
     rows = gold.read(args.table)
     stored = clustering.store_clustered(gold, f"{args.table}_clustered", rows, args.keys)

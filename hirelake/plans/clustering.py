@@ -6,39 +6,34 @@ from math import ceil, log2
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.operators.zorder import with_z_value
+from hirelake.operators.tiling import with_tile
 from hirelake.sources.lake import Layer
 
-ROWS_PER_FILE = 10_000_000
-MIN_BITS_PER_KEY = 2
-# Enough for the three million distinct values that a Parquet row group may hold.
+TILE = "tile"
+ROWS_PER_TILE = 3_000_000
+_MIN_HALVINGS_PER_KEY = 2
+# This bounds the sample for the medians to half a million rows. Larger tiles get several files.
+_MAX_HALVINGS = 14
+# Enough for a filter on ``ROWS_PER_TILE`` distinct values.
 _MAX_FILTER_BYTES = 4 * 1024**2
 
 
 def store_clustered(
-    layer: Layer, name: str, rows: DataFrame, keys: Sequence[str], file_rows: int = ROWS_PER_FILE
+    layer: Layer, name: str, rows: DataFrame, keys: Sequence[str], tile_rows: int = ROWS_PER_TILE
 ) -> DataFrame:
-    """Replace the named table with the rows in Z-order of the keys, and return it as stored.
+    """Replace the named table with the rows partitioned by ``tile``, and return it as stored.
 
     Each file then covers a narrow range of every key, and Parquet's statistics let a reader skip
-    the rest: with n files and k unrelated keys, about n^(1 - 1/k) are left to a lookup. Bloom
-    filters then rule out those that do not hold the value. Even a small table gets enough files to
-    cut each key in four.
+    the rest: of n tiles over k keys, about n^(1 - 1/k) are left to a lookup. Bloom filters then
+    rule out those that do not hold the value. Even a small table is cut in four along each key.
     """
     count = rows.count()
-    files = max(ceil(count / file_rows), 2 ** (MIN_BITS_PER_KEY * len(keys)))
-    # A grid finer than the files keeps them even in size when the keys are correlated.
-    bits = ceil(log2(files) / len(keys)) + 2
-    # The task that reads a row breaks ties, so that many copies of it can fill several files.
-    ordered = (
-        with_z_value(rows, count, keys, bits, "_z")
-        .withColumn("_task", F.spark_partition_id())
-        .repartitionByRange(files, "_z", *keys, "_task")
-        .sortWithinPartitions("_z", *keys)
-    )
-    filters = {f"parquet.bloom.filter.expected.ndv#{key}": count // files + 1 for key in keys}
+    needed = ceil(log2(max(count / tile_rows, 1)))
+    halvings = min(max(needed, _MIN_HALVINGS_PER_KEY * len(keys)), _MAX_HALVINGS)
+    per_tile = min(count // 2**halvings + 1, tile_rows)
+    filters = {f"parquet.bloom.filter.expected.ndv#{key}": per_tile for key in keys}
     filters["parquet.bloom.filter.max.bytes"] = _MAX_FILTER_BYTES
-    return layer.store(name, ordered.drop("_z", "_task"), **filters)
+    return layer.store(name, with_tile(rows, count, keys, halvings, TILE), TILE, **filters)
 
 
 def lookup_costs(stored: DataFrame, keys: Sequence[str]) -> DataFrame:

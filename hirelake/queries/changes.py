@@ -151,12 +151,12 @@ FROM starts WINDOW w AS (PARTITION BY job_id ORDER BY batch_no)
 def applications_multi_key_clustering(
     spark: SparkSession, data_dir: str, base: str | None = None
 ) -> DataFrame:
-    """Store the application facts in Z-order of their three ids.
+    """Store the application facts so that a lookup by any of their three ids reads few files.
 
     Returns, for each id, the most of the stored files that a lookup by it may have to read.
     """
     keys = ["application_id", "job_id", "candidate_id"]
     gold = open_lake(spark, base).gold
     facts = star.fact_applications(Extract(spark, data_dir).applications)
-    stored = clustering.store_clustered(gold, "fact_applications", facts, keys)
+    stored = clustering.store_clustered(gold, "fact_applications_clustered", facts, keys)
     return clustering.lookup_costs(stored, keys)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake import schemas
-from hirelake.plans.clustering import lookup_costs, store_clustered
+from hirelake.plans.clustering import TILE, lookup_costs, store_clustered
 from hirelake.plans.compaction import compact
 from hirelake.plans.event_log import add_delivery
 from hirelake.sources.files import Location
@@ -96,7 +96,7 @@ def test_clustering_lets_a_lookup_by_any_key_skip_most_files(spark, lake):
     unrelated = [f"string(nullif(xxhash64(id, '{key}') % 500, 0)) AS {key}" for key in keys]
     rows = spark.range(30_000).selectExpr(*unrelated)
     stored = store_clustered(lake.gold, "t", rows, keys)
-    assert bag(stored) == bag(rows)
+    assert bag(stored.drop(TILE)) == bag(rows)
 
     files = [pq.read_table(path) for path in stored.inputFiles()]
     reported = {row.key_column: row.max_files_read for row in lookup_costs(stored, keys).collect()}
@@ -104,13 +104,20 @@ def test_clustering_lets_a_lookup_by_any_key_skip_most_files(spark, lake):
         values = [sorted(file[key].drop_null().to_pylist()) for file in files]
         wanted = set().union(*values)
         reads = [sum(held[0] <= value <= held[-1] for held in values) for value in wanted]
-        assert max(reads) == reported[key]
-        assert sum(reads) / len(reads) < len(files) / 2
+        assert max(reads) == reported[key] <= len(files) / 4
 
 
-def test_a_lookup_by_a_unique_key_reads_about_one_file(spark, lake):
+def test_tiles_stay_even_when_keys_go_together(spark, lake):
+    rows = spark.range(32_000).selectExpr("id AS a", "id div 10 AS b")
+    sizes = store_clustered(lake.gold, "t", rows, ["a", "b"]).groupBy(TILE).count().collect()
+    assert len(sizes) == 16 and all(1000 < size < 4000 for _, size in sizes)
+
+
+def test_a_lookup_by_a_unique_key_reads_one_file(spark, lake):
     rows = spark.range(16_000).selectExpr("md5(string(id)) AS a", "sha1(string(id)) AS b")
     stored = store_clustered(lake.gold, "t", rows, ["a", "b"])
     assert len(stored.inputFiles()) == 16
-    for key, value in rows.first().asDict().items():
-        assert 0 < rows_scanned(stored.where(F.col(key) == value)) < 1500
+    wanted = stored.orderBy(F.hash("a")).first()
+    in_its_file = stored.where(F.col(TILE) == wanted.tile).count()
+    for key in rows.columns:
+        assert rows_scanned(stored.where(F.col(key) == wanted[key])) == in_its_file
