@@ -1,76 +1,87 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by repeated contraction.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-needs about log n passes whatever the length of the chains, and never gathers a node's neighbours
-or a component's members. Before each pass, every task merges its edges in chunks of bounded
-size, so a graph that is counted to fit into one chunk needs no pass at all.
+In each pass, every node takes the name of the first among itself and its neighbours in a new
+pseudo-random order (after Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local
+Contractions", 2018). That shrinks chains by a third, and finished components drop out, so each pass
+costs less than the one before. Neither a node's neighbours nor a component's members are gathered.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.skew import lookup
 from hirelake.sources.scratch import materialize, temporary_folder
 
-EDGES_PER_CHUNK = 500_000
+EDGES_FOR_ONE_TASK = 500_000
 
 
 def component_roots(
-    edges: DataFrame, one_end: str, other_end: str, edges_per_chunk: int = EDGES_PER_CHUNK
+    edges: DataFrame, one_end: str, other_end: str, edges_for_one_task: int = EDGES_FOR_ONE_TASK
 ) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for all nodes but the roots.
 
-    ``edges_per_chunk`` bounds what a task holds in memory; it does not affect the result.
+    Once no more than ``edges_for_one_task`` edges are left, one task finishes them. That number
+    affects the cost only, never the result.
     """
-    # Throughout, an edge leads from its greater end, ``node``, to its lesser end, ``root``.
-    edges = edges.where(F.col(one_end) != F.col(other_end)).select(
+    with temporary_folder(edges.sparkSession, "components") as work:
+        edges, renamings = materialize(_proper(edges, one_end, other_end), work), []
+        while edges.count() > edges_for_one_task:
+            renamings.append(materialize(_first_neighbours(edges, seed=len(renamings)), work))
+            edges = materialize(_contract(edges, renamings[-1]), work)
+        roots = _finish_in_one_task(edges)
+        for renaming in reversed(renamings):
+            roots = materialize(_follow(renaming, roots), work)
+        return materialize(_least_members(roots) if renamings else roots)
+
+
+def _proper(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """The edges that are no loops, each from its greater end ``node`` to its lesser ``root``."""
+    return edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     )
-    with temporary_folder(edges.sparkSession, "components") as work:
-        edges = materialize(edges, work)
-        if edges.count() <= edges_per_chunk:
-            return materialize(_merge_within_tasks(edges.coalesce(1), edges_per_chunk))
-        while True:
-            edges = materialize(_merge_within_tasks(edges.distinct(), edges_per_chunk), work)
-            if _only_stars(edges):
-                return materialize(edges)
-            edges = _small_star(materialize(_large_star(edges), work))
 
 
-def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", key)
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its new ``name``."""
 
+    def rank(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name)
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's greater neighbours on to its least neighbour."""
-    return lookup(edges, _least_neighbours(edges, "root"), "root", "left").select(
-        "node", F.coalesce("least", "root").alias("root")
+    first = F.when(rank("node") < rank("root"), F.col("node")).otherwise(F.col("root"))
+    return (
+        edges.select(F.explode(F.array("node", "root")).alias("node"), first.alias("name"))
+        .groupBy("node")
+        .agg(F.min_by("name", rank("name")).alias("name"))
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its other lesser neighbours to the least of them."""
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return lookup(edges, _least_neighbours(edges, "node"), "node").select(
-        moved.alias("node"), F.col("least").alias("root")
-    )
+def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    for end in ("node", "root"):
+        edges = lookup(edges, renaming.toDF(end, f"new_{end}"), end)
+    return _proper(edges, "new_node", "new_root").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a root has no other edge."""
-    ends = edges.select(F.posexplode(F.array("node", "root")).alias("end", "id"))
-    unsettled = F.bool_or(F.col("end") == 0) & (F.count("*") > 1)
-    return ends.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+def _follow(renaming: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give each node the root of its new name; a name without one is a root itself."""
+    followed = lookup(renaming, roots.toDF("name", "root"), "name", "left")
+    return followed.select("node", F.coalesce("root", "name").alias("root"))
 
 
-def _merge_within_tasks(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
-    """Replace each chunk of edges by stars that connect the same nodes."""
+def _least_members(roots: DataFrame) -> DataFrame:
+    """Replace each component's chance root by its least node."""
+    least = roots.groupBy("root").agg(F.min("node").alias("least"))
+    return _proper(lookup(roots, least, "root"), "node", "least")
 
-    def stars(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
 
+def _finish_in_one_task(edges: DataFrame) -> DataFrame:
+    """The result of ``component_roots`` for a graph that fits into memory."""
+
+    def solve(batches):
+        if not (batches := list(batches)):
+            return
         ends = pa.chunked_array([batch.column(side) for side in (0, 1) for batch in batches])
         nodes = pc.unique(ends).sort()
         greater, lesser = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
@@ -81,18 +92,6 @@ def _merge_within_tasks(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
             while not np.array_equal(root, root[root]):
                 root = root[root]
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
-        return pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], ["node", "root"])
-
-    def merge(batches):
-        chunk, size = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, edges_per_chunk):
-                chunk.append(batch.slice(start, edges_per_chunk))
-                size += chunk[-1].num_rows
-                if size >= edges_per_chunk:
-                    yield stars(chunk)
-                    chunk, size = [], 0
-        if chunk:
-            yield stars(chunk)
-
-    return edges.mapInArrow(merge, edges.schema)
+        yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], ["node", "root"])
+
+    return edges.coalesce(1).mapInArrow(solve, edges.schema)

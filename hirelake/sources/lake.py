@@ -116,7 +116,10 @@ def _declared(name: str) -> property:
 
 
 class Extract:
-    """A folder that holds each table as ``<name>.parquet``; attributes are ``declared`` tables."""
+    """A folder of Parquet tables named ``<name>.parquet``, or ``<name>`` as in a bronze layer.
+
+    Its attributes are the ``declared`` tables.
+    """
 
     jobs = _declared("jobs")
     candidates = _declared("candidates")
@@ -134,7 +137,8 @@ class Extract:
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return str(self.folder / f"{name}.parquet")
+        with_suffix = self.folder / f"{name}.parquet"
+        return str(with_suffix if with_suffix.exists() else self.folder / name)
 
     def read(self, name: str) -> DataFrame:
         """The table with whatever columns its files have."""

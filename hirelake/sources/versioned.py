@@ -35,7 +35,7 @@ Properties = Mapping[str, Any]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Values of these types stand in folder names without escapes.
 _PARTITION_TYPES = (DateType, IntegralType)
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_COLUMNS = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
 def partition_of(path: str) -> str:

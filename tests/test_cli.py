@@ -44,6 +44,7 @@ def test_the_whole_load_and_the_jobs_that_read_it(run, raw, lake):
     assert run("reconcile", base).count("|true|") == 8
     assert "|Sales|4.0|" in run("metrics", base)
     assert "|2999-01-01|Sales|2|4.0|" in run("refresh", base, "2999-01-01")
+    assert "|Sales|NULL|1|0|0|0|1|1.0|" in run("query", "hiring_funnel", lake.bronze.location)
     assert "|open_jobs|NULL|1|" in run("report", base)
     assert "|gold|dim_date|true|3|3|" in run("inventory", base)
     assert "|notjson|" in run("sql", base, "SELECT raw_text FROM quarantine", "--layer", "quality")
