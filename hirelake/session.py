@@ -34,7 +34,10 @@ if sys.platform == "linux":
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session on the cluster that spark-submit was given."""
+    """Start or join a session on the cluster that spark-submit was given.
+
+    ``SETTINGS`` take precedence over those of spark-submit, and ``settings`` over both.
+    """
     builder = SparkSession.builder.appName("hirelake")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 

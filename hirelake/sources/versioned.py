@@ -8,7 +8,8 @@ written last, lists the paths that make up the table::
     <table>/_versions/<number>.json
 
 A failed write changes nothing, earlier versions stay readable, and no stored file is ever moved or
-removed. A table takes one writer at a time and any number of readers.
+removed. A table takes one writer at a time and any number of readers. A retention job may clear
+the ``unused_paths``, but must keep the version files, whose numbers run from 0 without gaps.
 """
 
 import json
