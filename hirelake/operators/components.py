@@ -1,40 +1,29 @@
 """Connected components by repeated contraction.
 
-In each pass, every node takes the name of the first among itself and its neighbours in a new
+In each pass, every node takes the name of the first node within two steps of it, in a new
 pseudo-random order (after Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local
-Contractions", 2018). That shrinks chains by a third, and finished components drop out, so each pass
-costs less than the one before. Neither a node's neighbours nor a component's members are gathered.
+Contractions", 2018). That finishes a star at once and shrinks a chain to a third. Finished
+components drop out, and neither a node's neighbours nor a component's members are gathered.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.skew import lookup
 from hirelake.sources.scratch import materialize, temporary_folder
 
-EDGES_FOR_ONE_TASK = 500_000
 
-
-def component_roots(
-    edges: DataFrame, one_end: str, other_end: str, edges_for_one_task: int = EDGES_FOR_ONE_TASK
-) -> DataFrame:
-    """``node`` and ``root``, the least node of its component, for all nodes but the roots.
-
-    Once no more than ``edges_for_one_task`` edges are left, one task finishes them. That number
-    affects the cost only, never the result.
-    """
+def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """``node`` and ``root``, the least node of its component, for all nodes but the roots."""
     with temporary_folder(edges.sparkSession, "components") as work:
         edges, renamings = materialize(_proper(edges, one_end, other_end), work), []
-        while edges.count() > edges_for_one_task:
-            renamings.append(materialize(_first_neighbours(edges, seed=len(renamings)), work))
+        while not renamings or not edges.isEmpty():
+            renamings.append(materialize(_first_nearby(edges, seed=len(renamings)), work))
             edges = materialize(_contract(edges, renamings[-1]), work)
-        roots = _finish_in_one_task(edges)
+        roots = renamings.pop().toDF("node", "root")
         for renaming in reversed(renamings):
-            roots = materialize(_follow(renaming, roots), work)
-        return materialize(_least_members(roots) if renamings else roots)
+            roots = _follow(renaming, roots)
+        return materialize(_least_members(materialize(roots, work) if renamings else roots))
 
 
 def _proper(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -44,18 +33,17 @@ def _proper(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     )
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its new ``name``."""
+def _first_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its new ``name``. A neighbour's neighbours include the node itself."""
 
-    def rank(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
+    def first_names(offers: DataFrame) -> DataFrame:
+        rank = F.xxhash64(F.lit(seed), "name")
+        return offers.groupBy("node").agg(F.min_by("name", rank).alias("name"))
 
-    first = F.when(rank("node") < rank("root"), F.col("node")).otherwise(F.col("root"))
-    return (
-        edges.select(F.explode(F.array("node", "root")).alias("node"), first.alias("name"))
-        .groupBy("node")
-        .agg(F.min_by("name", rank("name")).alias("name"))
-    )
+    both_ends = F.explode(F.array("node", "root"))
+    steps = edges.union(edges.select("root", "node"))
+    nearest = first_names(steps.select("node", both_ends.alias("name")))
+    return first_names(lookup(steps, nearest.toDF("root", "name"), "root"))
 
 
 def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
@@ -74,24 +62,3 @@ def _least_members(roots: DataFrame) -> DataFrame:
     """Replace each component's chance root by its least node."""
     least = roots.groupBy("root").agg(F.min("node").alias("least"))
     return _proper(lookup(roots, least, "root"), "node", "least")
-
-
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    """The result of ``component_roots`` for a graph that fits into memory."""
-
-    def solve(batches):
-        if not (batches := list(batches)):
-            return
-        ends = pa.chunked_array([batch.column(side) for side in (0, 1) for batch in batches])
-        nodes = pc.unique(ends).sort()
-        greater, lesser = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-        root = np.arange(len(nodes))
-        while not np.array_equal(root[greater], root[lesser]):
-            one, other = root[greater], root[lesser]
-            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-        leaves = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], ["node", "root"])
-
-    return edges.coalesce(1).mapInArrow(solve, edges.schema)

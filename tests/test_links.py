@@ -19,8 +19,7 @@ def roots_by_hand(edges):
     return [(node, min(nodes)) for nodes in components for node in nodes if node != min(nodes)]
 
 
-@pytest.mark.parametrize("for_one_task", [0, 3, 10_000])
-def test_components_of_a_long_chain_a_hub_and_loose_edges(spark, for_one_task):
+def test_components_of_a_long_chain_a_hub_and_loose_edges(spark):
     random = Random(2)
     # The last two letters sort differently by code point than by UTF-16 unit.
     nodes = [f"{random.choice('aZéﬁ𝒜')}{number}" for number in random.sample(range(999), 140)]
@@ -32,7 +31,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_edges(spark, for_one_task):
         (nodes[0], None),
     ]
     rows = frame(spark, "one string, other string", *edges, *edges[:5])
-    assert_rows(component_roots(rows, "one", "other", for_one_task), roots_by_hand(edges))
+    assert_rows(component_roots(rows, "one", "other"), roots_by_hand(edges))
 
 
 def related_by_hand(links, count):
