@@ -33,6 +33,11 @@ class Location:
     def file_system(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def url(self) -> str:
+        """The path with the scheme of its file system."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -49,7 +54,7 @@ class Location:
 
     def holds_any(self, urls: Iterable[str]) -> bool:
         """Whether one of the files, named as ``DataFrame.inputFiles`` does, is under the folder."""
-        own = urlsplit(self.file_system.makeQualified(self.hadoop_path).toUri().toString())
+        own = urlsplit(self.url)
         return any(
             file[:2] == own[:2] and file.path.startswith(f"{own.path}/")
             for file in map(urlsplit, urls)
@@ -64,8 +69,11 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self.file_system.create(self.hadoop_path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def move_to(self, target: Location) -> None:
         """Rename to a place where nothing is yet."""

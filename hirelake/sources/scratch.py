@@ -65,6 +65,15 @@ def materialize_parts(rows: DataFrame, number: str, within: Location) -> dict[in
     return {value: reader.parquet(str(folder / f"{number}={value}")) for value in values}
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished steps have shuffled to, between the large steps of one job.
+
+    Spark deletes shuffle files once a garbage collection shows that no plan needs them. Left to
+    itself, it starts one only every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """As ``materialize``, for rows that are needed within one block only."""
