@@ -1,20 +1,18 @@
 """The jobs whose applicants overlap most, found exactly but without pairing up all jobs.
 
 Two jobs find each other through an applicant they share. For someone with a few jobs that is
-cheap, but for a *busy* applicant, who may have applied to everything, it is quadratic. Two facts
-make nearly all of those pairs needless. Order each job's applicants from the busiest down:
+cheap, but for a *busy* applicant, who may have applied to everything, it is quadratic.
 
-1. Related jobs share at least two applicants, and the less busy of the two is first in neither
-   order. So no job has to be found through its busiest applicant.
-2. Jobs whose orders agree down to some applicant overlap equally with any job that shares nobody
-   further down. Among them the smallest are the most similar to that job, so only the smallest
-   few have to be found through this applicant.
+So each job's busiest applicants form its *head*, and two heads are never joined applicant by
+applicant. If two jobs share only applicants of both heads, these form a subset of each head. Of
+all jobs whose heads hold that subset, the smallest are at least as similar as any other that shares
+no more. Each subset therefore lists only its few smallest jobs, and those lists give a floor under
+a job's last rank that rules out most of them again.
 
-The busy links that these facts excuse produce no pairs. They are looked up afterwards, to complete
-the counts of the pairs that were found.
+An applicant joins a head only where the subsets that it adds are fewer than the pairs it saves.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.columns import all_present
@@ -23,71 +21,91 @@ from hirelake.operators.skew import lookup
 from hirelake.sources.scratch import materialize
 
 MIN_SHARED = 2
+
 _LINK = ["job_id", "candidate_id"]
 _PAIR = ["job_id", "related_job_id"]
-_AS_RELATED = {"job_id": "related_job_id", "size": "related_size"}
+_AS_RELATED = {name: f"related_{name}" for name in ("job_id", "size", "head")}
+# An applicant further down a job's order would need more jobs than a long integer can count.
+_DEEPEST_HEAD = 62
 
 
-def related_jobs(
-    applications: DataFrame, count: int = 5, busy_from: int = 32, depth: int = 8
-) -> DataFrame:
+def related_jobs(applications: DataFrame, count: int = 5, busy_from: int = 2) -> DataFrame:
     """For each job, the ``count`` others with the greatest Jaccard similarity of applicants.
 
-    An applicant is busy from ``busy_from`` jobs on, and links may be excused down to ``depth`` in
-    a job's order. Both affect the cost only, never the result.
+    A job's busiest applicant is in its head from ``busy_from`` jobs on, the next from twice as
+    many, and so on. That number affects the cost only, never the result.
     """
     distinct = materialize(applications.select(*_LINK).where(all_present(_LINK)).distinct())
-    sizes = distinct.groupBy("job_id").agg(F.count("*").alias("size"))
-    activity = distinct.groupBy("candidate_id").agg(F.count("*").alias("jobs"))
-    links = materialize(lookup(distinct, activity.where(F.col("jobs") > 1), "candidate_id"))
-    busy = links.where(F.col("jobs") >= busy_from)
-    busy = materialize(_mark_excused(busy, sizes, count, depth))
-
-    pairs = _complete_counts(_found_pairs(links, busy), busy)
-    pairs = lookup(pairs, sizes, "job_id")
-    pairs = lookup(pairs, sizes.withColumnsRenamed(_AS_RELATED), "related_job_id")
-    shared = F.col("shared_candidates")
-    either = F.col("size") + F.col("related_size") - shared
-    scored = pairs.withColumn("similarity", shared / either)
+    links = materialize(_numbered_links(distinct))
+    jobs = distinct.groupBy("job_id").agg(F.count("*").alias("size"))
+    jobs = jobs.join(_heads(links, busy_from), "job_id", "left")
+    jobs = materialize(jobs.withColumn("head", F.coalesce("head", F.array())))
+
+    found = _pairs_beyond_heads(links, jobs).unionByName(_pairs_within_heads(jobs, count), True)
+    pairs = found.groupBy(*_PAIR).agg(F.count("person").alias("beyond_heads"))
+    pairs = lookup(lookup(pairs, jobs, "job_id"), jobs.withColumnsRenamed(_AS_RELATED), _PAIR[1])
+    shared = F.col("beyond_heads") + F.size(F.array_intersect("head", "related_head"))
+    scored = pairs.withColumn("shared_candidates", shared).where(shared >= MIN_SHARED)
+    scored = scored.withColumn("similarity", _similarity(shared, F.col("related_size")))
     best = top_per_group(scored, ["job_id"], [F.desc("similarity"), "related_job_id"], count)
     return best.select("job_id", "position", "related_job_id", "shared_candidates", "similarity")
 
 
-def _mark_excused(busy: DataFrame, sizes: DataFrame, count: int, depth: int) -> DataFrame:
-    """The busy links with ``is_excused``, which at most ``depth`` links of a job are."""
-    busiest = top_per_group(busy, ["job_id"], [F.desc("jobs"), "candidate_id"], depth)
-    down_to_here = Window.partitionBy("job_id").orderBy("position")
-    later = (
-        busiest.withColumn("order", F.collect_list("candidate_id").over(down_to_here))
-        .where(F.col("position") >= MIN_SHARED)
-        .join(sizes, "job_id")
-    )
-    # One more than ``count``, since the job that is looking for partners may be among them.
-    smallest = top_per_group(later, ["order"], ["size", "job_id"], count + 1)
-    excused = busiest.join(smallest, _LINK, "anti").select(*_LINK, "position")
-    return busy.join(excused, _LINK, "left").select(
-        *_LINK, F.col("position").isNotNull().alias("is_excused")
-    )
+def _similarity(shared: Column, related_size: Column) -> Column:
+    return shared / (F.col("size") + related_size - shared)
+
 
+def _numbered_links(distinct: DataFrame) -> DataFrame:
+    """The links of those who have several ``jobs``, with a short number for each ``person``."""
+    people = distinct.groupBy("candidate_id").agg(F.count("*").alias("jobs")).where("jobs > 1")
+    people = materialize(people.withColumn("person", F.monotonically_increasing_id()))
+    return lookup(distinct, people, "candidate_id").drop("candidate_id")
 
-def _found_pairs(links: DataFrame, busy: DataFrame) -> DataFrame:
-    """Each job with the jobs that it finds, and ``counted``, through how many applicants."""
-    findable = links.join(busy.where("is_excused"), _LINK, "anti").select(*_LINK)
+
+def _heads(links: DataFrame, busy_from: int) -> DataFrame:
+    busy = links.where(F.col("jobs") >= busy_from)
     return (
-        lookup(links, findable.withColumnsRenamed(_AS_RELATED), "candidate_id")
-        .where(F.col("job_id") != F.col("related_job_id"))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("counted"))
+        top_per_group(busy, ["job_id"], [F.desc("jobs"), "person"], _DEEPEST_HEAD)
+        .where(F.col("jobs") >= busy_from * F.pow(2, F.col("position") - 1))
+        .groupBy("job_id")
+        .agg(F.sort_array(F.collect_list("person")).alias("head"))
     )
 
 
-def _complete_counts(found: DataFrame, busy: DataFrame) -> DataFrame:
-    """The pairs that share enough applicants once their excused links are counted too."""
-    excused = busy.where("is_excused").select(*_LINK).withColumnsRenamed(_AS_RELATED)
-    uncounted = lookup(lookup(found, excused, "related_job_id"), busy, _LINK, "semi")
+def _pairs_beyond_heads(links: DataFrame, jobs: DataFrame) -> DataFrame:
+    """A row for each pair of jobs and ``person`` whom they share, but not in both heads."""
+    marked = lookup(links, jobs.where(F.col("size") >= MIN_SHARED), "job_id")
+    in_head = F.array_contains("head", F.col("person")).alias("in_head")
+    marked = materialize(marked.select("job_id", "person", in_head))
+    tails = marked.where("NOT in_head").selectExpr("job_id AS related_job_id", "person")
+    met = lookup(marked, tails, "person").where("job_id != related_job_id")
+    there, back = F.struct(*_PAIR), F.expr("struct(related_job_id job_id, job_id related_job_id)")
+    both_ways = F.when(F.col("in_head"), F.array(there, back)).otherwise(F.array(there))
+    return met.select(F.inline(both_ways), "person")
+
+
+def _pairs_within_heads(jobs: DataFrame, count: int) -> DataFrame:
+    """The pairs that may rank by a common subset of their heads alone."""
+    choices = F.sequence(F.lit(0).cast("long"), F.expr("shiftleft(1L, size(head)) - 1"))
+    chosen = F.filter("head", lambda _, place: F.getbit("choice", place) == 1)
+    subsets = (
+        jobs.withColumn("choice", F.explode(choices))
+        .where(F.bit_count("choice") >= MIN_SHARED)
+        .select("job_id", "size", chosen.alias("subset"))
+    )
+    # One more than ``count``, since the job that is looking for partners may be among them.
+    smallest = (
+        top_per_group(subsets, ["subset"], ["size", "job_id"], count + 1)
+        .groupBy("subset")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "job_id"))).alias("smallest"))
+        .where(F.size("smallest") > 1)
+    )
+    last_listed = _similarity(F.size("subset"), F.get("smallest", count)["size"])
     return (
-        found.where(F.col("counted") >= MIN_SHARED)
-        .unionByName(uncounted, allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg((F.max("counted") + F.count("candidate_id")).alias("shared_candidates"))
+        lookup(subsets, smallest, "subset")
+        .withColumn("floor", F.max(last_listed).over(Window.partitionBy("job_id")))
+        .select("*", F.inline("smallest").alias("related_size", "related_job_id"))
+        .where(_similarity(F.size("subset"), F.col("related_size")) >= F.nvl("floor", F.lit(0)))
+        .where("job_id != related_job_id")
+        .select(*_PAIR)
     )

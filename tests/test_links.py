@@ -48,9 +48,9 @@ def related_by_hand(links, count):
             yield job, position, other, shared, -negated
 
 
-@pytest.mark.parametrize(("busy_from", "depth"), [(2, 8), (10, 3), (10, 1), (1000, 8)])
-def test_related_jobs_do_not_depend_on_the_pruning(spark, busy_from, depth):
-    random = Random(busy_from + depth)
+@pytest.mark.parametrize("busy_from", [1, 2, 10, 1000])
+def test_related_jobs_do_not_depend_on_the_pruning(spark, busy_from):
+    random = Random(busy_from)
     activity = [80, 80, 60, 40, 20, 12, *random.choices([1, 2, 3, 5], k=70)]
     links = [
         (f"j{job}", f"c{candidate}")
@@ -59,7 +59,14 @@ def test_related_jobs_do_not_depend_on_the_pruning(spark, busy_from, depth):
     ]
     links += [*links[:9], (None, "c1"), ("j1", None), ("j2", None)]
     rows = frame(spark, "job_id string, candidate_id string", *links)
-    assert_rows(related_jobs(rows, 3, busy_from, depth), related_by_hand(links, 3))
+    assert_rows(related_jobs(rows, 3, busy_from), related_by_hand(links, 3))
+
+
+def test_many_applicants_who_each_take_a_third_of_the_jobs(spark):
+    random = Random(5)
+    links = [(f"j{job}", f"c{one}") for one in range(20) for job in random.sample(range(400), 120)]
+    rows = frame(spark, "job_id string, candidate_id string", *links)
+    assert_rows(related_jobs(rows), related_by_hand(links, 5))
 
 
 def test_applicants_to_every_job_do_not_pair_all_jobs_up(spark):
