@@ -25,7 +25,7 @@ _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
-_JSON_ENVELOPE = "objects array<map<string,string>>, complete boolean, corrupt string"
+_JSON_ENVELOPE = "values array<array<map<string,string>>>, corrupt string"
 
 
 def _origin(texts: DataFrame) -> list[str]:
@@ -74,28 +74,42 @@ def json_objects(texts: DataFrame, whole_file: bool) -> DataFrame:
     A text is an array of objects if ``whole_file``, else a single object. Any other text gives one
     row with a null ``object`` and the text in ``raw_text``.
     """
-    # Spark stops reading at the end of the first value. Only with something to read after the
-    # text does it notice trailing junk, or a second object on the same line.
-    opening, closing = ("", "") if whole_file else ("[", "]")
-    wrapped = F.concat(F.lit('{"objects":' + opening), "text", F.lit(closing + ',"complete":true}'))
-    envelope = F.col("envelope")
-    objects = envelope["objects"]
+    raw_text = F.when(F.col("objects").isNull(), F.col("text")).alias("raw_text")
+    return (
+        _judged(texts, whole_file)
+        .select(*_origin(texts), "objects", raw_text)
+        .select(*_origin(texts), F.explode_outer("objects").alias("object"), "raw_text")
+        .where(F.col("object").isNotNull() | F.col("raw_text").isNotNull())
+    )
+
+
+def _judged(texts: DataFrame, whole_file: bool) -> DataFrame:
+    """Add the ``objects`` of each text, which are null unless it is sound."""
+    # Spark stops reading at the end of the first value. So the text is parsed as a list entry
+    # between two seals. A seal depends on the text, which therefore cannot hold one: they come
+    # first and third only if the text is exactly one value.
+    seal = F.xxhash64("text").cast("string")
+    sealed = F.concat(F.lit('[{"seal":"'), seal, F.lit('"}]'))
+    opening, closing = map(F.lit, (",", ",") if whole_file else (",[", "],"))
+    wrapped = F.concat(F.lit('{"values":['), sealed, opening, "text", closing, sealed, F.lit("]}"))
+    first, objects, third = (F.get(F.col("envelope")["values"], place) for place in range(3))
+    is_sealed = (F.get(first, 0)["seal"] == seal) & (F.get(third, 0)["seal"] == seal)
     if whole_file:
         has_shape = F.forall(objects, lambda entry: entry.isNotNull())
     else:
         has_shape = (F.array_size(objects) == 1) & F.get(objects, 0).isNotNull()
-    is_sound = (envelope["complete"] & envelope["corrupt"].isNull() & has_shape).eqNullSafe(True)
-    origin = _origin(texts)
-    return (
-        texts.withColumn("envelope", F.from_json(wrapped, _JSON_ENVELOPE, _JSON_OPTIONS))
-        .select(
-            *origin,
-            F.when(is_sound, objects).alias("objects"),
-            F.when(~is_sound, F.col("text")).alias("raw_text"),
-        )
-        .select(*origin, F.explode_outer("objects").alias("object"), "raw_text")
-        .where(F.col("object").isNotNull() | F.col("raw_text").isNotNull())
-    )
+    is_sound = (is_sealed & F.col("envelope")["corrupt"].isNull() & has_shape).eqNullSafe(True)
+    parsed = texts.withColumn("envelope", F.from_json(wrapped, _JSON_ENVELOPE, _JSON_OPTIONS))
+    return parsed.withColumn("objects", F.when(is_sound, objects)).drop("envelope")
+
+
+def json_object_texts(texts: DataFrame, whole_file: bool) -> DataFrame:
+    """The ``text`` of each sound JSON object, on one line, for a parser that discovers types."""
+    sound = _judged(texts, whole_file).where(F.col("objects").isNotNull())
+    if whole_file:
+        sound = sound.withColumn("text", F.explode(F.from_json("text", "array<string>")))
+    # JSON allows a line break only between its tokens.
+    return sound.select(*_origin(texts), F.translate("text", "\r\n", "  ").alias("text"))
 
 
 def parse_json(texts: DataFrame, schema: StructType, whole_file: bool) -> DataFrame:

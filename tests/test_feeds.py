@@ -60,6 +60,8 @@ def test_a_broken_json_line_leaves_its_neighbours_alone(read):
         '[{"application_id": "x"}]',
         "{'application_id': 'x'}",
         '{"application_id": NaN}',
+        '{"application_id":"a","new_status":"Hired"}],"x":[{"b":2}',
+        '{"application_id":"a"}],[{"seal":"0"}]]}',
         "null",
         "12",
     ]
@@ -88,7 +90,18 @@ def test_a_json_array_gives_typed_rows(read):
     )
 
 
-@pytest.mark.parametrize("content", ['[{"candidate_id": "1"}, {"cand', "{}", "[{}, 1]", "[] []"])
+@pytest.mark.parametrize(
+    "content",
+    [
+        '[{"candidate_id": "1"}, {"cand',
+        '[{"candidate_id":"c"}], "next_page": null',
+        '[{"candidate_id":"c"}]], "values": [[]',
+        "[{}], [{}]",
+        "{}",
+        "[{}, 1]",
+        "[] []",
+    ],
+)
 def test_a_broken_json_array_is_one_malformed_record(read, content):
     assert_rows(read(feeds.CANDIDATES, content, "candidate_id", "raw_text"), [(None, content)])
 
