@@ -1,7 +1,7 @@
 """The command line: one subcommand for each job that a scheduler would start."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from hirelake import schemas
 from hirelake.operators import checks
 from hirelake.plans import (
+    changes,
     clustering,
     compaction,
+    discovery,
     etl,
     event_log,
     ingest,
@@ -29,11 +31,10 @@ from hirelake.queries.catalog import QUERIES, run_query
 from hirelake.session import build_session, local_session
 from hirelake.sources.arrivals import read_deliveries
 from hirelake.sources.feeds import open_landing, stream_event_files
-from hirelake.sources.lake import PARQUET, TABLE_FORMATS, Lake
-from hirelake.sources.literals import small_frame
-from hirelake.sources.versioned import VersionedTable
+from hirelake.sources.lake import TABLE_FORMATS, Lake
+from hirelake.sources.table import PARQUET, Table
 from hirelake.streaming import applications, events, routing
-from hirelake.streaming.runner import catch_up
+from hirelake.streaming.runner import catch_up, keep_running
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -55,7 +56,7 @@ _STREAM_JOBS = {
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.base, args.format)
+    return Lake(spark, args.base, args.format, args.by_delivery_day)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -73,6 +74,11 @@ def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.schema_drift(open_landing(spark, args.raw))
 
 
+def _discover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """land the JSON feeds with a column for every field, declared or not"""
+    return discovery.land_all_fields(_lake(spark, args), open_landing(spark, args.raw))
+
+
 def _transform(spark: SparkSession, args: Namespace) -> DataFrame:
     """build silver and the gold star schema from bronze"""
     return transform.run_transform(_lake(spark, args))
@@ -137,35 +143,41 @@ def _cluster(spark: SparkSession, args: Namespace) -> DataFrame:
     return clustering.lookup_costs(stored, args.keys)
 
 
+def _apply(spark: SparkSession, args: Namespace) -> None:
+    """merge changes of applications and jobs into silver and gold"""
+    changes.apply_changes(
+        _lake(spark, args),
+        spark.read.schema(schemas.APPLICATION_UPDATES).parquet(*args.applications),
+        spark.read.schema(schemas.JOB_UPDATES).parquet(*args.jobs),
+    )
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> None:
-    """merge Parquet rows into a versioned table by key"""
-    source = spark.read.parquet(args.source)
-    merge.merge(VersionedTable(spark, args.table), source, args.keys, args.order)
+    """merge Parquet rows into a table by key"""
+    table, source = Table(spark, args.table), spark.read.parquet(args.source)
+    if args.history:
+        merge.merge_batches(table, source, args.keys, args.order, Table(spark, args.history))
+    else:
+        merge.merge(table, source, args.keys, args.order)
+
+
+def _as_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """read a table as it stood after an earlier batch of upserts"""
+    table, history = Table(spark, args.table), Table(spark, args.history)
+    return merge.read_after_batch(table, history, args.batch_no)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """add a Parquet delivery of events to a date-partitioned table, once"""
     rows = spark.read.parquet(args.source)
-    event_log.add_delivery(VersionedTable(spark, args.table), rows, args.name or args.source)
+    event_log.add_delivery(Table(spark, args.table), rows, args.name or args.source)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """rewrite a versioned table's small files as large, sorted ones"""
-    table = VersionedTable(spark, args.table)
+    """rewrite a table's small files as large, sorted ones"""
+    table = Table(spark, args.table)
     replaced = compaction.compact(table, args.cluster_by, args.target_mb * _MEGABYTE)
-    print(f"Rewrote {replaced.total()} files of {len(replaced)} partitions")
-
-
-def _read(spark: SparkSession, args: Namespace) -> DataFrame:
-    """read a versioned table as it is, or as it was"""
-    table = VersionedTable(spark, args.table)
-    return table.read(None if args.version is None else table.version(args.version))
-
-
-def _unused(spark: SparkSession, args: Namespace) -> DataFrame:
-    """list the paths that only old versions of a table need; nothing is removed"""
-    paths = VersionedTable(spark, args.table).unused_paths(args.keep_versions)
-    return small_frame(spark, [(path,) for path in paths], "path string")
+    print(f"Rewrote {sum(replaced.values())} files of {len(replaced)} partitions")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -179,16 +191,18 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         else read_deliveries(spark, folder, schema)
         for folder, schema in zip(args.folders, inputs, strict=True)
     ]
-    writer = job(_lake(spark, args), *streams)
+    writers = job(_lake(spark, args), *streams)
     if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
+        keep_running(spark, writers, args.every)
     else:
-        catch_up(writer)
+        catch_up(writers)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """bring time to hire per job and department up to the streamed hire dates"""
-    return events.publish_time_to_hire(_lake(spark, args))
+    lake = _lake(spark, args)
+    events.publish_time_to_hire(lake)
+    return events.published_time_to_hire(lake)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -204,7 +218,13 @@ def build_parser() -> ArgumentParser:
     on_lake, on_table, from_raw, gated, shown = (ArgumentParser(add_help=False) for _ in range(5))
     on_lake.add_argument("base", help="base folder of the lake")
     on_lake.add_argument("--format", choices=TABLE_FORMATS, default=PARQUET, help="of its tables")
-    on_table.add_argument("table", help="folder of the versioned table")
+    on_lake.add_argument(
+        "--by-delivery-day",
+        action=BooleanOptionalAction,
+        default=True,
+        help="partition the landed events by the day they were received",
+    )
+    on_table.add_argument("table", help="folder of the Parquet table")
     from_raw.add_argument("raw", help="folder of raw files, or a Parquet table that archives them")
     gated.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
     shown.add_argument("--rows", type=int, default=inventory.PREVIEW_ROWS, help="rows to print")
@@ -218,6 +238,7 @@ def build_parser() -> ArgumentParser:
     add("ingest", _ingest, from_raw, on_lake, shown)
     add("vet", _vet, from_raw, on_lake, shown)
     add("drift", _drift, from_raw, shown)
+    add("discover", _discover, from_raw, on_lake, shown)
     add("transform", _transform, on_lake, shown)
     add("etl", _etl, from_raw, on_lake, shown)
     add("all", _all, from_raw, on_lake, gated, shown)
@@ -244,10 +265,19 @@ def build_parser() -> ArgumentParser:
     option("table", help="name of the gold table")
     option("--keys", nargs="+", required=True)
 
+    option = add("apply", _apply, on_lake)
+    option("--applications", nargs="+", default=(), help="Parquet files or folders of updates")
+    option("--jobs", nargs="+", default=(), help="Parquet files or folders of updates")
+
     option = add("upsert", _upsert, on_table)
     option("source")
     option("--keys", nargs="+", required=True)
     option("--order", nargs="+", default=(), help="of a repeated key, take the greatest by these")
+    option("--history", help="merge by batch_no, and keep the replaced rows in this folder")
+
+    option = add("as-of", _as_of, on_table, shown)
+    option("history")
+    option("batch_no", type=int)
 
     option = add("backfill", _backfill, on_table)
     option("source")
@@ -257,12 +287,6 @@ def build_parser() -> ArgumentParser:
     option("--cluster-by", default="application_id")
     option("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES // _MEGABYTE)
 
-    option = add("read", _read, on_table, shown)
-    option("--version", type=int)
-
-    option = add("unused", _unused, on_table, shown)
-    option("--keep-versions", type=int, default=1)
-
     option = add("stream", _stream, on_lake)
     option("job", choices=_STREAM_JOBS)
     option("folders", nargs="+", help="one for each input; alerts take events, then applications")

@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,22 +29,28 @@ def date_spellings(rows: DataFrame, name: str) -> DataFrame:
 
 def flatten(rows: DataFrame, separator: str = ".") -> DataFrame:
     """Give each nested field a column named by its path; lists and maps become JSON text."""
-    leaves = [
-        (separator.join(path), value)
-        for field in rows.schema
-        for path, value in _leaves([field.name], column(field.name), field.dataType)
-    ]
-    clashes = [name for name, uses in Counter(name for name, _ in leaves).items() if uses > 1]
-    if clashes:
+    leaves = list(_leaves([], rows.schema))
+    names = Counter(separator.join(path) for path, _ in leaves)
+    if clashes := [name for name, uses in names.items() if uses > 1]:
         raise ValueError(f"flattening with {separator!r} gives several columns named {clashes}")
-    return rows.select(*(value.alias(name) for name, value in leaves))
+    return rows.select(*(_plain(path, kind).alias(separator.join(path)) for path, kind in leaves))
 
 
-def _leaves(path: list[str], value: Column, kind: DataType) -> Iterator[tuple[list[str], Column]]:
+def leaf_types(rows: DataFrame, separator: str = ".") -> dict[str, DataType]:
+    """The columns that ``flatten`` gives, with the types that they have before it."""
+    return {separator.join(path): kind for path, kind in _leaves([], rows.schema)}
+
+
+def _leaves(path: list[str], kind: DataType) -> Iterator[tuple[list[str], DataType]]:
     if isinstance(kind, StructType):
         for field in kind:
-            yield from _leaves([*path, field.name], value[field.name], field.dataType)
-    elif isinstance(kind, (ArrayType, MapType)):
-        yield path, F.to_json(value, {"ignoreNullFields": "false"})
+            yield from _leaves([*path, field.name], field.dataType)
     else:
-        yield path, value
+        yield path, kind
+
+
+def _plain(path: list[str], kind: DataType) -> Column:
+    value = reduce(getitem, path[1:], column(path[0]))
+    if isinstance(kind, (ArrayType, MapType)):
+        return F.to_json(value, {"ignoreNullFields": "false"})
+    return value

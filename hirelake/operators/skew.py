@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.columns import all_present, column, hash_bucket
+from hirelake.sources.scratch import materialize
 
 HOT_SHARE = 0.01
+FEW_ROWS = 100_000
 
 # A frequent-items sketch of m counters is off by less than 4 / m of all rows. Sized by this
 # factor over the hot share, its error stays below an eighth of that share.
@@ -45,6 +47,12 @@ def lookup(
     return rows.join(table, matches, how).drop(*partners.values())
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Store a table of narrow rows, and have it broadcast if it turns out to have few of them."""
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= FEW_ROWS else table
+
+
 def _detached(name: str) -> Column:
     key = column(name)
     return F.least(key, key)

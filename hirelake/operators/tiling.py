@@ -1,51 +1,79 @@
 """Cutting rows into tiles that are narrow in several keys at once.
 
-The rows are halved at the median of the first key, each half at its own median of the next key,
-and so on in turn: a k-d tree. This serves the purpose of Z-ordering, but tiles never overlap as
-stretches of a Z-curve do, and they stay even in size when the keys are correlated.
+The rows are sliced at the quantiles of the first key, each slice at its own quantiles of the next
+key, and so on (Leutenegger, Lopez and Edgington's sort-tile-recursive packing, 1997). This serves
+the purpose of Z-ordering, but tiles never overlap as stretches of a Z-curve do, and they stay even
+in size when the keys are correlated.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import cycle, islice
-from statistics import median_high
+from collections.abc import Sequence
+from math import ceil, log
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.columns import column
+from hirelake.operators.skew import lookup
+from hirelake.sources.scratch import materialize
 
-_SAMPLE_ROWS_PER_TILE = 30
+_SAMPLE_ROWS_PER_SLICE = 200
+# More slices than this are cut in several steps, so that a tile's sample stays small.
+_MOST_SLICES_PER_STEP = 64
+_MOST_BROADCAST_CUTS = 1_000_000
+
+
+class _Step(NamedTuple):
+    """For each tile so far, the values of the key at which its further slices begin."""
+
+    key: str
+    slices: int
+    cuts: DataFrame
 
 
 def with_tile(
-    rows: DataFrame, row_count: int, keys: Sequence[str], halvings: int, name: str
+    rows: DataFrame, row_count: int, keys: Sequence[str], slices: int, name: str
 ) -> DataFrame:
-    """Add the number of each row's tile, one of 2^``halvings``. Nulls go with the low values.
+    """Add each row's tile, cutting at least ``slices`` times along each key. Nulls sort low.
 
-    Only the medians are taken from a sample, whose size depends on the number of tiles alone.
+    Only the quantiles are taken from samples, which grow with the number of tiles.
     """
-    sample_size = 2**halvings * _SAMPLE_ROWS_PER_TILE
-    fraction = sample_size / max(row_count, sample_size)
-    sample = rows.select(*map(column, keys)).sample(fraction, seed=0).collect()
-    tile, tiled = F.col(name), rows.withColumn(name, F.lit(0))
-    for key, medians in _cuts(sample, keys, halvings):
-        is_high = (column(key) >= F.lit(medians)[tile]).eqNullSafe(True)
-        tiled = tiled.withColumn(name, tile * 2 + is_high.cast("int"))
-    return tiled
-
-
-def _cuts(sample: list[Row], keys: Sequence[str], halvings: int) -> Iterator[tuple[str, list]]:
-    """For each halving, its key and the median of every tile so far; None if it has no values."""
-    tiles = [0] * len(sample)
-    for level, key in enumerate(islice(cycle(keys), halvings)):
-        placed = [(tile, row[key]) for tile, row in zip(tiles, sample, strict=True)]
-        held = defaultdict(list)
-        for tile, value in placed:
-            if value is not None:
-                held[tile].append(value)
-        medians = [median_high(held[tile]) if held[tile] else None for tile in range(2**level)]
-        yield key, medians
-        tiles = [
-            2 * tile + (value is not None and value >= medians[tile]) for tile, value in placed
-        ]
+    steps_per_key = ceil(log(slices, _MOST_SLICES_PER_STEP))
+    steps, tiles = [], 1
+    for key in [*keys] * steps_per_key:
+        each = ceil(slices ** (1 / steps_per_key))
+        tiles *= each
+        fraction = min(1.0, tiles * _SAMPLE_ROWS_PER_SLICE / max(row_count, 1))
+        sample = _tiled(rows.select(*map(column, keys)).sample(fraction, seed=0), steps, name)
+        cuts = materialize(_quantiles(sample, key, each, name))
+        steps.append(_Step(key, each, F.broadcast(cuts) if tiles <= _MOST_BROADCAST_CUTS else cuts))
+    return _tiled(rows, steps, name)
+
+
+def _quantiles(sample: DataFrame, key: str, slices: int, name: str) -> DataFrame:
+    in_order = Window.partitionBy(name).orderBy(column(key))
+    return (
+        sample.where(column(key).isNotNull())
+        .withColumn("_slice", F.ntile(slices).over(in_order))
+        .where(F.col("_slice") > 1)
+        .groupBy(name, "_slice")
+        .agg(F.min(column(key)).alias("_cut"))
+        .groupBy(name)
+        .agg(F.collect_list("_cut").alias("_cuts"))
+    )
+
+
+def _tiled(rows: DataFrame, steps: Sequence[_Step], name: str) -> DataFrame:
+    rows = rows.withColumn(name, F.lit(0).cast("long"))
+    for number, (key, slices, cuts) in enumerate(steps):
+        if number:
+            rows = lookup(rows, cuts, name, "left")
+        else:
+            # There is only one tile so far, and so nothing to join on.
+            rows = rows.withColumn("_cuts", cuts.select("_cuts").scalar())
+        rows = rows.withColumn(name, F.col(name) * slices + _slice_of(key)).drop("_cuts")
+    return rows
+
+
+def _slice_of(key: str) -> Column:
+    return F.coalesce(F.array_size(F.filter("_cuts", lambda cut: cut <= column(key))), F.lit(0))

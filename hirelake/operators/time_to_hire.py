@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.columns import all_present, computed_once, rollup_level
+from hirelake.functions.columns import all_present, column, computed_once, rollup_level
 from hirelake.functions.dates import date_of, dated
 from hirelake.operators.calendar import as_of_day
 from hirelake.operators.cleaning import clean_dates
 from hirelake.operators.jobs import job_departments, with_department
-from hirelake.operators.skew import hot_key_sizes, lookup, salted_join
+from hirelake.operators.skew import broadcast_if_few, hot_key_sizes, lookup, salted_join
 from hirelake.schemas import HIRED
+from hirelake.sources.scratch import materialize
 
 DAYS = "time_to_hire_days"
 MEAN_DAYS = "avg_time_to_hire_days"
@@ -37,8 +38,9 @@ def per_application(applications: DataFrame, hires: DataFrame) -> DataFrame:
     The operators below call this result ``timed``. Dates are cleaned after the join, so that a
     reader who wants the days alone pays only for the dates of the hired.
     """
-    joined = clean_dates(lookup(applications, hires, "application_id", "left"), "apply_date")
-    return joined.withColumn(DAYS, F.datediff("hire_date", "apply_date"))
+    joined = clean_dates(applications.join(hires, "application_id", "left"), "apply_date")
+    days = F.datediff("hire_date", "apply_date").alias(DAYS)
+    return joined.select(*map(column, applications.columns), "hire_date", days)
 
 
 def totals(timed: DataFrame, *by: str) -> DataFrame:
@@ -172,6 +174,7 @@ def trailing_trend(timed: DataFrame, jobs: DataFrame, window_days: int = 28) ->
 def outliers(timed: DataFrame, jobs: DataFrame, fence: float = 1.5) -> DataFrame:
     """Hires more than ``fence`` interquartile ranges outside their department's quartiles."""
     hires = _department_hires(timed, jobs).select("department", "application_id", DAYS).distinct()
+    hires = materialize(hires)
     both = F.percentile(DAYS, [0.25, 0.75], F.col("count"))
     quartiles = (
         hires.groupBy("department", DAYS)
@@ -182,7 +185,7 @@ def outliers(timed: DataFrame, jobs: DataFrame, fence: float = 1.5) -> DataFrame
     q1, q3 = F.col("q1"), F.col("q3")
     reach = (q3 - q1) * fence
     return (
-        hires.join(quartiles, F.col("department").eqNullSafe(F.col("group")))
+        hires.join(broadcast_if_few(quartiles), F.col("department").eqNullSafe(F.col("group")))
         .where(~F.col(DAYS).between(q1 - reach, q3 + reach))
         .drop("group")
     )

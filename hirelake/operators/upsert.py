@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.columns import all_present, column
 from hirelake.operators.skew import lookup
-from hirelake.spreading import is_small
 
 ReplaceIf = Callable[[Column, Column], Column]
 
@@ -60,9 +59,24 @@ def upsert(
         .select(F.when(replaces, incoming).otherwise(whole_row).alias("_row"))
         .select("_row.*")
     )
-    matched = lookup(target.select(*key_columns), source.select(*key_columns), keys, "semi")
-    added = lookup(source, matched.distinct(), keys, "anti")
-    return kept.unionByName(added.select(*map(column, target.columns)))
+    return kept.unionByName(_unmatched(source.select(*map(column, target.columns)), target, keys))
+
+
+def _unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source rows to insert, found by grouping the keys of both sides.
+
+    A full outer join would give them too, but Spark cannot split a hot key of one.
+    """
+    key_columns, keyed = [column(key) for key in keys], all_present(keys)
+    offered = source.where(keyed).select(*key_columns, F.struct("*").alias("_row"))
+    return (
+        offered.unionByName(target.where(keyed).select(*key_columns), allowMissingColumns=True)
+        .groupBy(*key_columns)
+        .agg(F.first("_row", True).alias("_row"), F.bool_or(F.isnull("_row")).alias("_is_stored"))
+        .where(~F.col("_is_stored"))
+        .select("_row.*")
+        .union(source.where(~keyed))
+    )
 
 
 def possible_matches(
@@ -81,15 +95,3 @@ def possible_matches(
     wanted = batch.select(hashed.alias("_hash"))
     wanted = F.broadcast(wanted) if batch.count() <= max_broadcast_rows else wanted.distinct()
     return lookup(stored.withColumn("_hash", hashed), wanted, "_hash", "semi").drop("_hash")
-
-
-def mark_new(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows of the batch, with ``is_new`` unless stored; nulls count as equal.
-
-    The stored rows that share their ``keys`` with the batch come along, and perhaps others.
-    """
-    rows = batch.withColumn("is_new", F.lit(True))
-    if stored is not None:
-        related = stored if is_small(stored) else possible_matches(stored, batch, keys)
-        rows = rows.union(related.select(*map(column, batch.columns), F.lit(False)))
-    return rows.groupBy(*map(column, batch.columns)).agg(F.bool_and("is_new").alias("is_new"))

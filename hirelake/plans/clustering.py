@@ -1,7 +1,7 @@
 """Laying a table out so that a lookup by any of several keys reads few of its files."""
 
 from collections.abc import Sequence
-from math import ceil, log2
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,29 +11,31 @@ from hirelake.sources.lake import Layer
 
 TILE = "tile"
 ROWS_PER_TILE = 3_000_000
-_MIN_HALVINGS_PER_KEY = 2
-# This bounds the sample for the medians to half a million rows. Larger tiles get several files.
-_MAX_HALVINGS = 14
 # Enough for a filter on ``ROWS_PER_TILE`` distinct values.
 _MAX_FILTER_BYTES = 4 * 1024**2
 
 
 def store_clustered(
-    layer: Layer, name: str, rows: DataFrame, keys: Sequence[str], tile_rows: int = ROWS_PER_TILE
+    layer: Layer,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    tile_rows: int = ROWS_PER_TILE,
+    least_slices: int = 1,
 ) -> DataFrame:
     """Replace the named table with the rows partitioned by ``tile``, and return it as stored.
 
     Each file then covers a narrow range of every key, and Parquet's statistics let a reader skip
     the rest: of n tiles over k keys, about n^(1 - 1/k) are left to a lookup. Bloom filters then
-    rule out those that do not hold the value. Even a small table is cut in four along each key.
+    rule out those that do not hold the value. ``least_slices`` along each key cut up a table that
+    would fit into fewer tiles.
     """
     count = rows.count()
-    needed = ceil(log2(max(count / tile_rows, 1)))
-    halvings = min(max(needed, _MIN_HALVINGS_PER_KEY * len(keys)), _MAX_HALVINGS)
-    per_tile = min(count // 2**halvings + 1, tile_rows)
+    slices = max(least_slices, ceil((count / tile_rows) ** (1 / len(keys))))
+    per_tile = count // slices ** len(keys) + 1
     filters = {f"parquet.bloom.filter.expected.ndv#{key}": per_tile for key in keys}
     filters["parquet.bloom.filter.max.bytes"] = _MAX_FILTER_BYTES
-    return layer.store(name, with_tile(rows, count, keys, halvings, TILE), TILE, **filters)
+    return layer.store(name, with_tile(rows, count, keys, slices, TILE), TILE, **filters)
 
 
 def lookup_costs(stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,72 +1,63 @@
 """Rewriting the many small files of a table into few large, sorted ones."""
 
-from collections import Counter
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hirelake.sources.versioned import Version, VersionedTable, files_per_partition, partition_of
-from hirelake.spreading import input_bytes
+from hirelake.operators.frames import union_all
+from hirelake.sources.table import Table
+from hirelake.spreading import SMALL_INPUT_BYTES, in_ranges
 
 TARGET_FILE_BYTES = 384 * 1024**2
 
-_COMPACTED_VERSION = "compacted_version"
+# An empty file in the table, written when a compaction ends.
+_LAST_COMPACTION = "_compacted"
 
 
-def compact(
-    table: VersionedTable, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES
-) -> Counter[str]:
-    """Rewrite the partitions that have changed since the last compaction.
+def compact(table: Table, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+    """Rewrite the partitions that have got files since the last compaction.
 
     A partition up to ``target_bytes`` becomes one file. A larger one is cut into files of about
     that size, each with its own range of ``cluster_by``, so that a lookup can skip the others. A
     table without partitions counts as one. The rows stay the same, and readers see the old files
-    until all new ones are written. Returns how many files were replaced, by partition name.
+    until all new ones are written. Returns how many files were replaced, by partition folder.
     """
-    base = table.latest()
-    if base is None:
-        raise FileNotFoundError(f"there is no versioned table at {table.location}")
-    changed = base.paths_of(_changed_partitions(table, base))
-    if not changed:
-        return Counter()
-    rows = table.read(base, changed)
-    size = input_bytes(rows)
-    if base.partition_by:
-        large = {}
-        if size > target_bytes:
-            sizes = table.partition_sizes(base, changed)
-            large = dict(sizes.where(F.col("bytes") > target_bytes).collect())
-        arranged = _by_partition(rows, base.partition_by, large, cluster_by, target_bytes)
-    else:
-        arranged = _in_ranges(rows, ceil(size / target_bytes), cluster_by)
-        arranged = arranged.sortWithinPartitions(cluster_by)
-    table.rewrite(base, changed, arranged, {_COMPACTED_VERSION: base.number + 1})
-    return files_per_partition(rows)
-
-
-def _changed_partitions(table: VersionedTable, latest: Version) -> set[str]:
-    compacted = latest.properties.get(_COMPACTED_VERSION)
-    tidy = set() if compacted is None else set(table.version(compacted).paths)
-    return {partition_of(path) for path in latest.paths if path not in tidy}
-
-
-def _by_partition(
-    rows: DataFrame, partition: str, large: dict[object, int], cluster_by: str, target_bytes: int
-) -> DataFrame:
-    """Send each small partition to one task, and spread the ``large`` ones by their bytes."""
-    is_large = F.when(F.col(partition).isNull(), None in large).otherwise(
-        F.col(partition).isin([value for value in large if value is not None])
+    if not table.exists():
+        raise FileNotFoundError(f"there is no table at {table.location}")
+    folders, marker = folder_sizes(table), table.location / _LAST_COMPACTION
+    if marker.exists():
+        folders = folders.where(F.col("modified_millis") >= marker.modified_millis())
+    changed = folders.collect()
+    if changed:
+        rows = _arranged(table, changed, cluster_by, target_bytes)
+        table.rewrite([each.folder for each in changed], rows)
+        marker.write_text("")
+    return {each.folder: each.files for each in changed}
+
+
+def folder_sizes(table: Table) -> DataFrame:
+    """The ``files``, ``bytes`` and last change of each partition ``folder``. No file is opened."""
+    files = table.spark.read.load(table.location.path, "binaryFile", recursiveFileLookup=True)
+    folder = F.split_part("path", F.lit("/"), F.lit(-2)) if table.partition_by() else F.lit("")
+    return files.groupBy(folder.alias("folder")).agg(
+        F.count("*").alias("files"),
+        F.sum("length").alias("bytes"),
+        F.max(F.unix_millis("modificationTime")).alias("modified_millis"),
     )
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    arranged = rows.where(~is_large).repartition(tasks, partition)
-    if large:
-        ranges = ceil(sum(large.values()) / target_bytes)
-        arranged = arranged.union(_in_ranges(rows.where(is_large), ranges, partition, cluster_by))
-    return arranged.sortWithinPartitions(partition, cluster_by)
 
 
-def _in_ranges(rows: DataFrame, ranges: int, *order: str) -> DataFrame:
-    # A row's place in its file breaks ties, so that one hot key can fill several files.
-    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    return placed.repartitionByRange(ranges, *order, "_place").drop("_place")
+def _arranged(table: Table, folders: list[Row], cluster_by: str, target_bytes: int) -> DataFrame:
+    """Send each small partition to one task, and spread the large ones by their bytes."""
+    partition, parts = table.partition_by(), []
+    order = [partition, cluster_by] if partition else [cluster_by]
+    small = [each for each in folders if partition and each.bytes <= target_bytes]
+    large = [each for each in folders if not partition or each.bytes > target_bytes]
+    if small:
+        tasks = ceil(sum(each.bytes for each in small) / SMALL_INPUT_BYTES)
+        tasks = max(tasks, table.spark.sparkContext.defaultParallelism)
+        parts.append(table.read(each.folder for each in small).repartition(tasks, partition))
+    if large:
+        rows, size = table.read(each.folder for each in large), sum(each.bytes for each in large)
+        parts.append(in_ranges(rows, order, size, target_bytes))
+    return union_all(parts).sortWithinPartitions(*order)

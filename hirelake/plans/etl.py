@@ -1,7 +1,7 @@
 """The whole batch load in one call.
 
 Every stage replaces its tables from the stored output of the stage before, so the remedy for a
-load that stopped anywhere is to run it again.
+load that stopped anywhere is to run it again. A table whose write fails keeps its earlier rows.
 """
 
 from functools import partial

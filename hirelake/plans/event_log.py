@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hirelake.functions.dates import with_date
-from hirelake.sources.versioned import VersionedTable
+from hirelake.sources.table import Table
 
 EVENT_LOG = "event_log"
 EVENT_DATE = "event_date"
@@ -11,17 +11,19 @@ EVENT_DATE = "event_date"
 
 def with_event_date(events: DataFrame) -> DataFrame:
     """The events with their partition column, null where the date is unreadable."""
+    if (EVENT_DATE, "date") in events.dtypes:
+        return events
     return with_date(events, "event_timestamp", EVENT_DATE)
 
 
-def add_delivery(table: VersionedTable, events: DataFrame, name: str) -> bool:
+def add_delivery(table: Table, events: DataFrame, name: str) -> bool:
     """Add a delivery's events to their dates, unless the table has had a delivery of this name.
 
     Events have no id and may rightly repeat, so a retry is told by the name and not by the rows.
     No stored row is read and no stored file changed, however late the events are. Returns whether
     the delivery was new.
     """
-    delivered = table.properties().get("deliveries", [])
+    delivered = table.notes().get("deliveries", [])
     if name in delivered:
         return False
     table.append(with_event_date(events), EVENT_DATE, {"deliveries": [*delivered, name]})

@@ -22,7 +22,7 @@ def land_feeds(lake: Lake, landing: Landing, feeds: Sequence[Feed] = FEEDS) -> d
 
     def land(feed: Feed) -> tuple[str, DataFrame]:
         records = landing.records(feed).withColumn(RECEIVED_DATE, F.col("received_at").cast("date"))
-        return feed.name, lake.bronze.store(feed.name, records)
+        return feed.name, lake.bronze.store(feed.name, records, lake.partitions.get(feed.name))
 
     return dict(run_together(lake.spark, [partial(land, feed) for feed in feeds]))
 

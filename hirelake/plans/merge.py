@@ -1,18 +1,20 @@
 """Upserts into stored tables.
 
 A merge scans the table's key columns to find the files that hold a key of the source, and rewrites
-only those. New keys go to new files, so inserting costs no rewrite at all.
+only those. What it writes is cut into ranges of the key, so the changes of a later merge to related
+keys, such as the recent ids, again meet few files.
 """
 
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from hirelake.functions.columns import all_present, column
+from hirelake.operators.skew import lookup
 from hirelake.operators.upsert import (
     ReplaceIf,
     latest_per_key,
@@ -21,29 +23,40 @@ from hirelake.operators.upsert import (
     upsert,
 )
 from hirelake.sources.scratch import materialize_parts, materialized, temporary_folder
-from hirelake.sources.versioned import Properties, Version, VersionedTable, stored_in
+from hirelake.sources.table import Notes, Table
+from hirelake.spreading import in_ranges, input_bytes
 
 log = logging.getLogger(__name__)
 
 BATCH = "batch_no"
 UPDATE_ORDER = (BATCH, "update_id")
+REPLACED_BY = "replaced_by_batch"
 
-# A table up to this size is rewritten whole: that costs less than searching it, and keeps it from
-# crumbling into small files.
-REWRITE_WHOLE_BYTES = 64 * 1024**2
+# The size of the files that merges write. A table up to this size is rewritten without a search.
+FILE_BYTES = 64 * 1024**2
+
+_RECEIVED = "received_at"
+_PERIOD = "delivery_period"
 
 
 class DuplicateKeyError(ValueError):
     """The source of a merge holds a key twice, so it is unclear which row should win."""
 
 
+def seed(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
+    """Start a table that will be merged into from stored rows, unless it exists."""
+    if not table.exists():
+        table.replace(in_ranges(rows, keys, input_bytes(rows), FILE_BYTES))
+    return table
+
+
 def merge(
-    table: VersionedTable,
+    table: Table,
     source: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] = (),
     replace_if: ReplaceIf | None = None,
-    properties: Properties | None = None,
+    notes: Notes | None = None,
 ) -> None:
     """Update all columns of the rows whose key is in the source, and insert its other rows.
 
@@ -58,25 +71,40 @@ def merge(
         if not order and (examples := repeated_keys(source, keys).take(5)):
             shown = [row.asDict() for row in examples]
             raise DuplicateKeyError(f"repeated keys, among them {shown}")
-        apply = partial(upsert, keys=keys, replace_if=replace_if)
-        fold_into(table, source, keys, apply, properties)
+        fold_into(table, source, keys, partial(upsert, keys=keys, replace_if=replace_if), notes)
 
 
 def merge_batches(
-    table: VersionedTable, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
+    table: Table,
+    updates: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    history: Table | None = None,
 ) -> None:
-    """Merge the updates by ascending ``batch_no``, making one version of the table per batch.
+    """Merge the updates by ascending ``batch_no``; in a batch, the greatest by ``order`` counts.
 
-    Within a batch, a key's greatest row by ``order`` counts. Batches up to the last one that the
-    table holds are skipped, so a stopped run can be repeated.
+    Batches arrive whole. Those up to the last one that the table holds are skipped, so a stopped
+    run can be repeated. With a ``history``, the rows that each batch replaces are kept there for
+    ``read_after_batch``; the table then needs a column ``batch_no``, null in its first rows.
     """
+    if history and table.exists() and BATCH not in table.read([]).columns:
+        raise ValueError(f"to keep a history, {table.location} needs the column {BATCH}")
     pending = _conform(_pending(table, updates), table, keys, [BATCH, *order])
-    _apply_batches(table, latest_per_key(pending, [BATCH, *keys], order), keys)
+    _apply_batches(table, latest_per_key(pending, [BATCH, *keys], order), keys, history)
 
 
-def merge_batches_strictly(
-    table: VersionedTable, updates: DataFrame, keys: Sequence[str]
-) -> DataFrame:
+def read_after_batch(table: Table, history: Table, batch_no: int) -> DataFrame:
+    """The table as it stood when the batches up to ``batch_no`` had been merged."""
+    rows = table.read()
+    if history.exists():
+        # A batch that stopped after writing its history has not replaced those rows yet.
+        merged = table.notes().get(BATCH, batch_no)
+        replaced = history.read().where(F.col(REPLACED_BY).between(batch_no + 1, merged))
+        rows = rows.unionByName(replaced.drop(REPLACED_BY))
+    return rows.where(F.col(BATCH).isNull() | (F.col(BATCH) <= batch_no)).drop(BATCH)
+
+
+def merge_batches_strictly(table: Table, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As ``merge_batches``, but a batch that holds a key twice is refused whole.
 
     Later batches still apply. Returns the refused batches' repeated keys with their ``row_count``.
@@ -90,68 +118,96 @@ def merge_batches_strictly(
     return repeated
 
 
-def read_after_batch(table: VersionedTable, batch_no: int) -> DataFrame:
-    """The table as it stood when the batches up to ``batch_no`` had been merged."""
-    for version in table.history():
-        if version.properties.get(BATCH, batch_no) <= batch_no:
-            return table.read(version)
-    raise LookupError(f"{table.location} was created after batch {batch_no}")
+def merge_deliveries(
+    table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str], period: Column
+) -> None:
+    """Keep each key's last row by ``received_at`` and then ``order``, a ``period`` at a time.
+
+    The period is an integer that grows with ``received_at``. The table notes the last moment that
+    it holds, and a later run resumes right there, also in the middle of a period.
+    """
+    received, order = F.col(_RECEIVED), [_RECEIVED, *order]
+    rows = _conform(rows, table, keys, order)
+    if noted := table.notes().get(_RECEIVED):
+        moment = F.lit(noted).cast(rows.schema[_RECEIVED].dataType)
+        # More rows of that moment may have come since. Only those without a key could double.
+        unkeyed = (received == moment) & ~all_present(keys)
+        missing = rows.where(unkeyed).exceptAll(table.read().where(unkeyed))
+        rows = rows.where((received >= moment) & ~unkeyed).union(missing)
+    latest = latest_per_key(rows.withColumn(_PERIOD, period), [_PERIOD, *keys], order)
+    with temporary_folder(table.spark, "deliveries") as work:
+        for part in materialize_parts(latest, _PERIOD, work).values():
+            (moment,) = part.agg(F.max(received).cast("string")).first()
+            fold_into(table, part, keys, partial(upsert, keys=keys), {_RECEIVED: moment})
 
 
 def fold_into(
-    table: VersionedTable,
+    table: Table,
     changes: DataFrame,
     keys: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
-    properties: Properties | None = None,
+    notes: Notes | None = None,
 ) -> None:
     """Replace the files that hold a key of the changes by ``combine(their rows, changes)``.
 
-    A missing table is created from the changes. They may be read several times, and must be the
-    same rows each time.
+    A missing table is created from the changes. They must be stored rows, as they are read several
+    times.
     """
-    base = table.latest()
-    if base is None:
-        table.append(changes, properties=properties)
+    if not table.exists():
+        table.replace(in_ranges(changes, keys, input_bytes(changes), FILE_BYTES), notes=notes)
         return
-    touched = base.paths
-    if table.exceeds(base, REWRITE_WHOLE_BYTES):
-        touched = _files_with_keys(table, base, changes, keys)
-    table.rewrite(base, touched, combine(table.read(base, touched), changes), properties)
+    stored, touched = table.read(), [""]
+    if input_bytes(stored) > FILE_BYTES:
+        touched = list(map(table.location.entry_of, _files_with_keys(stored, changes, keys)))
+        stored = table.read(touched)
+    order = [*filter(None, [table.partition_by()]), *keys]
+    size = input_bytes(stored) + input_bytes(changes)
+    rows = in_ranges(combine(stored, changes), order, size, FILE_BYTES)
+    table.rewrite(touched, rows, notes=notes)
 
 
 def _conform(
-    source: DataFrame, table: VersionedTable, keys: Sequence[str], order: Sequence[str]
+    source: DataFrame, table: Table, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The source with the table's columns and types, and what else is needed to order it."""
     if not keys:
         raise ValueError("a merge needs at least one key column")
-    base = table.latest()
-    if base is None:
+    if not table.exists():
         return source
+    schema = table.read([]).schema
     return source.select(
-        *(column(field.name).cast(field.dataType) for field in base.columns),
-        *(column(name) for name in order if name not in base.columns.names),
+        *(column(field.name).cast(field.dataType) for field in schema),
+        *(column(name) for name in order if name not in schema.names),
     )
 
 
-def _pending(table: VersionedTable, updates: DataFrame) -> DataFrame:
-    done = table.properties().get(BATCH)
+def _pending(table: Table, updates: DataFrame) -> DataFrame:
+    done = table.notes().get(BATCH)
     return updates if done is None else updates.where(F.col(BATCH) > done)
 
 
-def _apply_batches(table: VersionedTable, updates: DataFrame, keys: Sequence[str]) -> None:
+def _apply_batches(
+    table: Table, updates: DataFrame, keys: Sequence[str], history: Table | None = None
+) -> None:
+    def apply(number: int, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        if history:
+            replaced = lookup(stored, batch.select(*map(column, keys)), keys, "semi")
+            replaced = replaced.withColumn(REPLACED_BY, F.lit(number).cast("long"))
+            history.rewrite([f"{REPLACED_BY}={number}"], replaced, REPLACED_BY)
+        return upsert(stored, batch, keys)
+
+    is_stamped = history or (table.exists() and BATCH in table.read([]).columns)
     with temporary_folder(table.spark, "batches") as work:
         for number, batch in materialize_parts(updates, BATCH, work).items():
-            fold_into(table, batch, keys, partial(upsert, keys=keys), {BATCH: number})
+            if is_stamped:
+                batch = batch.withColumn(BATCH, F.lit(number).cast(updates.schema[BATCH].dataType))
+            fold_into(table, batch, keys, partial(apply, number), {BATCH: number})
 
 
-def _files_with_keys(
-    table: VersionedTable, base: Version, changes: DataFrame, keys: Sequence[str]
-) -> list[str]:
-    stored = table.read(base).select(*map(column, keys), stored_in().alias("_file"))
+def _files_with_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> list[str]:
+    stored = stored.select(*map(column, keys), F.col("_metadata.file_path").alias("_file"))
     changes, leading = changes.where(all_present(keys)), column(keys[0])
-    if isinstance(base.columns[keys[0]].dataType, (StringType, IntegralType)):
+    if isinstance(stored.schema[keys[0]].dataType, (StringType, IntegralType)):
         # Where the table is clustered on its key, this range lets the scan skip most of it.
         stored = stored.where(leading.between(*changes.agg(F.min(leading), F.max(leading)).first()))
     matches = possible_matches(stored, changes, keys)

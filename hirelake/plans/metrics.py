@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import time_to_hire
 from hirelake.plans.merge import fold_into
-from hirelake.schemas import RECEIVED_DATE
+from hirelake.schemas import HIRED, RECEIVED_DATE
 from hirelake.sources.lake import Lake, TableSource
 from hirelake.sources.literals import small_frame
-from hirelake.sources.scratch import materialized
-from hirelake.sources.versioned import Properties, VersionedTable
+from hirelake.sources.scratch import materialize_parts, materialized, temporary_folder
+from hirelake.sources.table import Notes, Table
 
 PER_APPLICATION = "metric_time_to_hire_per_application"
 PER_JOB = "metric_time_to_hire_per_job"
@@ -19,6 +19,7 @@ PER_DEPARTMENT = "metric_time_to_hire_per_department"
 DAILY_HIRE_DATES = "daily_hire_dates"
 DAILY_SNAPSHOTS = "daily_time_to_hire_per_department"
 
+_RUN_DATE = "run_date"
 _RECEIVED_THROUGH = "received_through"
 _SNAPSHOT_COLUMNS = "run_date date, department string, hires bigint, avg_time_to_hire_days double"
 
@@ -47,39 +48,63 @@ def run_metrics(
     return lake.gold.store_all(means)[PER_DEPARTMENT]
 
 
-def merge_hire_dates(
-    table: VersionedTable, events: DataFrame, properties: Properties | None = None
-) -> None:
+def merge_hire_dates(table: Table, events: DataFrame, notes: Notes | None = None) -> None:
     """Fold more events into a table of first hire dates.
 
-    A date only ever moves back, so neither the order of events nor a repeat of them matters. Each
-    file keeps to a range of ids, so that news of recent applications leaves the old files alone.
+    A date only ever moves back, so neither the order of events nor a repeat of them matters.
     """
 
     def earliest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.unionByName(incoming).repartitionByRange("application_id")
+        both = stored.unionByName(incoming)
         return both.groupBy("application_id").agg(F.min("hire_date").alias("hire_date"))
 
     identified = events.where(F.col("application_id").isNotNull())
     with materialized(time_to_hire.hire_dates(identified)) as hires:
-        fold_into(table, hires, ["application_id"], earliest, properties)
+        fold_into(table, hires, ["application_id"], earliest, notes)
 
 
-def run_daily_refresh(lake: Lake, run_date: date, silver: TableSource | None = None) -> None:
-    """Add the snapshot of department time to hire as it was known on ``run_date``.
+def run_daily_refresh(
+    lake: Lake, run_date: date, silver: TableSource | None = None, events: DataFrame | None = None
+) -> None:
+    """Store the snapshot of department time to hire as it was known on ``run_date``.
 
-    Only events received since the previous run are taken in; where they have a ``received_date``,
-    as those that ingest has landed do, the scan skips the older ones. The hire dates note how far
-    they reach, so a run that was stopped or is repeated picks up where it should.
+    The hire dates note the moment of their last delivery, and a run takes in the events from there
+    on. Where these are partitioned by ``received_date``, it opens no older partition. Repeating the
+    latest run changes nothing, unless more of its day has come since. ``events`` default to those
+    of ``silver``, and need only hold the new ones.
     """
-    silver = silver or lake.silver
-    hires, snapshots = lake.gold.versioned(DAILY_HIRE_DATES), lake.gold.versioned(DAILY_SNAPSHOTS)
-    if (stored := snapshots.latest()) and stored.paths_of([run_date]):
+    silver, day = silver or lake.silver, run_date.isoformat()
+    hires, snapshots = lake.gold.table(DAILY_HIRE_DATES), lake.gold.table(DAILY_SNAPSHOTS)
+    if day < (last_day := hires.notes().get(_RUN_DATE, day)):
+        if day not in snapshots.notes():
+            raise ValueError(f"cannot run for {day} after the run for {last_day}")
         return
-    _advance_hire_dates(hires, silver.read("workflow_events"), run_date)
-    timed = time_to_hire.per_application(silver.read("applications"), hires.read())
-    means = time_to_hire.per_department(timed, silver.read("jobs"))
-    snapshots.append(means.select(F.lit(run_date).alias("run_date"), "*"), "run_date")
+    events = silver.read("workflow_events") if events is None else events
+    reached = _advance_hire_dates(hires, events, run_date)
+    if snapshots.notes().get(day) != reached:
+        timed = time_to_hire.per_application(silver.read("applications"), hires.read())
+        means = time_to_hire.per_department(timed, silver.read("jobs"))
+        snapshot = means.select(F.lit(run_date).alias(_RUN_DATE), "*")
+        snapshots.rewrite([f"{_RUN_DATE}={day}"], snapshot, _RUN_DATE, {day: reached})
+
+
+def refresh_last_days(lake: Lake, silver: TableSource, runs: int) -> DataFrame:
+    """Run the daily refresh for the last delivery days, oldest first; return their snapshots.
+
+    The events need not be partitioned: one pass deals their hires out to the runs that get them.
+    """
+    events, received = silver.read("workflow_events"), F.col("received_at").cast("date")
+    latest = events.select(received.alias("day")).distinct().dropna().orderBy(F.desc("day"))
+    days = sorted(day for (day,) in latest.take(runs))
+    if days:
+        offset = F.greatest(F.datediff(received, F.lit(days[0])), F.lit(0))
+        hires = events.where(F.col("new_status") == HIRED)
+        with temporary_folder(lake.spark, "deliveries") as work:
+            parts = materialize_parts(hires.withColumn("offset", offset), "offset", work)
+            for day in days:
+                new = parts.get((day - days[0]).days, hires.limit(0))
+                run_daily_refresh(lake, day, silver, new)
+    return daily_snapshots(lake).where(F.col(_RUN_DATE).isin(days))
 
 
 def daily_snapshots(lake: Lake) -> DataFrame:
@@ -89,15 +114,21 @@ def daily_snapshots(lake: Lake) -> DataFrame:
     return lake.gold.read(DAILY_SNAPSHOTS)
 
 
-def _advance_hire_dates(hires: VersionedTable, events: DataFrame, run_date: date) -> None:
-    has_day = RECEIVED_DATE in events.columns
-    received = F.col(RECEIVED_DATE if has_day else "received_at").cast("date")
-    is_new = received <= run_date
-    if noted := hires.properties().get(_RECEIVED_THROUGH):
-        previous = date.fromisoformat(noted)
-        if previous > run_date:
-            raise ValueError(f"cannot run for {run_date} after the run for {previous}")
-        if previous == run_date:
-            return
-        is_new &= received > previous
-    merge_hire_dates(hires, events.where(is_new), {_RECEIVED_THROUGH: run_date.isoformat()})
+def _advance_hire_dates(hires: Table, events: DataFrame, run_date: date) -> list:
+    """Take in the hires received up to the end of a day.
+
+    Returns how far that reaches: the moment of the last delivery, and how many hires it brought.
+    """
+    noted, received = hires.notes(), F.col("received_at")
+    day = F.col(RECEIVED_DATE) if RECEIVED_DATE in events.columns else received.cast("date")
+    events = events.where((F.col("new_status") == HIRED) & (day <= run_date))
+    if previous := noted.get(_RECEIVED_THROUGH, []):
+        # That moment itself is read again, as more of its rows may have come since.
+        moment = F.lit(previous[0]).cast(events.schema["received_at"].dataType)
+        events = events.where((day >= moment.cast("date")) & (received >= moment))
+    deliveries = events.groupBy(received.cast("string").alias("moment")).count()
+    reached = list(deliveries.orderBy(F.desc("moment")).first() or previous)
+    progress = {_RUN_DATE: run_date.isoformat(), _RECEIVED_THROUGH: reached}
+    if progress != noted:
+        merge_hire_dates(hires, events, progress)
+    return reached

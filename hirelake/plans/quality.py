@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake import schemas
 from hirelake.concurrency import run_together
 from hirelake.errors import one_line
 from hirelake.operators import checks
@@ -60,7 +59,7 @@ def record_volume(
     """Compare the number of rows with the mean of the named history, then add it there."""
     history = None
     if lake.quality.has(history_name):
-        history = lake.quality.read(history_name, schemas.VOLUME_HISTORY)
+        history = lake.quality.read(history_name)
     measuring = checks.measure_volume(rows, history, tolerance_pct)
     measurement = small_frame(lake.spark, [measuring.first()], measuring.schema.toDDL())
     lake.quality.append(history_name, measurement.select("row_count"))

@@ -17,9 +17,8 @@ def run_transform(lake: Lake, bronze: TableSource | None = None) -> DataFrame:
     lake's own bronze layer.
     """
     bronze = bronze or lake.bronze
-    silver = lake.silver.store_all(
-        {name: clean_dates(bronze.read(name), date) for name, date in DATE_COLUMNS.items()}
-    )
+    cleaned = {name: clean_dates(bronze.read(name), date) for name, date in DATE_COLUMNS.items()}
+    silver = lake.silver.store_all(cleaned, lake.partitions)
     applications = star.fact_applications(silver["applications"])
     events = star.fact_workflow_events(silver["workflow_events"])
     gold = {

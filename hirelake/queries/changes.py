@@ -4,24 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators import history, star
+from hirelake.operators.skew import hot_key_sizes, salted_join
 from hirelake.plans import clustering, merge
-from hirelake.queries.common import merged_sql, open_lake
+from hirelake.plans.changes import apply_changes
+from hirelake.plans.transform import TIME_TO_HIRE, run_transform
+from hirelake.queries.common import WITH_CLEAN, date_sql, merged_sql, open_lake
 from hirelake.sources.lake import Extract
-from hirelake.sources.versioned import VersionedTable
 
-
-def _seeded(table: VersionedTable, rows: DataFrame) -> VersionedTable:
-    """The table, started from the rows of the extract if it does not exist yet."""
-    if not table.exists():
-        table.replace(rows)
-    return table
+_APPLICATION_KEY = ["application_id"]
 
 
 def applications_upsert(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Merge the latest change of each application into the stored table."""
     data, silver = Extract(spark, data_dir), open_lake(spark, base).silver
-    table = _seeded(silver.versioned("merged_applications"), data.applications)
-    merge.merge(table, data.application_updates, ["application_id"], order=merge.UPDATE_ORDER)
+    table = merge.seed(silver.table("merged_applications"), data.applications, _APPLICATION_KEY)
+    merge.merge(table, data.application_updates, _APPLICATION_KEY, order=merge.UPDATE_ORDER)
     return table.read()
 
 
@@ -31,14 +28,41 @@ FROM ({merged_sql("applications", "application_updates", "application_id")})
 """
 
 
+def lake_apply_changes(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Build silver and gold, merge the changes into them; return time to hire with departments."""
+    data, lake = Extract(spark, data_dir), open_lake(spark, base)
+    run_transform(lake, data)
+    apply_changes(lake, data.application_updates, data.job_updates)
+    timed = lake.gold.read(TIME_TO_HIRE)
+    jobs = lake.gold.read("dim_job").select("job_id", "department")
+    hot = [hot_key_sizes(side, ["job_id"])["job_id"] for side in (timed, jobs)]
+    ids = ["application_id", "job_id", "candidate_id"]
+    return salted_join(timed, jobs, "job_id", *hot, "left").select(
+        *ids, "department", "apply_date", "hire_date", "time_to_hire_days"
+    )
+
+
+LAKE_APPLY_CHANGES_SQL = f"""{WITH_CLEAN},
+merged_applications AS (
+    SELECT * REPLACE ({date_sql("apply_date")} AS apply_date)
+    FROM ({merged_sql("applications", "application_updates", "application_id")}))
+SELECT application_id, job_id, candidate_id, department, apply_date, hire_date,
+    (hire_date - apply_date)::INTEGER AS time_to_hire_days
+FROM merged_applications LEFT JOIN first_hires USING (application_id)
+LEFT JOIN ({merged_sql("jobs", "job_updates", "job_id")}) USING (job_id)
+"""
+
+
 def applications_as_of_version(
     spark: SparkSession, data_dir: str, base: str | None = None, version: int = 3
 ) -> DataFrame:
     """Merge every batch of changes, then read the table as it stood after batch ``version``."""
     data, silver = Extract(spark, data_dir), open_lake(spark, base).silver
-    table = _seeded(silver.versioned("versioned_applications"), data.applications)
-    merge.merge_batches(table, data.application_updates, ["application_id"], order=["update_id"])
-    return merge.read_after_batch(table, version)
+    first_rows = data.applications.withColumn(merge.BATCH, F.lit(None).cast("int"))
+    table = merge.seed(silver.table("tracked_applications"), first_rows, _APPLICATION_KEY)
+    replaced = silver.table("tracked_applications_history")
+    merge.merge_batches(table, data.application_updates, _APPLICATION_KEY, ["update_id"], replaced)
+    return merge.read_after_batch(table, replaced, version)
 
 
 _FIRST_THREE_BATCHES = "(FROM application_updates WHERE batch_no <= 3)"
@@ -55,7 +79,7 @@ def jobs_upsert_strict(spark: SparkSession, data_dir: str, base: str | None = No
     The refused batches and their repeated keys go to the quality table ``refused_job_batches``.
     """
     data, lake = Extract(spark, data_dir), open_lake(spark, base)
-    table = _seeded(lake.silver.versioned("merged_jobs"), data.jobs)
+    table = merge.seed(lake.silver.table("merged_jobs"), data.jobs, ["job_id"])
     refused = merge.merge_batches_strictly(table, data.job_updates, ["job_id"])
     lake.quality.store("refused_job_batches", refused)
     return table.read()
@@ -76,14 +100,10 @@ def status_upsert_composite(
 ) -> DataFrame:
     """Keep the last delivered event per application and status, merging a quarter at a time."""
     events = Extract(spark, data_dir).workflow_events
-    table = open_lake(spark, base).silver.versioned("last_status_events")
+    table = open_lake(spark, base).silver.table("last_status_events")
     quarter = F.year("received_at") * 10 + F.quarter("received_at")
-    merge.merge_batches(
-        table,
-        events.withColumn("batch_no", quarter),
-        keys=["application_id", "new_status"],
-        order=["received_at", "event_timestamp", "old_status"],
-    )
+    keys, order = ["application_id", "new_status"], ["event_timestamp", "old_status"]
+    merge.merge_deliveries(table, events, keys, order, period=quarter)
     return table.read() if table.exists() else events
 
 
@@ -149,7 +169,7 @@ FROM starts WINDOW w AS (PARTITION BY job_id ORDER BY batch_no)
 
 
 def applications_multi_key_clustering(
-    spark: SparkSession, data_dir: str, base: str | None = None
+    spark: SparkSession, data_dir: str, base: str | None = None, least_slices: int = 2
 ) -> DataFrame:
     """Store the application facts so that a lookup by any of their three ids reads few files.
 
@@ -158,5 +178,6 @@ def applications_multi_key_clustering(
     keys = ["application_id", "job_id", "candidate_id"]
     gold = open_lake(spark, base).gold
     facts = star.fact_applications(Extract(spark, data_dir).applications)
-    stored = clustering.store_clustered(gold, "fact_applications_clustered", facts, keys)
+    name = "fact_applications_clustered"
+    stored = clustering.store_clustered(gold, name, facts, keys, least_slices=least_slices)
     return clustering.lookup_costs(stored, keys)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.plans import etl, ingest
+from hirelake.plans import discovery, etl, ingest
 from hirelake.queries.common import WITH_RAW, date_sql, open_lake
 from hirelake.sources import feeds
 from hirelake.sources.lake import Extract
@@ -117,6 +117,28 @@ FROM mentions m GROUP BY feed, field_name
 """
 
 
+def ingest_undeclared_fields(
+    spark: SparkSession, data_dir: str, base: str | None = None
+) -> DataFrame:
+    """Land the JSON feeds with a column for every field they carry, and profile those columns."""
+    return discovery.land_all_fields(open_lake(spark, base), _archive(spark, data_dir))
+
+
+INGEST_UNDECLARED_FIELDS_SQL = f"""{WITH_RAW},
+objects AS (
+    SELECT feed, record::JSON AS record FROM event_lines WHERE record IS NOT NULL
+    UNION ALL SELECT feed, record FROM candidate_records WHERE record IS NOT NULL)
+SELECT feed, replace(fullkey[3:], '"', '') AS column_name,
+    CASE any_value(type) WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'list'
+        WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS value_type,
+    count(*) AS filled_count,
+    (SELECT count(*) FROM objects others WHERE others.feed = o.feed) - count(*) AS null_count,
+    count(DISTINCT value) AS distinct_count
+FROM objects o, json_tree(record)
+WHERE type NOT IN ('OBJECT', 'NULL') AND fullkey NOT LIKE '%[%' GROUP BY feed, fullkey
+"""
+
+
 def etl_run(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Take the raw files through bronze and silver to gold; return the stored time to hire."""
     return etl.run_etl(open_lake(spark, base), _archive(spark, data_dir))

@@ -1,9 +1,11 @@
 """The streaming jobs, filled from the extract.
 
-Each query replays whole tables through a job in several batches, stopping and resuming it in
-between, and returns what the job has stored.
+Each query replays the files of whole tables through a job, stopping and resuming it in between,
+and returns what the job has stored. The streamed tables may lie in an ``inbox`` of their own.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators.intake import event_file_counts
@@ -13,10 +15,12 @@ from hirelake.streaming import applications, events, routing
 from hirelake.streaming.replay import replay
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Add event files to bronze as they land, each once; count the stored records of each file."""
     lake = open_lake(spark, base)
-    replay(events.land_archived_files, lake, Extract(spark, data_dir), "raw_files")
+    replay(events.land_archived_files, lake, Extract(spark, inbox or data_dir), "raw_files")
     return event_file_counts(lake.bronze.read(events.EVENT_RECORDS))
 
 
@@ -27,20 +31,24 @@ FROM event_lines GROUP BY file_id
 """
 
 
-def stream_bronze_events(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+def stream_bronze_events(
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Append the events to a bronze table partitioned by event date, each exactly once."""
     lake = open_lake(spark, base)
-    replay(events.to_bronze, lake, Extract(spark, data_dir), "workflow_events")
+    replay(events.to_bronze, lake, Extract(spark, inbox or data_dir), "workflow_events")
     return lake.bronze.read(events.EVENT_LOG)
 
 
 STREAM_BRONZE_EVENTS_SQL = f"{WITH_CLEAN} SELECT * FROM clean_events"
 
 
-def stream_silver_events(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+def stream_silver_events(
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep a silver table of distinct, date-cleaned events, however late a copy comes."""
     lake = open_lake(spark, base)
-    replay(events.to_silver, lake, Extract(spark, data_dir), "workflow_events")
+    replay(events.to_silver, lake, Extract(spark, inbox or data_dir), "workflow_events")
     return lake.silver.read(events.EVENT_LOG).drop(events.EVENT_MONTH)
 
 
@@ -49,21 +57,28 @@ SELECT DISTINCT application_id, old_status, new_status, event_date FROM clean_ev
 """
 
 
-def stream_hire_dates(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+def stream_hire_dates(
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep each application's first hire date current."""
     lake = open_lake(spark, base)
-    replay(events.to_hire_dates, lake, Extract(spark, data_dir), "workflow_events")
+    replay(events.to_hire_dates, lake, Extract(spark, inbox or data_dir), "workflow_events")
     return lake.gold.read(events.HIRE_DATES)
 
 
 STREAM_HIRE_DATES_SQL = f"{WITH_CLEAN} SELECT * FROM first_hires WHERE application_id IS NOT NULL"
 
 
-def stream_time_to_hire(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+def stream_time_to_hire(
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep time to hire per job and department current, through bronze, silver and hire dates."""
     data, lake = Extract(spark, data_dir), open_lake(spark, base)
-    replay(events.through_all_layers, lake, data, "workflow_events")
-    return events.publish_time_to_hire(lake, data)
+    job = partial(events.through_all_layers, publish=True, silver=data)
+    replay(job, lake, Extract(spark, inbox or data_dir), "workflow_events")
+    if not lake.gold.has(events.LIVE_PER_JOB):
+        events.publish_time_to_hire(lake, data)
+    return events.published_time_to_hire(lake)
 
 
 STREAM_TIME_TO_HIRE_SQL = f"""{WITH_CLEAN}
@@ -78,11 +93,11 @@ GROUP BY level, group_key
 
 
 def stream_daily_status_counts(
-    spark: SparkSession, data_dir: str, base: str | None = None
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep daily event counts per status, correcting past days when late events come."""
-    lake = open_lake(spark, base)
-    replay(events.to_daily_status_counts, lake, Extract(spark, data_dir), "workflow_events")
+    arrivals, lake = Extract(spark, inbox or data_dir), open_lake(spark, base)
+    replay(events.to_daily_status_counts, lake, arrivals, "workflow_events")
     return lake.gold.read(events.DAILY_STATUS_COUNTS)
 
 
@@ -92,11 +107,11 @@ SELECT event_date, new_status, count(*) AS event_count FROM clean_events GROUP B
 
 
 def stream_late_event_routing(
-    spark: SparkSession, data_dir: str, base: str | None = None
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Route events to on-time, late and undated tables; count each table by delivery day."""
     lake = open_lake(spark, base)
-    replay(routing.route_events, lake, Extract(spark, data_dir), "workflow_events")
+    replay(routing.route_events, lake, Extract(spark, inbox or data_dir), "workflow_events")
     return routing.route_counts(lake)
 
 
@@ -109,12 +124,12 @@ FROM clean_events GROUP BY 1, 2
 
 
 def stream_application_upserts(
-    spark: SparkSession, data_dir: str, base: str | None = None
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Apply application changes that arrive in any order, so that the newest wins."""
-    data, lake = Extract(spark, data_dir), open_lake(spark, base)
-    applications.seed_applications(lake, data.applications)
-    replay(applications.apply_updates, lake, data, "application_updates")
+    arrivals, lake = Extract(spark, inbox or data_dir), open_lake(spark, base)
+    applications.seed_applications(lake, Extract(spark, data_dir).applications)
+    replay(applications.apply_updates, lake, arrivals, "application_updates")
     return lake.silver.read(applications.CURRENT_APPLICATIONS)
 
 
@@ -122,11 +137,11 @@ STREAM_APPLICATION_UPSERTS_SQL = merged_sql("applications", "application_updates
 
 
 def stream_hired_before_applied(
-    spark: SparkSession, data_dir: str, base: str | None = None
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Alert once on each hire dated before its application, whichever of the two arrives first."""
-    data, lake = Extract(spark, data_dir), open_lake(spark, base)
-    replay(applications.alert_early_hires, lake, data, "workflow_events", "applications")
+    arrivals, lake = Extract(spark, inbox or data_dir), open_lake(spark, base)
+    replay(applications.alert_early_hires, lake, arrivals, "workflow_events", "applications")
     return lake.quality.read(applications.EARLY_HIRE_ALERTS)
 
 

@@ -1,7 +1,6 @@
 """How long hiring takes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hirelake.operators import time_to_hire
 from hirelake.plans import metrics
@@ -83,11 +82,7 @@ def daily_metrics_refresh(
     spark: SparkSession, data_dir: str, base: str | None = None, runs: int = 3
 ) -> DataFrame:
     """Run the daily refresh for the last delivery days, oldest first; return its snapshots."""
-    data, lake = Extract(spark, data_dir), open_lake(spark, base)
-    days = data.workflow_events.select(F.col("received_at").cast("date").alias("day")).distinct()
-    for (day,) in reversed(days.dropna().orderBy(F.desc("day")).take(runs)):
-        metrics.run_daily_refresh(lake, day, data)
-    return metrics.daily_snapshots(lake)
+    return metrics.refresh_last_days(open_lake(spark, base), Extract(spark, data_dir), runs)
 
 
 DAILY_METRICS_REFRESH_SQL = f"""{WITH_CLEAN},

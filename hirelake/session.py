@@ -8,6 +8,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +25,10 @@ SETTINGS = {
     # code, which Spark otherwise compiles anew for each start of a stream.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every distinct event. This keeps that state on disk, and stores only what
+    # a batch has changed.
+    _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Noting the Python line of every column expression takes ten calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -53,5 +60,12 @@ def local_session(
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # What fits on one machine is quicker with its state in memory and without checksum files.
+        _STATE_STORE: f"{_STREAMING}.state.HDFSBackedStateStoreProvider",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     return build_session({**local, **(settings or {})})

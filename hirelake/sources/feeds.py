@@ -13,7 +13,7 @@ from hirelake import schemas
 from hirelake.functions.columns import column
 from hirelake.sources import parsing
 from hirelake.sources.arrivals import arriving_files
-from hirelake.sources.files import Location
+from hirelake.sources.files import Location, input_files
 from hirelake.sources.literals import small_frame
 from hirelake.spreading import spread_if_small
 
@@ -129,7 +129,7 @@ class LandingFolder:
         return records.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})
 
     def file_counts(self, feeds: Iterable[Feed]) -> DataFrame:
-        counts = [(feed.name, len(self.texts(feed).inputFiles())) for feed in feeds]
+        counts = [(feed.name, len(input_files(self.texts(feed)))) for feed in feeds]
         return small_frame(self.spark, counts, "feed string, file_count bigint")
 
 

@@ -1,13 +1,13 @@
-"""Listing folders and handling small text files on any file system that Spark can reach."""
+"""Listing folders and handling small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import posixpath
 from contextlib import closing
 from functools import cached_property
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -16,14 +16,22 @@ class Location:
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        if isinstance(path, Location):
+            self.file_system = path.file_system
 
     def __str__(self) -> str:
         return self.path
 
     def __truediv__(self, name: str) -> Location:
-        child = Location(self.spark, f"{self.path}/{name}")
-        child.file_system = self.file_system
-        return child
+        return self._at(f"{self.path}/{name}")
+
+    def beside(self, folder: str) -> Location:
+        """A place of the same name, within a folder next to this one."""
+        return self._at(posixpath.join(posixpath.dirname(self.path), folder, self.name))
+
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
 
     @cached_property
     def hadoop_path(self):
@@ -33,7 +41,7 @@ class Location:
     def file_system(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    @property
+    @cached_property
     def url(self) -> str:
         """The path with the scheme of its file system."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().toString()
@@ -41,28 +49,28 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def names(self, folders_only: bool = False) -> list[str]:
+    def is_folder(self) -> bool:
+        return self.file_system.isDirectory(self.hadoop_path)
+
+    def modified_millis(self) -> int:
+        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+
+    def names(self) -> list[str]:
         """Sorted entries of the folder, without those Spark hides; none if it is missing."""
-        if not self.exists():
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        if not len(entries):
             return []
-        names = (
-            status.getPath().getName()
-            for status in self.file_system.listStatus(self.hadoop_path)
-            if not folders_only or status.isDirectory()
-        )
+        # Printed in the JVM as {path,path}, the listing takes one call and not several per entry.
+        jvm, folder = self.spark._jvm, entries[0].getPath().getParent().toString().rstrip("/")
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        printed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        _, *names = f",{printed[1:-1]}".split(f",{folder}/")
         return sorted(name for name in names if not _is_hidden(name))
 
-    def holds_any(self, urls: Iterable[str]) -> bool:
-        """Whether one of the files, named as ``DataFrame.inputFiles`` does, is under the folder."""
-        own = urlsplit(self.url)
-        return any(
-            file[:2] == own[:2] and file.path.startswith(f"{own.path}/")
-            for file in map(urlsplit, urls)
-        )
-
-    def size(self) -> int:
-        """The bytes of the file, or of all files under the folder."""
-        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+    def entry_of(self, url: str) -> str:
+        """The path within the folder of a file that Spark names by its URL."""
+        own, file = (unquote(urlsplit(each).path) for each in (self.url, url))
+        return posixpath.relpath(file, own)
 
     def read_text(self) -> str:
         with closing(self.file_system.open(self.hadoop_path)) as stream:
@@ -83,6 +91,20 @@ class Location:
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
+    def remove_own(self) -> None:
+        """Delete a working folder that the caller has itself just named and made."""
+        self.file_system.delete(self.hadoop_path, True)
+
+    def _at(self, path: str) -> Location:
+        other = Location(self.spark, path)
+        other.file_system = self.file_system
+        return other
+
+
+def input_files(rows: DataFrame):
+    """The URLs of the files behind the rows, as a sequence that stays in the JVM."""
+    return rows._jdf.inputFiles()
+
 
 def _is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)

@@ -5,17 +5,15 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from hirelake import schemas
 from hirelake.concurrency import run_together
 from hirelake.sources.files import Location
-from hirelake.sources.versioned import VersionedTable
+from hirelake.sources.table import PARQUET, Table
 from hirelake.spreading import by_partition
 
-PARQUET = "parquet"
-VERSIONED = "versioned"
-TABLE_FORMATS = (PARQUET, "orc", "delta", VERSIONED)
+DELTA = "delta"
+TABLE_FORMATS = (PARQUET, "orc", DELTA)
 
 
 class TableSource(Protocol):
@@ -37,66 +35,66 @@ class Layer:
         return str(self.location / name)
 
     def table_names(self) -> list[str]:
-        return self.location.names(folders_only=True)
+        return [name for name in self.location.names() if (self.location / name).is_folder()]
 
-    def versioned(self, name: str) -> VersionedTable:
-        """The named table for a job that changes it in place, whatever the layer's format."""
-        return VersionedTable(self.spark, self.path(name))
+    def table(self, name: str) -> Table:
+        """The named table, for a job that changes it in place. That takes plain files."""
+        table_format = PARQUET if self.table_format == DELTA else self.table_format
+        return Table(self.spark, self.location / name, table_format)
 
     def has(self, name: str) -> bool:
-        return bool((self.location / name).names()) or self.versioned(name).exists()
+        return self.table(name).exists()
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The named table. Given its ``schema``, Spark need not look into the files for it."""
-        if self._is_versioned(name):
-            return self.versioned(name).read()
-        schema = None if self.table_format == "delta" else schema
-        return self.spark.read.load(self.path(name), self.table_format, schema)
+    def read(self, name: str) -> DataFrame:
+        return Table(self.spark, self.location / name, self.table_format).read()
 
     def store(
         self, name: str, rows: DataFrame, partition_by: str | None = None, **options: object
     ) -> DataFrame:
-        """Replace the named table and return it as stored. Plain tables take writer ``options``."""
+        """Replace the named table and return it as stored. If that fails, it keeps its rows."""
         rows = by_partition(rows, partition_by)
-        if self._is_versioned(name):
-            self.versioned(name).replace(rows, partition_by)
-        elif self.has(name) and (self.location / name).holds_any(rows.inputFiles()):
-            raise ValueError(f"replacing {self.path(name)} from its own rows would lose them")
+        if self.table_format == DELTA:
+            rows.write.save(self.path(name), DELTA, "overwrite", partition_by, **options)
         else:
-            writer = rows.write.options(partitionOverwriteMode="static", **options)
-            writer.save(self.path(name), self.table_format, "overwrite", partition_by)
-        return self.read(name, rows.schema)
-
-    def store_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables side by side and return them as stored."""
-        writes = [partial(self.store, name, rows) for name, rows in tables.items()]
+            self.table(name).replace(rows, partition_by, **options)
+        return self.read(name)
+
+    def store_all(
+        self, tables: Mapping[str, DataFrame], partitions: Mapping[str, str] | None = None
+    ) -> dict[str, DataFrame]:
+        """Replace several tables side by side, some of them partitioned; return them as stored."""
+        by = partitions or {}
+        writes = [partial(self.store, name, rows, by.get(name)) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, writes), strict=True))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the named table, creating it if it is missing."""
-        if self._is_versioned(name):
-            self.versioned(name).append(rows)
+        if self.table_format == DELTA:
+            rows.write.save(self.path(name), DELTA, "append")
         else:
-            rows.write.save(self.path(name), self.table_format, "append")
-
-    def _is_versioned(self, name: str) -> bool:
-        return self.table_format == VERSIONED or self.versioned(name).exists()
+            self.table(name).append(rows)
 
 
 class Lake:
-    """The layers under one base folder.
+    """The layers under one base folder. The format ``delta`` needs that connector.
 
-    Tables that jobs rebuild whole are stored in ``table_format``. As plain Parquet or ORC, any
-    tool can read them; ``delta`` needs that connector; as ``versioned`` tables they are replaced
-    all at once, keep their history and can be merged into.
+    ``by_delivery_day`` partitions the landed events in bronze and silver by ``received_date``, so
+    that a daily run opens only the new folders. It pays once a day fills a file.
     """
 
-    def __init__(self, spark: SparkSession, base: object, table_format: str = PARQUET):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: object,
+        table_format: str = PARQUET,
+        by_delivery_day: bool = False,
+    ):
         if table_format not in TABLE_FORMATS:
             raise ValueError(f"the table format must be one of {TABLE_FORMATS}")
         self.spark = spark
         self.base = Location(spark, base)
         self.table_format = table_format
+        self.partitions = {"workflow_events": schemas.RECEIVED_DATE} if by_delivery_day else {}
         self.bronze = self.layer("bronze")
         self.silver = self.layer("silver")
         self.gold = self.layer("gold")
@@ -106,10 +104,6 @@ class Lake:
     def layer(self, name: str) -> Layer:
         return Layer(self.base / name, self.table_format)
 
-    def checkpoint(self, job: str) -> str:
-        """Where a streaming job keeps its progress."""
-        return str(self.base / "checkpoints" / job)
-
 
 def _declared(name: str) -> property:
     return property(lambda extract: extract.declared(name))
@@ -148,6 +142,10 @@ class Extract:
 
     def declared(self, name: str) -> DataFrame:
         """The table's declared columns, for which no file has to be opened."""
+        return self.as_stored(name).select(schemas.TABLES[name].names)
+
+    def as_stored(self, name: str) -> DataFrame:
+        """As ``declared``, but with the table's partition columns last, declared or not."""
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
     def tables(self, *names: str) -> dict[str, DataFrame]:

@@ -1,7 +1,6 @@
 """Working storage that outlives any executor: the shared folder in ``spark.checkpoint.dir``."""
 
 import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -14,15 +13,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder. Only a single-machine session may go without naming one."""
+    """The session's shared folder. On a single machine, its warehouse may stand in for one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hirelake-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/work"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -38,7 +36,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
     try:
         yield folder
     finally:
-        folder.file_system.delete(folder.hadoop_path, True)
+        folder.remove_own()
 
 
 def materialize(rows: DataFrame, within: Location | None = None) -> DataFrame:

@@ -4,6 +4,9 @@ Spark sizes tasks by bytes. That is right for large inputs, but it leaves a smal
 two, even where that means parsing ten times as much text or creating hundreds of files.
 """
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,5 +46,17 @@ def by_partition(rows: DataFrame, partition_by: str | None) -> DataFrame:
     return _over_all_cores(rows, value, F.when(value.isNull(), F.spark_partition_id()))
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str], size: int, bytes_each: int) -> DataFrame:
+    """Sort rows of about ``size`` bytes into tasks, and so files, that each hold their own range.
+
+    The task that a row comes from breaks ties, so that one hot key can fill several ranges.
+    """
+    is_unknown = size >= 2**62
+    ranges = [] if is_unknown else [max(1, ceil(size / bytes_each))]
+    placed = rows.withColumn("_task", F.spark_partition_id())
+    ranged = placed.repartitionByRange(*ranges, *map(column, order), "_task").drop("_task")
+    return ranged.sortWithinPartitions(*map(column, order))
+
+
 def _over_all_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)

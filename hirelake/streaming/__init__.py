@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep the tables of a lake current.
 
-Each job takes streams and a lake and returns a writer whose checkpoint is set. Start it to run
-continuously, or pass it to ``runner.catch_up`` to process what has arrived and stop.
+Each job takes streams and a lake and returns its writers, whose checkpoints are set. Pass them to
+``runner.keep_running``, or to ``runner.catch_up`` to process what has arrived and stop.
 
-Events come up to months late and none may be lost, so no job uses a watermark. What has to be
-remembered for that long is kept in tables, and not in streaming state that would grow for ever.
+Events come up to months late and none may be lost, so no job uses a watermark. The jobs that must
+remember every distinct event do so in Spark's state store, where a batch costs a lookup per row
+however long the history is. On a cluster that store should be RocksDB, as ``session`` sets it.
 """

@@ -2,18 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from hirelake.functions.dates import dated
-from hirelake.operators.upsert import mark_new
-from hirelake.plans.merge import UPDATE_ORDER, merge
+from hirelake.plans.merge import UPDATE_ORDER, merge, seed
 from hirelake.schemas import APPLICATION_UPDATES, HIRED
 from hirelake.sources.lake import Lake
-from hirelake.sources.scratch import materialized
-from hirelake.streaming.runner import Batch, for_each_batch
+from hirelake.streaming.runner import Job, append_to, update
 
 CURRENT_APPLICATIONS = "current_applications"
-APPLICATION_DATES = "application_dates"
 EARLY_HIRE_ALERTS = "alerts_hired_before_applied"
 
 _KEY = ["application_id"]
@@ -21,18 +17,17 @@ _KEY = ["application_id"]
 
 def seed_applications(lake: Lake, applications: DataFrame) -> None:
     """Start the table that ``apply_updates`` maintains from an extract, unless it exists."""
-    table = lake.silver.versioned(CURRENT_APPLICATIONS)
-    if not table.exists():
-        never = {n: F.lit(None).cast(APPLICATION_UPDATES[n].dataType) for n in UPDATE_ORDER}
-        table.replace(applications.withColumns(never))
+    never = {name: F.lit(None).cast(APPLICATION_UPDATES[name].dataType) for name in UPDATE_ORDER}
+    seed(lake.silver.table(CURRENT_APPLICATIONS), applications.withColumns(never), _KEY)
 
 
-def apply_updates(lake: Lake, updates: DataFrame) -> DataStreamWriter:
+def apply_updates(lake: Lake, updates: DataFrame) -> Job:
     """Merge application changes so that the newest wins, in whatever order they arrive.
 
-    Each stored row notes the update that it holds, and gives way to a newer one only.
+    Each stored row notes the update that it holds, and gives way to a newer one only. Updates
+    without an id match nothing, so the table also notes its last batch, lest they go in twice.
     """
-    table = lake.silver.versioned(CURRENT_APPLICATIONS)
+    table = lake.silver.table(CURRENT_APPLICATIONS)
 
     def age(row: Column) -> Column:
         return F.struct(*(row[name].alias(name) for name in UPDATE_ORDER))
@@ -40,53 +35,29 @@ def apply_updates(lake: Lake, updates: DataFrame) -> DataStreamWriter:
     def is_newer(stored: Column, incoming: Column) -> Column:
         return age(incoming) > age(stored)
 
-    def handle(batch: Batch) -> None:
-        if not batch.is_in(table):
-            merge(table, batch.rows, _KEY, UPDATE_ORDER, is_newer, batch.mark)
+    def handle(rows: DataFrame, number: int) -> None:
+        batch = [lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number]
+        if table.notes().get("stream_batch") != batch:
+            merge(table, rows, _KEY, UPDATE_ORDER, is_newer, {"stream_batch": batch})
 
-    return for_each_batch(updates, lake.checkpoint("apply_updates"), handle)
+    return [update(table, updates, handle)]
 
 
-def alert_early_hires(lake: Lake, events: DataFrame, applications: DataFrame) -> DataStreamWriter:
+def alert_early_hires(lake: Lake, events: DataFrame, applications: DataFrame) -> Job:
     """Store one alert for each hire date that lies before a date of its application.
 
-    Either side may come first, by any delay. The distinct dates of both are therefore kept in a
-    table, and each batch is compared with the stored dates of the applications that it names.
+    Either side may come first, by any delay. Only distinct dates reach the join, so even an
+    application with millions of events has no more state than the calendar has days.
     """
-    known = lake.silver.versioned(APPLICATION_DATES)
-    alerts = lake.quality.versioned(EARLY_HIRE_ALERTS)
-    hires = events.where(F.col("new_status") == HIRED)
-    dates = _dates(hires, "event_timestamp", is_hire=True).unionByName(
-        _dates(applications, "apply_date", is_hire=False)
-    )
-
-    def handle(batch: Batch) -> None:
-        if batch.is_in(known):
-            return
-        stored = known.read() if known.exists() else None
-        with materialized(mark_new(batch.rows, stored, _KEY)) as relevant:
-            # Alerts go first: once the dates are stored, they no longer count as new.
-            batch.append_once(alerts, _new_alerts(relevant))
-            batch.append_once(known, relevant.where("is_new").drop("is_new"))
-
-    return for_each_batch(dates, lake.checkpoint("alert_early_hires"), handle)
-
-
-def _dates(rows: DataFrame, name: str, is_hire: bool) -> DataFrame:
-    identified = rows.where(F.col("application_id").isNotNull())
-    return dated(identified, name, "day").select(*_KEY, F.lit(is_hire).alias("is_hire"), "day")
-
-
-def _new_alerts(dates: DataFrame) -> DataFrame:
-    def side(is_hire: bool, name: str) -> DataFrame:
-        rows = dates.where(F.col("is_hire") == is_hire)
-        return rows.select(*_KEY, F.col("day").alias(name), F.col("is_new").alias(f"new_{name}"))
-
-    return (
-        side(False, "apply_date")
-        .join(side(True, "hire_date"), _KEY)
+    hires = _distinct_dates(events.where(F.col("new_status") == HIRED), "event_timestamp")
+    alerts = (
+        _distinct_dates(applications, "apply_date")
+        .join(hires.toDF(*_KEY, "hire_date"), _KEY)
         .where(F.col("hire_date") < F.col("apply_date"))
-        .where(F.col("new_hire_date") | F.col("new_apply_date"))
-        .select(*_KEY, "apply_date", "hire_date")
         .withColumn("days_early", F.datediff("apply_date", "hire_date"))
     )
+    return [append_to(lake.quality.table(EARLY_HIRE_ALERTS), alerts)]
+
+
+def _distinct_dates(rows: DataFrame, name: str) -> DataFrame:
+    return dated(rows.select(*_KEY, name).dropna(), name).dropDuplicates()

@@ -1,23 +1,21 @@
 """The event stream on its way through bronze and silver to gold."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from hirelake.concurrency import run_together
 from hirelake.operators import time_to_hire
 from hirelake.operators.frames import stack
-from hirelake.operators.upsert import mark_new
 from hirelake.plans.event_log import EVENT_DATE, EVENT_LOG, with_event_date
 from hirelake.plans.metrics import merge_hire_dates
-from hirelake.schemas import HIRED, STATUS_CHANGES
+from hirelake.schemas import HIRED
 from hirelake.sources.feeds import WORKFLOW_EVENTS, FileArchive
 from hirelake.sources.lake import Lake, TableSource
 from hirelake.sources.scratch import materialized
-from hirelake.sources.versioned import VersionedTable
-from hirelake.streaming.runner import Batch, for_each_batch
+from hirelake.streaming.runner import Job, append_to, follow, update
 
 EVENT_RECORDS = "event_records"
 HIRE_DATES = "hire_dates"
@@ -27,124 +25,101 @@ LIVE_PER_DEPARTMENT = "live_time_to_hire_per_department"
 
 # Events have no id. Two deliveries are the same event if they agree in these columns.
 _EVENT_IDENTITY = ("application_id", "old_status", "new_status", EVENT_DATE)
-# The partition column of the silver log.
-EVENT_MONTH = "event_month"
 
 
-def land_records(lake: Lake, records: DataFrame) -> DataStreamWriter:
+def land_records(lake: Lake, records: DataFrame) -> Job:
     """Append the records of newly landed event files to bronze, each file exactly once."""
-    table = lake.bronze.versioned(EVENT_RECORDS)
-    return for_each_batch(
-        records, lake.checkpoint("land_records"), lambda batch: batch.append_once(table, batch.rows)
-    )
+    return [append_to(lake.bronze.table(EVENT_RECORDS), records)]
 
 
-def land_archived_files(lake: Lake, files: DataFrame) -> DataStreamWriter:
+def land_archived_files(lake: Lake, files: DataFrame) -> Job:
     """As ``land_records``, for files that arrive as the rows of an archive table."""
-    table = lake.bronze.versioned(EVENT_RECORDS)
-
-    def handle(batch: Batch) -> None:
-        batch.append_once(table, FileArchive(batch.rows).records(WORKFLOW_EVENTS))
+    return land_records(lake, FileArchive(files).records(WORKFLOW_EVENTS))
 
-    return for_each_batch(files, lake.checkpoint("land_archived_files"), handle)
 
-
-def to_bronze(lake: Lake, events: DataFrame) -> DataStreamWriter:
+def to_bronze(lake: Lake, events: DataFrame) -> Job:
     """Append every event exactly once to the bronze log, partitioned by its date."""
-    return for_each_batch(events, lake.checkpoint("to_bronze"), partial(_update_bronze, lake))
+    return [append_to(lake.bronze.table(EVENT_LOG), with_event_date(events), EVENT_DATE)]
 
 
-def to_silver(lake: Lake, events: DataFrame) -> DataStreamWriter:
+def to_silver(lake: Lake, events: DataFrame) -> Job:
     """Keep the silver log at one row per distinct event, however late a copy comes."""
-    changes = events.select(*STATUS_CHANGES.names)
-    return for_each_batch(changes, lake.checkpoint("to_silver"), partial(_update_silver, lake))
+    distinct = with_event_date(events).select(*_EVENT_IDENTITY).dropDuplicates()
+    return [append_to(lake.silver.table(EVENT_LOG), distinct)]
 
 
-def to_hire_dates(lake: Lake, events: DataFrame) -> DataStreamWriter:
-    """Keep each application's first hire date; a late event with an earlier date moves it back."""
-    hires = events.where(F.col("new_status") == HIRED)
-    return for_each_batch(
-        hires.select("application_id", "new_status", "event_timestamp"),
-        lake.checkpoint("to_hire_dates"),
-        partial(_update_hire_dates, lake),
-    )
+def to_hire_dates(
+    lake: Lake, events: DataFrame, afterwards: Callable[[], object] | None = None
+) -> Job:
+    """Keep each application's first hire date; a late event with an earlier date moves it back.
 
-
-def through_all_layers(lake: Lake, events: DataFrame, publish: bool = False) -> DataStreamWriter:
-    """The work of ``to_bronze``, ``to_silver`` and ``to_hire_dates`` in one job.
-
-    With ``publish``, each batch ends with ``publish_time_to_hire`` for the lake's silver
-    applications and jobs; after a backlog it is cheaper to call that once. Every write can be
-    repeated safely, so a batch that failed halfway is completed when it runs again.
+    ``afterwards`` is called at the end of each batch.
     """
+    table = lake.gold.table(HIRE_DATES)
+    table.declare(StructType.fromDDL("application_id string, hire_date date"))
+    hires = with_event_date(events.where(F.col("new_status") == HIRED))
+    hires = hires.select("application_id", "new_status", F.col(EVENT_DATE).alias("event_timestamp"))
 
-    def handle(batch: Batch) -> None:
-        updates = (_update_bronze, _update_silver, _update_hire_dates)
-        run_together(lake.spark, [partial(update, lake, batch) for update in updates])
-        if publish:
-            publish_time_to_hire(lake)
-
-    return for_each_batch(events, lake.checkpoint("through_all_layers"), handle)
+    def handle(rows: DataFrame, _number: int) -> None:
+        merge_hire_dates(table, rows)
+        if afterwards:
+            afterwards()
 
+    return [update(table, hires, handle)]
 
-def _update_bronze(lake: Lake, batch: Batch) -> None:
-    batch.append_once(lake.bronze.versioned(EVENT_LOG), with_event_date(batch.rows), EVENT_DATE)
 
+def through_all_layers(
+    lake: Lake, events: DataFrame, publish: bool = False, silver: TableSource | None = None
+) -> Job:
+    """Append the events to bronze, deduplicate bronze into silver, and take hire dates from that.
 
-def _update_silver(lake: Lake, batch: Batch) -> None:
-    table = lake.silver.versioned(EVENT_LOG)
-    month = F.trunc(EVENT_DATE, "month").alias(EVENT_MONTH)
-    events = with_event_date(batch.rows).select(*_EVENT_IDENTITY, month)
-    marked = mark_new(events, _possible_originals(table, events), _EVENT_IDENTITY)
-    table.append(marked.where("is_new").drop("is_new"), EVENT_MONTH)
-
-
-def _possible_originals(table: VersionedTable, events: DataFrame) -> DataFrame | None:
-    """The stored events of the same months, since a copy has the date of its original."""
-    version = table.latest()
-    if version is None:
-        return None
-    months = [month for (month,) in events.select(EVENT_MONTH).distinct().collect()]
-    return table.read(version, version.paths_of(months))
-
-
-def _update_hire_dates(lake: Lake, batch: Batch) -> None:
-    merge_hire_dates(lake.gold.versioned(HIRE_DATES), batch.rows)
+    Each layer follows the table before it with a checkpoint of its own, and dates are parsed once.
+    With ``publish``, each batch of hire dates ends with ``publish_time_to_hire``.
+    """
+    afterwards = partial(publish_time_to_hire, lake, silver) if publish else None
+    return [
+        *to_bronze(lake, events),
+        *to_silver(lake, follow(lake.bronze.table(EVENT_LOG))),
+        *to_hire_dates(lake, follow(lake.silver.table(EVENT_LOG)), afterwards),
+    ]
 
 
-def publish_time_to_hire(lake: Lake, silver: TableSource | None = None) -> DataFrame:
+def publish_time_to_hire(lake: Lake, silver: TableSource | None = None) -> None:
     """Bring the job and department tables up to the streamed hire dates, reading no events.
 
-    Returns both as stored, told apart by ``level``. ``silver`` has the applications and jobs, and
-    defaults to the lake's own silver layer.
+    ``silver`` has the applications and jobs, and defaults to the lake's own silver layer.
     """
     silver = silver or lake.silver
     timed = time_to_hire.per_application(silver.read("applications"), lake.gold.read(HIRE_DATES))
     with materialized(time_to_hire.totals(timed, "job_id")) as totals:
-        stored = lake.gold.store_all(
+        lake.gold.store_all(
             {
                 LIVE_PER_JOB: time_to_hire.job_means(totals),
                 LIVE_PER_DEPARTMENT: time_to_hire.department_means(totals, silver.read("jobs")),
             }
         )
+
+
+def published_time_to_hire(lake: Lake) -> DataFrame:
+    """The stored job and department tables as one, told apart by ``level``."""
+    per_job, per_department = map(lake.gold.read, (LIVE_PER_JOB, LIVE_PER_DEPARTMENT))
     levels = {
-        "job": stored[LIVE_PER_JOB].withColumnRenamed("job_id", "group_key"),
-        "department": stored[LIVE_PER_DEPARTMENT].withColumnRenamed("department", "group_key"),
+        "job": per_job.withColumnRenamed("job_id", "group_key"),
+        "department": per_department.withColumnRenamed("department", "group_key"),
     }
     return stack(levels, "level")
 
 
-def to_daily_status_counts(lake: Lake, events: DataFrame) -> DataStreamWriter:
+def to_daily_status_counts(lake: Lake, events: DataFrame) -> Job:
     """Keep the events counted per date and status; late ones correct their own day.
 
     The state is one number for each date and status, however many events there are.
     """
-    table = lake.gold.versioned(DAILY_STATUS_COUNTS)
+    table = lake.gold.table(DAILY_STATUS_COUNTS)
     counts = (
         with_event_date(events)
         .groupBy(EVENT_DATE, "new_status")
         .agg(F.count("*").alias("event_count"))
     )
-    checkpoint = lake.checkpoint("to_daily_status_counts")
-    writer = for_each_batch(counts, checkpoint, lambda batch: table.replace(batch.rows))
-    return writer.outputMode("complete")
+    table.declare(counts.schema)
+    return [update(table, counts, lambda rows, _: table.replace(rows)).outputMode("complete")]

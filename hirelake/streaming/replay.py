@@ -2,75 +2,40 @@
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
-from hashlib import sha256
 from math import ceil
-from posixpath import basename
+from posixpath import basename, dirname, join
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from hirelake.concurrency import run_together
 from hirelake.sources.arrivals import MAX_BATCH_FILES, arriving_files
-from hirelake.sources.files import Location
+from hirelake.sources.files import Location, input_files
 from hirelake.sources.lake import Extract, Lake
-from hirelake.streaming.runner import catch_up
+from hirelake.streaming.runner import Job, catch_up
 
 MIN_BATCHES = 3
-# Fewer rows than this are not worth a task of their own.
-_ROWS_PER_TASK = 25_000
 
 
-@dataclass(frozen=True)
-class _Backlog:
-    """A folder of Parquet files that a job has to work off."""
-
-    folder: Location
-    schema: StructType
-    files: list[str]
-
-    def stream(self, first_file_only: bool) -> DataFrame:
-        per_batch = ceil((len(self.files) - 1) / (MIN_BATCHES - 1))
-        reader = arriving_files(self.folder.spark, min(max(per_batch, 1), MAX_BATCH_FILES))
-        if first_file_only:
-            name = unquote(basename(min(self.files)))
-            reader = reader.option("pathGlobFilter", re.escape(name))
-        # Folders are read as partitions, just as in a batch read of the table.
-        return reader.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=False)
-
-
-def replay(job: Callable[..., DataStreamWriter], lake: Lake, data: Extract, *tables: str) -> None:
-    """Send all rows of the named tables through ``job(lake, *streams)``, in several batches.
+def replay(job: Callable[..., Job], lake: Lake, data: Extract, *tables: str) -> None:
+    """Stream the files of the named tables, where they lie, through ``job(lake, *streams)``.
 
     The job first runs on one file of each table, so that a mistake shows before much is spent. It
-    is then stopped and resumed from its checkpoint for the rest. Replaying the same tables again
-    adds nothing, and the job can carry on from there with a live stream.
+    is then stopped and resumed from its checkpoint for the rest, in several batches. A later replay
+    takes in only the files that were added, and the job can carry on with a live stream.
     """
-    backlogs = run_together(lake.spark, [partial(_backlog, lake, data, name) for name in tables])
     for first_file_only in (True, False):
-        catch_up(job(lake, *(backlog.stream(first_file_only) for backlog in backlogs)))
-
-
-def _backlog(lake: Lake, data: Extract, table: str) -> _Backlog:
-    """The table's own files. Only if they are too few to make batches, a copy cut into more."""
-    rows, folder = data.declared(table), Location(lake.spark, data.path(table))
-    files = rows.inputFiles()
-    if len(files) < MIN_BATCHES:
-        origin = sha256(f"{folder} {folder.size()}".encode()).hexdigest()[:16]
-        folder = lake.base / "inbox" / f"{table}-{origin}"
-        marker = folder / "_complete"
-        if not marker.exists():
-            writer = rows.write.option("maxRecordsPerFile", _rows_per_file(rows))
-            writer.parquet(folder.path, mode="overwrite")
-            marker.write_text("")
-        files = lake.spark.read.schema(rows.schema).parquet(folder.path).inputFiles()
-    return _Backlog(folder, rows.schema, files)
-
-
-def _rows_per_file(rows: DataFrame) -> int:
-    per_batch = max(rows.count() // MIN_BATCHES, 1)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return ceil(per_batch / min(ceil(per_batch / _ROWS_PER_TASK), cores))
+        catch_up(job(lake, *(_stream(data, name, first_file_only) for name in tables)))
+
+
+def _stream(data: Extract, table: str, first_file_only: bool) -> DataFrame:
+    rows, place = data.as_stored(table), Location(data.spark, data.path(table))
+    files = input_files(rows)
+    per_batch = ceil((len(files) - 1) / (MIN_BATCHES - 1))
+    reader = arriving_files(data.spark, min(max(per_batch, 1), MAX_BATCH_FILES))
+    if first_file_only and len(files):
+        reader = reader.option("pathGlobFilter", re.escape(unquote(basename(files[0]))))
+    # Spark streams a single file only if it is named by a pattern.
+    pattern = join(dirname(place.path), "{" + re.escape(place.name) + "}")
+    # Subfolders are read as partitions, just as in a batch read of the table.
+    reader = reader.schema(rows.schema).option("recursiveFileLookup", False)
+    return reader.parquet(place.path if place.is_folder() else pattern)

@@ -1,42 +1,32 @@
 """Sorting streamed events by punctuality, so that late and undated ones are kept and seen."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from hirelake.concurrency import run_together
 from hirelake.operators.frames import count_by, stack
 from hirelake.plans.event_log import EVENT_DATE, with_event_date
 from hirelake.sources.lake import Lake
-from hirelake.streaming.runner import Batch, for_each_batch
+from hirelake.streaming.runner import Job, append_to
 
 ROUTE_TABLES = {"on_time": "events_on_time", "late": "events_late", "undated": "events_undated"}
 
 
-def route_events(lake: Lake, events: DataFrame, grace_days: int = 7) -> DataStreamWriter:
+def route_events(lake: Lake, events: DataFrame, grace_days: int = 7) -> Job:
     """Append each event exactly once to the table of its route.
 
     An event is late if it was received more than ``grace_days`` after its date. That depends on
     the row alone, unlike a watermark, which depends on the rows that happened to come before.
     """
-    tables = {name: lake.bronze.versioned(table) for name, table in ROUTE_TABLES.items()}
     lag = F.datediff(F.col("received_at").cast("date"), EVENT_DATE)
     route = (
         F.when(F.col(EVENT_DATE).isNull(), "undated")
         .when(lag > grace_days, "late")
         .otherwise("on_time")
     )
-
-    def handle(batch: Batch) -> None:
-        appends = [
-            partial(batch.append_once, table, batch.rows.where(route == name))
-            for name, table in tables.items()
-        ]
-        run_together(lake.spark, appends)
-
-    return for_each_batch(with_event_date(events), lake.checkpoint("route_events"), handle)
+    return [
+        append_to(lake.bronze.table(table), with_event_date(events).where(route == name))
+        for name, table in ROUTE_TABLES.items()
+    ]
 
 
 def route_counts(lake: Lake) -> DataFrame:

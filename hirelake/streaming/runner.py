@@ -1,62 +1,64 @@
-"""Running and resuming streams, and storing each of their batches once."""
+"""Writing streams to the tables of a lake, and running them."""
 
 from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from hirelake.sources.versioned import Properties, VersionedTable
+from hirelake.sources.arrivals import arriving_files
+from hirelake.sources.table import Table
+from hirelake.spreading import by_partition
+
+# The writers of one job. Each comes after those whose tables it reads.
+Job = list[DataStreamWriter]
 
 # PySpark sets up its link from the JVM back to Python on first use, and not safely across threads.
 _first_callback = Lock()
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Resume a job from its checkpoint, process everything that has arrived, and stop it."""
-    query = writer.trigger(availableNow=True).start()
+def catch_up(job: Job) -> None:
+    """Resume a job from its checkpoints, process everything that has arrived, and stop it."""
+    for writer in job:
+        query = writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def keep_running(spark: SparkSession, job: Job, interval: str) -> None:
+    """Run a job at an interval such as "5 minutes", until one of its writers fails."""
+    queries = [writer.trigger(processingTime=interval).start() for writer in job]
     try:
-        query.awaitTermination()
+        spark.streams.awaitAnyTermination()
     finally:
-        query.stop()
-
+        for query in queries:
+            query.stop()
 
-class Batch:
-    """One micro-batch.
 
-    After a failure Spark runs the last batch again. A table that is written with ``mark`` as its
-    properties stores the batch's number together with its rows, so ``is_in`` can tell.
-    """
+def append_to(table: Table, rows: DataFrame, partition_by: str | None = None) -> DataStreamWriter:
+    """A writer that appends through Spark's file sink, which stores each batch exactly once."""
+    table.declare(rows.schema, partition_by)
+    writer = _writer_of(table, by_partition(rows, partition_by))
+    writer = writer.format(table.table_format).option("path", table.location.path)
+    return writer.partitionBy(partition_by) if partition_by else writer
 
-    def __init__(self, rows: DataFrame, number: int):
-        self.rows = rows
-        self.number = number
-        self.stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
-    @property
-    def mark(self) -> Properties:
-        return {"stream": self.stream, "stream_batch": self.number}
+def update(
+    table: Table, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A writer that has ``handle`` change the table. After a failure, it gets a batch again."""
+    with _first_callback:
+        return _writer_of(table, rows).foreachBatch(handle)
 
-    def is_in(self, table: VersionedTable) -> bool:
-        noted = table.properties()
-        if "stream" not in noted:
-            return False
-        if noted["stream"] != self.stream:
-            raise RuntimeError(f"{table.location} was written from another checkpoint")
-        return noted["stream_batch"] >= self.number
 
-    def append_once(
-        self, table: VersionedTable, rows: DataFrame, partition_by: str | None = None
-    ) -> None:
-        """Append rows made from this batch, unless an earlier attempt at it has."""
-        if not self.is_in(table):
-            table.append(rows, partition_by, self.mark)
+def follow(table: Table) -> DataFrame:
+    """The rows that ``append_to`` stores in a table, as a stream of their own."""
+    reader = arriving_files(table.spark).option("recursiveFileLookup", False)
+    return reader.load(table.location.path, table.table_format, table.read([]).schema)
 
 
-def for_each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[Batch], None]
-) -> DataStreamWriter:
-    """A writer that passes each micro-batch of the stream to ``handle``."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    with _first_callback:
-        return writer.foreachBatch(lambda rows, number: handle(Batch(rows, number)))
+def _writer_of(table: Table, rows: DataFrame) -> DataStreamWriter:
+    """The checkpoint goes with the table, so whichever job writes it carries on from the last."""
+    return rows.writeStream.option("checkpointLocation", table.location.beside("_checkpoints").path)

@@ -5,7 +5,7 @@ import pytest
 
 from hirelake.session import local_session
 from hirelake.sources.lake import Extract, Lake
-from hirelake.sources.versioned import VersionedTable
+from hirelake.sources.table import Table
 from tests.odd_extract import write_odd_extract
 
 pytest.register_assert_rewrite("tests.support")
@@ -13,13 +13,15 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8)
+    session = local_session(cores=8, settings={"spark.sql.ui.retainedExecutions": "10000"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -37,7 +39,7 @@ def odd(spark, odd_folder) -> Extract:
 def any_size(request, monkeypatch):
     """Runs a test twice, the second time on the code paths of large tables."""
     if request.param == "large":
-        monkeypatch.setattr("hirelake.plans.merge.REWRITE_WHOLE_BYTES", 0)
+        monkeypatch.setattr("hirelake.plans.merge.FILE_BYTES", 1000)
         monkeypatch.setattr("hirelake.spreading.SMALL_INPUT_BYTES", 0)
 
 
@@ -47,5 +49,5 @@ def lake(spark, tmp_path) -> Lake:
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> VersionedTable:
-    return VersionedTable(spark, tmp_path / "a table")
+def table(spark, tmp_path) -> Table:
+    return Table(spark, tmp_path / "a table")

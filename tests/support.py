@@ -67,6 +67,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def executed_plans(spark: SparkSession) -> Iterator[str]:
+    """The physical plan of every action and write that the session has run."""
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().iterator()
+    while executions.hasNext():
+        yield executions.next().physicalPlanDescription()
+
+
 def rows_scanned(filtered: DataFrame) -> int:
     """How many rows a filter on a stored table has to read from its files."""
     filtered.collect()

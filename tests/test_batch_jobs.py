@@ -3,12 +3,14 @@
 import json
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.plans import metrics
+from hirelake.plans.changes import apply_changes
 from hirelake.plans.etl import run_etl
 from hirelake.plans.inventory import run_inventory
 from hirelake.plans.reconciliation import run_reconciliation
@@ -28,7 +30,7 @@ def contents(lake):
     }
 
 
-def test_a_rerun_repairs_a_load_that_stopped(lake, odd):
+def test_a_load_that_stopped_keeps_its_tables_and_can_be_run_again(lake, odd):
     run_etl(lake, FileArchive(odd.raw_files))
     complete = contents(lake)
     assert len(complete) == 5 + 3 + 6
@@ -37,10 +39,28 @@ def test_a_rerun_repairs_a_load_that_stopped(lake, odd):
 
     with pytest.raises(Exception, match="made-up failure"):
         lake.silver.store("applications", failing(odd.applications))
+    assert contents(lake) == complete
     run_etl(lake, FileArchive(odd.raw_files))
     assert contents(lake) == complete
 
 
+def test_gold_equals_a_rebuild_after_changes_that_come_in_parts(lake, odd, tmp_path):
+    run_transform(lake, odd)
+    for last_batch in (2, 99, 99):
+        known = F.col("batch_no") <= last_batch
+        apply_changes(lake, odd.application_updates.where(known), odd.job_updates.where(known))
+    unkeyed = [
+        rows.where("application_id IS NULL").count()
+        for rows in (lake.silver.read("applications"), odd.applications, odd.application_updates)
+    ]
+    assert unkeyed[0] == unkeyed[1] + unkeyed[2] > unkeyed[1]
+
+    merged = {name: lake.silver.read(name) for name in schemas.DATE_COLUMNS}
+    rebuilt = Lake(lake.spark, tmp_path / "rebuilt")
+    run_transform(rebuilt, SimpleNamespace(read=(merged | odd.tables("candidates")).get))
+    assert contents(lake) == contents(rebuilt)
+
+
 def test_reconciliation_notices_changed_moved_and_lost_values(lake, odd):
     run_transform(lake, odd)
     jobs, events = lake.silver.read("jobs"), lake.silver.read("workflow_events")
@@ -100,14 +120,27 @@ def test_daily_runs_take_new_events_only_and_can_be_repeated(spark, small_lake):
         metrics.run_daily_refresh(small_lake, date(2024, 1, 31))
 
 
+def test_a_run_at_noon_loses_nothing_of_the_afternoon(spark, small_lake, tmp_path):
+    silver, fresh = small_lake.silver, Lake(spark, tmp_path / "fresh")
+    metrics.refresh_last_days(small_lake, silver, runs=3)
+    later = [
+        ("a1", None, "Hired", "2024-01-02", datetime(2024, 2, 3)),
+        ("a2", None, "Hired", "2024-01-04", datetime(2024, 2, 3, 15)),
+        ("a2", None, "Offer", "2024-01-04", datetime(2024, 2, 4)),
+    ]
+    silver.append("workflow_events", frame(spark, schemas.WORKFLOW_EVENTS, *later))
+    expected = [(date(2024, 2, day), "Sales", 2, mean) for day, mean in [(2, 11), (3, 2), (4, 2)]]
+    for lake in (small_lake, fresh):
+        assert_rows(metrics.refresh_last_days(lake, silver, runs=3), expected)
+
+
 def test_a_daily_run_does_not_read_earlier_deliveries(small_lake, tmp_path):
     silver = Lake(small_lake.spark, tmp_path / "by day").silver
     silver.store_all({name: small_lake.silver.read(name) for name in ("jobs", "applications")})
     events, day = small_lake.silver.read("workflow_events"), schemas.RECEIVED_DATE
     silver.store("workflow_events", events.withColumn(day, F.to_date("received_at")), day)
     metrics.run_daily_refresh(small_lake, date(2024, 2, 2), silver)
-    # Not the first file, from which Spark takes the schema.
-    (old_file,) = Path(silver.path("workflow_events")).glob("*=2024-02-02/*.parquet")
+    (old_file,) = Path(silver.path("workflow_events")).glob("*=2024-02-01/*.parquet")
     old_file.write_text("damaged on purpose")
     metrics.run_daily_refresh(small_lake, date(2024, 2, 3), silver)
     means = metrics.daily_snapshots(small_lake).select("hires", "avg_time_to_hire_days")
@@ -135,7 +168,7 @@ def test_reporting_tables_are_flat_and_replaced(lake, odd):
 
 def test_the_inventory_goes_on_past_damage(spark, lake, caplog):
     lake.bronze.store("long", spark.range(70))
-    lake.silver.versioned("wide").replace(frame(spark, "text string, n int", ("x" * 999,)))
+    lake.silver.table("wide").replace(frame(spark, "text string, n int", ("x" * 999,)))
     (lake.silver.location / "broken" / "part-0.parquet").write_text("damaged on purpose")
     tables = {row.table_name: row for row in run_inventory(lake).collect()}
     assert_rows(

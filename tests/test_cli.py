@@ -2,8 +2,8 @@
 
 import pytest
 
+from hirelake import schemas
 from hirelake.cli import main
-from hirelake.sources.lake import Lake
 from hirelake.streaming.events import LIVE_PER_DEPARTMENT
 from tests.support import assert_rows, frame
 
@@ -56,19 +56,39 @@ def test_raw_files_are_examined_without_loading_them(run, raw, lake):
     assert lake.bronze.table_names() == []
 
 
-def test_merging_into_a_versioned_lake(run, raw, spark, tmp_path):
-    base, changes, copy = tmp_path / "lake", tmp_path / "changes", tmp_path / "copy"
-    run("ingest", raw, base, "--format", "versioned")
-    bronze = Lake(spark, base).bronze
-    bronze.read("jobs").replace("Open", "Closed").write.parquet(str(changes))
-    jobs = bronze.path("jobs")
+def test_every_json_field_becomes_a_typed_column(run, raw, lake):
+    (raw / "candidates.2.json").write_text('[{"extra": {"score": 7,\n "remote": true}}]')
+    assert "|candidates|extra.score|number|1|1|1|" in run("discover", raw, lake.base)
+    extra = dict(lake.bronze.read("candidates_all_fields").dtypes)["extra"]
+    assert extra == "struct<remote:boolean,score:bigint>"
+    flat = lake.reporting.read("candidates_all_fields").select("skills", "`extra.remote`")
+    assert_rows(flat, [('["sql"]', None), (None, True)])
+
+
+def test_merging_into_and_compacting_the_tables_of_a_load(run, raw, spark, lake, tmp_path):
+    changes, updates = tmp_path / "changes", tmp_path / "updates"
+    run("etl", raw, lake.base)
+    lake.silver.read("jobs").replace("Open", "Closed").write.parquet(str(changes))
+    jobs = lake.silver.path("jobs")
     run("upsert", jobs, changes, "--keys", "job_id")
     run("compact", jobs, "--cluster-by", "job_id")
-    assert "|Closed|" in run("read", jobs)
-    run("read", jobs, "--version", 0, "--output", copy)
-    assert_rows(spark.read.parquet(str(copy)).select("status"), [("Open",)])
-    assert run("unused", jobs).count("_write=") == 2
-    assert "|a1|j1|c1|2023-01-01|2023-01-05|4|" in run("transform", base, "--format", "versioned")
+    assert_rows(spark.read.parquet(jobs).select("status"), [("Closed",)])
+    assert "of1partitions" in run("compact", lake.silver.path("workflow_events"))
+    assert lake.silver.table("workflow_events").partition_by() == schemas.RECEIVED_DATE
+
+    update = (1, 1, "a1", "j1", "c1", "03-Jan-2023")
+    frame(spark, schemas.APPLICATION_UPDATES, update).write.parquet(str(updates))
+    run("apply", lake.base, "--applications", updates)
+    assert "|2023-01-05|2|" in run("sql", lake.base, "FROM metric_time_to_hire")
+    assert "|Sales|2.0|" in run("metrics", lake.base)
+
+
+def test_reading_a_table_as_of_an_earlier_batch(run, spark, table, tmp_path):
+    batches, history = tmp_path / "batches", tmp_path / "history"
+    rows = [(1, "a", "first"), (2, "a", "second")]
+    frame(spark, "batch_no int, id string, value string", *rows).write.parquet(str(batches))
+    run("upsert", table.location, batches, "--keys", "id", "--history", history)
+    assert "|a|first|" in run("as-of", table.location, history, 1)
 
 
 def test_a_backfill_is_recognised_by_its_source(run, odd, table, tmp_path):

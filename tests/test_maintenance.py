@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake import schemas
+from hirelake.operators.tiling import with_tile
 from hirelake.plans.clustering import TILE, lookup_costs, store_clustered
 from hirelake.plans.compaction import compact
 from hirelake.plans.event_log import add_delivery
@@ -66,9 +67,8 @@ def test_a_hot_key_is_spread_over_several_files(spark, table):
 def test_only_changed_partitions_are_compacted_again(spark, table):
     table.replace(fragments(spark, 60, "id % 2"), "day")
     compact(table, "key")
-    tidy, version = set(table.read().inputFiles()), table.latest()
-    compact(table, "key")
-    assert table.latest() == version
+    tidy = set(table.read().inputFiles())
+    assert compact(table, "key") == {}
     table.append(fragments(spark, 6, 1), "day")
     compact(table, "key")
     (untouched,) = tidy & set(table.read().inputFiles())
@@ -95,7 +95,7 @@ def test_clustering_lets_a_lookup_by_any_key_skip_most_files(spark, lake):
     keys = ["a", "b", "c"]
     unrelated = [f"string(nullif(xxhash64(id, '{key}') % 500, 0)) AS {key}" for key in keys]
     rows = spark.range(30_000).selectExpr(*unrelated)
-    stored = store_clustered(lake.gold, "t", rows, keys)
+    stored = store_clustered(lake.gold, "t", rows, keys, tile_rows=500)
     assert bag(stored.drop(TILE)) == bag(rows)
 
     files = [pq.read_table(path) for path in stored.inputFiles()]
@@ -109,13 +109,25 @@ def test_clustering_lets_a_lookup_by_any_key_skip_most_files(spark, lake):
 
 def test_tiles_stay_even_when_keys_go_together(spark, lake):
     rows = spark.range(32_000).selectExpr("id AS a", "id div 10 AS b")
-    sizes = store_clustered(lake.gold, "t", rows, ["a", "b"]).groupBy(TILE).count().collect()
+    stored = store_clustered(lake.gold, "t", rows, ["a", "b"], tile_rows=2000)
+    sizes = stored.groupBy(TILE).count().collect()
     assert len(sizes) == 16 and all(1000 < size < 4000 for _, size in sizes)
 
 
+def test_tiles_keep_narrowing_however_many_are_needed(spark):
+    tiled = with_tile(spark.range(100_000), 100_000, ["id"], slices=25_000, name=TILE)
+    tiles = tiled.groupBy(TILE).agg((F.max("id") - F.min("id")).alias("width"))
+    count, widest = tiles.agg(F.count("*"), F.max("width")).first()
+    assert count >= 25_000 and widest <= 4
+
+
+def test_a_small_table_is_not_cut_up(spark, lake):
+    assert len(store_clustered(lake.gold, "t", spark.range(99), ["id"]).inputFiles()) == 1
+
+
 def test_a_lookup_by_a_unique_key_reads_one_file(spark, lake):
     rows = spark.range(16_000).selectExpr("md5(string(id)) AS a", "sha1(string(id)) AS b")
-    stored = store_clustered(lake.gold, "t", rows, ["a", "b"])
+    stored = store_clustered(lake.gold, "t", rows, ["a", "b"], tile_rows=1000)
     assert len(stored.inputFiles()) == 16
     wanted = stored.orderBy(F.hash("a")).first()
     in_its_file = stored.where(F.col(TILE) == wanted.tile).count()

@@ -1,8 +1,10 @@
+from datetime import datetime
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from hirelake.operators.upsert import possible_matches
+from hirelake.operators.upsert import possible_matches, upsert
 from hirelake.plans import merge
 from tests.support import assert_rows, failing, frame, plan_of, settings
 
@@ -66,7 +68,7 @@ def test_errors_are_raised_and_leave_the_table_as_it_was(spark, table):
 
 
 def test_only_files_that_hold_a_key_are_rewritten(spark, table, monkeypatch):
-    monkeypatch.setattr(merge, "REWRITE_WHOLE_BYTES", 0)
+    monkeypatch.setattr(merge, "FILE_BYTES", 1000)
     table.replace(spark.range(40, numPartitions=4).selectExpr("string(id) AS id", "0 AS value"))
     before = set(table.read().inputFiles())
     merge.merge(table, frame(spark, PAIRS, ("3", 1), ("new", 1)), ["id"])
@@ -74,15 +76,52 @@ def test_only_files_that_hold_a_key_are_rewritten(spark, table, monkeypatch):
     assert_rows(table.read().groupBy("value").count(), [(0, 39), (1, 2)])
 
 
-def test_batches_make_versions_and_a_second_run_takes_only_new_ones(spark, table):
-    table.replace(frame(spark, PAIRS, ("a", 0)))
+def test_a_small_batch_stays_local_after_many_merges_into_an_unsorted_table(
+    spark, table, monkeypatch
+):
+    monkeypatch.setattr(merge, "FILE_BYTES", 30_000)
+    rows = spark.range(12_000).selectExpr("format_string('%05d', id) id", "md5(string(id)) value")
+    rows.repartition(8).write.parquet(table.location.path)
+    for batch in range(6):
+        merge.merge(table, rows.where(F.xxhash64("id", F.lit(batch)) % 50 == 0), ["id"])
+    before = set(table.read().inputFiles())
+    merge.merge(table, rows.where("id > '11900'"), ["id"])
+    assert len(before) >= 10 and len(before - set(table.read().inputFiles())) == 1
+    assert_rows(spark.read.parquet(table.location.path), rows)
+
+
+def test_an_upsert_has_one_join(spark):
+    rows = spark.range(9).selectExpr("string(id) id", "1 value")
+    assert plan_of(upsert(rows, rows.limit(3), ["id"])).count("Join ") == 1
+
+
+@pytest.mark.usefixtures("any_size")
+def test_a_merge_moves_a_row_to_its_new_partition(spark, table):
+    table.replace(frame(spark, PAIRS, ("a", 1), ("b", 1), ("c", 2), ("d", None)), "value")
+    merge.merge(table, frame(spark, PAIRS, ("a", 2), ("d", 3), ("e", None)), ["id"])
+    assert_rows(table.read(), [("a", 2), ("b", 1), ("c", 2), ("d", 3), ("e", None)])
+
+
+def test_batches_keep_a_history_and_a_second_run_takes_only_new_ones(spark, lake):
+    table, history = lake.silver.table("t"), lake.silver.table("history")
+    table.replace(frame(spark, BATCHES, *[(None, "a", 0)] * 2))
     first = [(2, "a", 1), (2, "a", 2), (2, None, 2)]
-    merge.merge_batches(table, frame(spark, BATCHES, *first), ["id"], ["value"])
-    both = frame(spark, BATCHES, *first, (10, "a", 10), (9, "a", 9))
-    merge.merge_batches(table, both, ["id"], ["value"])
-    assert_rows(table.read(), [("a", 10), (None, 2)])
-    assert_rows(merge.read_after_batch(table, 8), [("a", 2), (None, 2)])
-    assert_rows(merge.read_after_batch(table, 1), [("a", 0)])
+    for rows in (first, [*first, (10, "a", 10), (9, "a", 9), (9, "b", 9)]):
+        merge.merge_batches(table, frame(spark, BATCHES, *rows), ["id"], ["value"], history)
+    assert_rows(table.read().drop("batch_no"), [("a", 10), ("a", 10), ("b", 9), (None, 2)])
+    assert_rows(merge.read_after_batch(table, history, 8), [("a", 2), ("a", 2), (None, 2)])
+    assert_rows(merge.read_after_batch(table, history, 1), [("a", 0), ("a", 0)])
+
+
+def test_deliveries_resume_in_the_middle_of_a_period_and_of_a_moment(spark, table):
+    schema, month = "id string, value int, received_at timestamp_ntz", F.month("received_at")
+    early, cut, late, later = (datetime(2024, *day) for day in [(1, 1), (1, 15), (1, 20), (2, 1)])
+    before = [("a", 1, early), (None, 1, early), ("b", 5, cut), (None, 2, cut)]
+    after = [("b", 4, cut), ("c", 1, cut), (None, 2, cut), ("a", 0, late), (None, 3, later)]
+    for rows in (before, before + after, before + after):
+        merge.merge_deliveries(table, frame(spark, schema, *rows), ["id"], ["value"], month)
+    unkeyed = [(None, value) for value in (1, 2, 2, 3)]
+    assert_rows(table.read().drop("received_at"), [("a", 0), ("b", 5), ("c", 1), *unkeyed])
 
 
 def test_a_batch_with_a_repeated_key_is_refused_whole(spark, table, caplog):

@@ -1,12 +1,12 @@
 """Every ready-made query runs on ordinary, odd and empty tables, and gives what its SQL says."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from hirelake.queries.catalog import QUERIES, sql_of
 from tests.odd_extract import write_odd_extract
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, executed_plans
 
 # No result may depend on these, so the odd tables are queried with all of them changed.
 UNUSUAL_SETTINGS = {
@@ -22,7 +22,6 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 def check(query, session, folder):
     result = query(session, str(folder))
-    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
     if sql := sql_of(query):
         assert_matches_sql(result, sql, folder)
     else:
@@ -59,3 +58,9 @@ def checks(request, extracts):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(checks, name, extract):
     checks[name, extract].result()
+
+
+def test_no_step_of_any_query_is_unscalable(spark, checks):
+    """Most queries store what they compute, so every plan that has run is examined."""
+    wait(checks.values())
+    assert not [plan for plan in executed_plans(spark) if any(map(plan.count, UNSCALABLE_STEPS))]

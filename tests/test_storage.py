@@ -1,30 +1,35 @@
-"""Layers, versioned tables and the shared working folder."""
+"""Layers, tables and the shared working folder."""
 
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from hirelake import spreading
 from hirelake.sources import scratch
+from hirelake.sources.files import Location
 from hirelake.sources.lake import Lake
+from hirelake.sources.table import Table
 from tests.support import AS_IF_LARGE, assert_rows, failing, frame, largest_task_share, settings
 
+DATED = "n int, day date"
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 
-@pytest.mark.parametrize("table_format", ["parquet", "orc", "versioned"])
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
 def test_storing_replaces_every_partition(spark, tmp_path, table_format):
     gold = Lake(spark, tmp_path, table_format).gold
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        gold.store("t", frame(spark, "n int, day date", (1, MONDAY)), "day")
-        gold.store("t", frame(spark, "n int, day date", (2, TUESDAY), (3, None)), "day")
+        gold.store("t", frame(spark, DATED, (1, MONDAY)), "day")
+        gold.store("t", frame(spark, DATED, (2, TUESDAY), (3, None)), "day")
     assert gold.table_names() == ["t"]
     assert_rows(gold.read("t"), [(2, TUESDAY), (3, None)])
 
 
-@pytest.mark.parametrize("table_format", ["parquet", "versioned"])
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
 def test_appending_creates_and_extends(spark, tmp_path, table_format):
     layer = Lake(spark, tmp_path, table_format).quality
     assert not layer.has("t")
@@ -33,16 +38,6 @@ def test_appending_creates_and_extends(spark, tmp_path, table_format):
     assert_rows(layer.read("t"), [(0,), (0,), (1,)])
 
 
-def test_a_plain_table_is_not_replaced_from_itself(spark, tmp_path):
-    gold = Lake(spark, tmp_path / "a lake").gold
-    other = gold.store("t2", spark.range(3))
-    for _ in range(2):
-        stored = gold.store("t", other)
-    with pytest.raises(ValueError, match="its own rows"):
-        gold.store("t", stored.where("id > 0"))
-    assert gold.read("t").count() == 3
-
-
 def test_a_hot_partition_of_a_large_table_is_written_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(spreading, "SMALL_INPUT_BYTES", 0)
     rows = spark.range(100_000).selectExpr("xxhash64(id) AS n", "if(id % 2 = 0, 0, id % 99) AS day")
@@ -50,12 +45,14 @@ def test_a_hot_partition_of_a_large_table_is_written_by_several_tasks(spark, mon
         assert largest_task_share(spreading.by_partition(rows, "day")) < 0.2
 
 
-def test_earlier_versions_stay_readable(spark, table):
+def test_any_tool_reads_a_changed_table_and_the_one_it_replaced(spark, table):
     table.replace(spark.range(1))
     table.append(spark.range(5, 6))
+    assert_rows(spark.read.parquet(table.location.path), [(0,), (5,)])
     table.replace(spark.range(9, 10))
-    states = [table.read(table.version(number)).collect() for number in range(3)]
-    assert [sorted(row.id for row in state) for state in states] == [[0], [0, 5], [9]]
+    assert pq.read_table(table.location.path).to_pylist() == [{"id": 9}]
+    (kept,) = {file.parent for file in Path(table.location.beside("_replaced").path).rglob("part*")}
+    assert_rows(spark.read.parquet(str(kept)), [(0,), (5,)])
 
 
 def test_a_table_can_be_replaced_from_itself(spark, table):
@@ -64,22 +61,50 @@ def test_a_table_can_be_replaced_from_itself(spark, table):
     assert_rows(table.read(), [(1,), (2,)])
 
 
-def test_a_failed_write_changes_nothing(spark, table):
-    table.replace(spark.range(2))
+@pytest.mark.parametrize("change", [Table.replace, Table.append])
+def test_a_failed_write_changes_nothing(spark, table, change):
+    table.replace(spark.range(2), notes={"step": 1})
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(spark.range(5).union(failing(spark.range(5))))
-    assert_rows(table.read(), [(0,), (1,)])
-    (left_over,) = table.unused_paths()
-    assert table.latest().paths[0] not in left_over
+        change(table, spark.range(5).union(failing(spark.range(5))), notes={"step": 2})
+    assert_rows(spark.read.parquet(table.location.path), [(0,), (1,)])
+    assert table.notes() == {"step": 1}
 
 
-def test_a_writer_that_was_overtaken_fails(spark, table):
-    table.replace(spark.range(1))
-    stale = table.latest()
-    table.append(spark.range(1, 2))
-    with pytest.raises(FileExistsError):
-        table.rewrite(stale, stale.paths, spark.range(7, 8))
-    assert_rows(table.read(), [(0,), (1,)])
+@pytest.mark.parametrize(("entry", "untouched"), [("", []), (f"day={MONDAY}", [(2, TUESDAY)])])
+def test_a_change_that_stops_at_any_move_happens_wholly_or_not_at_all(
+    spark, tmp_path, monkeypatch, entry, untouched
+):
+    old, new, move = [(1, MONDAY), (2, TUESDAY)], [(3, MONDAY), (4, TUESDAY)], Location.move_to
+
+    def stops_after(table, moves):
+        made = count()
+
+        def move_or_stop(source, target):
+            if next(made) == moves:
+                raise InterruptedError("made-up failure")
+            move(source, target)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Location, "move_to", move_or_stop)
+            try:
+                table.rewrite([entry], frame(spark, DATED, *new), notes={"changed": True})
+            except InterruptedError:
+                return True
+        return False
+
+    for moves in count():
+        table = Table(spark, tmp_path / str(moves))
+        table.replace(frame(spark, DATED, *old), "day")
+        if not stops_after(table, moves):
+            break
+        assert table.notes() == ({"changed": True} if moves else {})
+        assert_rows(table.read(), new + untouched if moves else old)
+    assert moves >= 4
+
+
+def test_an_empty_partitioned_table_keeps_its_columns(spark, table):
+    table.replace(frame(spark, "day date, n int"), "day")
+    assert table.exists() and table.read().dtypes == [("day", "date"), ("n", "int")]
 
 
 def test_other_columns_are_refused(spark, table):
@@ -88,29 +113,20 @@ def test_other_columns_are_refused(spark, table):
         table.append(frame(spark, "id string", ("x",)))
 
 
-def test_a_plain_table_is_not_changed_in_place(spark, lake):
-    lake.gold.store("t", spark.range(1))
-    with pytest.raises(FileExistsError):
-        lake.gold.versioned("t").append(spark.range(1))
+def test_a_table_that_another_tool_wrote_can_be_changed(spark, table):
+    frame(spark, DATED, (1, MONDAY)).write.parquet(table.location.path, partitionBy="day")
+    table.append(frame(spark, DATED, (2, TUESDAY)))
+    assert table.location.names() == [f"day={MONDAY}", f"day={TUESDAY}"]
+    assert_rows(table.read(), [(1, MONDAY), (2, TUESDAY)])
 
 
 def test_a_filter_on_the_partition_skips_the_other_folders(spark, table):
-    table.append(frame(spark, "n int, day date", (1, MONDAY), (2, TUESDAY), (3, None)), "day")
+    table.append(frame(spark, DATED, (1, MONDAY), (2, TUESDAY), (3, None)), "day")
     for file in Path(table.location.path).glob(f"**/day={TUESDAY}/*.parquet"):
         file.write_text("damaged on purpose")
     assert_rows(table.read().where(f"day = '{MONDAY}' OR day IS NULL"), [(1, MONDAY), (3, None)])
 
 
-def test_unused_paths_hold_no_file_that_a_kept_version_needs(spark, table):
-    table.replace(spark.range(4, numPartitions=2))
-    first = table.latest()
-    replaced = min(table.read().inputFiles()).split("/_data/")[1]
-    table.rewrite(first, [replaced], spark.range(9, 10))
-    assert table.unused_paths(keep_versions=2) == []
-    assert table.unused_paths() == [f"{table.location}/_data/{replaced}"]
-    assert_rows(table.read(), [(2,), (3,), (9,)])
-
-
 def test_working_rows_go_to_the_shared_folder_and_are_cleared(spark):
     with scratch.materialized(spark.range(3)) as rows:
         assert all(scratch.shared_folder(spark).split(":")[-1] in f for f in rows.inputFiles())

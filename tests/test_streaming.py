@@ -7,14 +7,14 @@ from pathlib import Path
 import pytest
 
 from hirelake import schemas
+from hirelake.session import SETTINGS
 from hirelake.sources.arrivals import read_deliveries
 from hirelake.sources.feeds import stream_event_files
 from hirelake.sources.lake import Extract
-from hirelake.sources.versioned import VersionedTable
 from hirelake.streaming import applications, events, routing
 from hirelake.streaming.replay import MIN_BATCHES, replay
 from hirelake.streaming.runner import catch_up
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 RECEIVED = datetime(2024, 1, 10)
 
@@ -40,35 +40,31 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "events", schemas.WORKFLOW_EVENTS)
 
 
-@pytest.fixture
-def crash_and_resume(monkeypatch):
-    """Runs a job that dies right after writing the named table, and then runs it again."""
-    write = VersionedTable._write
-
-    def run(writer, table_name):
-        def write_and_die(table, *arguments):
-            write(table, *arguments)
-            if table.location.path.endswith(table_name):
-                raise OSError("made-up failure")
+def commits(table):
+    """The files by which Spark notes the finished batches of the table's stream."""
+    folder = Path(table.location.beside("_checkpoints").path, "commits")
+    return sorted(folder.glob("[0-9]*"), key=lambda file: int(file.name))
 
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
-            patch.setattr(VersionedTable, "_write", write_and_die)
-            catch_up(writer)
-        catch_up(writer)
 
-    return run
+def crash_and_resume(job, table):
+    """Run a job as if it died between writing a batch to the table and noting that, then again."""
+    catch_up(job)
+    commits(table)[-1].unlink()
+    catch_up(job)
 
 
-@pytest.mark.usefixtures("any_size")
-@pytest.mark.parametrize("crashing", ["bronze/event_log", "silver/event_log", events.HIRE_DATES])
-def test_all_layers_survive_a_crash_and_a_very_late_copy(lake, inbox, crash_and_resume, crashing):
+@pytest.mark.parametrize(
+    ("layer", "name"),
+    [("bronze", events.EVENT_LOG), ("silver", events.EVENT_LOG), ("gold", events.HIRE_DATES)],
+)
+def test_all_layers_survive_a_crash_and_a_very_late_copy(lake, inbox, layer, name):
     job = events.through_all_layers(lake, inbox.stream)
     inbox.deliver(*[hire("a", "2024-01-05")] * 2, hire("b", "n/a"), hire(None, ""))
     catch_up(job)
     years_later = datetime(2030, 1, 1)
     copies = [hire("a", "01/05/2024 10:00", years_later), hire(None, None, years_later)]
     inbox.deliver(*copies, hire("a", "2023-12-31"), hire("a", "?"), hire("b", "2024-03-01"))
-    crash_and_resume(job, crashing)
+    crash_and_resume(job, lake.layer(layer).table(name))
 
     assert lake.bronze.read(events.EVENT_LOG).count() == 9
     distinct = lake.silver.read(events.EVENT_LOG).groupBy("application_id").count()
@@ -77,32 +73,32 @@ def test_all_layers_survive_a_crash_and_a_very_late_copy(lake, inbox, crash_and_
     assert_rows(lake.gold.read(events.HIRE_DATES), first_hires)
 
 
-def test_each_event_takes_one_route_once(lake, inbox, crash_and_resume):
+def test_each_event_takes_one_route_once(lake, inbox):
     inbox.deliver(hire("7 days", "2024-01-03"), hire("8 days", "2024-01-02"), hire("no date", "?"))
-    crash_and_resume(routing.route_events(lake, inbox.stream), "events_late")
+    crash_and_resume(routing.route_events(lake, inbox.stream), lake.bronze.table("events_late"))
     for route, name in [("on_time", "7 days"), ("late", "8 days"), ("undated", "no date")]:
         stored = lake.bronze.read(routing.ROUTE_TABLES[route])
         assert_rows(stored.select("application_id"), [(name,)])
 
 
-def test_late_events_correct_their_own_day(lake, inbox, crash_and_resume):
+def test_late_events_correct_their_own_day(lake, inbox):
     job = events.to_daily_status_counts(lake, inbox.stream)
     inbox.deliver(hire("a", "2020-01-01"), hire("b", "2024-01-01"))
     catch_up(job)
     inbox.deliver(hire("c", "2020-01-01"))
-    crash_and_resume(job, events.DAILY_STATUS_COUNTS)
+    crash_and_resume(job, lake.gold.table(events.DAILY_STATUS_COUNTS))
     expected = [(date(2020, 1, 1), "Hired", 2), (date(2024, 1, 1), "Hired", 1)]
     assert_rows(lake.gold.read(events.DAILY_STATUS_COUNTS), expected)
 
 
-def test_an_older_update_never_replaces_a_newer_one(spark, lake, tmp_path, crash_and_resume):
+def test_an_older_update_never_replaces_a_newer_one(spark, lake, tmp_path):
     updates = Inbox(spark, tmp_path / "updates", schemas.APPLICATION_UPDATES)
     applications.seed_applications(lake, frame(spark, schemas.APPLICATIONS, ("a", "-"), ("b", "-")))
     job = applications.apply_updates(lake, updates.stream)
     updates.deliver((1, 2, "a", "newer"))
     catch_up(job)
     updates.deliver((9, 1, "a", "older"), (8, 1, None, "no id"))
-    crash_and_resume(job, applications.CURRENT_APPLICATIONS)
+    crash_and_resume(job, lake.silver.table(applications.CURRENT_APPLICATIONS))
     stored = lake.silver.read(applications.CURRENT_APPLICATIONS)
     assert_rows(
         stored.select("application_id", "job_id", "update_id"),
@@ -110,10 +106,7 @@ def test_an_older_update_never_replaces_a_newer_one(spark, lake, tmp_path, crash
     )
 
 
-@pytest.mark.usefixtures("any_size")
-def test_an_alert_is_raised_once_whichever_side_comes_first(
-    spark, lake, inbox, tmp_path, crash_and_resume
-):
+def test_an_alert_is_raised_once_whichever_side_comes_first(spark, lake, inbox, tmp_path):
     applied = Inbox(spark, tmp_path / "applications", schemas.APPLICATIONS)
     job = applications.alert_early_hires(lake, inbox.stream, applied.stream)
     inbox.deliver(hire("a", "2024-01-01"))
@@ -121,7 +114,7 @@ def test_an_alert_is_raised_once_whichever_side_comes_first(
     catch_up(job)
     inbox.deliver(hire("b", "2024-01-01"), hire("b", "2024-01-04"))
     applied.deliver(("a", "j", "c", "2024-01-02"))
-    crash_and_resume(job, applications.EARLY_HIRE_ALERTS)
+    crash_and_resume(job, lake.quality.table(applications.EARLY_HIRE_ALERTS))
     inbox.deliver(hire("a", "01/01/2024"))
     catch_up(job)
     alerts = lake.quality.read(applications.EARLY_HIRE_ALERTS)
@@ -145,16 +138,47 @@ def test_raw_files_land_once_however_old_they_are(spark, lake, tmp_path):
 def test_a_second_job_cannot_double_a_tables_rows(lake, inbox):
     inbox.deliver(hire("a", "2024-01-01"))
     catch_up(events.to_bronze(lake, inbox.stream))
-    with pytest.raises(Exception, match="another checkpoint"):
-        catch_up(events.through_all_layers(lake, inbox.stream))
-    assert lake.bronze.read(events.EVENT_LOG).count() == 1
+    catch_up(events.through_all_layers(lake, inbox.stream))
+    for layer in (lake.bronze, lake.silver):
+        assert lake.spark.read.parquet(layer.path(events.EVENT_LOG)).count() == 1
 
 
-def test_a_replay_takes_several_batches_and_can_be_repeated_and_continued(lake, odd, inbox):
+def test_the_files_of_a_streamed_table_are_not_moved(lake, inbox):
+    inbox.deliver(hire("a", "2024-01-01"))
+    catch_up(events.to_bronze(lake, inbox.stream))
+    table = lake.bronze.table(events.EVENT_LOG)
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        table.replace(table.read())
+
+
+@pytest.mark.parametrize("history", [200, 2000])
+def test_a_batch_costs_what_it_holds_however_long_the_history(spark, lake, inbox, history):
+    with settings(spark, {name: value for name, value in SETTINGS.items() if "stateStore" in name}):
+        (writer,) = events.to_silver(lake, inbox.stream)
+        inbox.deliver(*(hire(f"a{number}", "2024-01-01") for number in range(history)))
+        catch_up([writer])
+        for file in Path(lake.silver.path(events.EVENT_LOG)).glob("*.parquet"):
+            file.write_text("damaged on purpose")
+        inbox.deliver(hire("a1", "01/01/2024"), hire("new", "2024-01-01"))
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (query.lastProgress.numInputRows, state.numRowsUpdated) == (2, 1)
+
+
+def test_a_replay_resumes_after_its_source_has_grown(spark, lake, tmp_path):
+    source = Inbox(spark, tmp_path / "workflow_events", schemas.WORKFLOW_EVENTS)
+    for names in ("ab", "c"):
+        for name in names:
+            source.deliver(hire(name, "2024-01-01"))
+        replay(events.to_bronze, lake, Extract(spark, tmp_path), "workflow_events")
+    assert_rows(lake.bronze.read(events.EVENT_LOG).select("application_id"), map(tuple, "abc"))
+
+
+def test_a_replay_of_one_file_can_be_repeated_and_continued(lake, odd, inbox):
     for _ in range(2):
         replay(events.land_records, lake, odd, "workflow_events")
-    table = lake.bronze.versioned(events.EVENT_RECORDS)
-    assert len(list(table.history())) == MIN_BATCHES
+    table = lake.bronze.table(events.EVENT_RECORDS)
     assert_rows(table.read(), odd.workflow_events)
     inbox.deliver(hire("live", "2024-01-01"))
     catch_up(events.land_records(lake, inbox.stream))
@@ -162,9 +186,9 @@ def test_a_replay_takes_several_batches_and_can_be_repeated_and_continued(lake,
 
 
 @pytest.mark.parametrize("partition", [None, "batch_no"])
-def test_a_table_of_many_files_is_replayed_without_a_copy(spark, lake, odd, tmp_path, partition):
+def test_a_table_of_many_files_takes_several_batches(spark, lake, odd, tmp_path, partition):
     data, rows = Extract(spark, tmp_path / "extract"), odd.job_updates
     rows.repartition(4).write.parquet(data.path("job_updates"), partitionBy=partition)
     replay(events.land_records, lake, data, "job_updates")
-    assert not Path(lake.base.path, "inbox").exists()
+    assert len(commits(lake.bronze.table(events.EVENT_RECORDS))) == MIN_BATCHES
     assert_rows(lake.bronze.read(events.EVENT_RECORDS).select(rows.columns), rows)
