@@ -47,11 +47,16 @@ class PrefixScheme(NamedTuple):
         return found
 
     def _cells(self, tier: int) -> int:
-        """The cells per class; 0 where sets are too small for an extended prefix."""
-        smallest = 1 << tier - 1
+        """The cells per class. It is 0, and all tokens stand alone, where combining cannot pay.
+
+        Each cell extends the prefix. Tiny sets and low thresholds leave room for so few that each
+        would be crowded with combinations.
+        """
+        smallest = 1 << (tier - 1)
         spare = ceil(self.threshold * ceil(self.threshold * smallest)) - 1
-        extension_per_cell = max(1, sum(range(len(self.class_limits) + 1)))
-        return min(max(1, int((1 - self.threshold) * smallest)), spare // extension_per_cell)
+        possible = spare // max(1, sum(range(len(self.class_limits) + 1)))
+        wanted = max(1, int((1 - self.threshold) * smallest))
+        return min(wanted, possible) if 2 * possible >= wanted else 0
 
     def _sign(
         self, size: int, tokens: Sequence[int], frequencies: Sequence[int], cells: int
