@@ -25,14 +25,19 @@ from hirelake.llm.arrays import (
 )
 from hirelake.llm.words import Words, binary_array, bytes_and_offsets, split_terms
 
-_PREFIX_BYTES = (3, 4, 5, 6)
+_PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
 _SUFFIX_BYTES = (4,)
 # Of each kind of feature, those that lean most towards toxic documents get a weight to fit.
 _CANDIDATES_PER_KIND = 2000
-_LEAST_LEANING = 3.0
+_LEAST_LEANING = 2.0
 _ITERATIONS = 400
 _LEARNING_RATE = 0.2
-_SPARSITY = 0.1
+_SPARSITY = 0.3
+# Each step hides this share of the sentences. Otherwise an insult that has so far come only beside
+# others would never be needed to explain a label, and would get no weight.
+_DROPOUT = 0.25
+# The chance that a label says toxic for no reason in the text, which no weight should learn.
+_LABEL_NOISE = 0.005
 _LEAST_BIAS = -20.0
 
 
@@ -83,12 +88,14 @@ def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray)
     blanks = np.bincount(documents, sentences.words.counts > 0, len(texts))
     documents = documents[marked]
     blanks = blanks - np.bincount(documents, minlength=len(texts))
+    random = np.random.default_rng(0)
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         logits = bias + np.bincount(hit_sentences, weights[hit_features], len(marked))
         own, blank = np.logaddexp(0, logits), np.logaddexp(0, bias)
-        hazards = np.bincount(documents, own, len(texts)) + blanks * blank
-        by_hazard = importance * np.where(is_toxic, -1 / np.expm1(hazards.clip(1e-9, 50)), 1)
+        own *= random.random(len(own)) >= _DROPOUT
+        hazards = np.bincount(documents, own, len(texts)) + blanks * blank + _LABEL_NOISE
+        by_hazard = importance * np.where(is_toxic, -1 / np.expm1(hazards.clip(max=50)), 1)
         by_logit = by_hazard[documents] * -np.expm1(-own)
         by_weight = np.bincount(hit_features, by_logit[hit_sentences], len(weights))
         by_bias = by_logit.sum() - np.expm1(-blank) * (by_hazard * blanks).sum()
