@@ -9,14 +9,12 @@ from hirelake.operators.profiling import daily_volume
 _OUTLIER_DEVIATIONS = 5
 
 
-def forecast_daily_volume(
-    applications: DataFrame, horizon_days: int = 28, history_days: int = 364
-) -> DataFrame:
+def forecast_daily_volume(applications: DataFrame, horizon_days: int = 28) -> DataFrame:
     """The last ``horizon_days`` days with their true volume and their forecast.
 
-    The forecast is learned from the ``history_days`` days before them alone, leaving out those
-    that are far from their weekday's median. Only the count per day depends on the size of the
-    data; the fit is over one row for each day.
+    The forecast is learned from all days before them, leaving out those that are far from their
+    weekday's median. Only the count per day depends on the size of the data; the fit is over one
+    row for each day.
     """
     all_days, weekday = Window.partitionBy(), Window.partitionBy(F.dayofweek("apply_date"))
     age, deviation, ordinary = F.col("age"), F.col("deviation"), F.col("ordinary")
@@ -33,7 +31,6 @@ def forecast_daily_volume(
     return (
         daily_volume(applications)
         .withColumn("age", F.datediff(F.max("apply_date").over(all_days), "apply_date"))
-        .where(age < horizon_days + history_days)
         .withColumn("deviation", F.abs(known - F.median(known).over(weekday)))
         .withColumn("ordinary", F.when(deviation <= usual_deviation * _OUTLIER_DEVIATIONS, known))
         .withColumn("level", level)

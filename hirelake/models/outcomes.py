@@ -2,21 +2,21 @@
 
 An application is described by a short list of traits such as ``channel=Referral``. Applications
 with equal traits are summed up before training, so the passes of the solver run over the distinct
-lists only, however many applications there are. Events supply nothing but the labels of the
-applications before the cut-off.
+lists only, however many applications there are. Every trait has a weight of its own. Events supply
+nothing but the labels of the applications before the cut-off.
 """
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.columns import hash_bucket
 from hirelake.functions.dates import dated
 from hirelake.functions.text import fold, words
+from hirelake.models.features import fit_indicators
 from hirelake.operators.skew import lookup
 from hirelake.operators.time_to_hire import hire_dates
 from hirelake.schemas import DECIDED, HIRED
@@ -25,9 +25,6 @@ from hirelake.sources.scratch import materialize, materialized
 # Degrees from the lowest to the highest.
 DEGREES = ("certificate", "associate", "bachelor", "master", "doctorate")
 
-# The model has a weight for this many of the most widespread traits.
-_VOCABULARY = 1000
-_WORD_CODES = 2**16
 # The ridge penalty, in rows: it holds back rare traits, and fades as the data grows.
 _PENALTY_ROWS = 5.0
 
@@ -41,17 +38,20 @@ def hire_probabilities(
     cutoff: date,
 ) -> DataFrame:
     """Score the applications from ``cutoff`` on by logistic regression on those decided before."""
-    people = _skill_words(candidates).join(_highest_degrees(education), "candidate_id", "full")
-    described = lookup(_with_job(applications, jobs), people, "candidate_id", "left")
-    fits_title = F.arrays_overlap("skill_words", F.transform("title_words", _word_code))
-    past, recent = _split(described, cutoff, degree=F.col("degree"), fits_title=fits_title)
+    described = materialize(_with_job(applications, jobs))
+    described = lookup(described, _highest_degrees(education), "candidate_id", "left").join(
+        _title_fits(described, candidates), "application_id", "left"
+    )
+    past, recent = _split(described, cutoff, degree=F.col("degree"), fits=F.col("fits_title"))
 
     outcomes = (
         events.where(F.col("new_status").isin(*DECIDED))
         .groupBy("application_id")
         .agg(F.bool_or(F.col("new_status") == HIRED).cast("double").alias("label"))
     )
-    scored = _predict("binomial", past.join(outcomes, "application_id"), recent, default=0.5)
+    labelled = past.join(outcomes, "application_id").groupBy("traits", "label").count()
+    chance = vector_to_array("probability")[1]
+    scored = _predict(LogisticRegression(family="binomial"), labelled, recent, chance, default=0.5)
     return scored.select("application_id", F.col("prediction").alias("hire_probability"))
 
 
@@ -66,7 +66,9 @@ def predicted_days_to_hire(
     past, recent = _split(_with_job(applications, jobs), cutoff)
     days = F.datediff("hire_date", "apply_date")
     hired = past.join(hire_dates(events), "application_id").where(days >= 0)
-    scored = _predict("gaussian", hired.withColumn("label", F.log1p(days)), recent, default=0.0)
+    means = [F.avg(F.log1p(days)).alias("label"), F.count("*").alias("count")]
+    regression, labelled = LinearRegression(solver="l-bfgs"), hired.groupBy("traits").agg(*means)
+    scored = _predict(regression, labelled, recent, F.col("prediction"), default=0.0)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
     return scored.select("application_id", predicted)
 
@@ -86,17 +88,13 @@ def _with_job(applications: DataFrame, jobs: DataFrame) -> DataFrame:
     return lookup(first_rows, postings, "job_id", "left")
 
 
-def _word_code(word: Column) -> Column:
-    return hash_bucket([word], _WORD_CODES)
-
-
-def _skill_words(candidates: DataFrame) -> DataFrame:
-    """The words in each candidate's skills, as codes, which bounds the size of the set."""
-    return (
-        candidates.withColumn("word", F.explode(words(F.array_join("skills", " "))))
-        .groupBy("candidate_id")
-        .agg(F.collect_set(_word_code(F.col("word"))).alias("skill_words"))
-    )
+def _title_fits(described: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The applications whose job title has a word of their candidate's skills."""
+    skill_word = F.explode(words(F.array_join("skills", " "))).alias("word")
+    known = candidates.select("candidate_id", skill_word).distinct()
+    asked = described.withColumn("word", F.explode("title_words"))
+    fitting = lookup(asked, known, ["candidate_id", "word"], "semi")
+    return fitting.select("application_id", F.lit(True).alias("fits_title")).distinct()
 
 
 def _highest_degrees(education: DataFrame) -> DataFrame:
@@ -114,17 +112,22 @@ def _split(described: DataFrame, cutoff: date, **more: Column) -> tuple[DataFram
     return rows.where(is_past), rows.where(~is_past)
 
 
-def _predict(family: str, labelled: DataFrame, wanted: DataFrame, default: float) -> DataFrame:
-    """Add a ``prediction`` to the wanted rows: ``default`` if there is nothing to learn from."""
-    encoder = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=_VOCABULARY, binary=True
-    )
-    # Its solver needs about five passes over the examples, where gradient descent takes fifty.
-    regression = GeneralizedLinearRegression(family=family, weightCol="count", tol=1e-3)
-    means = [F.avg("label").alias("label"), F.count("*").alias("count")]
-    with materialized(labelled.groupBy("traits").agg(*means)) as examples:
+def _predict(
+    regression: LinearRegression | LogisticRegression,
+    labelled: DataFrame,
+    wanted: DataFrame,
+    prediction: Column,
+    default: float,
+) -> DataFrame:
+    """Fit to traits with a ``label`` and a ``count``, and add a ``prediction`` to the wanted rows.
+
+    It is ``default`` if there is nothing to learn from.
+    """
+    with materialized(labelled) as examples:
         (total,) = examples.agg(F.sum("count")).first()
         if not total:
             return wanted.withColumn("prediction", F.lit(default))
-        regression.setRegParam(_PENALTY_ROWS / total)
-        return Pipeline(stages=[encoder, regression]).fit(examples).transform(wanted)
+        encoder = fit_indicators(examples, "traits")
+        regression.setWeightCol("count").setRegParam(_PENALTY_ROWS / total)
+        model = regression.setStandardization(False).fit(encoder.transform(examples))
+    return model.transform(encoder.transform(wanted)).withColumn("prediction", prediction)

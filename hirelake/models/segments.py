@@ -3,19 +3,14 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.concurrency import run_together
-from hirelake.functions.columns import hash_bucket
+from hirelake.models.features import fit_indicators
 from hirelake.operators.candidates import listed_skills
 from hirelake.sources.scratch import materialize, materialized
 
-# Skills are free text. Coding them bounds a candidate's set and the centres, whatever their number.
-_SKILL_CODES = 2**16
-_FEATURES = 2**12
-
 
 def skill_segments(candidates: DataFrame, segments: int = 12, attempts: int = 2) -> DataFrame:
     """A ``segment`` from 0 for each candidate id that has a skill; equal sets share a segment.
@@ -24,20 +19,19 @@ def skill_segments(candidates: DataFrame, segments: int = 12, attempts: int = 2)
     ``attempts`` runs is kept. It starts from random sets, because starting from far-apart ones
     would spend segments on the few people who list everything.
     """
-    code = hash_bucket([F.col("skill")], _SKILL_CODES)
     holders = materialize(
         listed_skills(candidates)
         .groupBy("candidate_id")
-        .agg(F.sort_array(F.collect_set(code)).alias("skills"))
+        .agg(F.sort_array(F.collect_set("skill")).alias("skills"))
     )
-    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="skills", outputCol="features")
-    with materialized(hashing.transform(holders.groupBy("skills").count())) as skill_sets:
-        if skill_sets.isEmpty():
-            return holders.select("candidate_id", F.lit(0).alias("segment"))
+    if holders.isEmpty():
+        return holders.select("candidate_id", F.lit(0).alias("segment"))
+    encoder = fit_indicators(holders, "skills")
+    with materialized(encoder.transform(holders.groupBy("skills").count())) as skill_sets:
         runs = [partial(_k_means(segments, seed).fit, skill_sets) for seed in range(attempts)]
         models = run_together(candidates.sparkSession, runs)
         tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(hashing.transform(holders)).select("candidate_id", "segment")
+    return tightest.transform(encoder.transform(holders)).select("candidate_id", "segment")
 
 
 def _k_means(segments: int, seed: int) -> KMeans:

@@ -1,86 +1,73 @@
 """The chance of ever reaching Hired from each status, as an absorbing Markov chain."""
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.columns import all_present
 from hirelake.operators.skew import lookup
 from hirelake.operators.workflow import status_moves
 from hirelake.schemas import DECIDED, HIRED
-from hirelake.sources.files import Location
-from hirelake.sources.literals import small_frame
 from hirelake.sources.scratch import materialize, temporary_folder
 
-# Equations up to this size take about a hundred megabytes and a second to solve.
-MAX_MOVES_TO_SOLVE = 50_000
-_MAX_STATUSES_TO_SOLVE = 2000
-_PRECISION = 1e-12
+_PRECISION = 1e-13
 
 
-def hire_probability_by_status(
-    events: DataFrame, max_moves_to_solve: int = MAX_MOVES_TO_SOLVE
-) -> DataFrame:
+def hire_probability_by_status(events: DataFrame) -> DataFrame:
     """For each status, the chance that a walk from it ends at Hired.
 
     A walk takes each move in proportion to the distinct applications that made it, and ends at a
-    decision or where no move leads on. Spark reduces the events to these weights. If they are few,
-    as with any real workflow, their equations are solved directly; otherwise Spark iterates.
+    decision or where no move leads on. The table of walks is joined to itself, which doubles their
+    length each time, until those that may still get there no longer count. A loop that is left
+    once in a million moves therefore costs only twenty joins more.
     """
     complete = events.where(all_present(["old_status", "new_status"]))
     with temporary_folder(events.sparkSession, "moves") as work:
         moves = materialize(status_moves(complete).drop("event_count"), work)
-        few = moves.take(max_moves_to_solve + 1)
-        statuses = sorted({status for move in few for status in move[:2]})
-        if len(few) > max_moves_to_solve or len(statuses) > _MAX_STATUSES_TO_SOLVE:
-            return materialize(_iterate(moves, work))
-    chances = _solve(few, statuses)
-    return small_frame(events.sparkSession, chances, "status string, hire_probability double")
-
+        walks = materialize(_single_moves(moves), work)
+        while _are_under_way(walks):
+            walks = materialize(_doubled(walks), work)
+        statuses = moves.select(F.explode(F.array("old_status", "new_status")).alias("start"))
+        chance = F.least(F.coalesce("hired", F.lit(0.0)), F.lit(1.0))
+        return materialize(
+            statuses.distinct()
+            .join(_hired(walks), "start", "left")
+            .select(
+                F.col("start").alias("status"),
+                F.when(F.col("start") == HIRED, 1.0).otherwise(chance).alias("hire_probability"),
+            )
+        )
 
-def _solve(moves: Sequence[Row], statuses: Sequence[str]) -> list[tuple[str, float]]:
-    index = {status: position for position, status in enumerate(statuses)}
-    weights = np.zeros((len(statuses), len(statuses)))
-    for old, new, applications in moves:
-        if old not in DECIDED and old != new:
-            weights[index[old], index[new]] = applications
 
-    is_hired = np.array([status == HIRED for status in statuses], dtype=bool)
-    # Statuses with no way to Hired have chance 0. Left in, their loops make the system singular.
-    has_way = is_hired
-    while not np.array_equal(wider := has_way | (weights @ has_way > 0), has_way):
-        has_way = wider
-    inner = has_way & ~is_hired
-    steps = weights[inner] / weights[inner].sum(axis=1, keepdims=True)
-    chances = is_hired.astype(float)
-    chances[inner] = np.linalg.solve(np.eye(inner.sum()) - steps[:, inner], steps @ is_hired)
-    return list(zip(statuses, chances.clip(0, 1).tolist(), strict=True))
+def _single_moves(moves: DataFrame) -> DataFrame:
+    """``start``, ``end`` and ``chance``. Staying in a status only delays a walk."""
+    leaving = moves.selectExpr("old_status AS start", "new_status AS end", "applications")
+    leaving = leaving.where(~F.col("start").isin(*DECIDED) & (F.col("start") != F.col("end")))
+    totals = leaving.groupBy("start").agg(F.sum("applications").alias("total"))
+    chance = (F.col("applications") / F.col("total")).alias("chance")
+    return lookup(leaving, totals, "start").select("start", "end", chance)
 
 
-def _iterate(moves: DataFrame, work: Location) -> DataFrame:
-    """Add up the chances of reaching Hired in exactly 0, 1, 2, ... moves until they fade out."""
-    old, new = F.col("old_status"), F.col("new_status")
-    leaving = moves.where(~old.isin(*DECIDED) & (old != new))
-    totals = leaving.groupBy(old).agg(F.sum("applications").alias("total"))
-    steps = lookup(leaving, totals, "old_status").select(
-        old, new.alias("status"), (F.col("applications") / F.col("total")).alias("chance")
+def _doubled(walks: DataFrame) -> DataFrame:
+    """Walks that have reached Hired stay, and those that have ended otherwise drop out."""
+    continued = lookup(walks, walks.toDF("end", "next", "onward"), "end")
+    return (
+        walks.where(F.col("end") == HIRED)
+        .union(continued.selectExpr("start", "next", "chance * onward"))
+        .groupBy("start", "end")
+        .agg(F.sum("chance").alias("chance"))
     )
-    steps = materialize(steps, work)
-    at_start = (F.col("status") == HIRED).cast("double")
-    chances = (
-        moves.select(F.explode(F.array(old, new)).alias("status"))
-        .distinct()
-        .withColumns({"hire_probability": at_start, "gain": at_start})
-    )
-    while not chances.where(F.col("gain") > _PRECISION).isEmpty():
-        gains = (
-            lookup(steps, chances, "status")
-            .groupBy(old.alias("status"))
-            .agg(F.sum(F.col("chance") * F.col("gain")).alias("gain"))
-        )
-        advanced = chances.drop("gain").join(gains, "status", "left").fillna({"gain": 0.0})
-        total = F.col("hire_probability") + F.col("gain")
-        chances = materialize(advanced.withColumn("hire_probability", total), work)
-    return chances.drop("gain")
+
+
+def _hired(walks: DataFrame) -> DataFrame:
+    return walks.where(F.col("end") == HIRED).selectExpr("start", "chance AS hired")
+
+
+def _are_under_way(walks: DataFrame) -> bool:
+    """Whether, from some start, the walks that can still reach Hired matter beside those that have.
+
+    Walks in a loop without any way to Hired go on for ever, and are not waited for.
+    """
+    hopeful = lookup(walks, _hired(walks).toDF("end", "hired"), "end", "semi")
+    pending = hopeful.groupBy("start").agg(F.sum("chance").alias("pending"))
+    compared = pending.join(_hired(walks), "start", "left").fillna({"hired": 0.0})
+    return not compared.where(F.col("pending") > _PRECISION * F.col("hired")).isEmpty()

@@ -85,6 +85,21 @@ def test_a_planted_effect_is_found_among_odd_rows(spark, odd):
     assert (days["Campus"], days["Internal"]) == pytest.approx((5, 50), rel=0.1)
 
 
+def test_a_title_effect_survives_among_thousands_of_title_words(spark):
+    rare = {f"word{number}": (1, 20) for number in range(5000)}
+    jobs, applied, changes = [], [], []
+    for title, (hires, days) in {"quick": (400, 5), "slow": (400, 100), **rare}.items():
+        jobs.append((title, title))
+        applied.append((title, title, None, "2024-07-01"))
+        for number in range(hires):
+            applied.append((f"{title}-{number}", title, None, "2024-01-01"))
+            changes.append((applied[-1][0], None, "Hired", str(date(2024, 1, 1) + timedelta(days))))
+    named = {"applications": applied, "jobs": jobs, "workflow_events": changes}
+    tables = [frame(spark, schemas.TABLES[name], *rows) for name, rows in named.items()]
+    days = dict(outcomes.predicted_days_to_hire(*tables, CUTOFF).collect())
+    assert (days["quick"], days["slow"]) == pytest.approx((5, 100), rel=0.1)
+
+
 def test_the_events_of_scored_applications_affect_no_score(odd):
     chances, days = both_scores(odd, odd.applications, odd.workflow_events)
     others = odd.workflow_events.where(~F.col("application_id").isin(*chances))
@@ -117,6 +132,16 @@ def test_the_forecast_ignores_a_past_spike_and_the_days_it_is_for(spark):
     assert forecasts == pytest.approx({day: usual[day] for day in days[-28:]})
 
 
+def test_history_older_than_a_year_moves_the_forecast(spark):
+    def forecast_from(old_volume):
+        days = spark.range(800).selectExpr("date_add(DATE '2022-01-01', int(id)) apply_date", "id")
+        copies = F.explode(F.sequence(F.lit(1), F.when(F.col("id") < 400, old_volume).otherwise(9)))
+        forecasts = forecast.forecast_daily_volume(days.select("apply_date", copies))
+        return forecasts.agg(F.avg("forecast_count")).first()[0]
+
+    assert forecast_from(9) == pytest.approx(9) and forecast_from(6) > 9.5
+
+
 def test_segments_are_tight_and_equal_sets_share_one(spark, sample):
     segment = pd.Series(dict(predictions.candidate_skill_segments(spark, sample).collect()))
     held = exact(SKILLS_SQL, sample).value_counts().unstack(fill_value=0)
@@ -145,8 +170,16 @@ def test_estimated_applicants_are_within_five_percent(spark, request, extract):
     assert {row[:3]: row[3] for row in estimates} == pytest.approx(true_counts, rel=0.05, abs=2)
 
 
-@pytest.mark.parametrize("max_moves_to_solve", [0, 100])
-def test_hire_chances_by_status(spark, max_moves_to_solve):
+def test_a_loop_that_is_seldom_left_is_followed_to_its_end(spark):
+    loop = spark.range(200_000).selectExpr(
+        "string(id div 2)", "if(id % 2 = 0, 'A', 'B')", "if(id % 2 = 0, 'B', 'A')", "''"
+    )
+    exits = frame(spark, schemas.STATUS_CHANGES, ("x", "A", "Hired"), ("x", "A", "Rejected"))
+    chances = dict(status_chain.hire_probability_by_status(exits.union(loop)).collect())
+    assert chances == pytest.approx({"A": 0.5, "B": 0.5, "Hired": 1, "Rejected": 0}, abs=1e-9)
+
+
+def test_hire_chances_by_status(spark):
     moves = {
         ("Applied", "Offer"): 1,
         ("Applied", "Lost"): 1,
@@ -163,7 +196,7 @@ def test_hire_chances_by_status(spark, max_moves_to_solve):
     events = frame(spark, schemas.STATUS_CHANGES, *rows, *rows[:1] * 9, (None, "Lost", "Hired"))
     hopeless = [(status, 0.0) for status in ("Rejected", "Lost", "Astray")]
     assert_rows(
-        status_chain.hire_probability_by_status(events, max_moves_to_solve),
+        status_chain.hire_probability_by_status(events),
         [("Applied", 0.375), ("Offer", 0.75), ("Hired", 1.0), *hopeless],
     )
 
