@@ -4,10 +4,14 @@ A licence may be a whole file, a header or a single line, so a text is compared
 paragraph and by line. Sets of sizes a <= b have a coefficient of at most 2a / (a + b). Each
 template is therefore listed under the sizes that it can match, and a passage is joined only to the
 templates listed under its own size.
+
+The same bound says how many of a template's bigrams a match can lack. It must hold one of any
+bigrams that are one more than that, so a text without any of these is not cut into passages.
 """
 
 from collections.abc import Sequence
 from fractions import Fraction
+from math import floor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,7 @@ from hirelake.sources.literals import small_frame
 _MOST_BROADCAST_CHARACTERS = 2_000_000
 # Sizes are listed in bands, this many to each doubling.
 _BANDS_PER_DOUBLING = 4
-_COPYRIGHT_LINE = r"(?m)^ ?copyright (?:c )?\d{4}.*?(?=all rights reserved|$)"
+_COPYRIGHT_LINE = r"(?m)^ *copyright +(?:c +)?\d{4}.*?(?=all rights reserved|$)"
 
 
 def scan_licenses(
@@ -47,7 +51,10 @@ def scan_licenses(
     least = Fraction(threshold).limit_denominator(10**6)
     texts = id_and_text(docs, id_col, text_col)
     texts = texts.select("doc_id", computed_once(_normalised(F.col("text"))).alias("text"))
-    passages = _with_bigrams(texts.select("doc_id", F.explode(_passages("text")).alias("passage")))
+    known, ratio = _templates(docs.sparkSession, templates), threshold / (2 - threshold)
+    cut = F.when(_holds_any(_anchors(known, ratio)), _passages("text")).otherwise(F.lit([""]))
+    passages = _with_words(texts, "text").select("doc_id", F.explode(cut).alias("passage"))
+    passages = _with_bigrams(passages)
 
     size, template_size = F.size("bigrams"), F.size("template")
 
@@ -57,7 +64,10 @@ def scan_licenses(
 
     shared = F.size(F.array_intersect("bigrams", "template"))
     is_similar = F.when(reaches(F.least(size, template_size)), reaches(shared))
-    listed = _listed_by_band(docs.sparkSession, templates, threshold)
+    bands = F.sequence(_band(F.floor(template_size * ratio)), _band(F.ceil(template_size / ratio)))
+    listed = known.withColumn("band", F.explode(bands))
+    if sum(len(text or "") for _, text in templates) <= _MOST_BROADCAST_CHARACTERS:
+        listed = F.broadcast(listed)
     joined = passages.join(listed, (_band(size) == F.col("band")) & is_similar, "left")
 
     is_match, dice = F.col("license").isNotNull(), 2 * shared / (size + template_size)
@@ -73,44 +83,58 @@ def scan_licenses(
 
 
 def _normalised(text: Column) -> Column:
-    """Lower-case words with single spaces, in their lines."""
-    words = F.regexp_replace(F.lower(text), r"(?! \p{L})[^\p{L}\p{N}\n]+", " ")
+    """Lower-case words between spaces, in their lines. Naming a to z only speeds up the match."""
+    words = F.regexp_replace(F.lower(text), r"[^a-z \n\p{L}\p{N}]+", " ")
     words = F.replace(words, F.lit("licence"), F.lit("license"))
     return F.regexp_replace(words, _COPYRIGHT_LINE, "")
 
 
 def _passages(text: str) -> Column:
     """The whole text, its paragraphs and its lines, each once."""
-    return F.array_distinct(F.concat(F.array(text), F.split(text, "\n ?\n"), F.split(text, "\n")))
+    return F.array_distinct(F.concat(F.array(text), F.split(text, "\n *\n"), F.split(text, "\n")))
+
+
+def _with_words(rows: DataFrame, text: str) -> DataFrame:
+    words = F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "), "")
+    return rows.withColumn("words", computed_once(words))
 
 
 def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Add the distinct ``bigrams`` of each ``passage``."""
-    words = F.array_remove(F.split(F.replace("passage", F.lit("\n"), F.lit(" ")), " "), "")
+    """Add the distinct ``bigrams`` of each ``passage``, which gets single spaces."""
     pairs = F.greatest(F.size("words") - 1, F.lit(0))
-    bigrams = F.zip_with(
-        F.slice("words", 1, pairs),
-        F.slice("words", 2, pairs),
-        lambda first, second: F.concat(first, F.lit(" "), second),
-    )
-    passages = passages.withColumn("words", computed_once(words))
+    bigrams = F.zip_with(F.slice("words", 1, pairs), F.slice("words", 2, pairs), _bigram)
+    passages = _with_words(passages, "passage").withColumn("passage", F.concat_ws(" ", "words"))
     return passages.withColumn("bigrams", computed_once(F.array_distinct(bigrams))).drop("words")
 
 
-def _listed_by_band(
-    spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float
-) -> DataFrame:
-    """Each ``template`` and its ``license``, once for every ``band`` of sizes that it can match."""
+def _bigram(first: Column, second: Column) -> Column:
+    return F.concat(first, F.lit(" "), second)
+
+
+def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each ``license`` with the bigrams of its ``template``."""
     texts = small_frame(spark, templates, "license string, passage string").dropna()
-    size, ratio = F.size("bigrams"), threshold / (2 - threshold)
-    bands = F.sequence(_band(F.floor(size * ratio)), _band(F.ceil(size / ratio)))
-    listed = (
-        _with_bigrams(texts.withColumn("passage", _normalised(F.col("passage"))))
-        .where(size > 0)
-        .select("license", F.col("bigrams").alias("template"), F.explode(bands).alias("band"))
-    )
-    characters = sum(len(text or "") for _, text in templates)
-    return F.broadcast(listed) if characters <= _MOST_BROADCAST_CHARACTERS else listed
+    known = _with_bigrams(texts.withColumn("passage", _normalised(F.col("passage"))))
+    return known.where(F.size("bigrams") > 0).select("license", F.col("bigrams").alias("template"))
+
+
+def _anchors(known: DataFrame, ratio: float) -> set[str]:
+    """Of each template, one more of its longest bigrams than a match can lack."""
+    anchors = set()
+    for _, bigrams in known.collect():
+        needed = max(1, floor(len(bigrams) * ratio))
+        anchors.update(sorted(bigrams, key=len)[needed - 1 :])
+    return anchors
+
+
+def _holds_any(bigrams: set[str]) -> Column:
+    """Whether ``words`` hold one of the bigrams. Few are built, as their first word must fit."""
+    first_words = {bigram.partition(" ")[0] for bigram in bigrams}
+
+    def begins_one(word: Column, place: Column) -> Column:
+        return word.isin(first_words) & _bigram(word, F.get("words", place + 1)).isin(bigrams)
+
+    return F.size(F.filter("words", begins_one)) > 0
 
 
 def _band(size: Column) -> Column:
