@@ -1,9 +1,10 @@
 """Landing the JSON feeds with a typed column for every field they carry, declared or not."""
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructType
 
@@ -28,7 +29,7 @@ def land_all_fields(lake: Lake, landing: Landing, feeds: Sequence[Feed] = FEEDS)
     """Replace a bronze and a flat reporting table per JSON feed, and profile the flat columns.
 
     Spark infers the fields from all sound records. A field of mixed types becomes text, and keys
-    that differ only in case are an error. Broken records are left to the quarantine.
+    that differ only in case are told apart by a suffix. Broken records are left to the quarantine.
     """
     feeds = [feed for feed in feeds if feed.layout is not Layout.CSV]
     profiles = run_together(lake.spark, [partial(_land, lake, landing, feed) for feed in feeds])
@@ -43,15 +44,37 @@ def _land(lake: Lake, landing: Landing, feed: Feed) -> DataFrame:
     with temporary_folder(lake.spark, "records") as work:
         path = str(work / "lines")
         texts.select(line).write.text(path)
-        found = lake.spark.read.json(path).schema
-        fields = found["record"].dataType if "record" in found.names else StructType()
-        schema = StructType().add("source", "string").add("record", fields)
-        lines = lake.spark.read.json(path, schema)
-        records = lake.bronze.store(name, lines.select(F.col("source").alias(SOURCE), "record.*"))
+        records = lake.bronze.store(name, _read_records(lake.spark, path))
     flat = lake.reporting.store(name, flatten(records))
     return _profile(flat, leaf_types(records.drop(SOURCE)))
 
 
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    """JSON keys are case-sensitive, so they are read in a session of their own that is too."""
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", True)
+    found = exact.read.json(path).schema
+    fields = found["record"].dataType if "record" in found.names else StructType()
+    lines = exact.read.json(path, StructType().add("source", "string").add("record", fields))
+    renamed = lines.withColumn("record", F.col("record").cast(_told_apart(fields)))
+    return renamed.select(F.col("source").alias(SOURCE), "record.*")
+
+
+def _told_apart(kind: DataType) -> DataType:
+    """The type with names that differ in more than case: ``email``, ``Email_2``, ``EMAIL_3``."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_told_apart(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    renamed, left = StructType(), Counter(name.lower() for name in kind.names)
+    for field in kind:
+        number = left[field.name.lower()]
+        left[field.name.lower()] -= 1
+        name = field.name if number == 1 else f"{field.name}_{number}"
+        renamed.add(name, _told_apart(field.dataType))
+    return renamed
+
+
 def _profile(flat: DataFrame, types: dict[str, DataType]) -> DataFrame:
     cells = [
         F.struct(F.lit(name), F.lit(_value_type(kind)), column(name).cast("string").alias("value"))
