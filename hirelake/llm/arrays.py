@@ -1,11 +1,9 @@
 """NumPy helpers for the work within one task."""
 
-import pickle
 from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-import zstandard
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -70,10 +68,6 @@ def concatenate_each(parts: Iterable[Arrays]) -> Arrays:
     return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
 
 
-def pack(arrays: Arrays) -> bytes:
-    """The arrays as one compressed value, for another task of the same job."""
-    return zstandard.compress(pickle.dumps(arrays, protocol=5), 1)
-
-
-def unpack(packed: bytes) -> Arrays:
-    return pickle.loads(zstandard.decompress(packed))
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """The counts in the smallest unsigned type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))

@@ -1,14 +1,17 @@
 """Relating every word or window of a corpus to all equal ones, at a few bytes each.
 
 A shuffle row per word would be several times the size of the corpus. So the corpus is stored once,
-in chunks of a few megabytes. A chunk sends its *distinct* keys to hash buckets, one packed row per
-bucket, and the buckets' replies are grouped with the stored chunks. However frequent a key is, its
-bucket gets it once per chunk. The chunks are a bucketed table, so their texts are never shuffled.
+in chunks of a few megabytes. A chunk sends its *distinct* keys to hash buckets in ``parcels``, and
+the buckets' replies are grouped with the stored chunks. However frequent a key is, its bucket gets
+it once per chunk. The chunks are a bucketed table, so their texts are never shuffled.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
+from typing import NamedTuple
 from uuid import uuid4
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -16,68 +19,116 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.llm.arrays import Arrays, pack, unpack
-from hirelake.llm.batches import Columns, bounded, spark_and_arrow, text_bytes
+from hirelake.llm.batches import BATCH_BYTES, Columns, bounded, spark_and_arrow, text_bytes
+from hirelake.llm.parcels import PARCELS, Keys, Route, keys_in, parcels_of, route_to
 from hirelake.sources.files import Location
 
-# One bucket takes the keys of this much text, about two million.
+# One bucket takes the keys of at most this much text, about two million.
 _TEXT_BYTES_PER_BUCKET = 12 * 1024**2
 _TEXT_BYTES_PER_TASK = 24 * 1024**2
 # The most buckets that Spark allows a table by default.
 _MOST_TASKS = 100_000
-_MESSAGES = "chunk long, bucket long, payload binary"
 
-Ask = Callable[[pa.RecordBatch, list[Arrays]], Iterable[tuple[int | None, Arrays]]]
-Replies = Iterable[Arrays | None]
+
+class Request(NamedTuple):
+    """``keys`` go to the buckets of their ``hashes``; their column ``place`` comes back in replies.
+
+    A ``note`` has the columns of a reply, and is simply added to those that the chunk gets.
+    """
+
+    hashes: np.ndarray
+    keys: Keys
+    note: Keys | None = None
+
+
+class Buckets(NamedTuple):
+    """The upper half of a hash decides its bucket, which leaves the lower one as a fingerprint."""
+
+    count: int
+    route: Route
+
+    def send(self, hashes: np.ndarray, keys: Keys, sender: int) -> pa.Table:
+        buckets = ((hashes >> 32) * np.uint64(self.count) >> 32).astype(np.int64)
+        return self.route.send({**keys, "bucket": buckets}, crc32(sender.to_bytes(8)))
+
+    def of(self, hash_col: str) -> Column:
+        return F.shiftright(F.shiftrightunsigned(hash_col, 32) * self.count, 32)
 
 
 @dataclass(frozen=True)
 class Chunks:
-    """Stored ``rows`` of ``doc_id`` and ``text``, each with a unique ``row`` and a ``chunk``."""
+    """Stored ``rows`` with a ``text``, a unique ``row`` and a ``chunk``; and the texts' bytes."""
 
     rows: DataFrame
-    buckets: int
+    size: int
 
     def visit(
         self,
-        work: Callable[[pa.RecordBatch, list[Arrays]], Columns],
+        work: Callable[[pa.RecordBatch, Keys], Columns],
         schema: StructType | str,
         replies: DataFrame | None = None,
     ) -> DataFrame:
-        """The rows that ``work`` gives for each chunk and its replies, which come by bucket."""
+        """The rows that ``work`` gives for each chunk and the replies to it."""
         schema, arrow_schema = spark_and_arrow(schema)
 
-        def run(rows, payloads):
+        def run(rows, parcels):
             (chunk,) = rows.sort_by("row").combine_chunks().to_batches()
-            return pa.Table.from_pydict(work(chunk, payloads), arrow_schema)
+            columns = work(chunk, keys_in(parcels))
+            return pa.table([columns[name] for name in arrow_schema.names], schema=arrow_schema)
 
         groups = self.rows.groupBy("chunk")
         if replies is None:
-            return groups.applyInArrow(lambda rows: run(rows, []), schema)
-        return groups.cogroup(replies.groupBy("chunk")).applyInArrow(
-            lambda rows, messages: run(rows, payloads_of(messages.sort_by("bucket"))), schema
-        )
+            return groups.applyInArrow(lambda rows: run(rows, pa.table({"payload": []})), schema)
+        return groups.cogroup(replies.groupBy("chunk")).applyInArrow(run, schema)
 
-    def ask(self, ask: Ask, replies: DataFrame | None = None) -> DataFrame:
-        """The requests that ``ask`` makes of buckets for each chunk, given its earlier replies.
+    def ask(
+        self,
+        ask: Callable[[pa.RecordBatch, Keys], Request],
+        buckets: Buckets,
+        replies: DataFrame | None = None,
+    ) -> DataFrame:
+        """The parcels that reach the buckets, from each chunk and the earlier replies to it."""
+
+        def send(chunk, earlier):
+            (hashes, keys, note), number = ask(chunk, earlier), chunk["chunk"][0].as_py()
+            parcels = [buckets.send(hashes, keys | {"chunk": np.full(len(hashes), number)}, number)]
+            if note:
+                parcels.append(parcels_of(note, np.full(len(note["place"]), -1 - number)))
+            return pa.concat_tables(parcels)
+
+        return buckets.route.deliver(self.visit(send, PARCELS, replies))
 
-        What it addresses to None comes back to the chunk unchanged, as one of the replies.
+    def answer(
+        self,
+        requests: DataFrame,
+        reply: Callable[..., tuple[np.ndarray, Keys]],
+        table: DataFrame | None = None,
+    ) -> DataFrame:
+        """The replies of all buckets. ``reply`` says which of a bucket's keys get one, and what.
+
+        With a ``table``, it is also given the rows whose column ``to`` names the bucket.
         """
+        back = route_to("chunk", _shares(self.rows.sparkSession, self.size, BATCH_BYTES))
 
-        def address(chunk, earlier):
-            number = chunk["chunk"][0].as_py()
-            requests = [(bucket, pack(arrays)) for bucket, arrays in ask(chunk, earlier)]
-            return {
-                "chunk": [number] * len(requests),
-                "bucket": [-1 - number if bucket is None else bucket for bucket, _ in requests],
-                "payload": [payload for _, payload in requests],
-            }
+        def run(parcels, *rows):
+            if not len(parcels) or (bucket := parcels["to"][0].as_py()) < 0:
+                return parcels
+            keys = keys_in(parcels)
+            wanted, answers = reply(keys, *rows)
+            answers |= {"chunk": keys["chunk"], "place": keys["place"]}
+            return back.send({name: values[wanted] for name, values in answers.items()}, bucket)
 
-        return self.visit(address, _MESSAGES, replies)
+        groups = requests.groupBy("to")
+        if table is None:
+            sent = groups.applyInArrow(lambda parcels: run(parcels), PARCELS)
+        else:
+            both = groups.cogroup(table.groupBy("to"))
+            sent = both.applyInArrow(lambda parcels, rows: run(parcels, rows), PARCELS)
+        return back.deliver(sent).selectExpr("if(to < 0, -1 - to, to) AS chunk", "payload")
 
 
 def store_chunks(texts: DataFrame, within: Location) -> Chunks:
-    """Store rows of ``doc_id`` and ``text`` in a new subfolder."""
+    """Store rows with a ``text`` in a new subfolder."""
     spark, size, name = texts.sparkSession, text_bytes(texts), f"chunks_{uuid4().hex}"
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
 
@@ -90,70 +141,18 @@ def store_chunks(texts: DataFrame, within: Location) -> Chunks:
     writer = rows.write.bucketBy(tasks, "chunk")
     writer.saveAsTable(name, "parquet", path=str(within / name), compression="zstd")
     try:
-        return Chunks(spark.table(name), bucket_count(spark, size))
+        return Chunks(spark.table(name), size)
     finally:
         # Only bucketing needs the catalog entry. The files of an external table outlast it.
         spark.sql(f"DROP TABLE {name}")
 
 
-def answer(requests: DataFrame, reply: Callable[[list[Arrays]], Replies]) -> DataFrame:
-    """What ``reply`` says to all requests of a bucket, in their order. None is no reply."""
-    return requests.groupBy("bucket").applyInArrow(lambda rows: _addressed(rows, reply), _MESSAGES)
-
-
-def answer_from(
-    requests: DataFrame, table: DataFrame, reply: Callable[[list[Arrays], pa.Table], Replies]
-) -> DataFrame:
-    """As ``answer``, with the rows that a table has in that ``bucket`` at hand."""
-
-    def run(messages, rows):
-        return _addressed(messages, lambda payloads: reply(payloads, rows))
-
-    return requests.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(run, _MESSAGES)
-
-
-def bucket_count(spark: SparkSession, size: int) -> int:
-    """How many buckets the keys of ``size`` bytes of text need, so that each fits into memory."""
-    return _shares(spark, size, _TEXT_BYTES_PER_BUCKET)
-
-
-def deal(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket that gets any of the hashes, with their places. Their upper halves decide."""
-    targets = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    for places in filter(len, np.split(order, np.flatnonzero(np.diff(targets[order])) + 1)):
-        yield int(targets[places[0]]), places
-
-
-def bucket_of(hash_col: str, buckets: int) -> Column:
-    """The bucket that ``deal`` chooses, for a column of hashes."""
-    return F.shiftright(F.shiftrightunsigned(hash_col, 32) * buckets, 32)
-
-
-def replied_counts(hashes: np.ndarray, buckets: int, replies: list[Arrays]) -> np.ndarray:
-    """The count for each of the hashes, from replies that hold one for every hash dealt out."""
-    counts = np.zeros(len(hashes), np.int64)
-    for (_, places), (replied,) in zip(deal(hashes, buckets), replies, strict=True):
-        counts[places] = replied
-    return counts
-
-
-def per_request(values: np.ndarray, requests: list[Arrays]) -> list[np.ndarray]:
-    """Cut one value per key of all requests into those of each request."""
-    return np.split(values, np.cumsum([len(arrays[0]) for arrays in requests])[:-1])
-
-
-def payloads_of(messages: pa.Table) -> list[Arrays]:
-    return [unpack(payload.as_py()) for payload in messages["payload"]]
-
-
-def _addressed(requests: pa.Table, reply: Callable[[list[Arrays]], Replies]) -> pa.Table:
-    if not len(requests) or requests["bucket"][0].as_py() < 0:
-        return requests
-    replies = [arrays and pack(arrays) for arrays in reply(payloads_of(requests))]
-    addresses = requests.drop_columns("payload")
-    return addresses.append_column("payload", pa.array(replies, pa.binary())).drop_null()
+def buckets_for(spark: SparkSession, size: int) -> Buckets:
+    """For the keys of ``size`` bytes of text: each fits into memory, and every task gets some."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = max(2 * partitions, ceil(size / _TEXT_BYTES_PER_BUCKET))
+    return Buckets(count, route_to("bucket", count))
 
 
 def _shares(spark: SparkSession, size: int, bytes_each: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, -(-size // bytes_each))
+    return max(spark.sparkContext.defaultParallelism, ceil(size / bytes_each))

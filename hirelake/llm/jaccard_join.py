@@ -12,7 +12,7 @@
 So a pair is skipped only if it cannot be similar or is connected already.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
@@ -29,11 +29,13 @@ from hirelake.llm.arrays import (
     distinct_pairs,
     label_equal,
     mix,
+    narrowed,
     offsets_of,
 )
 from hirelake.llm.batches import Columns, id_and_text, with_id
-from hirelake.llm.chunks import answer, deal, per_request, replied_counts, store_chunks
+from hirelake.llm.chunks import Request, buckets_for, store_chunks
 from hirelake.llm.groups import elect_first
+from hirelake.llm.parcels import Keys
 from hirelake.llm.prefixes import PrefixScheme
 from hirelake.llm.words import split_words, window_hashes
 from hirelake.operators.components import component_roots
@@ -103,9 +105,10 @@ def _signed_sets(texts: DataFrame, length: int, scheme: PrefixScheme, work: Loca
     """Each row's ``size``; if it may have a partner, also its shared tokens and signatures."""
     with temporary_folder(texts.sparkSession, "shingles") as counting:
         chunks = store_chunks(texts, counting)
-        requests = chunks.ask(partial(_offer_shingles, length=length, buckets=chunks.buckets))
-        frequencies = materialize(answer(requests, _total_frequencies), counting)
-        sign = partial(_sign_sets, length=length, buckets=chunks.buckets, scheme=scheme)
+        buckets = buckets_for(texts.sparkSession, chunks.size)
+        requests = chunks.ask(partial(_offer_shingles, length=length), buckets)
+        frequencies = materialize(chunks.answer(requests, _total_frequencies), counting)
+        sign = partial(_sign_sets, length=length, scheme=scheme)
         sets = materialize(chunks.visit(sign, with_id(texts, _SETS), frequencies), work)
     release_shuffles(texts.sparkSession)
     return sets
@@ -233,32 +236,27 @@ def _shingles(chunk: pa.RecordBatch, length: int) -> Arrays:
     return shingles[firsts], *distinct_pairs(owners, labels)
 
 
-def _offer_shingles(
-    chunk: pa.RecordBatch, _: list[Arrays], length: int, buckets: int
-) -> Iterator[tuple[int, Arrays]]:
+def _offer_shingles(chunk: pa.RecordBatch, _: Keys, length: int) -> Request:
     """Count by fingerprint. A chance match only changes a shingle's rank, alike in every set."""
     shingles, _, labels = _shingles(chunk, length)
-    holders = _narrowed(np.bincount(labels))
-    for bucket, places in deal(shingles, buckets):
-        yield bucket, (shingles[places].astype(np.uint32), holders[places])
+    keys = {
+        "place": np.arange(len(shingles), dtype=np.int32),
+        "fingerprint": shingles.astype(np.uint32),
+        "holders": narrowed(np.bincount(labels)),
+    }
+    return Request(shingles, keys)
 
 
-def _total_frequencies(requests: list[Arrays]) -> list[Arrays]:
-    fingerprints, holders = concatenate_each(requests)
-    labels, _ = label_equal(fingerprints)
-    totals = _narrowed(np.bincount(labels, holders))
-    return [(own,) for own in per_request(totals[labels], requests)]
+def _total_frequencies(keys: Keys) -> tuple[np.ndarray, Keys]:
+    labels, _ = label_equal(keys["fingerprint"])
+    totals = narrowed(np.bincount(labels, keys["holders"]))[labels]
+    return totals > 1, {"frequency": totals}
 
 
-def _narrowed(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
-
-
-def _sign_sets(
-    chunk: pa.RecordBatch, replies: list[Arrays], length: int, buckets: int, scheme: PrefixScheme
-) -> Columns:
+def _sign_sets(chunk: pa.RecordBatch, replies: Keys, length: int, scheme: PrefixScheme) -> Columns:
     shingles, owners, labels = _shingles(chunk, length)
-    frequencies, shingles = replied_counts(shingles, buckets, replies), shingles.view(np.int64)
+    frequencies, shingles = np.ones(len(shingles), np.int64), shingles.view(np.int64)
+    frequencies[replies["place"]] = replies["frequency"]
     sizes, is_shared = np.bincount(owners, minlength=len(chunk)), frequencies[labels] > 1
     bounds = offsets_of(np.bincount(owners[is_shared], minlength=len(chunk)))
     shared = np.split(labels[is_shared], bounds[1:-1])

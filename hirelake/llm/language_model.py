@@ -2,10 +2,10 @@
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token. Each
 frequent token is a symbol of ``maxent``. The others share symbols by their first two bytes, and
-divide a symbol's probability by their exact smoothed counts, keeping a share for one unknown token.
+divide a symbol's probability by their smoothed counts, keeping a share for one unknown token.
 
-The vocabulary stays a table, as it grows with the corpus. Only the weights are broadcast, and
-their size is fixed by ``Features``.
+Tokens are told apart by 64-bit hashes. Their counts stay a table, as it grows with the corpus.
+Only the weights are broadcast, and their size is fixed by ``Features``.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,36 +13,27 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.columns import hash_bucket
-from hirelake.llm.arrays import Arrays, concatenate_each, mix, offsets_of, pack, unpack
+from hirelake.llm.arrays import label_equal, mix, narrowed
 from hirelake.llm.batches import (
     Columns,
     bounded,
     id_and_text,
-    map_texts,
     over_all_cores,
     text_bytes,
     text_of,
     with_id,
 )
-from hirelake.llm.chunks import (
-    answer_from,
-    bucket_count,
-    bucket_of,
-    deal,
-    payloads_of,
-    per_request,
-    replied_counts,
-    store_chunks,
-)
+from hirelake.llm.chunks import Buckets, Request, buckets_for, store_chunks
 from hirelake.llm.maxent import Features, MaxEnt
-from hirelake.llm.words import Words, binary_array, bytes_and_offsets, split_words
+from hirelake.llm.parcels import PARCELS, Keys, keys_in, pack, unpack
+from hirelake.llm.words import Words, split_words
 from hirelake.sources.files import Location
 from hirelake.sources.scratch import materialize, new_folder
 
@@ -50,25 +41,25 @@ SMOOTHING = 0.1
 
 # No UTF-8 text holds this byte, so no word can be taken for the end token.
 _END = b"\xff"
-# Weight changes are averaged in blocks of this many rows, first within teams of this many tasks.
-_BLOCK_ROWS = 1024
+# Weight changes are averaged in this many interleaved blocks, first within teams of tasks.
+_BLOCKS = 128
 _TASKS_PER_TEAM = 1000
 _CHANGES = "block long, tokens long, payload binary"
-_VOCABULARY = "token binary, count long, hash long, symbol long"
+_VOCABULARY = "hash long, count long, symbol long"
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has each training ``token`` with its ``count`` and ``hash``."""
+    """``vocabulary`` has the ``hash`` and ``count`` of each training token."""
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    frequent_tokens: list[bytes]
+    frequent_tokens: pd.Index
     symbol_masses: np.ndarray
     maxent: MaxEnt
-    buckets: int
+    train_bytes: int
 
 
 def train_language_model(
@@ -84,10 +75,10 @@ def train_language_model(
     features, texts = features or Features(), docs.select(text_of(text_col).alias("text"))
     if features.width < 2 or features.width % 2:
         raise ValueError("the width must be even and positive")
-    buckets = bucket_count(docs.sparkSession, text_bytes(texts))
-    vocabulary = _count_tokens(over_all_cores(texts), features, buckets)
+    size = text_bytes(texts)
+    vocabulary = _count_tokens(texts, features, buckets_for(docs.sparkSession, size))
 
-    top = vocabulary.orderBy(F.desc("count"), "token").take(features.symbols // 2)
+    top = vocabulary.orderBy(F.desc("count"), "hash").take(features.symbols // 2)
     totals = vocabulary.groupBy("symbol").agg(F.sum("count"), F.count("*")).collect()
     masses = np.full(features.symbols, SMOOTHING)
     for symbol, tokens, distinct in totals:
@@ -96,14 +87,14 @@ def train_language_model(
         masses[entry["symbol"]] -= entry["count"] + SMOOTHING
         masses[own_symbol] = entry["count"] + SMOOTHING
 
-    frequent = [bytes(entry["token"]) for entry in top]
+    frequent = pd.Index([entry["hash"] for entry in top], np.int64)
     weights = np.zeros((features.rows, features.width), np.float32)
     maxent = MaxEnt(features, masses / masses.sum(), weights)
     for step in range(steps):
         share = texts.where(hash_bucket([F.col("text")], steps) == step)
         weights += _mean_change(over_all_cores(share), maxent, frequent)
     tokens, distinct = (sum(total[index] for total in totals) for index in (1, 2))
-    return LanguageModel(vocabulary, tokens, distinct, frequent, masses, maxent, buckets)
+    return LanguageModel(vocabulary, tokens, distinct, frequent, masses, maxent, size)
 
 
 def score_documents(
@@ -119,12 +110,11 @@ def score_documents(
     """
     spark, texts = docs.sparkSession, id_and_text(docs, id_col, text_col)
     chunks = store_chunks(texts, Location(spark, new_folder(spark, "scoring")))
-    buckets = max(chunks.buckets, model.buckets)
-    known = model.vocabulary.select("token", "count", bucket_of("hash", buckets).alias("bucket"))
-    counts = answer_from(chunks.ask(partial(_ask_counts, buckets=buckets)), known, _tell_counts)
+    buckets = buckets_for(spark, max(chunks.size, model.train_bytes))
+    known = model.vocabulary.select("hash", "count", buckets.of("hash").alias("to"))
+    counts = chunks.answer(chunks.ask(_ask_counts, buckets), _tell_counts, known)
     score = partial(
         _score,
-        buckets=buckets,
         maxent=model.maxent._replace(weights=None),
         weights=spark.sparkContext.broadcast(model.maxent.weights),
         frequent=model.frequent_tokens,
@@ -136,32 +126,30 @@ def score_documents(
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _count_tokens(texts: DataFrame, features: Features, buckets: int) -> DataFrame:
-    def count(batch):
-        tokens, places = _tokens(batch).distinct()
-        counts = np.bincount(places)
-        dealt = list(deal(split_words(tokens).hashes(), buckets))
-        payloads = [pack((*_as_arrays(tokens.take(own)), counts[own])) for _, own in dealt]
-        return {"bucket": [bucket for bucket, _ in dealt], "payload": payloads}
-
-    def total(messages):
-        *tokens, counts = concatenate_each(payloads_of(messages))
-        encoded = _from_arrays(*tokens).dictionary_encode()
-        words = split_words(encoded.dictionary)
-        return pa.table(
-            {
-                "token": encoded.dictionary.cast(pa.binary()),
-                "count": np.bincount(encoded.indices, counts).astype(np.int64),
-                "hash": words.hashes().view(np.int64),
-                "symbol": _shared_symbols(words, features),
+def _count_tokens(texts: DataFrame, features: Features, buckets: Buckets) -> DataFrame:
+    def count(batches):
+        for words in map(_tokens, bounded(batches)):
+            hashes = words.hashes()
+            labels, firsts = label_equal(hashes)
+            keys = {
+                "hash": hashes[firsts],
+                "count": narrowed(np.bincount(labels)),
+                "symbol": narrowed(_shared_symbols(words, features)[firsts]),
             }
-        )
+            sender = TaskContext.get().partitionId()
+            yield from buckets.send(keys["hash"], keys, sender).to_batches()
+
+    def total(parcels):
+        keys = keys_in(parcels)
+        labels, firsts = label_equal(keys["hash"])
+        columns = keys["hash"][firsts], np.bincount(labels, keys["count"]), keys["symbol"][firsts]
+        return pa.table([values.astype(np.int64) for values in columns], list(keys))
 
-    counts = map_texts(texts, count, "bucket long, payload binary")
-    return materialize(counts.groupBy("bucket").applyInArrow(total, _VOCABULARY))
+    counts = buckets.route.deliver(over_all_cores(texts).mapInArrow(count, PARCELS))
+    return materialize(counts.groupBy("to").applyInArrow(total, _VOCABULARY))
 
 
-def _mean_change(texts: DataFrame, maxent: MaxEnt, frequent: list[bytes]) -> np.ndarray:
+def _mean_change(texts: DataFrame, maxent: MaxEnt, frequent: pd.Index) -> np.ndarray:
     """What the tasks' gradient updates change. They are averaged in two levels, block by block."""
     start = texts.sparkSession.sparkContext.broadcast(maxent.weights)
     learn = partial(_learn, maxent=maxent._replace(weights=None), start=start, frequent=frequent)
@@ -170,77 +158,73 @@ def _mean_change(texts: DataFrame, maxent: MaxEnt, frequent: list[bytes]) -> np.
     changes = teams.groupBy("team", "block").applyInArrow(_average, _CHANGES)
     mean = np.zeros_like(maxent.weights)
     for block, _, payload in changes.groupBy("block").applyInArrow(_average, _CHANGES).collect():
-        mean[block : block + _BLOCK_ROWS] = unpack(payload)[0]
+        mean[block::_BLOCKS] = unpack(payload)["change"].reshape(-1, maxent.features.width)
     start.destroy()
     return mean
 
 
 def _learn(
-    batches: Iterable[pa.RecordBatch], maxent: MaxEnt, start: Broadcast, frequent: list[bytes]
+    batches: Iterable[pa.RecordBatch], maxent: MaxEnt, start: Broadcast, frequent: pd.Index
 ) -> Iterator[pa.RecordBatch]:
     maxent = maxent._replace(weights=start.value.copy())
     examples, tokens = np.zeros(len(maxent.weights)), 0
     for words in map(_tokens, bounded(batches)):
-        maxent.learn(_symbols(words, frequent, maxent.features), words.counts, examples)
+        symbols = _symbols(words, words.hashes(), frequent, maxent.features)
+        maxent.learn(symbols, words.counts, examples)
         tokens += words.total
     if tokens:
         change = maxent.weights - start.value
-        for block in range(0, len(change), _BLOCK_ROWS):
-            yield _change_row(block, tokens, change[block : block + _BLOCK_ROWS])
+        for block in range(_BLOCKS):
+            yield _change_row(block, tokens, change[block::_BLOCKS])
 
 
 def _average(changes: pa.Table) -> pa.Table:
-    tokens = changes["tokens"].to_numpy()
-    blocks = (unpack(payload.as_py())[0].astype(np.float32) for payload in changes["payload"])
-    mean = sum(map(np.multiply, blocks, tokens / tokens.sum()))
+    tokens, blocks = changes["tokens"].to_numpy(), keys_in(changes)["change"].astype(np.float32)
+    mean = (tokens / tokens.sum()) @ blocks.reshape(len(tokens), len(blocks) // len(tokens))
     return pa.table(_change_row(changes["block"][0].as_py(), tokens.sum(), mean))
 
 
 def _change_row(block: int, tokens: int, change: np.ndarray) -> pa.RecordBatch:
-    payload = pack((change.astype(np.float16),))
+    payload = pack({"change": change.astype(np.float16)})
     return pa.record_batch({"block": [block], "tokens": [tokens], "payload": [payload]})
 
 
-def _ask_counts(chunk: pa.RecordBatch, _: list[Arrays], buckets: int) -> Iterator[tuple]:
-    tokens, _ = _tokens(chunk).distinct()
-    for bucket, places in deal(split_words(tokens).hashes(), buckets):
-        yield bucket, _as_arrays(tokens.take(places))
+def _ask_counts(chunk: pa.RecordBatch, _: Keys) -> Request:
+    hashes = pd.unique(_tokens(chunk).hashes())
+    return Request(hashes, {"place": np.arange(len(hashes), dtype=np.int32), "hash": hashes})
 
 
-def _tell_counts(requests: list[Arrays], known: pa.Table) -> list[Arrays]:
-    asked = _from_arrays(*concatenate_each(requests))
-    places = pc.index_in(asked, known["token"].combine_chunks().cast(asked.type))
-    counts = known["count"].take(places).fill_null(0).to_numpy()
-    return [(own,) for own in per_request(counts, requests)]
+def _tell_counts(keys: Keys, known: pa.Table) -> tuple[np.ndarray, Keys]:
+    found = pd.Index(known["hash"].to_numpy()).get_indexer(keys["hash"].view(np.int64))
+    return found >= 0, {"count": narrowed(np.append(known["count"].to_numpy(), 0))[found]}
 
 
 def _score(
     chunk: pa.RecordBatch,
-    replies: list[Arrays],
-    buckets: int,
+    replies: Keys,
     maxent: MaxEnt,
     weights: Broadcast,
-    frequent: list[bytes],
+    frequent: pd.Index,
     masses: np.ndarray,
     train_tokens: int,
     base_mass: float,
 ) -> Columns:
     words = _tokens(chunk)
-    tokens, places = words.distinct()
-    tokens = split_words(tokens)
-    counts = replied_counts(tokens.hashes(), buckets, replies)
-    symbols = _symbols(tokens, frequent, maxent.features)
-    maxent = maxent._replace(weights=weights.value)
-    of_symbol = maxent.log10_probabilities(symbols[places], words.counts)
-    within_symbol = np.log10((counts + SMOOTHING) / masses[symbols])[places]
+    hashes = words.hashes()
+    labels, firsts = label_equal(hashes)
+    counts = np.zeros(len(firsts), np.int64)
+    counts[replies["place"]] = replies["count"]
+    symbols = _symbols(words, hashes, frequent, maxent.features)
+    of_symbol = maxent._replace(weights=weights.value).log10_probabilities(symbols, words.counts)
     per_text = partial(np.add.reduceat, indices=words.bounds[:-1])
+    log_counts = np.log10(counts + SMOOTHING)[labels]
     return {
         "doc_id": chunk["doc_id"],
         "n_tokens": words.counts,
-        "n_known": per_text(np.sign(counts)[places]),
+        "n_known": per_text(np.sign(counts)[labels]),
         "train_tokens": np.full(len(chunk), train_tokens),
-        "base_score": per_text(np.log10((counts + SMOOTHING) / base_mass)[places]),
-        "score": per_text(of_symbol + within_symbol),
+        "base_score": per_text(log_counts - np.log10(base_mass)),
+        "score": per_text(of_symbol + log_counts - np.log10(masses)[symbols]),
     }
 
 
@@ -248,23 +232,15 @@ def _tokens(batch: pa.RecordBatch) -> Words:
     return split_words(batch["text"], lower=True, last_word=_END)
 
 
-def _symbols(words: Words, frequent: list[bytes], features: Features) -> np.ndarray:
-    own = pc.index_in(words.values(), pa.array(frequent, pa.large_binary()))
-    own = own.fill_null(-1).to_numpy()
+def _symbols(
+    words: Words, hashes: np.ndarray, frequent: pd.Index, features: Features
+) -> np.ndarray:
+    own = frequent.get_indexer(hashes.view(np.int64))
     return np.where(own < 0, _shared_symbols(words, features), own)
 
 
 def _shared_symbols(words: Words, features: Features) -> np.ndarray:
     """Symbols of the upper half. The first bytes of a word tell much about its language."""
     half = features.symbols // 2
-    initials = words.read(words.starts, np.minimum(words.lengths, 2))
-    return half + (mix(initials) % half).astype(np.int64)
-
-
-def _as_arrays(tokens: pa.Array) -> Arrays:
-    data, offsets = bytes_and_offsets(tokens)
-    return np.diff(offsets).astype(np.int32), data
-
-
-def _from_arrays(lengths: np.ndarray, data: np.ndarray) -> pa.Array:
-    return binary_array(data, offsets_of(lengths))
+    by_initials = half + (mix(np.arange(2**16, dtype=np.uint64)) % half).astype(np.int64)
+    return by_initials[words.read(words.starts, np.minimum(words.lengths, 2)).view(np.int64)]

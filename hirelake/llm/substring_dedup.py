@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from hirelake.llm.arrays import Arrays, concatenate_each, label_equal, least_per_label, offsets_of
+from hirelake.llm.arrays import label_equal, least_per_label, offsets_of
 from hirelake.llm.batches import Columns, id_and_text, with_id
-from hirelake.llm.chunks import Chunks, answer, deal, per_request, store_chunks
+from hirelake.llm.chunks import Chunks, Request, buckets_for, store_chunks
+from hirelake.llm.parcels import Keys
 from hirelake.llm.words import Words, join_runs, split_words, window_hashes
 from hirelake.operators.frames import union_all
 from hirelake.sources.files import Location
@@ -93,59 +94,44 @@ def _levels(
     chunks: Chunks, work: Location, lengths: Iterable[int], decide_from: int
 ) -> Iterator[tuple[int, DataFrame]]:
     """Each length with the replies that name its repeated windows, for as long as there are any."""
-    half, repeats = 0, None
+    buckets, half, repeats = buckets_for(work.spark, chunks.size), 0, None
     for length in lengths:
-        decides = length >= decide_from
-        offer = partial(_offer, half=half, length=length, decides=decides, buckets=chunks.buckets)
-        repeats = materialize(answer(chunks.ask(offer, repeats), _match), work)
+        offer = partial(_offer, half=half, length=length, decides=length >= decide_from)
+        repeats = materialize(chunks.answer(chunks.ask(offer, buckets, repeats), _match), work)
         if repeats.isEmpty():
             return
         yield length, repeats
         half = length
 
 
-def _offer(
-    chunk: pa.RecordBatch,
-    replies: list[Arrays],
-    half: int,
-    length: int,
-    decides: bool,
-    buckets: int,
-) -> Iterator[tuple[int | None, Arrays]]:
+def _offer(chunk: pa.RecordBatch, replies: Keys, half: int, length: int, decides: bool) -> Request:
     """Send each distinct candidate to its bucket, and note those that repeat within the chunk."""
     words = split_words(chunk["text"])
     candidate = words.begins_window(length)
     if half:
         survived, step = _marks(words, replies)[0], length - half
         candidate[:-step] &= survived[:-step] & survived[step:]
-    starts = np.flatnonzero(candidate)
+    starts = np.flatnonzero(candidate).astype(np.int32)
     hashes = _hashes(words, starts, length, seeds=2 if decides else 1)
     labels, firsts = label_equal(*hashes)
-    repeated_here = starts[np.bincount(labels)[labels] > 1]
-    if len(repeated_here):
-        yield None, (_gaps(repeated_here), np.zeros(len(repeated_here), bool))
-    columns = [hashes[0][firsts].astype(np.uint32)]
+    keys = {"place": starts[firsts], "fingerprint": hashes[0][firsts].astype(np.uint32)}
     if decides:
-        columns += [hashes[1][firsts], least_per_label(labels, firsts, _ids(chunk, words)[starts])]
-    for bucket, places in deal(hashes[0][firsts], buckets):
-        yield bucket, (_gaps(starts[firsts[places]]), *(column[places] for column in columns))
+        keys["check"] = hashes[1][firsts]
+        keys["doc_id"] = least_per_label(labels, firsts, _ids(chunk, words)[starts])
+    here = starts[np.bincount(labels)[labels] > 1]
+    return Request(hashes[0][firsts], keys, {"place": here, "preceded": np.zeros(len(here), bool)})
 
 
-def _match(requests: list[Arrays]) -> Iterator[Arrays | None]:
+def _match(keys: Keys) -> tuple[np.ndarray, Keys]:
     """Tell each chunk which of its windows another one has, and whether under a smaller id."""
-    _, fingerprints, *deciding = concatenate_each(requests)
-    labels, firsts = label_equal(fingerprints, *deciding[:1])
-    repeated = np.bincount(labels)[labels] > 1
-    preceded = np.zeros_like(repeated)
-    if deciding:
-        ids = deciding[1]
-        preceded = ids > least_per_label(labels, firsts, ids)[labels]
-    verdicts = zip(per_request(repeated, requests), per_request(preceded, requests), strict=True)
-    for (gaps, *_), (repeats, later) in zip(requests, verdicts, strict=True):
-        yield (_gaps(np.cumsum(gaps)[repeats]), later[repeats]) if repeats.any() else None
-
-
-def _cut(chunk: pa.RecordBatch, replies: list[Arrays], length: int) -> Columns:
+    labels, firsts = label_equal(*(keys[name] for name in ("fingerprint", "check") if name in keys))
+    preceded = np.zeros(len(labels), bool)
+    if "doc_id" in keys:
+        preceded = keys["doc_id"] > least_per_label(labels, firsts, keys["doc_id"])[labels]
+    return np.bincount(labels)[labels] > 1, {"preceded": preceded}
+
+
+def _cut(chunk: pa.RecordBatch, replies: Keys, length: int) -> Columns:
     words = split_words(chunk["text"])
     repeated, preceded = _marks(words, replies)
     starts = np.flatnonzero(repeated)
@@ -176,18 +162,16 @@ def _spans(words: Words, places: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, spans)
 
 
-def _rows_with_repeats(chunk: pa.RecordBatch, replies: list[Arrays]) -> Columns:
+def _rows_with_repeats(chunk: pa.RecordBatch, replies: Keys) -> Columns:
     words = split_words(chunk["text"])
     return {"row": chunk["row"].take(np.unique(words.owners()[_marks(words, replies)[0]]))}
 
 
-def _marks(words: Words, replies: list[Arrays]) -> np.ndarray:
+def _marks(words: Words, replies: Keys) -> np.ndarray:
     """For each word, whether its window repeats, and whether another chunk has it earlier."""
     marks = np.zeros((2, words.total), bool)
-    for gaps, preceded in replies:
-        starts = np.cumsum(gaps)
-        marks[0, starts] = True
-        marks[1, starts[preceded]] = True
+    marks[0, replies["place"]] = True
+    marks[1, replies["place"][replies["preceded"]]] = True
     return marks
 
 
@@ -199,8 +183,3 @@ def _ids(chunk: pa.RecordBatch, words: Words) -> np.ndarray:
     """The id of each word's document."""
     ids = chunk["doc_id"].cast(pa.int64()).fill_null(np.iinfo(np.int64).max)
     return np.repeat(ids.to_numpy(), words.counts)
-
-
-def _gaps(starts: np.ndarray) -> np.ndarray:
-    """Ascending positions as their differences, which compress to about a byte each."""
-    return np.diff(starts, prepend=0).astype(np.int32)

@@ -2,6 +2,7 @@ import pytest
 
 
 @pytest.fixture
-def small_batches(monkeypatch):
-    """Cuts even a test's texts into many batches and chunks."""
+def as_if_large(monkeypatch):
+    """Cuts even a test's texts into many batches and chunks, and sends keys through relays."""
     monkeypatch.setattr("hirelake.llm.batches.BATCH_BYTES", 5000)
+    monkeypatch.setattr("hirelake.llm.parcels.MOST_PARCELS_PER_SENDER", 3)

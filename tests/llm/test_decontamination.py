@@ -33,7 +33,7 @@ def test_alignments_equal_the_full_table(pairs):
         assert points == points_by_hand(item, passage) == points_by_hand(item, passage[start:end])
 
 
-@pytest.mark.usefixtures("small_batches")
+@pytest.mark.usefixtures("as_if_large")
 def test_edited_copies_score_as_against_the_whole_document(spark):
     random = Random(1)
     items, rows, expected = [made_up_words(random, size) for size in (24, 40, 70)], [], []

@@ -63,7 +63,7 @@ def test_frequent_tokens_are_indexed_only_in_combinations():
     assert {each.bit_count() for each in found} == {1, 2, 3}
 
 
-@pytest.mark.usefixtures("small_batches")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("length", "threshold", "limits"), [(4, 0.85, (9, 32)), (2, 0.8, (3, 9))])
 def test_groups_equal_brute_force(spark, monkeypatch, length, threshold, limits):
     monkeypatch.setattr(jaccard_join, "_PIVOTS", 3)

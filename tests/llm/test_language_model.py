@@ -33,7 +33,7 @@ def model(spark):
     return train_language_model(documents(spark, *TRAINING))
 
 
-@pytest.mark.usefixtures("small_batches")
+@pytest.mark.usefixtures("as_if_large")
 def test_counts_and_base_scores_equal_brute_force(spark, model):
     rows = [*TRAINING[:40], (1, None), (1, ""), (None, "s1\tS1 É unseen"), (2, prose(1, 50_000))]
     counts = Counter(token for _, text in TRAINING for token in tokens(text))

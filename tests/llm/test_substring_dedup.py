@@ -25,7 +25,7 @@ def cleaned_by_hand(rows, window):
         yield doc_id, kept.decode(), len(words), len(gone), list(zip(starts, ends, strict=True))
 
 
-@pytest.mark.usefixtures("small_batches")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("window", "shortest", "letters"), [(13, 4, 2), (6, 1, 5), (1, 4, 9000)])
 def test_removal_equals_brute_force(spark, window, shortest, letters):
     random = Random(window)
