@@ -109,6 +109,7 @@ class Table:
         if not self.exists():
             self.replace(rows, partition_by, notes)
             return
+        self.table_format = self._description().get("format", self.table_format)
         stored, given = dict(self.read([]).dtypes), dict(rows.dtypes)
         if stored != given:
             raise ValueError(f"{self.location} has the columns {stored}, not {given}")
