@@ -19,8 +19,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.llm.batches import BATCH_BYTES, Columns, bounded, spark_and_arrow, text_bytes
-from hirelake.llm.parcels import PARCELS, Keys, Route, keys_in, parcels_of, route_to
+from hirelake.llm.batches import (
+    BATCH_BYTES,
+    Columns,
+    bounded,
+    shuffle_tasks,
+    spark_and_arrow,
+    text_bytes,
+)
+from hirelake.llm.parcels import (
+    PARCELS,
+    Keys,
+    Route,
+    by_stop,
+    deliver,
+    keys_in,
+    parcels_of,
+    route_to,
+    unopened,
+)
 from hirelake.sources.files import Location
 
 # One bucket takes the keys of at most this much text, about two million.
@@ -96,7 +113,7 @@ class Chunks:
                 parcels.append(parcels_of(note, np.full(len(note["place"]), -1 - number)))
             return pa.concat_tables(parcels)
 
-        return buckets.route.deliver(self.visit(send, PARCELS, replies))
+        return deliver(self.visit(send, PARCELS, replies), buckets.route)
 
     def answer(
         self,
@@ -112,19 +129,18 @@ class Chunks:
 
         def run(parcels, *rows):
             if not len(parcels) or (bucket := parcels["to"][0].as_py()) < 0:
-                return parcels
+                return unopened(parcels)
             keys = keys_in(parcels)
             wanted, answers = reply(keys, *rows)
             answers |= {"chunk": keys["chunk"], "place": keys["place"]}
             return back.send({name: values[wanted] for name, values in answers.items()}, bucket)
 
-        groups = requests.groupBy("to")
         if table is None:
-            sent = groups.applyInArrow(lambda parcels: run(parcels), PARCELS)
+            sent = by_stop(requests).applyInArrow(lambda parcels: run(parcels), PARCELS)
         else:
-            both = groups.cogroup(table.groupBy("to"))
+            both = by_stop(requests).cogroup(by_stop(table))
             sent = both.applyInArrow(lambda parcels, rows: run(parcels, rows), PARCELS)
-        return back.deliver(sent).selectExpr("if(to < 0, -1 - to, to) AS chunk", "payload")
+        return deliver(sent, back).selectExpr("if(to < 0, -1 - to, to) AS chunk", "payload")
 
 
 def store_chunks(texts: DataFrame, within: Location) -> Chunks:
@@ -148,9 +164,9 @@ def store_chunks(texts: DataFrame, within: Location) -> Chunks:
 
 
 def buckets_for(spark: SparkSession, size: int) -> Buckets:
-    """For the keys of ``size`` bytes of text: each fits into memory, and every task gets some."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    count = max(2 * partitions, ceil(size / _TEXT_BYTES_PER_BUCKET))
+    """For the keys of ``size`` bytes of text: each fits into memory, and all tasks get as many."""
+    tasks = shuffle_tasks(spark)
+    count = tasks * max(1, ceil(size / _TEXT_BYTES_PER_BUCKET / tasks))
     return Buckets(count, route_to("bucket", count))
 
 

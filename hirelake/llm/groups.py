@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.columns import hash_bucket
+from hirelake.llm.batches import shuffle_tasks
 
 
 def salt_of(rows: DataFrame, *names: str) -> Column:
     """A number that spreads the rows of one key evenly over all shuffle partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return hash_bucket(map(F.col, names), partitions)
+    return hash_bucket(map(F.col, names), shuffle_tasks(rows.sparkSession))
 
 
 def elect_first(members: DataFrame, group: Sequence[str]) -> DataFrame:

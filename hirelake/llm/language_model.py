@@ -32,7 +32,7 @@ from hirelake.llm.batches import (
 )
 from hirelake.llm.chunks import Buckets, Request, buckets_for, store_chunks
 from hirelake.llm.maxent import Features, MaxEnt
-from hirelake.llm.parcels import PARCELS, Keys, keys_in, pack, unpack
+from hirelake.llm.parcels import PARCELS, Keys, by_stop, deliver, keys_in, pack, unpack
 from hirelake.llm.words import Words, split_words
 from hirelake.sources.files import Location
 from hirelake.sources.scratch import materialize, new_folder
@@ -145,8 +145,8 @@ def _count_tokens(texts: DataFrame, features: Features, buckets: Buckets) -> Dat
         columns = keys["hash"][firsts], np.bincount(labels, keys["count"]), keys["symbol"][firsts]
         return pa.table([values.astype(np.int64) for values in columns], list(keys))
 
-    counts = buckets.route.deliver(over_all_cores(texts).mapInArrow(count, PARCELS))
-    return materialize(counts.groupBy("to").applyInArrow(total, _VOCABULARY))
+    counts = deliver(over_all_cores(texts).mapInArrow(count, PARCELS), buckets.route)
+    return materialize(by_stop(counts).applyInArrow(total, _VOCABULARY))
 
 
 def _mean_change(texts: DataFrame, maxent: MaxEnt, frequent: pd.Index) -> np.ndarray:

@@ -14,9 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import label_equal, mix
+from hirelake.llm.batches import shuffle_tasks
 
 # Named arrays of one length.
 Keys = dict[str, np.ndarray]
@@ -41,19 +43,6 @@ class Route(NamedTuple):
         region = mix(keys[self.address].astype(np.uint64)) % regions
         return parcels_of(keys, region.astype(np.int64) * teams + sender % teams)
 
-    def deliver(self, parcels: DataFrame) -> DataFrame:
-        """Relay sent parcels until ``to`` is their destination. A negative one stays as it is."""
-        for hop in range(2, self.hops + 1):
-            parcels = parcels.groupBy("to").applyInArrow(self._relay(hop), PARCELS)
-        return parcels
-
-    def _relay(self, hop: int):
-        def run(parcels):
-            stop = parcels["to"][0].as_py()
-            return parcels if stop < 0 else self.send(keys_in(parcels), stop, hop)
-
-        return run
-
 
 def route_to(address: str, destinations: int) -> Route:
     """The shortest route to about so many destinations."""
@@ -61,6 +50,30 @@ def route_to(address: str, destinations: int) -> Route:
     return Route(address, hops, ceil(destinations ** (1 / hops)))
 
 
+def deliver(parcels: DataFrame, route: Route, hop: int = 1) -> DataFrame:
+    """Relay sent parcels until ``to`` is their destination. A negative one stays as it is."""
+
+    def relay(group):
+        stop = group["to"][0].as_py()
+        return unopened(group) if stop < 0 else route.send(keys_in(group), stop, hop + 1)
+
+    if hop == route.hops:
+        return parcels
+    return deliver(by_stop(parcels).applyInArrow(relay, PARCELS), route, hop + 1)
+
+
+def by_stop(rows: DataFrame) -> GroupedData:
+    """Group by ``to``. Stops are few and large, so they go to the tasks in turn and not by hash."""
+    tasks = shuffle_tasks(rows.sparkSession)
+    dealt = rows.withColumn("task", F.pmod("to", F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, F.col("task")).groupBy("task", "to")
+
+
+def unopened(group: pa.Table) -> pa.Table:
+    """The parcels of one group of ``by_stop``, to be passed on as they are."""
+    return group.drop_columns("task")
+
+
 def parcels_of(keys: Keys, stops: np.ndarray) -> pa.Table:
     """One parcel for each distinct stop, with its keys in their order."""
     labels, firsts = label_equal(stops)

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hirelake.llm.parcels import MOST_PARCELS_PER_SENDER, Route, pack, route_to, unpack
+from hirelake.llm.parcels import MOST_PARCELS_PER_SENDER, Route, deliver, pack, route_to, unpack
 from tests.support import assert_rows
 
 
@@ -16,7 +16,7 @@ def test_every_key_reaches_its_destination_once(spark, hops):
     route, values = Route("home", hops, fan_out=4), np.arange(3000)
     senders = enumerate(np.split(values, 30))
     sent = [route.send({"home": own % 61, "value": own}, sender) for sender, own in senders]
-    parcels = route.deliver(spark.createDataFrame(pa.concat_tables(sent))).collect()
+    parcels = deliver(spark.createDataFrame(pa.concat_tables(sent)), route).collect()
     arrived = [(to, value) for to, payload in parcels for value in unpack(payload)["value"]]
     assert_rows(arrived, [(value % 61, value) for value in values])
 
