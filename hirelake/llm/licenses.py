@@ -5,8 +5,8 @@ paragraph and by line. Sets of sizes a <= b have a coefficient of at most 2a / (
 template is therefore listed under the sizes that it can match, and a passage is joined only to the
 templates listed under its own size.
 
-The same bound says how many of a template's bigrams a match can lack. It must hold one of any
-bigrams that are one more than that, so a text without any of these is not cut into passages.
+The same bound says that a match can lack at most k of a template's bigrams, so it holds one of the
+k + 1 longest. A text without any such anchor is not even cut into passages.
 """
 
 from collections.abc import Sequence
@@ -48,38 +48,46 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold lies above 0 and up to 1")
-    least = Fraction(threshold).limit_denominator(10**6)
     texts = id_and_text(docs, id_col, text_col)
     texts = texts.select("doc_id", computed_once(_normalised(F.col("text"))).alias("text"))
-    known, ratio = _templates(docs.sparkSession, templates), threshold / (2 - threshold)
-    cut = F.when(_holds_any(_anchors(known, ratio)), _passages("text")).otherwise(F.lit([""]))
+    known = _templates(docs.sparkSession, templates)
+    cut = F.when(_holds_any(_anchors(known, threshold)), _passages("text")).otherwise(F.lit([""]))
     passages = _with_words(texts, "text").select("doc_id", F.explode(cut).alias("passage"))
-    passages = _with_bigrams(passages)
+    is_few = sum(len(text or "") for _, text in templates) <= _MOST_BROADCAST_CHARACTERS
+    licenses = F.sort_array(F.collect_set("match.license"))
+    return (
+        _matches(_with_bigrams(passages), known, threshold, is_few)
+        .groupBy("doc_id", "match.passage")
+        .agg(F.min("match").alias("match"))
+        .groupBy("doc_id")
+        .agg(licenses.alias("licenses"), F.min("match").alias("best"))
+        .selectExpr("doc_id", "licenses", "best.license", "-best.rank AS dice", "best.passage")
+    )
+
 
+def _matches(passages: DataFrame, known: DataFrame, threshold: float, is_few: bool) -> DataFrame:
+    """``doc_id`` and each ``match`` of a passage, the best being the least; null if it has none."""
+    least, ratio = Fraction(threshold).limit_denominator(10**6), _least_size_ratio(threshold)
     size, template_size = F.size("bigrams"), F.size("template")
+    both, shared = size + template_size, F.size(F.array_intersect("bigrams", "template"))
 
-    def reaches(shared: Column) -> Column:
-        both = (size + template_size).cast("long")
-        return shared.cast("long") * (2 * least.denominator) >= both * least.numerator
+    def reaches(overlap: Column) -> Column:
+        return overlap.cast("long") * (2 * least.denominator) >= both.cast("long") * least.numerator
 
-    shared = F.size(F.array_intersect("bigrams", "template"))
-    is_similar = F.when(reaches(F.least(size, template_size)), reaches(shared))
     bands = F.sequence(_band(F.floor(template_size * ratio)), _band(F.ceil(template_size / ratio)))
     listed = known.withColumn("band", F.explode(bands))
-    if sum(len(text or "") for _, text in templates) <= _MOST_BROADCAST_CHARACTERS:
-        listed = F.broadcast(listed)
-    joined = passages.join(listed, (_band(size) == F.col("band")) & is_similar, "left")
-
-    is_match, dice = F.col("license").isNotNull(), 2 * shared / (size + template_size)
-    match = F.struct((-dice).alias("rank"), -template_size, "license", "passage")
-    licenses = F.sort_array(F.collect_set("match.license"))
-    return (
-        joined.groupBy("doc_id", F.when(is_match, F.col("passage")))
-        .agg(F.min(F.when(is_match, match)).alias("match"))
-        .groupBy("doc_id")
-        .agg(licenses.alias("licenses"), F.min("match").alias("best"))
-        .selectExpr("doc_id", "licenses", "best.license", "-best.rank AS dice", "best.passage")
+    is_similar = F.when(reaches(F.least(size, template_size)), reaches(shared))
+    joined = passages.join(
+        F.broadcast(listed) if is_few else listed,
+        (_band(size) == F.col("band")) & is_similar,
+        "left",
     )
+    match = F.struct((-2 * shared / both).alias("rank"), -template_size, "license", "passage")
+    return joined.select("doc_id", F.when(F.col("license").isNotNull(), match).alias("match"))
+
+
+def _least_size_ratio(threshold: float) -> float:
+    return threshold / (2 - threshold)
 
 
 def _normalised(text: Column) -> Column:
@@ -118,11 +126,11 @@ def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Dat
     return known.where(F.size("bigrams") > 0).select("license", F.col("bigrams").alias("template"))
 
 
-def _anchors(known: DataFrame, ratio: float) -> set[str]:
+def _anchors(known: DataFrame, threshold: float) -> set[str]:
     """Of each template, one more of its longest bigrams than a match can lack."""
     anchors = set()
     for _, bigrams in known.collect():
-        needed = max(1, floor(len(bigrams) * ratio))
+        needed = max(1, floor(len(bigrams) * _least_size_ratio(threshold)))
         anchors.update(sorted(bigrams, key=len)[needed - 1 :])
     return anchors
 
