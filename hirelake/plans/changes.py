@@ -57,6 +57,6 @@ def _merge_new(
     (newest,) = updates.agg(F.max(age)).first()
     if newest:
         source = complete(updates) if complete else updates
-        absent = [field for field in table.read([]).schema if field.name not in source.columns]
+        absent = [field for field in table.schema() if field.name not in source.columns]
         source = source.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})
         merge(table, source, [key], UPDATE_ORDER, notes={_LAST_UPDATE: newest})

@@ -87,7 +87,7 @@ def merge_batches(
     run can be repeated. With a ``history``, the rows that each batch replaces are kept there for
     ``read_after_batch``; the table then needs a column ``batch_no``, null in its first rows.
     """
-    if history and table.exists() and BATCH not in table.read([]).columns:
+    if history and table.exists() and BATCH not in table.schema().names:
         raise ValueError(f"to keep a history, {table.location} needs the column {BATCH}")
     pending = _conform(_pending(table, updates), table, keys, [BATCH, *order])
     _apply_batches(table, latest_per_key(pending, [BATCH, *keys], order), keys, history)
@@ -174,7 +174,7 @@ def _conform(
         raise ValueError("a merge needs at least one key column")
     if not table.exists():
         return source
-    schema = table.read([]).schema
+    schema = table.schema()
     return source.select(
         *(column(field.name).cast(field.dataType) for field in schema),
         *(column(name) for name in order if name not in schema.names),
@@ -196,7 +196,7 @@ def _apply_batches(
             history.rewrite([f"{REPLACED_BY}={number}"], replaced, REPLACED_BY)
         return upsert(stored, batch, keys)
 
-    is_stamped = history or (table.exists() and BATCH in table.read([]).columns)
+    is_stamped = history or (table.exists() and BATCH in table.schema().names)
     with temporary_folder(table.spark, "batches") as work:
         for number, batch in materialize_parts(updates, BATCH, work).items():
             if is_stamped:

@@ -13,6 +13,8 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew at each adaptive step, even with no page to show it on.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from
     # adaptive execution. This keeps the true size of every block that stands out.
@@ -59,10 +61,12 @@ def local_session(
         "spark.driver.extraJavaOptions": f"-Xms{memory} {_LOCAL_JVM_OPTIONS}",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
         "spark.ui.showConsoleProgress": "false",
-        # What fits on one machine is quicker with its state in memory and without checksum files.
+        # One machine is quicker with its state in memory and without checksum and marker files.
         _STATE_STORE: f"{_STREAMING}.state.HDFSBackedStateStoreProvider",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.streaming.checkpointFileManagerClass": (
             f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"

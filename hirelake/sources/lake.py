@@ -142,7 +142,8 @@ class Extract:
 
     def declared(self, name: str) -> DataFrame:
         """The table's declared columns, for which no file has to be opened."""
-        return self.as_stored(name).select(schemas.TABLES[name].names)
+        rows, names = self.as_stored(name), schemas.TABLES[name].names
+        return rows if rows.columns == names else rows.select(names)
 
     def as_stored(self, name: str) -> DataFrame:
         """As ``declared``, but with the table's partition columns last, declared or not."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from hirelake.functions.columns import column
+from hirelake.functions.columns import column, computed_once
 from hirelake.schemas import text_fields
 
 CSV_OPTIONS = {
@@ -105,7 +105,8 @@ def _judged(texts: DataFrame, whole_file: bool) -> DataFrame:
 
 def json_object_texts(texts: DataFrame, whole_file: bool) -> DataFrame:
     """The ``text`` of each sound JSON object, on one line, for a parser that discovers types."""
-    sound = _judged(texts, whole_file).where(F.col("objects").isNotNull())
+    is_sound = computed_once(F.col("objects").isNotNull())
+    sound = _judged(texts, whole_file).withColumn("is_sound", is_sound).where("is_sound")
     if whole_file:
         sound = sound.withColumn("text", F.explode(F.from_json("text", "array<string>")))
     # JSON allows a line break only between its tokens.

@@ -48,6 +48,11 @@ class Table:
         self._complete()
         return self._description().get("notes", {})
 
+    def schema(self) -> StructType:
+        self._complete()
+        description = self._description()
+        return StructType.fromJson(description["schema"]) if description else self.read().schema
+
     def partition_by(self) -> str | None:
         self._complete()
         if description := self._description():
@@ -110,9 +115,9 @@ class Table:
             self.replace(rows, partition_by, notes)
             return
         self.table_format = self._description().get("format", self.table_format)
-        stored, given = dict(self.read([]).dtypes), dict(rows.dtypes)
-        if stored != given:
-            raise ValueError(f"{self.location} has the columns {stored}, not {given}")
+        stored = {field.name: field.dataType.simpleString() for field in self.schema()}
+        if stored != dict(rows.dtypes):
+            raise ValueError(f"{self.location} has the columns {stored}, not {rows.dtypes}")
         if rows.columns != list(stored):
             rows = rows.select(*map(column, stored))
         entries = {*entries, _DESCRIPTION}
@@ -170,7 +175,7 @@ class Table:
     ) -> None:
         description = {
             "format": self.table_format,
-            "schema": schema.jsonValue(),
+            "schema": schema.toNullable().jsonValue(),
             "partition_by": partition_by,
             "notes": notes,
         }

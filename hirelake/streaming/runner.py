@@ -56,7 +56,7 @@ def update(
 def follow(table: Table) -> DataFrame:
     """The rows that ``append_to`` stores in a table, as a stream of their own."""
     reader = arriving_files(table.spark).option("recursiveFileLookup", False)
-    return reader.load(table.location.path, table.table_format, table.read([]).schema)
+    return reader.load(table.location.path, table.table_format, table.schema())
 
 
 def _writer_of(table: Table, rows: DataFrame) -> DataStreamWriter:
