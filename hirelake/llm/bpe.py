@@ -24,10 +24,11 @@ from hirelake.llm.bpe_rules import BpeRules, Merges, Splitter, byte_letters, in_
 from hirelake.llm.transducer import Transducer, compile_transducer, map_transducer
 from hirelake.llm.words import bytes_and_offsets, split_words
 from hirelake.sources.files import Location
-from hirelake.sources.scratch import new_folder
+from hirelake.sources.scratch import materialized, new_folder
 
 # Longer pieces are hardly ever frequent, and are merged like any other unseen piece.
 _LONGEST_ENTRY_BYTES = 64
+_LEVELS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -46,14 +47,10 @@ def build_lexicon(
     Ties go to the piece that sorts first. A table without words gives a lexicon that knows none.
     """
     spark, texts = docs.sparkSession, over_all_cores(docs.select(text_of(text_col).alias("text")))
-    frequent = (
-        map_texts(texts, partial(_count_pieces, splitter=rules.splitter), "piece string, n long")
-        .groupBy("piece")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "piece")
-        .limit(entries)
-    )
-    pieces = frequent.toArrow()["piece"].cast(pa.binary()).combine_chunks()
+    count = partial(_count_pieces, splitter=rules.splitter)
+    counts = map_texts(texts, count, "piece string, n long")
+    with materialized(counts.groupBy("piece").agg(F.sum("n").alias("n"))) as counts:
+        pieces = _most_frequent(counts, entries)
     ids = _encode_pieces(pieces, compile_transducer({}), rules.merges)
     specials = {text.encode(): [token] for text, token in rules.splitter.special_ids.items()}
     known = dict(zip(pieces.to_pylist(), ids.to_pylist(), strict=True)) | specials
@@ -101,6 +98,17 @@ def decode(
     return encoded.withColumn("decoded", F.rtrim(text))
 
 
+def _most_frequent(counts: DataFrame, entries: int) -> pa.Array:
+    """A histogram first rules out the rare pieces, lest every task offer ``entries`` of them."""
+    level = F.floor(F.log2("n") * _LEVELS_PER_DOUBLING)
+    least, passing = 0, 0
+    for least, pieces in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (passing := passing + pieces) >= entries:
+            break
+    frequent = counts.where(level >= least).orderBy(F.desc("n"), "piece").limit(entries)
+    return frequent.toArrow()["piece"].cast(pa.binary()).combine_chunks()
+
+
 def _spell(ids: Column, spellings: list[str | None], between: str) -> Column:
     """Join the spellings of the ids. Spark folds the vocabulary into one constant array."""
     vocabulary = F.from_json(F.lit(json.dumps(spellings)), "array<string>")
