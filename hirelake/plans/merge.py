@@ -23,8 +23,8 @@ from hirelake.operators.upsert import (
     upsert,
 )
 from hirelake.sources.scratch import materialize_parts, materialized, temporary_folder
-from hirelake.sources.table import Notes, Table
-from hirelake.spreading import in_ranges, input_bytes
+from hirelake.sources.table import WHOLE_TABLE, Notes, Table
+from hirelake.spreading import by_partition, in_ranges, input_bytes
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ BATCH = "batch_no"
 UPDATE_ORDER = (BATCH, "update_id")
 REPLACED_BY = "replaced_by_batch"
 
-# The size of the files that merges write. A table up to this size is rewritten without a search.
+# The size of the files that merges write. A table up to this size is simply rewritten whole.
 FILE_BYTES = 64 * 1024**2
 
 _RECEIVED = "received_at"
@@ -46,7 +46,7 @@ class DuplicateKeyError(ValueError):
 def seed(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
     """Start a table that will be merged into from stored rows, unless it exists."""
     if not table.exists():
-        table.replace(in_ranges(rows, keys, input_bytes(rows), FILE_BYTES))
+        table.replace(_clustered(rows, keys))
     return table
 
 
@@ -154,18 +154,24 @@ def fold_into(
     times.
     """
     if not table.exists():
-        table.replace(in_ranges(changes, keys, input_bytes(changes), FILE_BYTES), notes=notes)
+        table.replace(_clustered(changes, keys), notes=notes)
         return
-    stored, touched = table.read(), [""]
-    if input_bytes(stored) > FILE_BYTES:
+    stored, touched, partition = table.read(), [WHOLE_TABLE], table.partition_by()
+    if input_bytes(stored) + input_bytes(changes) <= FILE_BYTES:
+        rows = by_partition(combine(stored, changes), partition)
+    else:
         touched = list(map(table.location.entry_of, _files_with_keys(stored, changes, keys)))
-        stored = table.read(touched)
-    order = [*filter(None, [table.partition_by()]), *keys]
-    size = input_bytes(stored) + input_bytes(changes)
-    rows = in_ranges(combine(stored, changes), order, size, FILE_BYTES)
+        stored, order = table.read(touched), [partition, *keys] if partition else keys
+        size = input_bytes(stored) + input_bytes(changes)
+        rows = in_ranges(combine(stored, changes), order, size, FILE_BYTES)
     table.rewrite(touched, rows, notes=notes)
 
 
+def _clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    size = input_bytes(rows)
+    return rows if size <= FILE_BYTES else in_ranges(rows, keys, size, FILE_BYTES)
+
+
 def _conform(
     source: DataFrame, table: Table, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -19,13 +19,14 @@ from hirelake.sources.files import Location
 from hirelake.spreading import by_partition
 
 PARQUET = "parquet"
+# As an entry of a table, this stands for all of it.
+WHOLE_TABLE = ""
 
 # Notes change together with the rows. Jobs keep their progress there, so a step can be repeated.
 Notes = Mapping[str, Any]
 
 # Holds the notes, and the column types, which the files of an empty table cannot tell.
 _DESCRIPTION = "_table.json"
-_WHOLE_TABLE = ""
 # These list a table's files, so its files must not be moved.
 _FILE_LOGS = ("_spark_metadata", "_delta_log")
 
@@ -92,7 +93,7 @@ class Table:
     ) -> None:
         """Make the rows the whole table. They are written as they are spread over tasks."""
         self._complete()
-        self._change([_WHOLE_TABLE], rows, partition_by, notes or {}, options)
+        self._change([WHOLE_TABLE], rows, partition_by, notes or {}, options)
 
     def append(
         self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None
@@ -121,8 +122,8 @@ class Table:
         if rows.columns != list(stored):
             rows = rows.select(*map(column, stored))
         entries = {*entries, _DESCRIPTION}
-        if _WHOLE_TABLE in entries or entries.issuperset(self.location.names()):
-            entries = {_WHOLE_TABLE}
+        if WHOLE_TABLE in entries or entries.issuperset(self.location.names()):
+            entries = {WHOLE_TABLE}
         self._change(entries, rows, self.partition_by(), {**self.notes(), **(notes or {})}, {})
 
     def _change(
