@@ -14,15 +14,19 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hirelake.llm.arrays import (
     GOLDEN,
+    Arrays,
     concatenate_each,
     distinct_pairs,
     label_equal,
     mix,
+    narrowed,
     owners_of,
 )
+from hirelake.llm.batches import slices
 from hirelake.llm.words import Words, binary_array, bytes_and_offsets, split_terms
 
 _PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
@@ -30,6 +34,8 @@ _SUFFIX_BYTES = (4,)
 # Of each kind of feature, those that lean most towards toxic documents get a weight to fit.
 _CANDIDATES_PER_KIND = 2000
 _LEAST_LEANING = 2.0
+# Fitting reads this much of the sample at a time, and keeps only the candidates' occurrences.
+_SLICE_BYTES = 1024**2
 _ITERATIONS = 400
 _LEARNING_RATE = 0.2
 _SPARSITY = 0.3
@@ -80,18 +86,16 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
 def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray) -> NoisyOr:
     """Maximise the weighted likelihood of the labels under an L1 penalty, by projected Adam."""
-    sentences = split_sentences(texts)
-    documents = owners_of(np.diff(sentences.bounds))
-    features, hit_sentences, hit_features = _candidates(sentences.words, documents, is_toxic)
-    # Sentences without a candidate feature all have the bias as their logit, so they are counted.
-    marked, hit_sentences = np.unique(hit_sentences, return_inverse=True)
-    blanks = np.bincount(documents, sentences.words.counts > 0, len(texts))
-    documents = documents[marked]
-    blanks = blanks - np.bincount(documents, minlength=len(texts))
+    sample = pa.record_batch({"text": texts, "number": np.arange(len(texts))})
+    parts = [*slices(sample, pc.binary_length(texts).to_numpy(), _SLICE_BYTES)] or [sample]
+    features = _candidates(parts, is_toxic)
+    found = (_hits(part, features) for part in parts)
+    blanks, documents, hits, hit_features = concatenate_each(found)
+    hit_sentences = owners_of(hits)
     random = np.random.default_rng(0)
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        logits = bias + np.bincount(hit_sentences, weights[hit_features], len(marked))
+        logits = bias + np.bincount(hit_sentences, weights[hit_features], len(hits))
         own, blank = np.logaddexp(0, logits), np.logaddexp(0, bias)
         own *= random.random(len(own)) >= _DROPOUT
         hazards = np.bincount(documents, own, len(texts)) + blanks * blank + _LABEL_NOISE
@@ -113,26 +117,44 @@ def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray)
     return NoisyOr(features[used], values[:-1][used], float(values[-1]))
 
 
-def _candidates(
-    words: Words, documents: np.ndarray, is_toxic: np.ndarray
-) -> tuple[pd.Index, np.ndarray, np.ndarray]:
-    """The features worth a weight, and the sentence and feature of each of their occurrences."""
-    (types, kinds), sentences = _features(words), words.owners()
-    users, used = distinct_pairs(documents[sentences], types)
-    share, hits = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1), []
-    for hashes in kinds:
+def _candidates(parts: list[pa.RecordBatch], is_toxic: np.ndarray) -> pd.Index:
+    """The features whose documents are toxic clearly more often than the sample's."""
+    share, chosen = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1), []
+    for tallies in zip(*(list(_tally(part, is_toxic)) for part in parts), strict=True):
+        hashes, *counts = concatenate_each(tallies)
         labels, firsts = label_equal(hashes)
-        holder, held = distinct_pairs(users, labels[used])
-        holders, toxic = np.bincount(held), np.bincount(held, is_toxic[holder])
+        holders, toxic = (np.bincount(labels, each) for each in counts)
         leaning = (toxic - share * holders - 0.5) / np.sqrt(holders * share * (1 - share))
         best = np.argsort(-leaning, kind="stable")[:_CANDIDATES_PER_KIND]
-        is_chosen = np.zeros(len(firsts), bool)
-        is_chosen[best] = leaning[best] >= _LEAST_LEANING
-        places = np.flatnonzero((is_chosen[labels] & (hashes != 0))[types])
-        hits.append((sentences[places], hashes[types[places]]))
-    hit_sentences, hit_hashes = concatenate_each(hits)
-    hit_features, firsts = label_equal(hit_hashes)
-    return pd.Index(hit_hashes[firsts]), hit_sentences, hit_features
+        chosen.append(hashes[firsts[best[leaning[best] >= _LEAST_LEANING]]])
+    return pd.Index(np.setdiff1d(np.concatenate(chosen), np.zeros(1, np.uint64)))
+
+
+def _tally(part: pa.RecordBatch, is_toxic: np.ndarray) -> Iterator[Arrays]:
+    """For each kind: the features, how many documents hold each, and how many toxic ones."""
+    sentences = split_sentences(part["text"])
+    types, kinds = _features(sentences.words)
+    documents = np.repeat(part["number"].to_numpy(), np.diff(sentences.bounds))
+    users, used = distinct_pairs(documents[sentences.words.owners()], types)
+    for hashes in kinds:
+        labels, firsts = label_equal(hashes)
+        holder, held = distinct_pairs(users, labels[used])
+        counts = np.bincount(held), np.bincount(held, is_toxic[holder])
+        yield hashes[firsts], *map(narrowed, counts)
+
+
+def _hits(part: pa.RecordBatch, features: pd.Index) -> Arrays:
+    """Where the features occur. Sentences without any have the bias as their logit.
+
+    Returns how many of those each document has. Of the others, it returns each one's document and
+    number of occurrences, and then the features that occur, sentence after sentence.
+    """
+    _, bounds, words = split_sentences(part["text"])
+    (types, kinds), owners = _features(words), owners_of(np.diff(bounds))
+    found = np.column_stack([features.get_indexer(hashes) for hashes in kinds])[types]
+    hits = np.bincount(words.owners(), (found >= 0).sum(axis=1), len(owners)).astype(np.int64)
+    blanks = np.bincount(owners, (words.counts > 0) & (hits == 0), len(part))
+    return blanks, part["number"].to_numpy()[owners[hits > 0]], hits[hits > 0], found[found >= 0]
 
 
 def _features(words: Words) -> tuple[np.ndarray, Iterator[np.ndarray]]:
