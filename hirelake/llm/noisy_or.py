@@ -25,10 +25,12 @@ from hirelake.llm.arrays import (
     mix,
     narrowed,
     owners_of,
+    ranges,
 )
 from hirelake.llm.batches import slices
 from hirelake.llm.words import Words, binary_array, bytes_and_offsets, split_terms
 
+_RUN_ON_BYTES = 1024
 _PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
 _SUFFIX_BYTES = (4,)
 # Of each kind of feature, those that lean most towards toxic documents get a weight to fit.
@@ -39,12 +41,14 @@ _SLICE_BYTES = 1024**2
 _ITERATIONS = 400
 _LEARNING_RATE = 0.2
 _SPARSITY = 0.3
-# Each step hides this share of the sentences. Otherwise an insult that has so far come only beside
-# others would never be needed to explain a label, and would get no weight.
+# Features that lean beyond any chance learn with this share of the sentences hidden. Otherwise an
+# insult that has come only beside others would never be needed for a label, and get no weight.
+_SURE_LEANING = 5.0
 _DROPOUT = 0.25
 # The chance that a label says toxic for no reason in the text, which no weight should learn.
 _LABEL_NOISE = 0.005
-_LEAST_BIAS = -20.0
+_LEAST_BIAS = -12.0
+_MOST_BACKGROUND_HAZARD = 0.05
 
 
 class Sentences(NamedTuple):
@@ -63,23 +67,36 @@ class NoisyOr(NamedTuple):
     bias: float
 
     def hazards(self, sentences: Sentences) -> np.ndarray:
-        """-log(1 - p) of each sentence, which adds up under noisy-or. Without words it is 0."""
+        """-log(1 - p) of each sentence, which adds up under noisy-or. Without words it is 0.
+
+        What the bias alone gives is bounded per text, so that mere length makes none toxic.
+        """
         words = sentences.words
         types, kinds = _features(words)
         weights = np.append(self.weights, 0)
         per_type = sum(weights[self.features.get_indexer(hashes)] for hashes in kinds)
         logits = self.bias + np.bincount(words.owners(), per_type[types], len(words.counts))
-        return np.logaddexp(0, logits) * (words.counts > 0)
+        sizes, blank = np.diff(sentences.bounds), np.logaddexp(0, self.bias)
+        background = np.minimum(blank, _MOST_BACKGROUND_HAZARD / np.repeat(sizes, sizes))
+        return (np.logaddexp(0, logits) - blank + background) * (words.counts > 0)
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Cut after each line break, and after a full stop, ! or ? with a space behind it."""
+    """Cut after each line break, and after a full stop, ! or ? with a space behind it.
+
+    What runs on without any is cut at a space now and then, so that faint weights cannot pile up.
+    """
     data, offsets = bytes_and_offsets(texts)
     is_stop = (data == ord(".")) | (data == ord("!")) | (data == ord("?"))
     is_cut = np.append(False, data == ord("\n"))
     is_cut[2:] |= is_stop[:-1] & (data[1:] == ord(" "))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
+    further = np.diff(cuts) // _RUN_ON_BYTES
+    due = np.repeat(cuts[:-1], further) + _RUN_ON_BYTES * ranges(np.ones_like(further), further)
+    after_spaces = np.append(np.flatnonzero(data == ord(" ")) + 1, len(data))
+    is_cut[after_spaces[np.searchsorted(after_spaces, due)]] = True
+    cuts = np.flatnonzero(is_cut)
     sentences = binary_array(data, cuts).view(pa.large_string())
     return Sentences(sentences, np.searchsorted(cuts, offsets), split_terms(sentences))
 
@@ -88,25 +105,30 @@ def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray)
     """Maximise the weighted likelihood of the labels under an L1 penalty, by projected Adam."""
     sample = pa.record_batch({"text": texts, "number": np.arange(len(texts))})
     parts = [*slices(sample, pc.binary_length(texts).to_numpy(), _SLICE_BYTES)] or [sample]
-    features = _candidates(parts, is_toxic)
+    features, is_sure = _candidates(parts, is_toxic)
     found = (_hits(part, features) for part in parts)
     blanks, documents, hits, hit_features = concatenate_each(found)
     hit_sentences = owners_of(hits)
+    hit_slopes = hit_sentences + len(hits) * is_sure[hit_features]
     random = np.random.default_rng(0)
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        logits = bias + np.bincount(hit_sentences, weights[hit_features], len(hits))
-        own, blank = np.logaddexp(0, logits), np.logaddexp(0, bias)
-        own *= random.random(len(own)) >= _DROPOUT
+    def slopes(own: np.ndarray, blank: float) -> tuple[np.ndarray, float]:
+        """Of the loss, by each sentence's logit and by the bias, at the given hazards."""
         hazards = np.bincount(documents, own, len(texts)) + blanks * blank + _LABEL_NOISE
         by_hazard = importance * np.where(is_toxic, -1 / np.expm1(hazards.clip(max=50)), 1)
         by_logit = by_hazard[documents] * -np.expm1(-own)
-        by_weight = np.bincount(hit_features, by_logit[hit_sentences], len(weights))
-        by_bias = by_logit.sum() - np.expm1(-blank) * (by_hazard * blanks).sum()
-        return np.append(by_weight + _SPARSITY, by_bias)
+        return by_logit, by_logit.sum() - np.expm1(-blank) * (by_hazard * blanks).sum()
+
+    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
+        logits = bias + np.bincount(hit_sentences, weights[hit_features], len(hits))
+        own, blank = np.logaddexp(0, logits), np.logaddexp(0, bias)
+        by_logit, by_bias = slopes(own, blank)
+        thinned, _ = slopes(own * (random.random(len(own)) >= _DROPOUT), blank)
+        by_hit = np.append(by_logit, thinned)[hit_slopes]
+        return np.append(np.bincount(hit_features, by_hit, len(weights)) + _SPARSITY, by_bias)
 
     floor = np.append(np.zeros(len(features)), _LEAST_BIAS)
-    values = np.append(np.zeros(len(features)), -6.0 if is_toxic.any() else _LEAST_BIAS)
+    values = np.append(np.zeros(len(features)), _LEAST_BIAS / 2)
     momentum = scale = 0
     for step in range(1, _ITERATIONS + 1):
         slope = gradient(values[:-1], values[-1])
@@ -117,8 +139,8 @@ def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray)
     return NoisyOr(features[used], values[:-1][used], float(values[-1]))
 
 
-def _candidates(parts: list[pa.RecordBatch], is_toxic: np.ndarray) -> pd.Index:
-    """The features whose documents are toxic clearly more often than the sample's."""
+def _candidates(parts: list[pa.RecordBatch], is_toxic: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """The features whose documents are toxic more often than the sample's, and which surely so."""
     share, chosen = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1), []
     for tallies in zip(*(list(_tally(part, is_toxic)) for part in parts), strict=True):
         hashes, *counts = concatenate_each(tallies)
@@ -126,8 +148,11 @@ def _candidates(parts: list[pa.RecordBatch], is_toxic: np.ndarray) -> pd.Index:
         holders, toxic = (np.bincount(labels, each) for each in counts)
         leaning = (toxic - share * holders - 0.5) / np.sqrt(holders * share * (1 - share))
         best = np.argsort(-leaning, kind="stable")[:_CANDIDATES_PER_KIND]
-        chosen.append(hashes[firsts[best[leaning[best] >= _LEAST_LEANING]]])
-    return pd.Index(np.setdiff1d(np.concatenate(chosen), np.zeros(1, np.uint64)))
+        best = best[(leaning[best] >= _LEAST_LEANING) & (hashes[firsts[best]] != 0)]
+        chosen.append((hashes[firsts[best]], leaning[best] >= _SURE_LEANING))
+    hashes, is_sure = concatenate_each(chosen)
+    _, firsts = label_equal(hashes)
+    return pd.Index(hashes[firsts]), is_sure[firsts]
 
 
 def _tally(part: pa.RecordBatch, is_toxic: np.ndarray) -> Iterator[Arrays]:

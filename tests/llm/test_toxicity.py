@@ -62,6 +62,11 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
     assert scores.where("score = 0 AND n_sentences = 0").count() == 3
 
 
+def test_length_alone_makes_no_text_toxic(spark, model):
+    (row,) = score_toxicity(documents(spark, (1, "Fine. " * 500_000)), model).collect()
+    assert (row.n_sentences, row.predicted) == (500_000, 0)
+
+
 def test_a_small_sample_still_learns(spark):
     model = train_toxicity(corpus(spark, range(2000)), labels(spark, range(2000)), 100_000)
     scores = score_toxicity(corpus(spark, range(3000, 3200)), model)
