@@ -2,6 +2,8 @@
 
 import json
 import re
+from array import array
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,9 @@ from hirelake.llm.arrays import Arrays, concatenate_each, offsets_of
 from hirelake.llm.words import bytes_and_offsets
 
 _NO_MERGE = np.iinfo(np.int32).max
+_NO_ID = -1
+# A pass costs the length of all unfinished pieces. Those that need more go on through a queue.
+_JOINT_PASSES = 96
 # Above every id, and odd, so that the keys of pairs are distinct and spread well in a hash table.
 _PAIR_FACTOR = 2_654_435_761
 _NORMALIZERS = [
@@ -97,7 +102,7 @@ class Merges(NamedTuple):
         ranks, is_new = np.zeros(len(ids), np.int32), np.ones(len(ids), bool)
         pieces = np.arange(len(offsets) - 1)
         finished = [(pieces[:0], ids[:0], offsets[:0])]
-        while len(pieces):
+        while len(pieces) and len(finished) <= _JOINT_PASSES:
             is_new[:-1] |= is_new[1:]
             stale = np.flatnonzero(is_new & ~is_last)
             found = self.pairs.get_indexer(_pair_keys(ids[stale], ids[stale + 1]))
@@ -116,8 +121,45 @@ class Merges(NamedTuple):
             is_new[lefts], stays[lefts + 1] = True, False
             stays, pieces = np.flatnonzero(stays), pieces[~is_done]
             ids, ranks, is_last, is_new = ids[stays], ranks[stays], is_last[stays], is_new[stays]
+        if len(pieces):
+            rank_of = {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
+            rest = np.split(ids, np.flatnonzero(is_last)[:-1] + 1)
+            rest = [self._merge_by_queue(piece, rank_of) for piece in rest]
+            finished.append((pieces, np.concatenate(rest), np.array(list(map(len, rest)))))
         return concatenate_each(finished)
 
+    def _merge_by_queue(self, piece: np.ndarray, rank_of: dict[int, int]) -> np.ndarray:
+        """Finish one piece as a linked list, in which a merge touches only its two neighbours."""
+        ids = array("i", np.pad(piece, 1, constant_values=_NO_ID).tobytes())
+        before, after = array("i", range(-1, len(ids) - 1)), array("i", range(1, len(ids) + 1))
+        waiting: list[int] = []
+        places: dict[int, array] = {}
+
+        def rank_at(left: int) -> int | None:
+            return rank_of.get(ids[left] * _PAIR_FACTOR + ids[after[left]])
+
+        def offer(left: int) -> None:
+            if (rank := rank_at(left)) in places:
+                places[rank].append(left)
+            elif rank is not None:
+                places[rank] = array("i", [left])
+                heappush(waiting, rank)
+
+        for left in range(1, len(piece)):
+            offer(left)
+        while waiting:
+            rank = heappop(waiting)
+            product = int(self.products[rank])
+            for left in sorted(places.pop(rank)):
+                if rank_at(left) == rank:
+                    right = after[left]
+                    ids[left], ids[right] = product, _NO_ID
+                    after[left], before[after[right]] = after[right], left
+                    offer(before[left])
+                    offer(left)
+        merged = np.frombuffer(ids, np.int32)
+        return merged[merged != _NO_ID]
+
 
 class BpeRules(NamedTuple):
     """``tokens`` are the texts of the ids, as the tokenizer file spells them."""

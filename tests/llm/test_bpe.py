@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from hirelake.llm import bpe
+from hirelake.llm import bpe, bpe_rules
 from hirelake.llm.bpe_rules import load_rules
 from hirelake.llm.queries import TOKENIZER_FILE, word_rules
 from hirelake.llm.transducer import compile_transducer, map_transducer
@@ -58,6 +58,19 @@ def test_every_character_of_the_basic_plane(spark, rules):
     assert_rows(bpe.decode(encoded, rules), by_the_library(rows))
 
 
+@pytest.mark.parametrize("passes", [0, 3, bpe_rules._JOINT_PASSES])
+def test_unbroken_words_of_any_length_merge_exactly(rules, monkeypatch, passes):
+    monkeypatch.setattr(bpe_rules, "_JOINT_PASSES", passes)
+    random = Random(passes)
+    stems = [token.lower() for token in rules.tokens if token.isascii() and token.isalpha()]
+    words = ["".join(random.choices(stems, k=count)) for count in (1, 60_000, 2, 300, 40)]
+    words += ["a", "a" * 1001, "ab" * 333 + "a", "日本語" * 99]
+    order, ids, counts = rules.merges.apply(*bytes_and_offsets(pa.array(words)))
+    merged = zip(order.tolist(), np.split(ids, np.cumsum(counts)[:-1]), strict=True)
+    expected = {number: own for number, own, _ in by_the_library(enumerate(words))}
+    assert {number: own.tolist() for number, own in merged} == expected
+
+
 def test_readable_decoding_restores_the_normalised_words(spark, rules):
     docs = documents(spark, (1, "Crème  BRÛLÉE, 日本<|endoftext|>"), (2, None))
     decoded = bpe.decode(bpe.encode(docs, bpe.build_lexicon(docs, rules)), rules, readable=True)
