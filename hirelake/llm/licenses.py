@@ -1,15 +1,17 @@
 """Recognising licences by the Dice coefficient of word bigrams, in built-in functions only.
 
 A licence may be a whole file, a header or a single line, so a text is compared as a whole, by
-paragraph and by line. Sets of sizes a <= b have a coefficient of at most 2a / (a + b). Each
-template is therefore listed under the sizes that it can match, and a passage is joined only to the
-templates listed under its own size.
+paragraph and by line. A header may also span paragraphs, so these are joined from each one that
+holds the first two words of a template.
+
+Sets of sizes a <= b have a coefficient of at most 2a / (a + b). Each template is therefore listed
+under the sizes that it can match, and a passage is joined only to those listed under its own size.
 
 The same bound says that a match can lack at most k of a template's bigrams, so it holds one of the
 k + 1 longest. A text without any such anchor is not even cut into passages.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from math import floor
 
@@ -25,6 +27,7 @@ from hirelake.sources.literals import small_frame
 _MOST_BROADCAST_CHARACTERS = 2_000_000
 # Sizes are listed in bands, this many to each doubling.
 _BANDS_PER_DOUBLING = 4
+_BLANK_LINES = "\n[ \n]*\n"
 _COPYRIGHT_LINE = r"(?m)^ *copyright +(?:c +)?\d{4}.*?(?=all rights reserved|$)"
 
 
@@ -32,6 +35,7 @@ def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     threshold: float = 0.8,
+    header_paragraphs: int = 12,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -39,7 +43,7 @@ def scan_licenses(
 
     Case, punctuation, line wrapping, copyright lines and the spelling "licence" are ignored. A
     passage counts for its most similar template only; ties go to the longer template and then to
-    the licence that sorts first.
+    the licence that sorts first. Within a longer text, a licence may span ``header_paragraphs``.
 
     Gives one row per distinct id: ``doc_id``, all ``licenses`` found, and the best match's
     ``license``, ``dice`` and normalised ``passage``, which are null if there is none. Rows that
@@ -51,7 +55,10 @@ def scan_licenses(
     texts = id_and_text(docs, id_col, text_col)
     texts = texts.select("doc_id", computed_once(_normalised(F.col("text"))).alias("text"))
     known = _templates(docs.sparkSession, templates)
-    cut = F.when(_holds_any(_anchors(known, threshold)), _passages("text")).otherwise(F.lit([""]))
+    bigrams = [template for _, template in known.collect()]
+    openings, anchors = {template[0] for template in bigrams}, _anchors(bigrams, threshold)
+    cut = _passages("text", _headers("text", openings, anchors, header_paragraphs))
+    cut = F.when(_holds_any(F.col("words"), anchors), cut).otherwise(F.lit([""]))
     passages = _with_words(texts, "text").select("doc_id", F.explode(cut).alias("passage"))
     is_few = sum(len(text or "") for _, text in templates) <= _MOST_BROADCAST_CHARACTERS
     licenses = F.sort_array(F.collect_set("match.license"))
@@ -97,14 +104,39 @@ def _normalised(text: Column) -> Column:
     return F.regexp_replace(words, _COPYRIGHT_LINE, "")
 
 
-def _passages(text: str) -> Column:
-    """The whole text, its paragraphs and its lines, each once."""
-    return F.array_distinct(F.concat(F.array(text), F.split(text, "\n *\n"), F.split(text, "\n")))
+def _passages(text: str, headers: Column) -> Column:
+    """The whole text, its headers, its paragraphs and its lines, each once."""
+    paragraphs, lines = F.split(text, _BLANK_LINES), F.split(text, "\n")
+    return F.array_distinct(F.concat(F.array(text), headers, paragraphs, lines))
+
+
+def _headers(text: str, openings: set[str], anchors: set[str], most: int) -> Column:
+    """The runs of up to ``most`` paragraphs from one with an opening to one with an anchor."""
+
+    def pick(paragraphs: Column, bigrams: set[str], at: Callable[[Column], Column]) -> Column:
+        def if_held(paragraph: Column, place: Column) -> Column:
+            holds = F.exists(F.array(_words(paragraph)), lambda words: _holds_any(words, bigrams))
+            return F.when(holds, at(place + 1))
+
+        return F.filter(F.transform(paragraphs, if_held), lambda each: each.isNotNull())
+
+    def ending(tail: Column) -> Column:
+        return pick(tail, anchors, lambda last: F.concat_ws(" ", F.slice(tail, 1, last)))
+
+    def runs(paragraphs: Column) -> Column:
+        tails = pick(paragraphs, openings, lambda first: F.slice(paragraphs, first, most))
+        return F.flatten(F.transform(tails, ending))
+
+    # As the argument of a function, the text is split once and not at each use.
+    return F.flatten(F.transform(F.array(F.split(text, _BLANK_LINES)), runs))
+
+
+def _words(text: Column | str) -> Column:
+    return F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "), "")
 
 
 def _with_words(rows: DataFrame, text: str) -> DataFrame:
-    words = F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "), "")
-    return rows.withColumn("words", computed_once(words))
+    return rows.withColumn("words", computed_once(_words(text)))
 
 
 def _with_bigrams(passages: DataFrame) -> DataFrame:
@@ -126,23 +158,23 @@ def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Dat
     return known.where(F.size("bigrams") > 0).select("license", F.col("bigrams").alias("template"))
 
 
-def _anchors(known: DataFrame, threshold: float) -> set[str]:
+def _anchors(templates: Sequence[Sequence[str]], threshold: float) -> set[str]:
     """Of each template, one more of its longest bigrams than a match can lack."""
     anchors = set()
-    for _, bigrams in known.collect():
+    for bigrams in templates:
         needed = max(1, floor(len(bigrams) * _least_size_ratio(threshold)))
         anchors.update(sorted(bigrams, key=len)[needed - 1 :])
     return anchors
 
 
-def _holds_any(bigrams: set[str]) -> Column:
-    """Whether ``words`` hold one of the bigrams. Few are built, as their first word must fit."""
+def _holds_any(words: Column, bigrams: set[str]) -> Column:
+    """Whether the words hold one of the bigrams. Few are built, as their first word must fit."""
     first_words = {bigram.partition(" ")[0] for bigram in bigrams}
 
     def begins_one(word: Column, place: Column) -> Column:
-        return word.isin(first_words) & _bigram(word, F.get("words", place + 1)).isin(bigrams)
+        return word.isin(first_words) & _bigram(word, F.get(words, place + 1)).isin(bigrams)
 
-    return F.size(F.filter("words", begins_one)) > 0
+    return F.size(F.filter(words, begins_one)) > 0
 
 
 def _band(size: Column) -> Column:

@@ -1,5 +1,6 @@
 """The copyright holders here are made up."""
 
+import re
 import textwrap
 from fractions import Fraction
 from itertools import pairwise
@@ -18,6 +19,10 @@ def dice(words, others):
     return Fraction(2 * len(own & theirs), len(own) + len(theirs))
 
 
+def full_text(license_name):
+    return max((text for name, text in TEMPLATES if name == license_name), key=len)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1])
 def test_size_bounds_lose_no_match(spark, threshold):
     random = Random(1)
@@ -42,8 +47,7 @@ def test_each_template_is_recognised_as_itself(spark):
 
 
 def test_files_headers_and_lines_among_odd_rows(spark):
-    mit = max((text for name, text in TEMPLATES if name == "MIT"), key=len)
-    header = textwrap.indent(textwrap.fill(mit, 50), "# ")
+    header = textwrap.indent(textwrap.fill(full_text("MIT"), 50), "# ")
     rows = [
         (1, f"# Copyright (c) 2024 Example Makers\n{header}\n\n{prose(1, 500)}"),
         (2, f"{prose(2, 100_000)}\r\nRELEASED under the MIT Licence!"),
@@ -61,6 +65,28 @@ def test_files_headers_and_lines_among_odd_rows(spark):
     )
 
 
+def test_headers_of_several_paragraphs_within_longer_files(spark):
+    def header(name, prefix):
+        paragraphs = re.split(r"\s(?=\d\. |THIS SOFTWARE IS)", full_text(name))
+        lines = "\n\n".join(textwrap.fill(each, 70) for each in paragraphs).split("\n")
+        return "\n".join(prefix + line for line in lines)
+
+    two, three = header("BSD-2-Clause", "// "), header("BSD-3-Clause", " * ")
+    rows = [
+        (1, f"/* Copyright (c) 2024 Example Makers\n *\n{three}\n */\n\n{prose(1, 900)}"),
+        (2, f"{prose(2, 400)}\n\n{two}".replace("\n", "\r\n")),
+        (3, "\n\n".join([two, prose(3, 30), three] * 200)),
+        (4, f"{two.partition('THIS SOFTWARE IS')[0]}\n\n{prose(4, 400)}"),
+    ]
+    both = ["BSD-2-Clause", "BSD-3-Clause"]
+    assert_rows(
+        scan_licenses(documents(spark, *rows)).select("doc_id", "licenses", "dice"),
+        [(1, both[1:], 1), (2, both[:1], 1), (3, both, 1), (4, [], None)],
+    )
+    unjoined = scan_licenses(documents(spark, rows[0]), header_paragraphs=1)
+    assert_rows(unjoined.select("licenses"), [([],)])
+
+
 def test_empty_tables(spark):
     assert scan_licenses(documents(spark)).count() == 0
     assert_rows(scan_licenses(documents(spark, (1, "a b")), []), [(1, [], None, None, None)])
