@@ -86,7 +86,7 @@ def write_archives(
 
 def _rejoin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Restore what splitting took away, and undo a split that lies within a record's block."""
-    record, missing = b"", 0
+    record, missing = bytearray(), 0
     for batch in batches:
         finished = []
         for piece in batch.column(0).to_pylist():
@@ -95,18 +95,19 @@ def _rejoin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 record += BLANK_LINE + _RECORD_START + piece
             else:
                 finished += [_closed(record, missing)] if record else []
-                record = piece if opens_file else _RECORD_START + piece
-            head, _, block = record.partition(BLANK_LINE)
-            length = _CONTENT_LENGTH.search(head)
-            missing = int(length[1]) - len(block) if length else 0
+                record = bytearray(piece if opens_file else _RECORD_START + piece)
+                head = record.partition(BLANK_LINE)[0]
+                length = _CONTENT_LENGTH.search(head)
+            block_bytes = max(len(record) - len(head) - len(BLANK_LINE), 0)
+            missing = int(length[1]) - block_bytes if length else 0
         yield pa.record_batch({"record": pa.array(finished, pa.binary())})
     if record:
         yield pa.record_batch({"record": [_closed(record, missing)]})
 
 
-def _closed(record: bytes, missing: int) -> bytes:
+def _closed(record: bytearray, missing: int) -> bytes:
     """The last record of a file still has its blank line, and one that was cut short gets none."""
-    return record if missing else record + BLANK_LINE
+    return bytes(record if missing else record + BLANK_LINE)
 
 
 def _derive_all(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

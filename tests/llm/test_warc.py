@@ -109,3 +109,10 @@ def test_archives_are_read_back_byte_for_byte(spark, tmp_path, compression):
     contents.append(response(b"".join(contents[:2]), name="an archive in an archive"))
     write_archives(records(spark, *contents, None).coalesce(2), str(tmp_path / "a"), compression)
     assert_rows(read_archives(spark, str(tmp_path / "a")), [(each,) for each in contents])
+
+
+def test_a_record_that_holds_a_large_archive_is_read_whole(spark, tmp_path):
+    inner = write_record([("WARC-Type", "resource")], b"x" * 500)
+    outer = write_record([("WARC-Type", "resource")], inner * 25_000)
+    (tmp_path / "nested.warc.gz").write_bytes(gzip.compress(inner + outer + inner))
+    assert_rows(read_archives(spark, str(tmp_path)), [(inner,), (outer,), (inner,)])
