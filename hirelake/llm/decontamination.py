@@ -5,7 +5,8 @@ these seeds, and each joined pair is scored by local alignment. Both sides stay
 broadcast is a bit filter of fixed size, which keeps n-grams that are no seed out of the shuffle.
 
 A seed's rarity is judged by its words, counted over the whole corpus. Its own count would not do:
-an item that leaked into a million pages has no n-gram left that is rare by count.
+an item that leaked into a million pages has no n-gram left that is rare by count. Nor does it
+matter how many items share a seed, as many questions may be asked about one passage.
 """
 
 import math
@@ -31,8 +32,8 @@ from hirelake.sources.scratch import materialize, temporary_folder
 _FILTER_CELLS = 2**20
 # Added to the corpus's words, so that no word looks frequent only because the corpus is small.
 _PRIOR_WORDS = 100_000
-# An n-gram in more items than this is the benchmark's own boilerplate.
-_MOST_ITEMS_PER_SEED = 16
+# The items that share a seed are joined in groups of about this many. It affects the cost only.
+_ITEMS_PER_SALT = 64
 # However common its words are, an item keeps this many of its rarest n-grams as seeds.
 _LEAST_SEEDS = 4
 _CELLS_PER_SLICE = 2**16
@@ -58,6 +59,7 @@ def find_benchmark_leaks(
     drawn at random from the corpus would form it with at most ``seed_chance``. The ``score`` is 1
     for a whole verbatim item; a replaced word costs one and a half times its share, and a missing
     end just its share. Alignments worth less than ``least_words`` matches count as chance.
+    However common its words are, any part of an item that alone reaches ``threshold`` has a seed.
 
     Gives one row per distinct id: ``doc_id``, ``contaminated`` (the score reaches ``threshold``),
     ``score`` (0 without an alignment), the ``item_id`` (the smallest on ties) and the aligned
@@ -71,7 +73,7 @@ def find_benchmark_leaks(
     with temporary_folder(docs.sparkSession, "leaks") as work:
         items = _items(id_and_text(benchmark, item_id_col, item_text_col), seed_words, least_words)
         items = materialize(items, work)
-        seeds = materialize(_seeds(items, texts, seed_words, seed_chance, work), work)
+        seeds = materialize(_seeds(items, texts, seed_words, seed_chance, threshold, work), work)
         reach = 2 * (items.agg(F.max(F.size("item_words"))).first()[0] or 1)
         cut = partial(_cut_passages, wanted=_filter(seeds, "gram"), length=seed_words, reach=reach)
         passages = map_texts(texts, cut, with_id(texts, _PASSAGES))
@@ -111,7 +113,7 @@ def _items(texts: DataFrame, length: int, least_words: int) -> DataFrame:
 
 
 def _seeds(
-    items: DataFrame, texts: DataFrame, length: int, chance: float, work: Location
+    items: DataFrame, texts: DataFrame, length: int, chance: float, threshold: float, work: Location
 ) -> DataFrame:
     """The rare n-grams: ``gram``, its ``item`` and its ``offset`` there."""
     words = items.select(
@@ -125,23 +127,47 @@ def _seeds(
     in_order = Window.partitionBy("item").orderBy("offset").rowsBetween(0, length - 1)
     log_chance = F.sum(F.log((F.coalesce("uses", F.lit(0)) + 1) / total)).over(in_order)
     grams = lookup(words, counts, "word", "left").withColumn("log_chance", log_chance)
-    sharing = words.groupBy("gram").agg(F.count_distinct("item").alias("items"))
-    is_shared = F.col("items") > _MOST_ITEMS_PER_SEED
-    rarest_first = Window.partitionBy("item").orderBy(is_shared, "log_chance", "offset")
-    is_rare = ~is_shared & (F.col("log_chance") <= math.log(chance))
-    return (
-        lookup(grams, sharing, "gram")
-        .withColumn("rank", F.row_number().over(rarest_first))
-        .where(is_rare | (F.col("rank") <= _LEAST_SEEDS))
-        .select("gram", "item", "offset")
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("log_chance", "offset"))
+    is_seed = (F.col("log_chance") <= math.log(chance)) | (rank <= _LEAST_SEEDS)
+    grams = grams.dropna(subset="gram").withColumn("is_seed", is_seed)
+    return _fill_gaps(grams, length, threshold).where("is_seed").select("gram", "item", "offset")
+
+
+def _fill_gaps(grams: DataFrame, length: int, threshold: float) -> DataFrame:
+    """Add seeds wherever a run without any is long enough to reach the threshold.
+
+    The gap is cut into blocks of half that length, one of which lies whole within any such run,
+    and the rarest n-gram of each block becomes a seed.
+    """
+    item = Window.partitionBy("item")
+    size = F.count("*").over(item) + length - 1
+    grams = grams.withColumns(
+        {
+            "enough": F.greatest(F.floor(size * threshold) - length + 1, F.lit(1)),
+            "gap": F.count_if("is_seed").over(item.orderBy("offset")),
+        }
     )
+    is_wide = F.count_if(~F.col("is_seed")).over(Window.partitionBy("item", "gap")) >= grams.enough
+    block = Window.partitionBy("item", "gap", F.expr("offset DIV ((enough + 1) DIV 2)"))
+    is_rarest = F.row_number().over(block.orderBy("log_chance", "offset")) == 1
+    return grams.withColumn("is_seed", F.col("is_seed") | (is_wide & is_rarest))
+
+
+def _join_seeds(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each hit with all seeds of its ``gram``, those of a widely shared one in several tasks."""
+    salts = seeds.groupBy("gram").agg(F.ceil(F.count("*") / _ITEMS_PER_SALT).alias("salts"))
+    own_salt = F.pmod(F.xxhash64("item", "offset"), "salts")
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    seeds = lookup(seeds, salts, "gram").withColumn("salt", own_salt).drop("salts")
+    hits = lookup(hits, salts, "gram").withColumn("salt", each_salt).drop("salts")
+    return lookup(hits, seeds, ["gram", "salt"])
 
 
 def _align_pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
     """Align each passage, as far as its seeds suggest, with every item that it shares one with."""
     hits = passages.select("passage", F.inline(F.arrays_zip("grams", "places")).alias("gram", "at"))
     item_start = (F.col("at") - F.col("offset")).cast("int")
-    pairs = lookup(hits, seeds, "gram").groupBy("passage", "item")
+    pairs = _join_seeds(hits, seeds).groupBy("passage", "item")
     pairs = pairs.agg(F.min(item_start).alias("first"), F.max(item_start).alias("last"))
     pairs = lookup(lookup(pairs, items.drop("grams"), "item"), passages, "passage")
 

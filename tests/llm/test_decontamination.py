@@ -78,3 +78,36 @@ def test_empty_tables(spark):
     assert find_benchmark_leaks(documents(spark), documents(spark, row, schema=ITEMS)).count() == 0
     leaks = find_benchmark_leaks(documents(spark, row), documents(spark, schema=ITEMS))
     assert_rows(leaks.select("doc_id", "contaminated"), [(1, False)])
+
+
+def best_by_hand(items, words):
+    scores = [points_by_hand(item, words) / (MATCH * len(item)) for item in items]
+    return max(scores) >= 0.5, max(scores), scores.index(max(scores))
+
+
+@pytest.mark.parametrize("family", [17, 150])
+def test_a_passage_that_many_items_share_scores_as_by_brute_force(spark, family):
+    random = Random(family)
+    passage = made_up_words(random, 40)
+    items = [passage + made_up_words(random, random.randint(6, 30)) for _ in range(family)]
+    copies = [passage, edited(random, passage, 4), passage[:15], items[-1][:42], items[9]]
+    texts = [made_up_words(random, 20) + copy + made_up_words(random, 20) for copy in copies]
+    leaks = find_benchmark_leaks(
+        documents(spark, *enumerate(map(" ".join, texts))),
+        documents(spark, *enumerate(map(" ".join, items)), schema=ITEMS),
+    )
+    expected = [(doc_id, *best_by_hand(items, words)) for doc_id, words in enumerate(texts)]
+    assert_rows(leaks.drop("start_word", "end_word"), expected)
+
+
+def test_a_shared_passage_of_common_words_is_found_without_the_rare_questions(spark):
+    random = Random(2)
+    passage = made_up_words(random, 20)
+    items = [passage + made_up_words(random, 8) for _ in range(20)]
+    rows = [(1, " ".join(passage)), (2, " ".join(passage[3:17]))]
+    leaks = find_benchmark_leaks(
+        documents(spark, *rows, (3, " ".join(passage[::-1] * 2000))),
+        documents(spark, *enumerate(map(" ".join, items)), schema=ITEMS),
+    )
+    expected = [(doc_id, *best_by_hand(items, text.split())) for doc_id, text in rows]
+    assert_rows(leaks.drop("start_word", "end_word"), [*expected, (3, False, 0, None)])
