@@ -1,41 +1,35 @@
 """Scoring documents with a hashed maximum-entropy language model that is trained on a corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token. Each
-frequent token is a symbol of ``maxent``. The others share symbols by their first two bytes, and
-divide a symbol's probability by their smoothed counts, keeping a share for one unknown token.
+frequent token is a symbol of ``maxent``. The others share symbols by their first two bytes, below
+which each has its own leaf of a ``token_tree``, as has one unknown token. So every token of the
+vocabulary is predicted from its context, and is itself a context for the next ones.
 
 Tokens are told apart by 64-bit hashes. Their counts stay a table, as it grows with the corpus.
-Only the weights are broadcast, and their size is fixed by ``Features``.
+Only the weights and the tree's bands are broadcast, and ``Features`` bounds their size.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.columns import hash_bucket
-from hirelake.llm.arrays import label_equal, mix, narrowed
-from hirelake.llm.batches import (
-    Columns,
-    bounded,
-    id_and_text,
-    over_all_cores,
-    text_bytes,
-    text_of,
-    with_id,
-)
-from hirelake.llm.chunks import Buckets, Request, buckets_for, store_chunks
-from hirelake.llm.maxent import Features, MaxEnt
-from hirelake.llm.parcels import PARCELS, Keys, by_stop, deliver, keys_in, pack, unpack
+from hirelake.llm.arrays import label_equal, mix, narrowed, offsets_of
+from hirelake.llm.batches import Columns, id_and_text, over_all_cores, text_of, with_id
+from hirelake.llm.chunks import Buckets, Chunks, Request, buckets_for, store_chunks
+from hirelake.llm.maxent import Features, MaxEnt, Tokens
+from hirelake.llm.parcels import Keys, by_stop, keys_in, pack, unpack
+from hirelake.llm.token_tree import TokenTree, band_of, grow_tree
 from hirelake.llm.words import Words, split_words
 from hirelake.sources.files import Location
-from hirelake.sources.scratch import materialize, new_folder
+from hirelake.sources.scratch import materialize, new_folder, release_shuffles, temporary_folder
 
 SMOOTHING = 0.1
 
@@ -44,20 +38,26 @@ _END = b"\xff"
 # Weight changes are averaged in this many interleaved blocks, first within teams of tasks.
 _BLOCKS = 128
 _TASKS_PER_TEAM = 1000
+# A task sends a change of all weights, so it first learns from about this much text.
+_TEXT_BYTES_PER_LEARNER = 64 * 1024**2
 _CHANGES = "block long, tokens long, payload binary"
-_VOCABULARY = "hash long, count long, symbol long"
+_COUNTS = "hash long, count long, symbol long, band long"
+_ENCODED = (
+    "lengths array<long>, labels array<int>, hashes array<long>, symbols array<long>,"
+    " counts array<long>, ranks array<long>"
+)
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has the ``hash`` and ``count`` of each training token."""
+    """``vocabulary`` has the ``hash``, ``count`` and ``rank`` in its band of each training token."""
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
     frequent_tokens: pd.Index
-    symbol_masses: np.ndarray
+    tree: TokenTree
     maxent: MaxEnt
     train_bytes: int
 
@@ -75,26 +75,31 @@ def train_language_model(
     features, texts = features or Features(), docs.select(text_of(text_col).alias("text"))
     if features.width < 2 or features.width % 2:
         raise ValueError("the width must be even and positive")
-    size = text_bytes(texts)
-    vocabulary = _count_tokens(texts, features, buckets_for(docs.sparkSession, size))
-
-    top = vocabulary.orderBy(F.desc("count"), "hash").take(features.symbols // 2)
-    totals = vocabulary.groupBy("symbol").agg(F.sum("count"), F.count("*")).collect()
-    masses = np.full(features.symbols, SMOOTHING)
-    for symbol, tokens, distinct in totals:
-        masses[symbol] += tokens + SMOOTHING * distinct
-    for own_symbol, entry in enumerate(top):
-        masses[entry["symbol"]] -= entry["count"] + SMOOTHING
-        masses[own_symbol] = entry["count"] + SMOOTHING
-
-    frequent = pd.Index([entry["hash"] for entry in top], np.int64)
-    weights = np.zeros((features.rows, features.width), np.float32)
-    maxent = MaxEnt(features, masses / masses.sum(), weights)
-    for step in range(steps):
-        share = texts.where(hash_bucket([F.col("text")], steps) == step)
-        weights += _mean_change(over_all_cores(share), maxent, frequent)
-    tokens, distinct = (sum(total[index] for total in totals) for index in (1, 2))
-    return LanguageModel(vocabulary, tokens, distinct, frequent, masses, maxent, size)
+    spark = docs.sparkSession
+    with temporary_folder(spark, "training") as work:
+        chunks = store_chunks(over_all_cores(texts), work)
+        buckets = buckets_for(spark, chunks.size)
+        offers = materialize(chunks.ask(partial(_offer_tokens, features=features), buckets), work)
+        vocabulary, frequent = _vocabulary(offers, buckets, features, work)
+        release_shuffles(spark)
+        leaves = materialize(_leaves(chunks, offers, vocabulary, buckets), work)
+
+        bands = vocabulary.groupBy("symbol", "band").agg(F.count("*"), F.sum("count")).collect()
+        tree, prior = _tree_and_prior(bands, range(len(frequent), features.symbols))
+        weights = np.zeros((features.rows, features.width), np.float32)
+        maxent = MaxEnt(features, prior, weights)
+        encode = partial(_encoded_row, frequent=frequent, features=features)
+        learners = chunks.size // (max(steps, 1) * _TEXT_BYTES_PER_LEARNER)
+        learners = max(learners, spark.sparkContext.defaultParallelism)
+        for step in range(steps):
+            release_shuffles(spark)
+            is_due = hash_bucket([F.col("chunk")], steps) == step
+            share = replace(chunks, rows=chunks.rows.where(is_due))
+            encoded = share.visit(encode, _ENCODED, leaves.where(is_due))
+            weights += _mean_change(encoded.coalesce(learners), maxent, tree)
+    release_shuffles(spark)
+    distinct, tokens = (sum(band[index] for band in bands) for index in (2, 3))
+    return LanguageModel(vocabulary, tokens, distinct, frequent, tree, maxent, chunks.size)
 
 
 def score_documents(
@@ -111,49 +116,80 @@ def score_documents(
     spark, texts = docs.sparkSession, id_and_text(docs, id_col, text_col)
     chunks = store_chunks(texts, Location(spark, new_folder(spark, "scoring")))
     buckets = buckets_for(spark, max(chunks.size, model.train_bytes))
-    known = model.vocabulary.select("hash", "count", buckets.of("hash").alias("to"))
-    counts = chunks.answer(chunks.ask(_ask_counts, buckets), _tell_counts, known)
+    leaves = _leaves(chunks, chunks.ask(_ask_leaves, buckets), model.vocabulary, buckets)
     score = partial(
         _score,
         maxent=model.maxent._replace(weights=None),
         weights=spark.sparkContext.broadcast(model.maxent.weights),
         frequent=model.frequent_tokens,
-        masses=model.symbol_masses,
+        tree=spark.sparkContext.broadcast(model.tree),
         train_tokens=model.train_tokens,
         base_mass=model.train_tokens + SMOOTHING * (model.distinct_tokens + 1),
     )
-    scores = chunks.visit(score, with_id(texts, _SCORES), materialize(counts))
+    scores = chunks.visit(score, with_id(texts, _SCORES), materialize(leaves))
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _count_tokens(texts: DataFrame, features: Features, buckets: Buckets) -> DataFrame:
-    def count(batches):
-        for words in map(_tokens, bounded(batches)):
-            hashes = words.hashes()
-            labels, firsts = label_equal(hashes)
-            keys = {
-                "hash": hashes[firsts],
-                "count": narrowed(np.bincount(labels)),
-                "symbol": narrowed(_shared_symbols(words, features)[firsts]),
-            }
-            sender = TaskContext.get().partitionId()
-            yield from buckets.send(keys["hash"], keys, sender).to_batches()
+def _vocabulary(
+    offers: DataFrame, buckets: Buckets, features: Features, work: Location
+) -> tuple[DataFrame, pd.Index]:
+    """All tokens with their places in the tree, and the hashes of those that are symbols.
+
+    A band may hold any share of the tokens, so it is ranked bucket by bucket.
+    """
+    counts = materialize(by_stop(offers).applyInArrow(_total_counts, _COUNTS), work)
+    top = counts.orderBy(F.desc("count"), "hash").take(features.symbols // 2)
+    frequent = [entry["hash"] for entry in top]
+    own = F.array_position(F.lit(frequent).cast("array<long>"), F.col("hash")) - 1
+    symbol = F.when(F.col("hash").isin(frequent), own).otherwise(F.col("symbol"))
+    counts = counts.withColumns({"symbol": symbol, "bucket": buckets.of("hash")})
+
+    part = ["symbol", "band", "bucket"]
+    so_far = F.sum("count").over(Window.partitionBy("symbol", "band").orderBy("bucket"))
+    ends = counts.groupBy(part).count().select(*part, so_far.alias("end"))
+    rank = F.col("end") - F.row_number().over(Window.partitionBy(part).orderBy("hash"))
+    ranked = counts.join(ends.hint("shuffle_hash"), part).withColumn("rank", rank)
+    return materialize(ranked.drop("bucket", "end")), pd.Index(frequent, np.int64)
+
+
+def _offer_tokens(chunk: pa.RecordBatch, _: Keys, features: Features) -> Request:
+    words = _tokens(chunk)
+    hashes = words.hashes()
+    labels, firsts = label_equal(hashes)
+    keys = {
+        "place": np.arange(len(firsts), dtype=np.int32),
+        "hash": hashes[firsts],
+        "count": narrowed(np.bincount(labels)),
+        "symbol": narrowed(_shared_symbols(words, firsts, features)),
+    }
+    return Request(keys["hash"], keys)
+
+
+def _total_counts(offers: pa.Table) -> pa.Table:
+    keys = keys_in(offers)
+    labels, firsts = label_equal(keys["hash"])
+    counts = np.bincount(labels, keys["count"])
+    columns = {
+        "hash": keys["hash"][firsts],
+        "count": counts,
+        "symbol": keys["symbol"][firsts],
+        "band": band_of(counts),
+    }
+    return pa.table({name: values.astype(np.int64) for name, values in columns.items()})
 
-    def total(parcels):
-        keys = keys_in(parcels)
-        labels, firsts = label_equal(keys["hash"])
-        columns = keys["hash"][firsts], np.bincount(labels, keys["count"]), keys["symbol"][firsts]
-        return pa.table([values.astype(np.int64) for values in columns], list(keys))
 
-    counts = deliver(over_all_cores(texts).mapInArrow(count, PARCELS), buckets.route)
-    return materialize(by_stop(counts).applyInArrow(total, _VOCABULARY))
+def _tree_and_prior(bands: list[tuple], shared: range) -> tuple[TokenTree, np.ndarray]:
+    """From each band's distinct and total tokens. Each shared symbol gains an unknown token."""
+    bands = [*bands, *((symbol, 0, 1, 0) for symbol in shared)]
+    bands = [(symbol, band, size, total + SMOOTHING * size) for symbol, band, size, total in bands]
+    masses = np.bincount([band[0] for band in bands], [band[3] for band in bands])
+    return grow_tree(bands), masses / masses.sum()
 
 
-def _mean_change(texts: DataFrame, maxent: MaxEnt, frequent: pd.Index) -> np.ndarray:
+def _mean_change(encoded: DataFrame, maxent: MaxEnt, tree: TokenTree) -> np.ndarray:
     """What the tasks' gradient updates change. They are averaged in two levels, block by block."""
-    start = texts.sparkSession.sparkContext.broadcast(maxent.weights)
-    learn = partial(_learn, maxent=maxent._replace(weights=None), start=start, frequent=frequent)
-    changes = texts.mapInArrow(learn, _CHANGES)
+    start = encoded.sparkSession.sparkContext.broadcast((maxent, tree))
+    changes = encoded.mapInArrow(partial(_learn, start=start), _CHANGES)
     teams = changes.withColumn("team", F.floor(F.spark_partition_id() / _TASKS_PER_TEAM))
     changes = teams.groupBy("team", "block").applyInArrow(_average, _CHANGES)
     mean = np.zeros_like(maxent.weights)
@@ -163,17 +199,17 @@ def _mean_change(texts: DataFrame, maxent: MaxEnt, frequent: pd.Index) -> np.nda
     return mean
 
 
-def _learn(
-    batches: Iterable[pa.RecordBatch], maxent: MaxEnt, start: Broadcast, frequent: pd.Index
-) -> Iterator[pa.RecordBatch]:
-    maxent = maxent._replace(weights=start.value.copy())
-    examples, tokens = np.zeros(len(maxent.weights)), 0
-    for words in map(_tokens, bounded(batches)):
-        symbols = _symbols(words, words.hashes(), frequent, maxent.features)
-        maxent.learn(symbols, words.counts, examples)
-        tokens += words.total
+def _learn(batches: Iterable[pa.RecordBatch], start: Broadcast) -> Iterator[pa.RecordBatch]:
+    first, tree = start.value
+    maxent = first._replace(weights=first.weights.copy())
+    examples, tokens = np.zeros(maxent.weights.size, np.uint32), 0
+    for batch in batches:
+        for row in batch.to_struct_array():
+            encoded = {name: values.values.to_numpy() for name, values in row.items()}
+            maxent.learn(*_sequences(encoded, tree), examples)
+            tokens += len(encoded["labels"])
     if tokens:
-        change = maxent.weights - start.value
+        change = np.subtract(maxent.weights, first.weights, out=maxent.weights)
         for block in range(_BLOCKS):
             yield _change_row(block, tokens, change[block::_BLOCKS])
 
@@ -189,14 +225,53 @@ def _change_row(block: int, tokens: int, change: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"block": [block], "tokens": [tokens], "payload": [payload]})
 
 
-def _ask_counts(chunk: pa.RecordBatch, _: Keys) -> Request:
+def _leaves(
+    chunks: Chunks, requests: DataFrame, vocabulary: DataFrame, buckets: Buckets
+) -> DataFrame:
+    """The replies that tell each chunk the ``count`` and ``rank`` of its known tokens."""
+    known = vocabulary.select("hash", "count", "rank", buckets.of("hash").alias("to"))
+    return chunks.answer(requests, _tell_leaves, known)
+
+
+def _ask_leaves(chunk: pa.RecordBatch, _: Keys) -> Request:
     hashes = pd.unique(_tokens(chunk).hashes())
     return Request(hashes, {"place": np.arange(len(hashes), dtype=np.int32), "hash": hashes})
 
 
-def _tell_counts(keys: Keys, known: pa.Table) -> tuple[np.ndarray, Keys]:
+def _tell_leaves(keys: Keys, known: pa.Table) -> tuple[np.ndarray, Keys]:
     found = pd.Index(known["hash"].to_numpy()).get_indexer(keys["hash"].view(np.int64))
-    return found >= 0, {"count": narrowed(np.append(known["count"].to_numpy(), 0))[found]}
+    columns = {name: narrowed(np.append(known[name].to_numpy(), 0)) for name in ("count", "rank")}
+    return found >= 0, {name: values[found] for name, values in columns.items()}
+
+
+def _encode(chunk: pa.RecordBatch, replies: Keys, frequent: pd.Index, features: Features) -> Keys:
+    """The texts' ``lengths``, their tokens as ``labels``, and what is known about each label."""
+    words = _tokens(chunk)
+    hashes = words.hashes().view(np.int64)
+    labels, firsts = label_equal(hashes)
+    counts, ranks = np.zeros((2, len(firsts)), np.int64)
+    counts[replies["place"]], ranks[replies["place"]] = replies["count"], replies["rank"]
+    own = frequent.get_indexer(hashes[firsts])
+    return {
+        "lengths": words.counts,
+        "labels": labels.astype(np.int32),
+        "hashes": hashes[firsts],
+        "symbols": np.where(own < 0, _shared_symbols(words, firsts, features), own),
+        "counts": counts,
+        "ranks": ranks,
+    }
+
+
+def _encoded_row(
+    chunk: pa.RecordBatch, replies: Keys, frequent: pd.Index, features: Features
+) -> Columns:
+    return {name: [values] for name, values in _encode(chunk, replies, frequent, features).items()}
+
+
+def _sequences(encoded: Keys, tree: TokenTree) -> tuple[np.ndarray, np.ndarray, Tokens]:
+    paths = tree.paths(encoded["symbols"], encoded["counts"], encoded["ranks"])
+    tokens = Tokens(encoded["labels"], encoded["hashes"].view(np.uint64), paths)
+    return encoded["symbols"][tokens.labels], encoded["lengths"], tokens
 
 
 def _score(
@@ -205,26 +280,21 @@ def _score(
     maxent: MaxEnt,
     weights: Broadcast,
     frequent: pd.Index,
-    masses: np.ndarray,
+    tree: Broadcast,
     train_tokens: int,
     base_mass: float,
 ) -> Columns:
-    words = _tokens(chunk)
-    hashes = words.hashes()
-    labels, firsts = label_equal(hashes)
-    counts = np.zeros(len(firsts), np.int64)
-    counts[replies["place"]] = replies["count"]
-    symbols = _symbols(words, hashes, frequent, maxent.features)
-    of_symbol = maxent._replace(weights=weights.value).log10_probabilities(symbols, words.counts)
-    per_text = partial(np.add.reduceat, indices=words.bounds[:-1])
-    log_counts = np.log10(counts + SMOOTHING)[labels]
+    encoded = _encode(chunk, replies, frequent, maxent.features)
+    labels, counts = encoded["labels"], encoded["counts"]
+    maxent = maxent._replace(weights=weights.value)
+    per_text = partial(np.add.reduceat, indices=offsets_of(encoded["lengths"])[:-1])
     return {
         "doc_id": chunk["doc_id"],
-        "n_tokens": words.counts,
+        "n_tokens": encoded["lengths"],
         "n_known": per_text(np.sign(counts)[labels]),
         "train_tokens": np.full(len(chunk), train_tokens),
-        "base_score": per_text(log_counts - np.log10(base_mass)),
-        "score": per_text(of_symbol + log_counts - np.log10(masses)[symbols]),
+        "base_score": per_text(np.log10(counts + SMOOTHING)[labels] - np.log10(base_mass)),
+        "score": per_text(maxent.log10_probabilities(*_sequences(encoded, tree.value))),
     }
 
 
@@ -232,15 +302,9 @@ def _tokens(batch: pa.RecordBatch) -> Words:
     return split_words(batch["text"], lower=True, last_word=_END)
 
 
-def _symbols(
-    words: Words, hashes: np.ndarray, frequent: pd.Index, features: Features
-) -> np.ndarray:
-    own = frequent.get_indexer(hashes.view(np.int64))
-    return np.where(own < 0, _shared_symbols(words, features), own)
-
-
-def _shared_symbols(words: Words, features: Features) -> np.ndarray:
+def _shared_symbols(words: Words, places: np.ndarray, features: Features) -> np.ndarray:
     """Symbols of the upper half. The first bytes of a word tell much about its language."""
     half = features.symbols // 2
     by_initials = half + (mix(np.arange(2**16, dtype=np.uint64)) % half).astype(np.int64)
-    return by_initials[words.read(words.starts, np.minimum(words.lengths, 2)).view(np.int64)]
+    initials = words.read(words.starts[places], np.minimum(words.lengths[places], 2))
+    return by_initials[initials.view(np.int64)]

@@ -1,9 +1,10 @@
-"""A hashed maximum-entropy model of the next symbol, with a class-factored softmax.
+"""A hashed maximum-entropy model of the next token, with a class-factored softmax.
 
 There are ``width`` classes of ``width`` symbols each, and P(symbol | context) is the product of
 P(class | context) and P(symbol | class, context) (Goodman, "Classes for Fast Maximum Entropy
-Training", 2001). Every feature of a context is hashed to one row of weights per factor, so a
-position touches a few short rows however large the model is.
+Training", 2001). Where tokens share a symbol, P(token | symbol, context) is factored further, into
+the forks of a ``token_tree``. Every feature of a context is hashed to one row of weights per
+softmax and one weight per fork, so a position touches few weights however large the vocabulary is.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from hirelake.llm.arrays import GOLDEN, ranges
+from hirelake.llm.arrays import GOLDEN, mix, owners_of, ranges
+from hirelake.llm.token_tree import Paths
 
 _MINIBATCH = 4096
 _LEARNING_RATE = 0.7
@@ -26,7 +28,7 @@ class Features(NamedTuple):
 
     patterns: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     width: int = 16
-    hash_bits: int = 14
+    hash_bits: int = 18
 
     @property
     def symbols(self) -> int:
@@ -34,78 +36,124 @@ class Features(NamedTuple):
 
     @property
     def rows(self) -> int:
-        return 2 * len(self.patterns) << self.hash_bits
+        """The first half holds the single weights of the forks, the second the softmaxes' rows."""
+        return 2 << self.hash_bits
+
+
+class Tokens(NamedTuple):
+    """Each position's label, and the hash and the path of the token with that label."""
+
+    labels: np.ndarray
+    hashes: np.ndarray
+    paths: Paths
 
 
 class MaxEnt(NamedTuple):
-    """With all ``weights`` zero, the symbols have their ``prior`` probabilities."""
+    """With all ``weights`` zero, the symbols have their ``prior`` probabilities.
+
+    Where no ``tokens`` are given, each symbol is one token.
+    """
 
     features: Features
     prior: np.ndarray
     weights: np.ndarray
 
-    def log10_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Of each symbol given those before it, in consecutive sequences of these lengths."""
+    def log10_probabilities(
+        self, symbols: np.ndarray, lengths: np.ndarray, tokens: Tokens | None = None
+    ) -> np.ndarray:
+        """Of each token given those before it, in consecutive sequences of these lengths."""
         result = np.zeros(len(symbols))
-        for places, _, odds, totals, outcomes in self._forward(symbols, lengths, None):
-            result[places] += np.log10(odds[np.arange(len(odds)), outcomes] / totals)
+        for places, keys in self._minibatches(symbols, lengths, tokens, None):
+            for _, odds, totals, outcomes in self._softmaxes(keys, symbols[places]):
+                result[places] += np.log10(odds[np.arange(len(odds)), outcomes] / totals)
+            if tokens:
+                _, against, _, owners = self._forks(keys, tokens.labels[places], tokens.paths)
+                result[places] -= np.bincount(owners, np.log10(1 + against), keys.shape[1])
         return result
 
-    def learn(self, symbols: np.ndarray, lengths: np.ndarray, examples: np.ndarray) -> None:
-        """One pass of minibatch gradient ascent, in place. ``examples`` counts each row's uses."""
+    def learn(
+        self, symbols: np.ndarray, lengths: np.ndarray, tokens: Tokens, examples: np.ndarray
+    ) -> None:
+        """One pass of minibatch gradient ascent, in place.
+
+        ``examples`` is as long as the flat weights. It counts the uses of each fork's weight, and
+        at its end those of each row.
+        """
         # Viewed as complex numbers, the weights are added two at a time.
         pairs, pairs_per_row = self.weights.view(np.complex64).ravel(), self.features.width // 2
         order = np.random.default_rng(0).permutation(len(symbols))
-        for _, rows, odds, totals, outcomes in self._forward(symbols, lengths, order):
-            gradient = odds / -totals[:, None]
-            gradient[np.arange(len(odds)), outcomes] += 1
-            columns = np.tile(np.arange(pairs_per_row), len(odds))
-            for row in rows:
-                before = examples[row]
-                np.add.at(examples, row, 1.0)
-                after = examples[row]
-                rates = np.minimum(
-                    _LEARNING_RATE / np.sqrt(after + _PRIOR_EXAMPLES),
-                    _LONGEST_STEP / (after - before),
-                )
-                steps = gradient * rates.astype(np.float32)[:, None]
-                cells = np.repeat(row * pairs_per_row, pairs_per_row) + columns
-                np.add.at(pairs, cells, steps.view(np.complex64).ravel())
-
-    def _forward(
-        self, symbols: np.ndarray, lengths: np.ndarray, order: np.ndarray | None
-    ) -> Iterator[tuple]:
-        """Per minibatch and factor: positions, weight rows, odds, their totals and the outcomes."""
+        for places, keys in self._minibatches(symbols, lengths, tokens, order):
+            for rows, odds, totals, outcomes in self._softmaxes(keys, symbols[places]):
+                gradient = odds / -totals[:, None]
+                gradient[np.arange(len(odds)), outcomes] += 1
+                columns = np.tile(np.arange(pairs_per_row), len(odds))
+                for row in rows:
+                    steps = gradient * _rates(examples[-self.features.rows :], row)[:, None]
+                    cells = np.repeat(row * pairs_per_row, pairs_per_row) + columns
+                    np.add.at(pairs, cells, steps.view(np.complex64).ravel())
+            cells, against, turns, _ = self._forks(keys, tokens.labels[places], tokens.paths)
+            gradient = turns - turns / (1 + against)
+            for cell in cells:
+                np.add.at(self.weights.ravel(), cell, gradient * _rates(examples, cell))
+
+    def _softmaxes(self, keys: np.ndarray, symbols: np.ndarray) -> Iterator[tuple]:
+        """For the class and then the symbol: weight rows, odds, their totals and the outcomes."""
         width, bits = self.features.width, self.features.hash_bits
         prior = self.prior.reshape(width, width)
         class_bias = np.log(prior.sum(axis=1)).astype(np.float32)
         member_bias = np.log(prior / prior.sum(axis=1, keepdims=True)).astype(np.float32)
-        contexts = self._contexts(symbols, lengths)
-        regions = (np.arange(2 * len(contexts)) << bits).reshape(2, -1, 1)
-        for start in range(0, len(symbols), _MINIBATCH):
-            places = slice(start, start + _MINIBATCH)
-            places = places if order is None else order[places]
-            classes, members = np.divmod(symbols[places], width)
-            keys = contexts[:, places]
-            factors = (
-                (keys, class_bias, classes),
-                (keys * width + classes.astype(np.uint64), member_bias.take(classes, 0), members),
-            )
-            for region, (keys, bias, outcomes) in zip(regions, factors, strict=True):
-                rows = region + (keys * GOLDEN >> (64 - bits)).astype(np.int64)
-                logits = bias + self.weights.take(rows[0], axis=0)
-                for row in rows[1:]:
-                    logits += self.weights.take(row, axis=0)
-                odds = np.exp(logits, out=logits)
-                yield places, rows, odds, odds @ np.ones(width, np.float32), outcomes
-
-    def _contexts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """One key per pattern and position. A symbol of its own stands before each sequence."""
-        start_symbol, depths = self.features.symbols, ranges(np.zeros_like(lengths), lengths)
-        keys = np.zeros((len(self.features.patterns), len(symbols)), np.uint64)
-        for key, pattern in zip(keys, self.features.patterns, strict=True):
-            for distance in pattern:
-                earlier = np.where(depths < distance, start_symbol, np.roll(symbols, distance))
-                key *= start_symbol + 1
-                key += earlier.astype(np.uint64)
-        return keys
+        classes, members = np.divmod(symbols, width)
+        factors = (
+            (keys, class_bias, classes),
+            (keys + (classes + 1).astype(np.uint64), member_bias.take(classes, 0), members),
+        )
+        for keys, bias, outcomes in factors:
+            rows = (1 << bits) + (keys * GOLDEN >> (64 - bits)).view(np.int64)
+            logits = bias + self.weights.take(rows[0], axis=0)
+            for row in rows[1:]:
+                logits += self.weights.take(row, axis=0)
+            odds = np.exp(logits, out=logits)
+            yield rows, odds, odds @ np.ones(width, np.float32), outcomes
+
+    def _forks(self, keys: np.ndarray, labels: np.ndarray, paths: Paths) -> tuple:
+        """For each fork on the way: weight cells, odds against the turn, the turn and its token."""
+        mask = (1 << (self.weights.size // 2).bit_length() - 1) - 1
+        starts = paths.bounds[labels]
+        depths = paths.bounds[labels + 1] - starts
+        steps, owners = ranges(starts, depths), owners_of(depths)
+        forks, turns = paths.forks.take(steps) & mask, paths.turns.take(steps)
+        cells = [key.take(owners) ^ forks for key in keys.view(np.int64) & mask]
+        logits = sum(map(self.weights.ravel().take, cells)) * turns + paths.log_odds.take(steps)
+        return cells, np.exp(-logits), turns, owners
+
+    def _minibatches(
+        self,
+        symbols: np.ndarray,
+        lengths: np.ndarray,
+        tokens: Tokens | None,
+        order: np.ndarray | None,
+    ) -> Iterator[tuple]:
+        """Positions with one key per pattern. A token of its own stands before each sequence."""
+        start, depths = self.features.symbols, ranges(np.zeros_like(lengths), lengths)
+        hashes = tokens.hashes[tokens.labels] if tokens else symbols.astype(np.uint64)
+        seeds = mix(np.arange(1, len(self.features.patterns) + 1, dtype=np.uint64))[:, None]
+        order = np.arange(len(symbols)) if order is None else order
+        for first in range(0, len(order), _MINIBATCH):
+            places = np.sort(order[first : first + _MINIBATCH])
+            keys, depth = np.repeat(seeds, len(places), axis=1), depths[places]
+            for key, pattern in zip(keys, self.features.patterns, strict=True):
+                for distance in pattern:
+                    earlier = hashes.take(places - distance, mode="clip")
+                    key[:] = mix(key + np.where(depth < distance, start, earlier))
+            yield places, keys
+
+
+def _rates(examples: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Count the uses in a minibatch, and give the learning rate of each."""
+    before = examples.take(used)
+    np.add.at(examples, used, examples.dtype.type(1))
+    after = examples.take(used)
+    return np.minimum(
+        _LEARNING_RATE / np.sqrt(after.astype(np.float32) + _PRIOR_EXAMPLES),
+        _LONGEST_STEP / (after - before).astype(np.float32),
+    )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from hirelake.llm.language_model import score_documents, train_language_model
-from hirelake.llm.maxent import Features, MaxEnt
+from hirelake.llm.maxent import Features, MaxEnt, Tokens
 from tests.llm.corpus import ascii_words, documents, prose
 from tests.support import assert_rows
 
@@ -68,6 +68,40 @@ def test_the_chances_of_all_next_symbols_add_up_to_one():
     assert chances[2::3].sum() == pytest.approx(1, abs=1e-5) and np.ptp(chances[::3]) < 1e-7
 
 
+def rare_phrases(random):
+    """Words with equal first bytes and counts, among 130 others that are all more frequent."""
+    parts = [f"aa{number} bb{number}" for number in range(6)]
+    parts += [f"cc{number} f{random.randrange(130)} dd{number}" for number in range(6)]
+    parts += [f"f{number}" for number in range(130)] * 2
+    return " ".join(random.sample(parts, len(parts)))
+
+
+@pytest.fixture(scope="module")
+def wide_model(spark):
+    rows = [(number, rare_phrases(Random(number))) for number in range(600)]
+    return train_language_model(documents(spark, *rows, (1, prose(1, 3000))))
+
+
+def test_phrases_of_words_that_share_their_symbols_are_learned(spark, wide_model):
+    texts = ["aa1 bb1", "aa1 bb2", "aa2 bb1", "cc1 unseen dd1", "cc1 unseen dd2", "cc2 unseen dd1"]
+    rows = score_documents(documents(spark, *enumerate(texts)), wide_model).sort("doc_id").collect()
+    for seen, *swapped in (rows[:3], rows[3:]):
+        assert all(row.base_score == pytest.approx(seen.base_score) for row in swapped)
+        assert all(seen.score > row.score + 0.5 for row in swapped)
+
+
+def test_every_token_has_a_leaf_and_their_chances_add_up_to_one(wide_model):
+    known = wide_model.vocabulary.select("hash", "symbol", "count", "rank").collect()
+    unknown = [(symbol, symbol, 0, 0) for symbol in range(128, 256)]
+    hashes, symbols, counts, ranks = np.array([*known, *unknown]).T
+    labels = np.array([[3, 9, last] for last in range(len(hashes))]).ravel()
+    every = Tokens(labels, hashes.astype(np.uint64), wide_model.tree.paths(symbols, counts, ranks))
+    weights = np.random.default_rng(0).normal(0, 0.3, wide_model.maxent.weights.shape)
+    maxent = MaxEnt(Features(), np.full(256, 1 / 256), weights.astype(np.float32))
+    chances = 10 ** maxent.log10_probabilities(symbols[labels], np.full(len(hashes), 3), every)
+    assert len(known) > 3000 and chances[2::3].sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_empty_tables(spark, model):
     assert score_documents(documents(spark), model).count() == 0
     untrained = train_language_model(documents(spark), steps=1)
