@@ -9,7 +9,8 @@
    largest group become pivots, a few at first and then ever more, and are verified against every
    set of another group that size and position allow, until no signature is left.
 
-So a pair is skipped only if it cannot be similar or is connected already.
+So a pair is skipped only if it cannot be similar or is connected already. Where the links
+themselves are wanted, steps 3 and 4 give way to verifying every pair that can be similar.
 """
 
 from collections.abc import Sequence
@@ -82,9 +83,7 @@ def find_near_copies(
     whole rows repeat; null ids come last. Texts of any length are read whole, other columns are
     ignored, and an empty table gives no rows.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("a shingle needs a word, and the threshold lies above 0 and up to 1")
-    scheme = PrefixScheme(Fraction(threshold).limit_denominator(10**6), sorted(class_limits))
+    scheme = _scheme(shingle_words, threshold, class_limits)
     with temporary_folder(docs.sparkSession, "near-copies") as work:
         sets = _signed_sets(id_and_text(docs, id_col, text_col), shingle_words, scheme, work)
         members = sets.where("digest IS NOT NULL").selectExpr("row", "row AS doc_id", "digest")
@@ -101,6 +100,54 @@ def find_near_copies(
         )
 
 
+def find_near_copy_links(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    class_limits: Sequence[int] = (32, 2048),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Every direct link behind the groups of ``find_near_copies``, which reads texts the same way.
+
+    Documents with equal sets are represented by their smallest id, null ids coming last. Gives one
+    row per pair of similar sets: ``doc_id``, the later ``other_id``, their ``copies`` and
+    ``other_copies``, and ``n_links``, the pairs of documents that the row stands for. A set with
+    several copies is also paired with itself, as ``same_set``, so ``n_links`` adds up to all
+    similar pairs of documents. The cost follows the result: n sets can have n * (n - 1) / 2 links.
+    """
+    scheme = _scheme(shingle_words, threshold, class_limits)
+    with temporary_folder(docs.sparkSession, "near-copy-links") as work:
+        sets = _signed_sets(id_and_text(docs, id_col, text_col), shingle_words, scheme, work)
+        members = sets.where("digest IS NOT NULL").select("row", "doc_id", "digest")
+        side = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "group_size").alias("side")
+        sides = elect_first(members, ["digest"]).where("kept").select("row", side)
+        sides = materialize(sides, work)
+        links = _all_links(sets, sides.select("row"), scheme.threshold, work)
+        links = links.union(sides.where("side.group_size > 1").selectExpr("row", "row AS other"))
+        both = lookup(lookup(links, sides, "row"), sides.toDF("other", "other_side"), "other")
+        ordered = both.selectExpr(
+            "least(side, other_side) AS a", "greatest(side, other_side) AS b", "row = other AS same"
+        )
+        return materialize(
+            ordered.selectExpr(
+                "a.doc_id",
+                "b.doc_id AS other_id",
+                "a.group_size AS copies",
+                "b.group_size AS other_copies",
+                "if(same, a.group_size * (a.group_size - 1) DIV 2, a.group_size * b.group_size)"
+                " AS n_links",
+                "same AS same_set",
+            )
+        )
+
+
+def _scheme(shingle_words: int, threshold: float, class_limits: Sequence[int]) -> PrefixScheme:
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("a shingle needs a word, and the threshold lies above 0 and up to 1")
+    return PrefixScheme(Fraction(threshold).limit_denominator(10**6), sorted(class_limits))
+
+
 def _signed_sets(texts: DataFrame, length: int, scheme: PrefixScheme, work: Location) -> DataFrame:
     """Each row's ``size``; if it may have a partner, also its shared tokens and signatures."""
     with temporary_folder(texts.sparkSession, "shingles") as counting:
@@ -139,6 +186,18 @@ def _connect(sets: DataFrame, chosen: DataFrame, threshold: Fraction, work: Loca
     return roots
 
 
+def _all_links(
+    sets: DataFrame, chosen: DataFrame, threshold: Fraction, work: Location
+) -> DataFrame:
+    """Each similar pair of the chosen rows once: every set is a pivot, in a group of its own."""
+    each_signature = F.inline(F.arrays_zip("signatures", "rooms")).alias("signature", "room")
+    postings = sets.join(chosen, "row").select("row", "size", each_signature)
+    postings = postings.withColumns(dict.fromkeys(("group", "weight"), F.col("row")))
+    postings = materialize(_viable(postings, _unfinished(postings), threshold), work)
+    pairs = _pivot_pairs(postings.withColumn("is_pivot", F.lit(True)), threshold)
+    return _verify(materialize(pairs, work), sets, threshold)
+
+
 def _most_typical_partners(ballots: DataFrame) -> DataFrame:
     """For each ``row``, the ``other`` one that leads most of its signatures."""
     postings = ballots.select("row", "typicality", F.explode("signatures").alias("signature"))

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from hirelake.llm import jaccard_join
-from hirelake.llm.jaccard_join import find_near_copies
+from hirelake.llm.jaccard_join import find_near_copies, find_near_copy_links
 from hirelake.llm.prefixes import PrefixScheme
 from tests.llm.corpus import ascii_words, documents, edited, made_up_words, prose
 from tests.support import assert_rows
@@ -85,6 +85,23 @@ def test_odd_rows_and_a_link_exactly_on_the_threshold(spark):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_links_and_their_counts_equal_brute_force(spark):
+    rows, holders = families(Random(4)), {}
+    for doc_id, text in rows:
+        words = ascii_words(text, lower=True)
+        shingles = (tuple(words[start : start + 4]) for start in range(max(len(words) - 3, 1)))
+        holders.setdefault(frozenset(filter(None, shingles)), []).append(doc_id)
+    sets = [(own, ids[0], len(ids)) for own, ids in holders.items() if own]
+    expected = [(one, one, n, n, n * (n - 1) // 2, True) for _, one, n in sets if n > 1]
+    for (own, one, n), (theirs, other, m) in combinations(sets, 2):
+        if 20 * len(own & theirs) >= 17 * len(own | theirs):
+            expected.append((one, other, n, m, n * m, False))
+    docs = documents(spark, *rows, (-1, None), (-2, ""))
+    assert {row[-1] for row in expected} == {True, False}
+    assert_rows(find_near_copy_links(docs, 4, 0.85, (9, 32)), expected)
+
+
 def test_an_empty_table(spark):
     assert find_near_copies(documents(spark)).count() == 0
 
