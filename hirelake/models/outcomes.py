@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import dated
 from hirelake.functions.text import fold, words
 from hirelake.models.features import fit_indicators
+from hirelake.operators.frames import union_all
 from hirelake.operators.skew import lookup
 from hirelake.operators.time_to_hire import hire_dates
 from hirelake.schemas import DECIDED, HIRED
@@ -38,11 +39,11 @@ def hire_probabilities(
     cutoff: date,
 ) -> DataFrame:
     """Score the applications from ``cutoff`` on by logistic regression on those decided before."""
-    described = materialize(_with_job(applications, jobs))
-    described = lookup(described, _highest_degrees(education), "candidate_id", "left").join(
-        _title_fits(described, candidates), "application_id", "left"
-    )
-    past, recent = _split(described, cutoff, degree=F.col("degree"), fits=F.col("fits_title"))
+    # Spark takes a list for a single word, and would broadcast profiles far beyond its size limit.
+    profiles = _profiles(candidates, education).hint("merge")
+    described = lookup(_with_job(applications, jobs), profiles, "candidate_id", "left")
+    fits_title = F.when(F.arrays_overlap("title_words", "skill_words"), True)
+    past, recent = _split(described, cutoff, degree=F.col("degree"), fits=fits_title)
 
     outcomes = (
         events.where(F.col("new_status").isin(*DECIDED))
@@ -88,18 +89,20 @@ def _with_job(applications: DataFrame, jobs: DataFrame) -> DataFrame:
     return lookup(first_rows, postings, "job_id", "left")
 
 
-def _title_fits(described: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The applications whose job title has a word of their candidate's skills."""
-    skill_word = F.explode(words(F.array_join("skills", " "))).alias("word")
-    known = candidates.select("candidate_id", skill_word).distinct()
-    asked = described.withColumn("word", F.explode("title_words"))
-    fitting = lookup(asked, known, ["candidate_id", "word"], "semi")
-    return fitting.select("application_id", F.lit(True).alias("fits_title")).distinct()
-
-
-def _highest_degrees(education: DataFrame) -> DataFrame:
+def _profiles(candidates: DataFrame, education: DataFrame) -> DataFrame:
+    """One row per candidate id, with the highest ``degree`` and the distinct ``skill_words``."""
     rank = F.array_position(F.lit(list(DEGREES)), fold("degree"))
-    return education.groupBy("candidate_id").agg(F.max(rank).alias("degree"))
+    facts = [
+        candidates.select("candidate_id", F.array_join("skills", " ").alias("skills")),
+        education.select("candidate_id", rank.alias("degree")),
+    ]
+    skill_words = F.array_distinct(words(F.array_join(F.collect_set("skills"), " ")))
+    return (
+        union_all(facts)
+        .where(F.col("candidate_id").isNotNull())
+        .groupBy("candidate_id")
+        .agg(F.max("degree").alias("degree"), skill_words.alias("skill_words"))
+    )
 
 
 def _split(described: DataFrame, cutoff: date, **more: Column) -> tuple[DataFrame, DataFrame]:

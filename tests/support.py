@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,26 @@ def executed_plans(spark: SparkSession) -> Iterator[str]:
         yield executions.next().physicalPlanDescription()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds Spark's figures for each stage that it ran."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    known = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, known)
+
+
+def rows_shuffled(stages: Iterable) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def rows_scanned(filtered: DataFrame) -> int:
     """How many rows a filter on a stored table has to read from its files."""
     filtered.collect()

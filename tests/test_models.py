@@ -14,7 +14,7 @@ from hirelake.queries import demand, predictions
 from hirelake.queries.common import WITH_CLEAN
 from hirelake.queries.predictions import CUTOFF
 from hirelake.sources.lake import Extract
-from tests.support import assert_rows, connect, frame
+from tests.support import assert_rows, connect, frame, rows_shuffled, settings, stages_run
 
 OUTCOMES_SQL = f"""{WITH_CLEAN}
 SELECT application_id, min(apply_date) >= '{CUTOFF}' AS is_recent,
@@ -100,6 +100,27 @@ def test_a_title_effect_survives_among_thousands_of_title_words(spark):
     assert (days["quick"], days["slow"]) == pytest.approx((5, 100), rel=0.1)
 
 
+def test_skills_are_matched_to_titles_without_a_shuffled_row_per_word(spark):
+    title, others = (" ".join(f"{stem}{number}" for number in range(60)) for stem in "ts")
+    people, applied, changes = [], [], []
+    for number in range(200):
+        name, fits = f"c{number}", number % 2 == 0
+        people += [(name, [others, None]), (name, ["Senior T7"] if fits else None)]
+        applied.append((name, "job", name, "2024-07-01" if number < 2 else "2024-01-01"))
+        changes.append((name, None, "Hired" if fits else "Rejected"))
+    tables = [
+        frame(spark, schemas.APPLICATIONS, *applied),
+        frame(spark, schemas.TABLES["jobs"], ("job", title)),
+        frame(spark, "candidate_id string, skills array<string>", *people),
+        frame(spark, schemas.TABLES["education"]),
+        frame(spark, schemas.WORKFLOW_EVENTS, *changes),
+    ]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stages_run(spark) as run:
+        chances = dict(outcomes.hire_probabilities(*tables, CUTOFF).collect())
+    assert chances["c0"] > 0.8 > 0.2 > chances["c1"]
+    assert 0 < rows_shuffled(run) < 15 * len(applied)
+
+
 def test_the_events_of_scored_applications_affect_no_score(odd):
     chances, days = both_scores(odd, odd.applications, odd.workflow_events)
     others = odd.workflow_events.where(~F.col("application_id").isin(*chances))
