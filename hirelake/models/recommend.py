@@ -13,6 +13,7 @@ head of a few lists, and are found exactly without scoring every job.
 
 from decimal import Decimal
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ _APPLICATION_POINTS, _SKILL_POINTS, _POINTS_FOR_ALL = 1000, 2000, 200
 _MIN_LIFT = 1.5
 # What a job without any recent application is credited with, so that it can still be suggested.
 _BASE_INTEREST = Decimal("0.01")
+# A task groups and sorts about this many rows of its candidates.
+_ROWS_PER_TASK = 500_000
 
 
 def recommend_jobs(
@@ -125,7 +128,7 @@ def department_affinities(candidates: DataFrame, applied: DataFrame) -> DataFram
         candidates.select("candidate_id").dropna().distinct().withColumns(for_all),
     ]
     evidence = (
-        union_all(reasons)
+        _by_candidate(union_all(reasons), skills.count() + 2 * applied.count() + candidates.count())
         .groupBy("candidate_id", "department")
         .agg(F.sum("points").alias("points"), F.count_if("is_open").alias("taken"))
     )
@@ -139,6 +142,16 @@ def department_affinities(candidates: DataFrame, applied: DataFrame) -> DataFram
     )
 
 
+def _by_candidate(rows: DataFrame, expected: int) -> DataFrame:
+    """Bring each candidate's rows together, in more tasks the more rows are ``expected``.
+
+    The rows have just been multiplied and few of them share a group, so grouping them before this
+    shuffle would hold many times a task's input in memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, ceil(expected / _ROWS_PER_TASK)), "candidate_id")
+
+
 def _skill_leads(skills: DataFrame, applied: DataFrame) -> DataFrame:
     """The departments that each skill leads to, with ``points`` by how surely it does."""
     choices = applied.select("candidate_id", "department").distinct()
@@ -172,17 +185,24 @@ def _best_unapplied_jobs(
     affinities: DataFrame, lists: DataFrame, applied: DataFrame, count: int
 ) -> DataFrame:
     """Each candidate's first jobs by affinity times draw, then by id, without those applied to."""
+    taken = applied.where("is_open").select(*_LINK, F.lit(True).alias("is_taken"))
+    (most_taken,) = taken.groupBy("candidate_id").count().agg(F.max("count")).first()
+    # Nobody has to look further down a list than past all the jobs they applied to.
+    lists = materialize(lists.where(F.col("place") <= (most_taken or 0) + count))
+
     # Down to ``depth``, a list holds ``count`` jobs that the candidate may be offered. None of
     # them scores under the job at that depth, so a list whose head does cannot contribute.
     heads = lists.where(F.col("place") == 1).select("department", F.col("draw").alias("head"))
     feet = lists.select("department", F.col("place").alias("depth"), F.col("draw").alias("foot"))
     reaching = lookup(affinities.withColumn("depth", F.col("taken") + count), heads, "department")
     assured = F.max(F.col("affinity") * F.col("foot")).over(Window.partitionBy("candidate_id"))
-    contending = (
+    contending = materialize(
         lookup(reaching, feet, ["department", "depth"], "left")
         .withColumn("assured", F.coalesce(assured, F.lit(0.0)))
         .where(F.col("affinity") * F.col("head") >= F.col("assured"))
+        .select("candidate_id", "department", "affinity", "depth")
     )
+    (offered,) = contending.agg(F.sum("depth")).first()
 
     # Lists are joined in stretches of doubling length, so nobody meets over twice their depth.
     def stretch(place: str) -> Column:
@@ -192,9 +212,13 @@ def _best_unapplied_jobs(
     offers = (
         lookup(wanted, lists.withColumn("stretch", stretch("place")), ["department", "stretch"])
         .where(F.col("place") <= F.col("depth"))
+        .select(*_LINK, (F.col("affinity") * F.col("draw")).alias("score"))
+    )
+    new = (
+        _by_candidate(union_all([offers, taken]), (offered or 0) + taken.count())
         .groupBy(*_LINK)
-        .agg(F.max(F.col("affinity") * F.col("draw")).alias("score"))
+        .agg(F.max("score").alias("score"), F.bool_or("is_taken").alias("is_taken"))
+        .where(F.col("is_taken").isNull())
     )
-    new = offers.join(applied.where("is_open"), _LINK, "anti")
     best = top_per_group(new, ["candidate_id"], [F.desc("score"), "job_id"], count)
     return best.select("candidate_id", "position", "job_id", "score")

@@ -256,6 +256,18 @@ def test_suggestions_equal_those_from_scoring_every_job(odd):
     assert {row.job_id for row in draws} == open_ids - {None}
 
 
+def test_more_candidates_are_ranked_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "_ROWS_PER_TASK", 500, raising=False)
+    names, job_ids = [f"c{number}" for number in range(2000)], [f"j{digit}" for digit in range(9)]
+    people = frame(spark, "candidate_id string, skills array<string>", *zip(names))
+    jobs = frame(spark, schemas.TABLES["jobs"], *[(job, "", "IT", None, "Open") for job in job_ids])
+    applied = frame(spark, schemas.APPLICATIONS, *[(job, job, "c0") for job in job_ids[:3]])
+    best = recommend.recommend_jobs(applied, people, jobs)
+    rows = best.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(rows) == 5 * len(names) and rows.task.value_counts().max() < 750
+    assert sorted(rows[rows.candidate_id == "c0"].job_id) == job_ids[3:8]
+
+
 def test_suggestions_foresee_applications_better_than_the_most_popular_jobs(spark, samples):
     data = Extract(spark, samples / "sf0.01")
     day, link = date_of(data.applications, "apply_date"), ["candidate_id", "job_id"]
