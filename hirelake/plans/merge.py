@@ -16,13 +16,15 @@ from pyspark.sql.types import IntegralType, StringType
 from hirelake.functions.columns import all_present, column
 from hirelake.operators.skew import lookup
 from hirelake.operators.upsert import (
+    MAX_BROADCAST_ROWS,
     ReplaceIf,
     latest_per_key,
     possible_matches,
     repeated_keys,
     upsert,
 )
-from hirelake.sources.scratch import materialize_parts, materialized, temporary_folder
+from hirelake.sources.files import Location
+from hirelake.sources.scratch import materialize, materialize_parts, materialized, temporary_folder
 from hirelake.sources.table import WHOLE_TABLE, Notes, Table
 from hirelake.spreading import by_partition, in_ranges, input_bytes
 
@@ -35,6 +37,7 @@ REPLACED_BY = "replaced_by_batch"
 # The size of the files that merges write. A table up to this size is simply rewritten whole.
 FILE_BYTES = 64 * 1024**2
 
+_KEY_HASH = "_key_hash"
 _RECEIVED = "received_at"
 _PERIOD = "delivery_period"
 
@@ -46,7 +49,7 @@ class DuplicateKeyError(ValueError):
 def seed(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
     """Start a table that will be merged into from stored rows, unless it exists."""
     if not table.exists():
-        table.replace(_clustered(rows, keys))
+        _create(table, rows, keys, {})
     return table
 
 
@@ -150,26 +153,53 @@ def fold_into(
 ) -> None:
     """Replace the files that hold a key of the changes by ``combine(their rows, changes)``.
 
-    A missing table is created from the changes. They must be stored rows, as they are read several
-    times.
+    ``combine`` must work key by key and keep the rows of a key that only one side has, since it
+    need not be shown those. A missing table is created from the changes. They must be stored rows,
+    as they are read several times.
     """
     if not table.exists():
-        table.replace(_clustered(changes, keys), notes=notes)
+        _create(table, changes, keys, notes or {})
         return
-    stored, touched, partition = table.read(), [WHOLE_TABLE], table.partition_by()
+    stored = table.read()
     if input_bytes(stored) + input_bytes(changes) <= FILE_BYTES:
-        rows = by_partition(combine(stored, changes), partition)
+        rows = by_partition(combine(stored, changes), table.partition_by())
+        table.rewrite([WHOLE_TABLE], rows, notes=notes)
+        return
+    with temporary_folder(table.spark, "merge") as work:
+        _fold_into_files(table, changes, keys, combine, notes or {}, work)
+
+
+def _fold_into_files(
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    notes: Notes,
+    work: Location,
+) -> None:
+    whole, partition = table.read(), table.partition_by()
+    matches = materialize(_matching_keys(whole, changes, keys), work)
+    per_file = dict(matches.groupBy("_file").count().collect())
+    touched = list(map(table.location.entry_of, per_file))
+    stored, order = table.read(touched), [partition, *keys] if partition else keys
+    stored_bytes, new_bytes = map(input_bytes, (stored, changes))
+
+    if sum(per_file.values()) > MAX_BROADCAST_ROWS:
+        rows = combine(stored, changes)
     else:
-        touched = list(map(table.location.entry_of, _files_with_keys(stored, changes, keys)))
-        stored, order = table.read(touched), [partition, *keys] if partition else keys
-        size = input_bytes(stored) + input_bytes(changes)
-        rows = in_ranges(combine(stored, changes), order, size, FILE_BYTES)
+        matched, unchanged = _split_by_hash(stored, matches, keys)
+        updates, inserts = _split_by_hash(changes, matches, keys)
+        matched, inserts = materialize(matched, work), inserts.select(*map(column, stored.columns))
+        changed = combine(matched, updates).unionByName(inserts)
+        rows = unchanged.unionByName(changed)
+    rows = in_ranges(rows, order, stored_bytes + new_bytes, FILE_BYTES)
     table.rewrite(touched, rows, notes=notes)
 
 
-def _clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    size = input_bytes(rows)
-    return rows if size <= FILE_BYTES else in_ranges(rows, keys, size, FILE_BYTES)
+def _create(table: Table, rows: DataFrame, keys: Sequence[str], notes: Notes) -> None:
+    if (size := input_bytes(rows)) > FILE_BYTES:
+        rows = in_ranges(rows, keys, size, FILE_BYTES)
+    table.replace(rows, notes=notes)
 
 
 def _conform(
@@ -210,11 +240,21 @@ def _apply_batches(
             fold_into(table, batch, keys, partial(apply, number), {BATCH: number})
 
 
-def _files_with_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> list[str]:
+def _matching_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash of each stored key that the changes may hold, once per ``_file`` that has it."""
     stored = stored.select(*map(column, keys), F.col("_metadata.file_path").alias("_file"))
     changes, leading = changes.where(all_present(keys)), column(keys[0])
     if isinstance(stored.schema[keys[0]].dataType, (StringType, IntegralType)):
         # Where the table is clustered on its key, this range lets the scan skip most of it.
         stored = stored.where(leading.between(*changes.agg(F.min(leading), F.max(leading)).first()))
     matches = possible_matches(stored, changes, keys)
-    return [file for (file,) in matches.select("_file").distinct().collect()]
+    return matches.select("_file", F.xxhash64(*map(column, keys)).alias(_KEY_HASH)).distinct()
+
+
+def _split_by_hash(
+    rows: DataFrame, matches: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key has one of the matches' hashes, and the others. Neither is shuffled."""
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*map(column, keys)))
+    wanted = F.broadcast(matches.select(_KEY_HASH))
+    return tuple(hashed.join(wanted, _KEY_HASH, how).drop(_KEY_HASH) for how in ("semi", "anti"))

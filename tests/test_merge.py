@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.upsert import possible_matches, upsert
 from hirelake.plans import merge
-from tests.support import assert_rows, failing, frame, plan_of, settings
+from tests.support import assert_rows, failing, frame, plan_of, rows_shuffled, settings, stages_run
 
 PAIRS = "id string, value int"
 BATCHES = "batch_no int, id string, value int"
@@ -90,6 +90,35 @@ def test_a_small_batch_stays_local_after_many_merges_into_an_unsorted_table(
     assert_rows(spark.read.parquet(table.location.path), rows)
 
 
+@pytest.fixture
+def many_rows(spark, tmp_path, monkeypatch):
+    """12,000 stored rows that count as a large table of over ten files."""
+    monkeypatch.setattr(merge, "FILE_BYTES", 30_000)
+    monkeypatch.setattr("hirelake.spreading.SMALL_INPUT_BYTES", 0)
+    rows = spark.range(12_000).selectExpr("format_string('%05d', id) id", "md5(string(id)) value")
+    rows.write.parquet(str(tmp_path / "rows"))
+    return spark.read.parquet(str(tmp_path / "rows"))
+
+
+def test_deliveries_of_mostly_new_keys_are_not_joined_whole(spark, table, many_rows):
+    month = F.floor(F.col("id").cast("int") / 3000).cast("int") + 1
+    rows = many_rows.withColumn("received_at", F.make_date(F.lit(2024), month, F.lit(1)))
+    is_resent = F.col("id").endswith("00")
+    resent = rows.where(is_resent).withColumn("received_at", F.add_months("received_at", 1))
+    with stages_run(spark) as run:
+        merge.merge_deliveries(table, rows.union(resent), ["id"], [], F.month("received_at"))
+    assert_rows(table.read(), rows.where(~is_resent).union(resent))
+    assert 0 < rows_shuffled(run) < 4 * 12_000
+
+
+def test_more_matches_than_can_be_broadcast_are_all_merged(table, many_rows, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", 10)
+    merge.seed(table, many_rows.where("id < '09000'"), ["id"])
+    updates = many_rows.where("id >= '08000'").withColumn("value", F.lit("new"))
+    merge.merge(table, updates, ["id"])
+    assert_rows(table.read(), many_rows.where("id < '08000'").union(updates))
+
+
 def test_an_upsert_has_one_join(spark):
     rows = spark.range(9).selectExpr("string(id) id", "1 value")
     assert plan_of(upsert(rows, rows.limit(3), ["id"])).count("Join ") == 1
