@@ -3,6 +3,10 @@
 A merge scans the table's key columns to find the files that hold a key of the source, and rewrites
 only those. What it writes is cut into ranges of the key, so the changes of a later merge to related
 keys, such as the recent ids, again meet few files.
+
+In a large table that is in ranges already, the rows that a merge leaves alone are copied without a
+shuffle. Only the changed and new rows are sorted, into files of their own. Once many rows have left
+their ranges in this way, the next merge that meets most of the table sorts all of it again.
 """
 
 import logging
@@ -26,7 +30,7 @@ from hirelake.operators.upsert import (
 from hirelake.sources.files import Location
 from hirelake.sources.scratch import materialize, materialize_parts, materialized, temporary_folder
 from hirelake.sources.table import WHOLE_TABLE, Notes, Table
-from hirelake.spreading import by_partition, in_ranges, input_bytes
+from hirelake.spreading import by_partition, in_ranges, input_bytes, is_small
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +41,10 @@ REPLACED_BY = "replaced_by_batch"
 # The size of the files that merges write. A table up to this size is simply rewritten whole.
 FILE_BYTES = 64 * 1024**2
 
+# A table notes how many of its bytes lie outside its key ranges; without the note, all may.
+_DISPLACED = "displaced_bytes"
+_MOST_DISPLACED_SHARE = 0.25
+
 _KEY_HASH = "_key_hash"
 _RECEIVED = "received_at"
 _PERIOD = "delivery_period"
@@ -182,7 +190,8 @@ def _fold_into_files(
     per_file = dict(matches.groupBy("_file").count().collect())
     touched = list(map(table.location.entry_of, per_file))
     stored, order = table.read(touched), [partition, *keys] if partition else keys
-    stored_bytes, new_bytes = map(input_bytes, (stored, changes))
+    whole_bytes, stored_bytes, new_bytes = map(input_bytes, (whole, stored, changes))
+    displaced = table.notes().get(_DISPLACED, whole_bytes)
 
     if sum(per_file.values()) > MAX_BROADCAST_ROWS:
         rows = combine(stored, changes)
@@ -191,14 +200,25 @@ def _fold_into_files(
         updates, inserts = _split_by_hash(changes, matches, keys)
         matched, inserts = materialize(matched, work), inserts.select(*map(column, stored.columns))
         changed = combine(matched, updates).unionByName(inserts)
+        moved = displaced + input_bytes(matched)
+        if not is_small(stored) and moved <= whole_bytes * _MOST_DISPLACED_SHARE:
+            changed = in_ranges(changed, order, input_bytes(matched) + new_bytes, FILE_BYTES)
+            rows = unchanged.unionByName(changed)
+            table.rewrite(touched, rows, notes={**notes, _DISPLACED: moved})
+            return
+        if not is_small(stored) and stored_bytes > whole_bytes / 2:
+            # The displaced rows may lie in files that these changes do not meet.
+            touched, stored_bytes = [WHOLE_TABLE], whole_bytes
+            _, unchanged = _split_by_hash(whole, matches, keys)
         rows = unchanged.unionByName(changed)
     rows = in_ranges(rows, order, stored_bytes + new_bytes, FILE_BYTES)
-    table.rewrite(touched, rows, notes=notes)
+    displaced = min(displaced, whole_bytes - stored_bytes)
+    table.rewrite(touched, rows, notes={**notes, _DISPLACED: displaced})
 
 
 def _create(table: Table, rows: DataFrame, keys: Sequence[str], notes: Notes) -> None:
     if (size := input_bytes(rows)) > FILE_BYTES:
-        rows = in_ranges(rows, keys, size, FILE_BYTES)
+        rows, notes = in_ranges(rows, keys, size, FILE_BYTES), {**notes, _DISPLACED: 0}
     table.replace(rows, notes=notes)
 
 

@@ -111,6 +111,26 @@ def test_deliveries_of_mostly_new_keys_are_not_joined_whole(spark, table, many_r
     assert 0 < rows_shuffled(run) < 4 * 12_000
 
 
+def test_scattered_batches_do_not_shuffle_the_rows_they_leave_alone(spark, lake, many_rows):
+    table, history = lake.silver.table("t"), lake.silver.table("history")
+    merge.seed(table, many_rows.withColumn("batch_no", F.lit(None).cast("int")), ["id"])
+    updates = many_rows.selectExpr("id", "'new' value", "int(id) % 100 batch_no")
+    with stages_run(spark) as run:
+        merge.merge_batches(table, updates.where("batch_no < 2"), ["id"], [], history)
+    assert 0 < rows_shuffled(run) < 12_000 / 4
+    for version in (0, 1):
+        expected = many_rows.selectExpr("id", f"if(int(id) % 100 <= {version}, 'new', value)")
+        assert_rows(merge.read_after_batch(table, history, version), expected)
+
+
+def test_rows_return_to_their_ranges_once_many_have_left_them(table, many_rows):
+    merge.seed(table, many_rows, ["id"])
+    for changed in ("int(id) % 100 = 1", "int(id) % 4 = 0"):
+        merge.merge(table, many_rows.where(changed), ["id"])
+    assert table.read().where("id > '11900'").select("_metadata.file_path").distinct().count() == 1
+    assert_rows(table.read(), many_rows)
+
+
 def test_more_matches_than_can_be_broadcast_are_all_merged(table, many_rows, monkeypatch):
     monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", 10)
     merge.seed(table, many_rows.where("id < '09000'"), ["id"])
