@@ -42,10 +42,8 @@ _TASKS_PER_TEAM = 1000
 _TEXT_BYTES_PER_LEARNER = 64 * 1024**2
 _CHANGES = "block long, tokens long, payload binary"
 _COUNTS = "hash long, count long, symbol long, band long"
-_ENCODED = (
-    "lengths array<long>, labels array<int>, hashes array<long>, symbols array<long>,"
-    " counts array<long>, ranks array<long>"
-)
+# Spark buffers many encoded chunks on their way to a learner, so each travels compressed.
+_ENCODED = "payload binary"
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -204,8 +202,9 @@ def _learn(batches: Iterable[pa.RecordBatch], start: Broadcast) -> Iterator[pa.R
     maxent = first._replace(weights=first.weights.copy())
     examples, tokens = np.zeros(maxent.weights.size, np.uint32), 0
     for batch in batches:
-        for row in batch.to_struct_array():
-            encoded = {name: values.values.to_numpy() for name, values in row.items()}
+        for payload in batch["payload"]:
+            packed = unpack(payload.as_py())
+            encoded = {name: values.astype(np.int64) for name, values in packed.items()}
             maxent.learn(*_sequences(encoded, tree), examples)
             tokens += len(encoded["labels"])
     if tokens:
@@ -265,7 +264,9 @@ def _encode(chunk: pa.RecordBatch, replies: Keys, frequent: pd.Index, features:
 def _encoded_row(
     chunk: pa.RecordBatch, replies: Keys, frequent: pd.Index, features: Features
 ) -> Columns:
-    return {name: [values] for name, values in _encode(chunk, replies, frequent, features).items()}
+    encoded = _encode(chunk, replies, frequent, features)
+    unsigned = {name: narrowed(values.astype(np.uint64)) for name, values in encoded.items()}
+    return {"payload": [pack(unsigned)]}
 
 
 def _sequences(encoded: Keys, tree: TokenTree) -> tuple[np.ndarray, np.ndarray, Tokens]:

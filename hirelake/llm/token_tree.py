@@ -19,6 +19,8 @@ from hirelake.llm.arrays import mix, offsets_of, owners_of, ranges
 # The counts of a band agree in their first bit and this many more.
 _BAND_BITS = 4
 _BANDS = 64 << _BAND_BITS
+# Working out a path takes several times its own memory, so only this many are under way at once.
+_PATHS_AT_ONCE = 4096
 
 
 class Paths(NamedTuple):
@@ -44,13 +46,17 @@ class TokenTree(NamedTuple):
         """The way from each token's symbol to its leaf."""
         keys = symbols * _BANDS + band_of(counts)
         bands = np.searchsorted(self.keys, keys)
-        upper, lower = self.to_bands, _to_ranks(keys, self.sizes[bands], ranks)
-        above, below = np.diff(upper.bounds)[bands], np.diff(lower.bounds)
-        bounds, taken = offsets_of(above + below), ranges(upper.bounds[bands], above)
-        first, second = ranges(bounds[:-1], above), ranges(bounds[:-1] + above, below)
-        paths = Paths(bounds, *(np.empty(bounds[-1], values.dtype) for values in lower[1:]))
-        for values, of_bands, of_ranks in zip(paths[1:], upper[1:], lower[1:], strict=True):
-            values[first], values[second] = of_bands[taken], of_ranks
+        upper, sizes = self.to_bands, self.sizes[bands]
+        above, below = np.diff(upper.bounds)[bands], _rank_depths(sizes, ranks)
+        bounds = offsets_of(above + below)
+        paths = Paths(bounds, *(np.empty(bounds[-1], values.dtype) for values in upper[1:]))
+        for start in range(0, len(keys), _PATHS_AT_ONCE):
+            part = slice(start, start + _PATHS_AT_ONCE)
+            lower, starts = _to_ranks(keys[part], sizes[part], ranks[part]), bounds[:-1][part]
+            taken = ranges(upper.bounds[bands[part]], above[part])
+            first, second = ranges(starts, above[part]), ranges(starts + above[part], below[part])
+            for values, of_bands, of_ranks in zip(paths[1:], upper[1:], lower[1:], strict=True):
+                values[first], values[second] = of_bands[taken], of_ranks
         return paths
 
 
@@ -81,10 +87,14 @@ def grow_tree(bands: Iterable[tuple[int, int, int, float]]) -> TokenTree:
     return TokenTree(keys, sizes, _paths(np.array([len(path) for path in steps]), *columns))
 
 
+def _rank_depths(sizes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    full = np.frexp(sizes)[1].astype(np.int64) - 1
+    return full + (ranks % (1 << full) + (1 << full) < sizes)
+
+
 def _to_ranks(keys: np.ndarray, sizes: np.ndarray, ranks: np.ndarray) -> Paths:
     """A fork holds the ranks that agree in their lowest bits, and parts them by the next one."""
-    full = np.frexp(sizes)[1].astype(np.int64) - 1
-    depths = full + (ranks % (1 << full) + (1 << full) < sizes)
+    depths = _rank_depths(sizes, ranks)
     owners, levels = owners_of(depths), ranges(np.zeros_like(depths), depths)
     ranks, bits = ranks[owners], 1 << levels
     lowest = ranks & (bits - 1)

@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 from math import isfinite, log10
 from random import Random
@@ -7,6 +8,7 @@ import pytest
 
 from hirelake.llm.language_model import score_documents, train_language_model
 from hirelake.llm.maxent import Features, MaxEnt, Tokens
+from hirelake.llm.token_tree import grow_tree
 from tests.llm.corpus import ascii_words, documents, prose
 from tests.support import assert_rows
 
@@ -102,6 +104,21 @@ def test_every_token_has_a_leaf_and_their_chances_add_up_to_one(wide_model):
     assert len(known) > 3000 and chances[2::3].sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_the_paths_of_many_tokens_take_little_more_memory_than_their_own():
+    ranks = np.arange(2**17)
+    tree = grow_tree([(1, 0, 1, 0.1), (1, 1, len(ranks), 1.0)])
+    ones = np.ones_like(ranks)
+    tracemalloc.start()
+    try:
+        paths = tree.paths(ones, ones, ranks)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * sum(values.nbytes for values in paths)
+    bits = paths.turns.reshape(len(ranks), 18)[:, 1:] < 0
+    assert np.array_equal(bits @ (1 << np.arange(17)), ranks)
+
+
 def test_empty_tables(spark, model):
     assert score_documents(documents(spark), model).count() == 0
     untrained = train_language_model(documents(spark), steps=1)
