@@ -1,6 +1,6 @@
 """NumPy helpers for the work within one task."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,6 +41,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def equal_runs(places: np.ndarray, values: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """Cut the places into runs of at most ``most``, within which their values are equal."""
+    for run in np.split(places, np.flatnonzero(np.diff(values.take(places))) + 1):
+        yield from (run[start : start + most] for start in range(0, len(run), most))
+
+
 def label_equal(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct rows as they first appear; also give the first row of each number."""
     labels = pd.factorize(columns[0])[0]

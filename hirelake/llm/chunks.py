@@ -23,6 +23,7 @@ from hirelake.llm.batches import (
     BATCH_BYTES,
     Columns,
     bounded,
+    map_texts,
     shuffle_tasks,
     spark_and_arrow,
     text_bytes,
@@ -74,7 +75,7 @@ class Buckets(NamedTuple):
 
 @dataclass(frozen=True)
 class Chunks:
-    """Stored ``rows`` with a ``text``, a unique ``row`` and a ``chunk``; and the texts' bytes."""
+    """Stored ``rows`` with a unique ``row`` and a ``chunk``; and the bytes of their texts."""
 
     rows: DataFrame
     size: int
@@ -145,7 +146,6 @@ class Chunks:
 
 def store_chunks(texts: DataFrame, within: Location) -> Chunks:
     """Store rows with a ``text`` in a new subfolder."""
-    spark, size, name = texts.sparkSession, text_bytes(texts), f"chunks_{uuid4().hex}"
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
 
     def name_chunks(batches):
@@ -153,9 +153,31 @@ def store_chunks(texts: DataFrame, within: Location) -> Chunks:
             yield batch.append_column("chunk", pa.repeat(batch["row"][0], len(batch)))
 
     rows = numbered.mapInArrow(name_chunks, numbered.withColumn("chunk", F.col("row")).schema)
+    return _store(rows, text_bytes(texts), within, "zstd")
+
+
+def store_packed_chunks(
+    texts: DataFrame,
+    pack: Callable[[pa.RecordBatch], Columns],
+    schema: StructType | str,
+    within: Location,
+) -> Chunks:
+    """As ``store_chunks``, keeping only the one compressed row that ``pack`` makes of each."""
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    fields = [*spark_and_arrow(schema)[0], *StructType.fromDDL("row long, chunk long")]
+
+    def pack_and_name(batch):
+        return {**pack(batch), "row": batch["row"][:1], "chunk": batch["row"][:1]}
+
+    rows = map_texts(numbered, pack_and_name, StructType(fields))
+    return _store(rows, text_bytes(texts), within, "uncompressed")
+
+
+def _store(rows: DataFrame, size: int, within: Location, compression: str) -> Chunks:
+    spark, name = rows.sparkSession, f"chunks_{uuid4().hex}"
     tasks = min(_shares(spark, size, _TEXT_BYTES_PER_TASK), _MOST_TASKS)
     writer = rows.write.bucketBy(tasks, "chunk")
-    writer.saveAsTable(name, "parquet", path=str(within / name), compression="zstd")
+    writer.saveAsTable(name, "parquet", path=str(within / name), compression=compression)
     try:
         return Chunks(spark.table(name), size)
     finally:

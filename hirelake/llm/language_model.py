@@ -6,7 +6,8 @@ which each has its own leaf of a ``token_tree``, as has one unknown token. So ev
 vocabulary is predicted from its context, and is itself a context for the next ones.
 
 Tokens are told apart by 64-bit hashes. Their counts stay a table, as it grows with the corpus.
-Only the weights and the tree's bands are broadcast, and ``Features`` bounds their size.
+Only the weights and the tree's bands are broadcast, and ``Features`` bounds their size. Training
+and scoring each split the texts once, and store the tokens for their later passes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,12 +20,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from hirelake.functions.columns import hash_bucket
 from hirelake.llm.arrays import label_equal, mix, narrowed, offsets_of
 from hirelake.llm.batches import Columns, id_and_text, over_all_cores, text_of, with_id
-from hirelake.llm.chunks import Buckets, Chunks, Request, buckets_for, store_chunks
-from hirelake.llm.maxent import Features, MaxEnt, Tokens
+from hirelake.llm.chunks import Buckets, Chunks, Request, buckets_for, store_packed_chunks
+from hirelake.llm.maxent import Features, Learner, MaxEnt, Tokens
 from hirelake.llm.parcels import Keys, by_stop, keys_in, pack, unpack
 from hirelake.llm.token_tree import TokenTree, band_of, grow_tree
 from hirelake.llm.words import Words, split_words
@@ -42,8 +44,8 @@ _TASKS_PER_TEAM = 1000
 _TEXT_BYTES_PER_LEARNER = 64 * 1024**2
 _CHANGES = "block long, tokens long, payload binary"
 _COUNTS = "hash long, count long, symbol long, band long"
-# Spark buffers many encoded chunks on their way to a learner, so each travels compressed.
-_ENCODED = "payload binary"
+# A chunk's different tokens and their order are packed apart, as counting needs only the former.
+_TOKENS = "tokens binary, sequence binary"
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -75,9 +77,10 @@ def train_language_model(
         raise ValueError("the width must be even and positive")
     spark = docs.sparkSession
     with temporary_folder(spark, "training") as work:
-        chunks = store_chunks(over_all_cores(texts), work)
+        tokenize = partial(_tokenize, features=features)
+        chunks = store_packed_chunks(over_all_cores(texts), tokenize, _TOKENS, work)
         buckets = buckets_for(spark, chunks.size)
-        offers = materialize(chunks.ask(partial(_offer_tokens, features=features), buckets), work)
+        offers = materialize(_unordered(chunks).ask(_offer_tokens, buckets), work)
         vocabulary, frequent = _vocabulary(offers, buckets, features, work)
         release_shuffles(spark)
         leaves = materialize(_leaves(chunks, offers, vocabulary, buckets), work)
@@ -86,14 +89,14 @@ def train_language_model(
         tree, prior = _tree_and_prior(bands, range(len(frequent), features.symbols))
         weights = np.zeros((features.rows, features.width), np.float32)
         maxent = MaxEnt(features, prior, weights)
-        encode = partial(_encoded_row, frequent=frequent, features=features)
+        encode = partial(_encoded_row, frequent=frequent)
         learners = chunks.size // (max(steps, 1) * _TEXT_BYTES_PER_LEARNER)
         learners = max(learners, spark.sparkContext.defaultParallelism)
         for step in range(steps):
             release_shuffles(spark)
             is_due = hash_bucket([F.col("chunk")], steps) == step
             share = replace(chunks, rows=chunks.rows.where(is_due))
-            encoded = share.visit(encode, _ENCODED, leaves.where(is_due))
+            encoded = share.visit(encode, _TOKENS, leaves.where(is_due))
             weights += _mean_change(encoded.coalesce(learners), maxent, tree)
     release_shuffles(spark)
     distinct, tokens = (sum(band[index] for band in bands) for index in (2, 3))
@@ -112,13 +115,18 @@ def score_documents(
     repeat. Other columns are ignored, and an empty table gives no rows.
     """
     spark, texts = docs.sparkSession, id_and_text(docs, id_col, text_col)
-    chunks = store_chunks(texts, Location(spark, new_folder(spark, "scoring")))
+    chunks = store_packed_chunks(
+        texts,
+        partial(_tokenize_with_ids, features=model.maxent.features),
+        StructType.fromDDL(_TOKENS).add("ids", ArrayType(texts.schema["doc_id"].dataType)),
+        Location(spark, new_folder(spark, "scoring")),
+    )
     buckets = buckets_for(spark, max(chunks.size, model.train_bytes))
-    leaves = _leaves(chunks, chunks.ask(_ask_leaves, buckets), model.vocabulary, buckets)
+    requests = _unordered(chunks).ask(_ask_leaves, buckets)
+    leaves = _leaves(chunks, requests, model.vocabulary, buckets)
     score = partial(
         _score,
-        maxent=model.maxent._replace(weights=None),
-        weights=spark.sparkContext.broadcast(model.maxent.weights),
+        maxent=spark.sparkContext.broadcast(model.maxent),
         frequent=model.frequent_tokens,
         tree=spark.sparkContext.broadcast(model.tree),
         train_tokens=model.train_tokens,
@@ -150,17 +158,10 @@ def _vocabulary(
     return materialize(ranked.drop("bucket", "end")), pd.Index(frequent, np.int64)
 
 
-def _offer_tokens(chunk: pa.RecordBatch, _: Keys, features: Features) -> Request:
-    words = _tokens(chunk)
-    hashes = words.hashes()
-    labels, firsts = label_equal(hashes)
-    keys = {
-        "place": np.arange(len(firsts), dtype=np.int32),
-        "hash": hashes[firsts],
-        "count": narrowed(np.bincount(labels)),
-        "symbol": narrowed(_shared_symbols(words, firsts, features)),
-    }
-    return Request(keys["hash"], keys)
+def _offer_tokens(chunk: pa.RecordBatch, _: Keys) -> Request:
+    tokens = _unpacked(chunk, "tokens")
+    places = np.arange(len(tokens["hash"]), dtype=np.int32)
+    return Request(tokens["hash"], {"place": places, **tokens})
 
 
 def _total_counts(offers: pa.Table) -> pa.Table:
@@ -199,16 +200,14 @@ def _mean_change(encoded: DataFrame, maxent: MaxEnt, tree: TokenTree) -> np.ndar
 
 def _learn(batches: Iterable[pa.RecordBatch], start: Broadcast) -> Iterator[pa.RecordBatch]:
     first, tree = start.value
-    maxent = first._replace(weights=first.weights.copy())
-    examples, tokens = np.zeros(maxent.weights.size, np.uint32), 0
+    learner, tokens = Learner(first), 0
     for batch in batches:
-        for payload in batch["payload"]:
-            packed = unpack(payload.as_py())
-            encoded = {name: values.astype(np.int64) for name, values in packed.items()}
-            maxent.learn(*_sequences(encoded, tree), examples)
-            tokens += len(encoded["labels"])
+        for chunk in (batch.slice(index, 1) for index in range(len(batch))):
+            sequence = _unpacked(chunk, "sequence")
+            learner.learn(*_sequences(sequence, _unpacked(chunk, "tokens"), tree))
+            tokens += len(sequence["labels"])
     if tokens:
-        change = np.subtract(maxent.weights, first.weights, out=maxent.weights)
+        change = learner.change_from(first.weights)
         for block in range(_BLOCKS):
             yield _change_row(block, tokens, change[block::_BLOCKS])
 
@@ -233,7 +232,7 @@ def _leaves(
 
 
 def _ask_leaves(chunk: pa.RecordBatch, _: Keys) -> Request:
-    hashes = pd.unique(_tokens(chunk).hashes())
+    hashes = _unpacked(chunk, "tokens")["hash"]
     return Request(hashes, {"place": np.arange(len(hashes), dtype=np.int32), "hash": hashes})
 
 
@@ -243,64 +242,78 @@ def _tell_leaves(keys: Keys, known: pa.Table) -> tuple[np.ndarray, Keys]:
     return found >= 0, {name: values[found] for name, values in columns.items()}
 
 
-def _encode(chunk: pa.RecordBatch, replies: Keys, frequent: pd.Index, features: Features) -> Keys:
-    """The texts' ``lengths``, their tokens as ``labels``, and what is known about each label."""
-    words = _tokens(chunk)
-    hashes = words.hashes().view(np.int64)
-    labels, firsts = label_equal(hashes)
-    counts, ranks = np.zeros((2, len(firsts)), np.int64)
+def _encode(chunk: pa.RecordBatch, replies: Keys, frequent: pd.Index) -> Keys:
+    """The chunk's different tokens, with their ``symbol``, ``count`` and ``rank`` in the model."""
+    tokens = _unpacked(chunk, "tokens")
+    counts, ranks = np.zeros((2, len(tokens["hash"])), np.int64)
     counts[replies["place"]], ranks[replies["place"]] = replies["count"], replies["rank"]
-    own = frequent.get_indexer(hashes[firsts])
-    return {
-        "lengths": words.counts,
-        "labels": labels.astype(np.int32),
-        "hashes": hashes[firsts],
-        "symbols": np.where(own < 0, _shared_symbols(words, firsts, features), own),
-        "counts": counts,
-        "ranks": ranks,
-    }
+    own = frequent.get_indexer(tokens["hash"].view(np.int64))
+    symbols = np.where(own < 0, tokens["symbol"], own)
+    leaves = {"symbol": symbols, "count": counts, "rank": ranks}
+    return tokens | {name: narrowed(values) for name, values in leaves.items()}
 
 
-def _encoded_row(
-    chunk: pa.RecordBatch, replies: Keys, frequent: pd.Index, features: Features
-) -> Columns:
-    encoded = _encode(chunk, replies, frequent, features)
-    unsigned = {name: narrowed(values.astype(np.uint64)) for name, values in encoded.items()}
-    return {"payload": [pack(unsigned)]}
+def _encoded_row(chunk: pa.RecordBatch, replies: Keys, frequent: pd.Index) -> Columns:
+    """Spark buffers many chunks on their way to a learner, so each travels compressed."""
+    return {"tokens": [pack(_encode(chunk, replies, frequent))], "sequence": chunk["sequence"]}
 
 
-def _sequences(encoded: Keys, tree: TokenTree) -> tuple[np.ndarray, np.ndarray, Tokens]:
-    paths = tree.paths(encoded["symbols"], encoded["counts"], encoded["ranks"])
-    tokens = Tokens(encoded["labels"], encoded["hashes"].view(np.uint64), paths)
-    return encoded["symbols"][tokens.labels], encoded["lengths"], tokens
+def _sequences(
+    sequence: Keys, encoded: Keys, tree: TokenTree
+) -> tuple[np.ndarray, np.ndarray, Tokens]:
+    paths = tree.paths(*(encoded[name].astype(np.int64) for name in ("symbol", "count", "rank")))
+    tokens = Tokens(sequence["labels"], encoded["hash"], paths)
+    return encoded["symbol"].take(tokens.labels), sequence["lengths"], tokens
 
 
 def _score(
     chunk: pa.RecordBatch,
     replies: Keys,
-    maxent: MaxEnt,
-    weights: Broadcast,
+    maxent: Broadcast,
     frequent: pd.Index,
     tree: Broadcast,
     train_tokens: int,
     base_mass: float,
 ) -> Columns:
-    encoded = _encode(chunk, replies, frequent, maxent.features)
-    labels, counts = encoded["labels"], encoded["counts"]
-    maxent = maxent._replace(weights=weights.value)
-    per_text = partial(np.add.reduceat, indices=offsets_of(encoded["lengths"])[:-1])
+    sequence, encoded = _unpacked(chunk, "sequence"), _encode(chunk, replies, frequent)
+    labels, lengths, counts = sequence["labels"], sequence["lengths"], encoded["count"]
+    chances = maxent.value.log10_probabilities(*_sequences(sequence, encoded, tree.value))
+    per_text = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
     return {
-        "doc_id": chunk["doc_id"],
-        "n_tokens": encoded["lengths"],
-        "n_known": per_text(np.sign(counts)[labels]),
-        "train_tokens": np.full(len(chunk), train_tokens),
-        "base_score": per_text(np.log10(counts + SMOOTHING)[labels] - np.log10(base_mass)),
-        "score": per_text(maxent.log10_probabilities(*_sequences(encoded, tree.value))),
+        "doc_id": chunk["ids"].flatten(),
+        "n_tokens": lengths,
+        "n_known": per_text((counts > 0).take(labels), dtype=np.int64),
+        "train_tokens": np.full(len(lengths), train_tokens),
+        "base_score": per_text((np.log10(counts + SMOOTHING) - np.log10(base_mass)).take(labels)),
+        "score": per_text(chances),
     }
 
 
-def _tokens(batch: pa.RecordBatch) -> Words:
-    return split_words(batch["text"], lower=True, last_word=_END)
+def _tokenize(batch: pa.RecordBatch, features: Features) -> Columns:
+    """The different ``tokens``; and as ``sequence``, their labels in order and the text lengths."""
+    words = split_words(batch["text"], lower=True, last_word=_END)
+    hashes = words.hashes()
+    labels, firsts = label_equal(hashes)
+    tokens = {
+        "hash": hashes[firsts],
+        "count": narrowed(np.bincount(labels)),
+        "symbol": narrowed(_shared_symbols(words, firsts, features)),
+    }
+    sequence = {"labels": narrowed(labels), "lengths": words.counts}
+    return {"tokens": [pack(tokens)], "sequence": [pack(sequence)]}
+
+
+def _tokenize_with_ids(batch: pa.RecordBatch, features: Features) -> Columns:
+    ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
+    return {**_tokenize(batch, features), "ids": ids}
+
+
+def _unpacked(chunk: pa.RecordBatch, name: str) -> Keys:
+    return unpack(chunk[name][0].as_py())
+
+
+def _unordered(chunks: Chunks) -> Chunks:
+    return replace(chunks, rows=chunks.rows.select("row", "chunk", "tokens"))
 
 
 def _shared_symbols(words: Words, places: np.ndarray, features: Features) -> np.ndarray:

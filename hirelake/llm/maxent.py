@@ -8,11 +8,12 @@ softmax and one weight per fork, so a position touches few weights however large
 """
 
 from collections.abc import Iterator
+from math import gcd
 from typing import NamedTuple
 
 import numpy as np
 
-from hirelake.llm.arrays import GOLDEN, mix, owners_of, ranges
+from hirelake.llm.arrays import GOLDEN, equal_runs, mix, narrowed, offsets_of, owners_of
 from hirelake.llm.token_tree import Paths
 
 _MINIBATCH = 4096
@@ -21,6 +22,11 @@ _LEARNING_RATE = 0.7
 _PRIOR_EXAMPLES = 50
 # However often a row stands in a minibatch, it moves by at most this many mean gradients.
 _LONGEST_STEP = 1.5
+_CACHE_LINE_BYTES = 64
+# So many rows stay in the processor's fastest cache while they are updated column by column.
+_ROWS_PER_TILE = 256
+# Not a dtype object: ``np.add.at`` is some 30 times slower with one that was pickled for a task.
+_FORK = [("weight", np.float32), ("uses", np.uint32)]
 
 
 class Features(NamedTuple):
@@ -39,6 +45,11 @@ class Features(NamedTuple):
         """The first half holds the single weights of the forks, the second the softmaxes' rows."""
         return 2 << self.hash_bits
 
+    @property
+    def fork_mask(self) -> int:
+        """The bits of a hash that choose a fork's weight."""
+        return (1 << (self.rows * self.width // 2).bit_length() - 1) - 1
+
 
 class Tokens(NamedTuple):
     """Each position's label, and the hash and the path of the token with that label."""
@@ -58,102 +69,174 @@ class MaxEnt(NamedTuple):
     prior: np.ndarray
     weights: np.ndarray
 
+    def __reduce__(self) -> tuple:
+        """A task that unpickles the model gets its weights aligned in memory."""
+        return self._restored, tuple(self)
+
+    @classmethod
+    def _restored(cls, features: Features, prior: np.ndarray, weights: np.ndarray) -> "MaxEnt":
+        return cls(features, prior, _aligned(weights))
+
     def log10_probabilities(
         self, symbols: np.ndarray, lengths: np.ndarray, tokens: Tokens | None = None
     ) -> np.ndarray:
         """Of each token given those before it, in consecutive sequences of these lengths."""
-        result = np.zeros(len(symbols))
-        for places, keys in self._minibatches(symbols, lengths, tokens, None):
-            for _, odds, totals, outcomes in self._softmaxes(keys, symbols[places]):
-                result[places] += np.log10(odds[np.arange(len(odds)), outcomes] / totals)
-            if tokens:
-                _, against, _, owners = self._forks(keys, tokens.labels[places], tokens.paths)
-                result[places] -= np.bincount(owners, np.log10(1 + against), keys.shape[1])
+        result, mask = np.zeros(len(symbols)), self.features.fork_mask
+        fork_weights, row_weights = np.split(self.weights, 2)
+        softmaxes = _Softmaxes(self.features, self.prior, row_weights)
+        contexts = _Contexts(self.features, symbols, lengths, tokens)
+        depths = tokens.paths.depths.take(tokens.labels) if tokens else np.zeros_like(symbols)
+        # Equally deep paths form a matrix, and positions with one symbol share cached weights.
+        for places in equal_runs(np.lexsort([narrowed(symbols), depths]), depths, _MINIBATCH):
+            keys, chances = contexts.keys(places), np.zeros(len(places))
+            for _, odds, totals, outcomes in softmaxes.predict(keys, symbols.take(places)):
+                chances += np.log10(odds.take(outcomes) / totals)
+            if depth := int(depths[places[0]]):
+                paths = tokens.paths.take(tokens.labels.take(places))
+                forks = (paths.forks & mask).astype(np.int64).reshape(len(places), depth)
+                cells = (key[:, None] ^ forks for key in keys.view(np.int64) & mask)
+                total = sum(fork_weights.take(cell.ravel(), mode="wrap") for cell in cells)
+                against = _odds_against(total, paths.turns, paths.log_odds)
+                chances -= np.log10(1 + against).reshape(forks.shape) @ np.ones(depth)
+            result[places] = chances
         return result
 
-    def learn(
-        self, symbols: np.ndarray, lengths: np.ndarray, tokens: Tokens, examples: np.ndarray
-    ) -> None:
-        """One pass of minibatch gradient ascent, in place.
 
-        ``examples`` is as long as the flat weights. It counts the uses of each fork's weight, and
-        at its end those of each row.
-        """
-        # Viewed as complex numbers, the weights are added two at a time.
-        pairs, pairs_per_row = self.weights.view(np.complex64).ravel(), self.features.width // 2
+class Learner:
+    """Minibatch gradient ascent on a copy of a model's weights.
+
+    Most of the time goes into waiting for memory. So a fork's weight lies next to the count of its
+    uses, and each is counted when it is read. No index is out of range: ``wrap`` is only quicker.
+    """
+
+    def __init__(self, start: MaxEnt):
+        fork_weights, row_weights = np.split(start.weights, 2)
+        self._features = start.features
+        self._forks = np.zeros(fork_weights.size, _FORK)
+        self._forks["weight"] = fork_weights.ravel()
+        self._softmaxes = _Softmaxes(start.features, start.prior, _aligned(row_weights))
+        self._row_uses = np.zeros(len(row_weights), np.uint32)
+
+    def learn(self, symbols: np.ndarray, lengths: np.ndarray, tokens: Tokens) -> None:
+        """One pass over consecutive sequences of these lengths."""
+        contexts = _Contexts(self._features, symbols, lengths, tokens)
         order = np.random.default_rng(0).permutation(len(symbols))
-        for places, keys in self._minibatches(symbols, lengths, tokens, order):
-            for rows, odds, totals, outcomes in self._softmaxes(keys, symbols[places]):
-                gradient = odds / -totals[:, None]
-                gradient[np.arange(len(odds)), outcomes] += 1
-                columns = np.tile(np.arange(pairs_per_row), len(odds))
-                for row in rows:
-                    steps = gradient * _rates(examples[-self.features.rows :], row)[:, None]
-                    cells = np.repeat(row * pairs_per_row, pairs_per_row) + columns
-                    np.add.at(pairs, cells, steps.view(np.complex64).ravel())
-            cells, against, turns, _ = self._forks(keys, tokens.labels[places], tokens.paths)
-            gradient = turns - turns / (1 + against)
-            for cell in cells:
-                np.add.at(self.weights.ravel(), cell, gradient * _rates(examples, cell))
-
-    def _softmaxes(self, keys: np.ndarray, symbols: np.ndarray) -> Iterator[tuple]:
-        """For the class and then the symbol: weight rows, odds, their totals and the outcomes."""
+        for first in range(0, len(order), _MINIBATCH):
+            places = np.sort(order[first : first + _MINIBATCH])
+            keys = contexts.keys(places)
+            for prediction in self._softmaxes.predict(keys, symbols.take(places)):
+                self._move_rows(*prediction)
+            self._move_forks(keys, tokens.paths.take(tokens.labels.take(places)))
+
+    def change_from(self, weights: np.ndarray) -> np.ndarray:
+        """The learned weights less these, in half precision."""
+        rows, change = self._softmaxes.weights, np.empty(weights.shape, np.float16)
+        learned = self._forks["weight"].reshape(rows.shape), rows
+        for now, then, out in zip(learned, np.split(weights, 2), np.split(change, 2), strict=True):
+            np.subtract(now, then, out=out)
+        return change
+
+    def _move_rows(
+        self, rows: np.ndarray, odds: np.ndarray, totals: np.ndarray, outcomes: np.ndarray
+    ) -> None:
+        gradient = np.divide(odds, -totals[:, None], out=odds)
+        gradient.ravel()[outcomes] += 1
+        # Viewed as complex numbers, the weights are added two at a time.
+        pairs, columns = self._softmaxes.weights.view(np.complex64), self._features.width // 2
+        tile = gcd(len(gradient), _ROWS_PER_TILE)
+        tiles = gradient.view(np.complex64).reshape(-1, tile, columns).mT.copy().view(np.float32)
+        for row in rows:
+            before = self._row_uses.take(row, mode="wrap")
+            np.add.at(self._row_uses, row, np.uint32(1))
+            rates = _rates(before, self._row_uses.take(row, mode="wrap"))
+            steps = tiles * np.column_stack([rates, rates]).reshape(-1, 1, 2 * tile)
+            cells = (row * columns).reshape(-1, 1, tile) + np.arange(columns)[:, None]
+            np.add.at(pairs.ravel(), cells.ravel(), steps.view(np.complex64).ravel())
+
+    def _move_forks(self, keys: np.ndarray, paths: Paths) -> None:
+        mask, owners = self._features.fork_mask, owners_of(paths.depths)
+        forks, records = (paths.forks & mask).astype(np.int64), self._forks.view(np.int64)
+        total, updates = np.zeros(len(owners), np.float32), []
+        for key in keys.view(np.int64) & mask:
+            cells = key.take(owners, mode="wrap")
+            cells ^= forks
+            before = records.take(cells, mode="wrap").view(_FORK)
+            np.add.at(self._forks["uses"], cells[::-1], np.uint32(1))
+            after = records.take(cells, mode="wrap").view(_FORK)
+            total += before["weight"]
+            updates.append((cells, _rates(before["uses"], after["uses"])))
+        turns = paths.turns
+        gradient = turns - turns / (1 + _odds_against(total, turns, paths.log_odds))
+        for cells, rates in updates:
+            rates *= gradient
+            np.add.at(self._forks["weight"], cells, rates)
+
+
+class _Softmaxes:
+    """The choice of a class and then of a symbol in it, by the second half of the weights."""
+
+    def __init__(self, features: Features, prior: np.ndarray, weights: np.ndarray):
+        prior = prior.reshape(features.width, features.width)
+        self.features, self.weights = features, weights
+        self._class_bias = np.log(prior.sum(axis=1)).astype(np.float32)[None]
+        self._member_bias = np.log(prior / prior.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    def predict(self, keys: np.ndarray, symbols: np.ndarray) -> Iterator[tuple]:
+        """For each choice: weight rows, odds, their totals and the outcomes' places in the odds."""
         width, bits = self.features.width, self.features.hash_bits
-        prior = self.prior.reshape(width, width)
-        class_bias = np.log(prior.sum(axis=1)).astype(np.float32)
-        member_bias = np.log(prior / prior.sum(axis=1, keepdims=True)).astype(np.float32)
-        classes, members = np.divmod(symbols, width)
+        classes, starts = symbols.astype(np.int64) // width, np.arange(len(symbols)) * width
+        members = symbols - classes * width
         factors = (
-            (keys, class_bias, classes),
-            (keys + (classes + 1).astype(np.uint64), member_bias.take(classes, 0), members),
+            (keys, self._class_bias.repeat(len(symbols), 0), classes),
+            (keys + (classes + 1).astype(np.uint64), self._member_bias.take(classes, 0), members),
         )
-        for keys, bias, outcomes in factors:
-            rows = (1 << bits) + (keys * GOLDEN >> (64 - bits)).view(np.int64)
-            logits = bias + self.weights.take(rows[0], axis=0)
-            for row in rows[1:]:
+        for keys, logits, outcomes in factors:
+            rows = (keys * GOLDEN >> (64 - bits)).view(np.int64)
+            for row in rows:
                 logits += self.weights.take(row, axis=0)
             odds = np.exp(logits, out=logits)
-            yield rows, odds, odds @ np.ones(width, np.float32), outcomes
-
-    def _forks(self, keys: np.ndarray, labels: np.ndarray, paths: Paths) -> tuple:
-        """For each fork on the way: weight cells, odds against the turn, the turn and its token."""
-        mask = (1 << (self.weights.size // 2).bit_length() - 1) - 1
-        starts = paths.bounds[labels]
-        depths = paths.bounds[labels + 1] - starts
-        steps, owners = ranges(starts, depths), owners_of(depths)
-        forks, turns = paths.forks.take(steps) & mask, paths.turns.take(steps)
-        cells = [key.take(owners) ^ forks for key in keys.view(np.int64) & mask]
-        logits = sum(map(self.weights.ravel().take, cells)) * turns + paths.log_odds.take(steps)
-        return cells, np.exp(-logits), turns, owners
-
-    def _minibatches(
-        self,
-        symbols: np.ndarray,
-        lengths: np.ndarray,
-        tokens: Tokens | None,
-        order: np.ndarray | None,
-    ) -> Iterator[tuple]:
-        """Positions with one key per pattern. A token of its own stands before each sequence."""
-        start, depths = self.features.symbols, ranges(np.zeros_like(lengths), lengths)
-        hashes = tokens.hashes[tokens.labels] if tokens else symbols.astype(np.uint64)
-        seeds = mix(np.arange(1, len(self.features.patterns) + 1, dtype=np.uint64))[:, None]
-        order = np.arange(len(symbols)) if order is None else order
-        for first in range(0, len(order), _MINIBATCH):
-            places = np.sort(order[first : first + _MINIBATCH])
-            keys, depth = np.repeat(seeds, len(places), axis=1), depths[places]
-            for key, pattern in zip(keys, self.features.patterns, strict=True):
-                for distance in pattern:
-                    earlier = hashes.take(places - distance, mode="clip")
-                    key[:] = mix(key + np.where(depth < distance, start, earlier))
-            yield places, keys
-
-
-def _rates(examples: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Count the uses in a minibatch, and give the learning rate of each."""
-    before = examples.take(used)
-    np.add.at(examples, used, examples.dtype.type(1))
-    after = examples.take(used)
+            yield rows, odds, odds @ np.ones(width, np.float32), starts + outcomes
+
+
+class _Contexts:
+    """What precedes each position. A token of its own stands before each sequence."""
+
+    def __init__(
+        self, features: Features, symbols: np.ndarray, lengths: np.ndarray, tokens: Tokens | None
+    ):
+        self._patterns = features.patterns
+        self._seeds = mix(np.arange(1, len(self._patterns) + 1, dtype=np.uint64))[:, None]
+        self._distances = {distance for pattern in self._patterns for distance in pattern}
+        reach = max(self._distances, default=0)
+        self._gaps = narrowed(reach * np.arange(1, len(lengths) + 1)).repeat(lengths)
+        hashes = tokens.hashes.take(tokens.labels) if tokens else symbols.astype(np.uint64)
+        self._hashes = np.insert(hashes, offsets_of(lengths)[:-1].repeat(reach), features.symbols)
+
+    def keys(self, places: np.ndarray) -> np.ndarray:
+        """A row of hashes for each pattern."""
+        keys, own = self._seeds.repeat(len(places), axis=1), places + self._gaps.take(places)
+        earlier = {distance: self._hashes.take(own - distance) for distance in self._distances}
+        for key, pattern in zip(keys, self._patterns, strict=True):
+            for distance in pattern:
+                key[:] = mix(key + earlier[distance])
+        return keys
+
+
+def _odds_against(weights: np.ndarray, turns: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-(weights * turns + log_odds))
+
+
+def _rates(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The learning rates of weights that a minibatch takes from so many uses to so many."""
     return np.minimum(
         _LEARNING_RATE / np.sqrt(after.astype(np.float32) + _PRIOR_EXAMPLES),
         _LONGEST_STEP / (after - before).astype(np.float32),
     )
+
+
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    """A copy that begins with a cache line, so that no row takes more lines than it fills."""
+    space = np.empty(weights.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = np.ndarray(weights.shape, weights.dtype, space, -space.ctypes.data % _CACHE_LINE_BYTES)
+    copy[:] = weights
+    return copy

@@ -14,25 +14,49 @@ from typing import NamedTuple
 
 import numpy as np
 
-from hirelake.llm.arrays import mix, offsets_of, owners_of, ranges
+from hirelake.llm.arrays import equal_runs, mix, narrowed, offsets_of, ranges
 
 # The counts of a band agree in their first bit and this many more.
 _BAND_BITS = 4
 _BANDS = 64 << _BAND_BITS
 # Working out a path takes several times its own memory, so only this many are under way at once.
 _PATHS_AT_ONCE = 4096
+# A way is the name of a fork, followed by one bit for the turn.
+_STEP = np.dtype([("way", np.uint32), ("log_odds", np.float32)])
 
 
 class Paths(NamedTuple):
-    """Path i takes the forks from ``bounds[i]`` to ``bounds[i + 1]``.
+    """Path i takes the ``steps`` from ``starts[i]`` on, ``depths[i]`` of them.
 
-    Each has a hashed name, the turn taken (1 or -1), and that turn's log odds without a context.
+    Each packs the hashed name of a fork, the turn taken (1 or -1), and that turn's log odds without
+    a context into one integer, so that a single read from memory gets them all.
     """
 
-    bounds: np.ndarray
-    forks: np.ndarray
-    turns: np.ndarray
-    log_odds: np.ndarray
+    starts: np.ndarray
+    depths: np.ndarray
+    steps: np.ndarray
+
+    @property
+    def forks(self) -> np.ndarray:
+        return self.steps.view(_STEP)["way"] >> 1
+
+    @property
+    def turns(self) -> np.ndarray:
+        return _turns(self.steps.view(_STEP)["way"] & 1)
+
+    @property
+    def log_odds(self) -> np.ndarray:
+        return self.steps.view(_STEP)["log_odds"]
+
+    def take(self, numbers: np.ndarray) -> "Paths":
+        """The paths with these numbers, their steps in that order."""
+        starts, depths = self.starts.take(numbers), self.depths.take(numbers).astype(np.int64)
+        return Paths(offsets_of(depths)[:-1], depths, self.steps.take(ranges(starts, depths)))
+
+    def abreast(self, numbers: np.ndarray) -> np.ndarray:
+        """The steps of equally deep paths, with a row for each level."""
+        levels = np.arange(self.depths[numbers[0]], dtype=np.int64)[:, None]
+        return self.steps.take(self.starts.take(numbers) + levels)
 
 
 class TokenTree(NamedTuple):
@@ -45,19 +69,22 @@ class TokenTree(NamedTuple):
     def paths(self, symbols: np.ndarray, counts: np.ndarray, ranks: np.ndarray) -> Paths:
         """The way from each token's symbol to its leaf."""
         keys = symbols * _BANDS + band_of(counts)
-        bands = np.searchsorted(self.keys, keys)
-        upper, sizes = self.to_bands, self.sizes[bands]
-        above, below = np.diff(upper.bounds)[bands], _rank_depths(sizes, ranks)
-        bounds = offsets_of(above + below)
-        paths = Paths(bounds, *(np.empty(bounds[-1], values.dtype) for values in upper[1:]))
-        for start in range(0, len(keys), _PATHS_AT_ONCE):
-            part = slice(start, start + _PATHS_AT_ONCE)
-            lower, starts = _to_ranks(keys[part], sizes[part], ranks[part]), bounds[:-1][part]
-            taken = ranges(upper.bounds[bands[part]], above[part])
-            first, second = ranges(starts, above[part]), ranges(starts + above[part], below[part])
-            for values, of_bands, of_ranks in zip(paths[1:], upper[1:], lower[1:], strict=True):
-                values[first], values[second] = of_bands[taken], of_ranks
-        return paths
+        numbers = np.zeros(self.keys[-1] + 1, np.int32)
+        numbers[self.keys] = np.arange(len(self.keys))
+        bands = numbers.take(keys)
+        above = narrowed(self.to_bands.depths).take(bands)
+        below = narrowed(_rank_depths(self.sizes.take(bands), ranks))
+        depths = narrowed(above.astype(np.int64) + below)
+        # Paths with as many forks above their bands, and as many below, are worked out together.
+        shapes = narrowed(above.astype(np.int64) << 8 | below)
+        starts, steps, end = np.empty_like(keys), np.empty(depths.sum(), np.int64), 0
+        for part in equal_runs(np.argsort(shapes, kind="stable"), shapes, _PATHS_AT_ONCE):
+            lower = _to_ranks(keys[part], self.sizes[bands[part]], ranks[part], int(below[part[0]]))
+            levels = np.concatenate([self.to_bands.abreast(bands[part]), lower])
+            starts[part] = end + len(levels) * np.arange(len(part))
+            steps[end : end + levels.size].reshape(levels.T.shape)[:] = levels.T
+            end += levels.size
+        return Paths(starts, depths, steps)
 
 
 def band_of(counts: np.ndarray) -> np.ndarray:
@@ -81,32 +108,41 @@ def grow_tree(bands: Iterable[tuple[int, int, int, float]]) -> TokenTree:
                 for index in side:
                     steps[index].append((-1 - symbol, len(heap), turn, turn * log(light / heavy)))
             heappush(heap, (light + heavy, left + right))
-    columns = np.array([step for path in steps for step in path]).reshape(-1, 4).T
+    roots, numbers, turns, odds = np.reshape([step for path in steps for step in path], (-1, 4)).T
+    forks = _first_forks(roots) + numbers.astype(np.uint32)
+    depths = np.array([len(path) for path in steps])
+    to_bands = Paths(offsets_of(depths)[:-1], depths, _packed(forks, turns < 0, odds))
     keys = np.array([symbol * _BANDS + band for symbol, band, _, _ in bands])
     sizes = np.array([size for _, _, size, _ in bands])
-    return TokenTree(keys, sizes, _paths(np.array([len(path) for path in steps]), *columns))
+    return TokenTree(keys, sizes, to_bands)
 
 
 def _rank_depths(sizes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     full = np.frexp(sizes)[1].astype(np.int64) - 1
-    return full + (ranks % (1 << full) + (1 << full) < sizes)
+    return full + (ranks | 1 << full < sizes)
 
 
-def _to_ranks(keys: np.ndarray, sizes: np.ndarray, ranks: np.ndarray) -> Paths:
+def _to_ranks(keys: np.ndarray, sizes: np.ndarray, ranks: np.ndarray, depth: int) -> np.ndarray:
     """A fork holds the ranks that agree in their lowest bits, and parts them by the next one."""
     depths = _rank_depths(sizes, ranks)
-    owners, levels = owners_of(depths), ranges(np.zeros_like(depths), depths)
-    ranks, bits = ranks[owners], 1 << levels
-    lowest = ranks & (bits - 1)
-    leaves = (sizes[owners] - lowest + bits - 1) >> levels
-    turns = np.where(ranks & bits, np.float32(-1), np.float32(1))
-    log_odds = turns * np.log(((leaves + 1) >> 1) / (leaves >> 1), dtype=np.float32)
-    return _paths(depths, keys[owners], bits + lowest, turns, log_odds)
-
-
-def _paths(
-    depths: np.ndarray, roots: np.ndarray, numbers: np.ndarray, turns: np.ndarray, odds: np.ndarray
-) -> Paths:
+    levels = np.arange(depth)[:, None]
+    bits = 1 << levels
+    lowest, sides = ranks & (bits - 1), ranks & bits > 0
+    leaves = (sizes - lowest + (bits - 1)) >> levels
+    log_odds = _turns(sides) * np.log(((leaves + 1) >> 1) / (leaves >> 1), dtype=np.float32)
+    return _packed(_first_forks(keys) + (bits + lowest).astype(np.uint32), sides, log_odds)
+
+
+def _first_forks(roots: np.ndarray) -> np.ndarray:
     """The forks below one root get consecutive names, which keeps their weights close together."""
-    forks = mix(roots.astype(np.int64).view(np.uint64)).view(np.int64) + numbers.astype(np.int64)
-    return Paths(offsets_of(depths), forks, turns.astype(np.float32), odds.astype(np.float32))
+    return mix(roots.astype(np.int64).view(np.uint64)).astype(np.uint32)
+
+
+def _turns(sides: np.ndarray) -> np.ndarray:
+    return 1 - 2 * sides.astype(np.float32)
+
+
+def _packed(forks: np.ndarray, sides: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    steps = np.empty(forks.shape, _STEP)
+    steps["way"], steps["log_odds"] = forks << 1 | sides, log_odds
+    return steps.view(np.int64)

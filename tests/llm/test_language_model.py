@@ -1,14 +1,18 @@
+import pickle
 import tracemalloc
 from collections import Counter
 from math import isfinite, log10
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from hirelake.llm.language_model import score_documents, train_language_model
-from hirelake.llm.maxent import Features, MaxEnt, Tokens
+from hirelake.llm.maxent import Features, Learner, MaxEnt, Tokens
 from hirelake.llm.token_tree import grow_tree
+from hirelake.llm.words import split_words
 from tests.llm.corpus import ascii_words, documents, prose
 from tests.support import assert_rows
 
@@ -119,6 +123,49 @@ def test_the_paths_of_many_tokens_take_little_more_memory_than_their_own():
     assert np.array_equal(bits @ (1 << np.arange(17)), ranks)
 
 
+def test_training_and_scoring_each_split_a_text_only_once(spark, monkeypatch):
+    split = spark.sparkContext.accumulator(0)
+
+    def counted(texts, **options):
+        split.add(len(texts))
+        return split_words(texts, **options)
+
+    monkeypatch.setattr("hirelake.llm.language_model.split_words", counted)
+    docs = documents(spark, *TRAINING[:50])
+    small = train_language_model(docs, Features(width=4, hash_bits=6), steps=1)
+    assert split.value == 50
+    assert len(score_documents(docs, small).collect()) == 50 and split.value == 100
+
+
+def crowded_model_and_texts():
+    """So few weights that most are shared, and texts that end within a minibatch."""
+    features, numbers = Features(width=4, hash_bits=8), np.arange(16 * 37)
+    weights = np.zeros((features.rows, 4), np.float32)
+    tree = grow_tree((symbol, 1, 37, 37.0) for symbol in range(16))
+    paths = tree.paths(numbers % 16, np.ones_like(numbers), numbers // 16)
+    labels = np.arange(9001) ** 2 // 7 % len(numbers)
+    texts = labels % 16, np.array([1, 2, 8998]), Tokens(labels, numbers.astype(np.uint64), paths)
+    return MaxEnt(features, np.full(16, 1 / 16), weights), texts
+
+
+def test_steps_on_shared_weights_all_count():
+    start, texts = crowded_model_and_texts()
+    learner = Learner(start)
+    learner.learn(*texts)
+    learned = start._replace(weights=learner.change_from(start.weights).astype(np.float32))
+    assert learned.log10_probabilities(*texts).sum() == pytest.approx(-24342.999, rel=1e-5)
+    assert not start.weights.any()
+
+
+def test_a_learner_that_was_sent_to_a_task_adds_without_casting(monkeypatch):
+    start, texts = crowded_model_and_texts()
+    learner_type, start, texts = pickle.loads(cloudpickle.dumps((Learner, start, texts)))
+    monkeypatch.setattr(np, "add", add := Mock(wraps=np.add))
+    learner_type(start).learn(*texts)
+    types = [values.dtype for call in add.at.call_args_list for values in call.args]
+    assert types and all(dtype is np.dtype(dtype.type) for dtype in types)
+
+
 def test_empty_tables(spark, model):
     assert score_documents(documents(spark), model).count() == 0
     untrained = train_language_model(documents(spark), steps=1)
